@@ -2,6 +2,9 @@
 
 Every function takes and returns SQL text. A value that is missing or lacks its type's form gives null, never an
 error, whether or not the session runs in ANSI mode.
+
+Some expressions name a value several times on purpose. Spark then computes it once, in a method of its own, which
+keeps the code generated for a whole row small enough for the JVM to compile.
 """
 
 from roadledger.domain import NOT_INFORMED
@@ -44,7 +47,10 @@ def trimmed(text: str) -> str:
 
 def to_text(text: str) -> str:
     """The trimmed text; null if that is empty or the null marker."""
-    return f"nullif(nullif({trimmed(text)}, ''), {literal(NULL_MARKER)})"
+    # Text that starts and ends with visible ASCII, as nearly all does, can skip the costly trim.
+    last = f"substring(binary({text}), -1)"
+    value = f"IF({text} > '!' AND {text} < '~' AND {last} > X'21' AND {last} < X'7E', {text}, {trimmed(text)})"
+    return f"IF({value} = '' OR {value} = {literal(NULL_MARKER)}, NULL, {value})"
 
 
 def in_form(text: str, form: str) -> str:
@@ -54,9 +60,9 @@ def in_form(text: str, form: str) -> str:
 
 def to_integer(text: str) -> str:
     """A signed integer within the smallint range, typed as int so that sums of a few cannot overflow."""
-    # Nearly all counts are one digit, which the cast alone can judge.
-    digits = f"IF(octet_length({text}) = 1, {text}, {in_form(text, INTEGER_FORM)})"
-    return f"CAST(try_cast({digits} AS SMALLINT) AS INT)"
+    # Nearly all counts are one digit, which the cast alone can check.
+    value = f"try_cast(IF(octet_length({text}) = 1, {text}, {in_form(text, INTEGER_FORM)}) AS INT)"
+    return f"IF({value} >= -32768 AND {value} <= 32767, {value}, NULL)"
 
 
 def to_km(text: str) -> str:
@@ -80,8 +86,9 @@ def to_time(text: str) -> str:
 
 def to_pieces(text: str) -> str:
     """The distinct, trimmed, non-empty pieces of a ``;`` list in written order; an empty array if it is missing."""
-    pieces = f"transform(split(coalesce({to_text(text)}, ''), ';'), piece -> {trimmed('piece')})"
-    return f"array_distinct(array_remove({pieces}, ''))"
+    several = f"array_distinct(transform(split({text}, ';'), piece -> {trimmed('piece')}))"
+    pieces = f"IF(contains({text}, ';'), {several}, array(coalesce({to_text(text)}, '')))"
+    return f"array_remove({pieces}, '')"
 
 
 def file_year(file_name: str) -> str:

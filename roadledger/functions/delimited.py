@@ -1,4 +1,8 @@
-"""Splitting one semicolon-separated line into its fields."""
+"""Splitting one semicolon-separated line into its fields.
+
+``from_csv`` does not fit files that differ in width: it needs one width for all lines and treats every other as
+malformed.
+"""
 
 from roadledger.functions.sql import literal
 
@@ -6,14 +10,17 @@ from roadledger.functions.sql import literal
 # field of any length is matched without recursion.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
 
-_UNQUOTED = """IF(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+_VALUE = """CASE
+    WHEN field = '' OR field = '""' THEN NULL
+    WHEN startswith(field, '"') AND endswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+    ELSE field
+END"""
 
 
 def split_fields(line: str) -> str:
-    """The line's fields as an array of whatever length the line has.
+    """The line cut at every ``;`` outside double quotes, as an array in which empty fields are null.
 
     Enclosing quotes are removed, a doubled quote inside them is one quote, and a backslash is a plain character.
-    ``from_csv`` does not fit here: it needs one width for all lines and treats every other as malformed.
     """
-    quoted = f"transform(regexp_extract_all({line} || ';', {literal(_FIELD)}), field -> {_UNQUOTED})"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ';'))"""
+    cut = f"""IF(contains({line}, '"'), regexp_extract_all({line} || ';', {literal(_FIELD)}), split({line}, ';'))"""
+    return f"transform({cut}, field -> {_VALUE})"

@@ -53,7 +53,8 @@ def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], bl
 
         return points.mapInArrow(closest_in_batches, schema)
     shape = (_block_count(points.count(), block), _block_count(centres.count(), block))
-    candidates = _meet_in_blocks(points, centres, shape, f"xxhash64({commas(key)})", "xxhash64(centre)", closest, schema)
+    by_key = f"xxhash64({commas(key)})"
+    candidates = _meet_in_blocks(points, centres, shape, by_key, "xxhash64(centre)", closest, schema)
     best = candidates.groupBy(*key).agg(*named(best="min(struct(round(distance, 9), centre, distance))"))
     return best.select(*key, "best.centre", "best.distance")
 
@@ -90,7 +91,9 @@ def _with_segment_sizes(points: DataFrame, key: Sequence[str], by: Sequence[str]
     return lookup(points, sizes, [*by, "segment"], "inner", spread_by=commas(key)), sizes
 
 
-def _score(points: DataFrame, sizes: DataFrame, size: str, key: Sequence[str], by: Sequence[str], block: int) -> DataFrame:
+def _score(
+    points: DataFrame, sizes: DataFrame, size: str, key: Sequence[str], by: Sequence[str], block: int
+) -> DataFrame:
     """Silhouettes of ``points``, of which each segment has about ``size``, an expression over ``members``."""
     identity = list(dict.fromkeys([*by, *key, "segment", "members"]))
 
@@ -112,7 +115,8 @@ def _score(points: DataFrame, sizes: DataFrame, size: str, key: Sequence[str], b
     # A segment fills neighbouring blocks, so that a block holds few segments and yields few sums per point.
     by_segment = f"hash(other) + pmod(xxhash64({commas(key)}), ceil({size} / {block}))"
     others = points.selectExpr(*by, *key, "segment AS other", "members", "features")
-    schema = f"{points.select(*identity).schema.toDDL()}, other {dict(points.dtypes)['segment']}, total double, pairs long"
+    segment_type = dict(points.dtypes)["segment"]
+    schema = f"{points.select(*identity).schema.toDDL()}, other {segment_type}, total double, pairs long"
     partial_sums = _meet_in_blocks(
         points.select(*identity, "features"),
         others,

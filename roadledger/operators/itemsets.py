@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from roadledger.functions.ratios import as_fraction, at_least
 from roadledger.functions.sql import named, sums
 from roadledger.operators.joins import lookup
-from roadledger.sources.scratch import checkpoint, materialize
+from roadledger.sources.scratch import materialize
 
 SHARD_BASKETS = 25_000
 LOWERED_THRESHOLD = Fraction(4, 5)
@@ -56,12 +56,12 @@ def frequent_itemsets(
 
     sizes = _segment_sizes(baskets, min_baskets, shard_baskets)
     shards = _shards(baskets, sizes)
-    tallies = checkpoint(_add_up(shards.groupBy("segment", "shard").applyInArrow(mine, _report_schema(shards))))
+    tallies = materialize(_add_up(shards.groupBy("segment", "shard").applyInArrow(mine, _report_schema(shards))))
     counted = tallies.where("examined = segment_baskets")
     at_most = f"baskets + ceil({float(shard_support)!r}D * (segment_baskets - examined))"
     undecided = tallies.where(f"examined < segment_baskets AND {at_least(at_most, 'segment_baskets', min_support)}")
     if not undecided.isEmpty():
-        counted = counted.unionByName(checkpoint(_count(shards, sizes, undecided)))
+        counted = counted.unionByName(materialize(_count(shards, sizes, undecided)))
     return counted.where(at_least("baskets", "segment_baskets", min_support)).drop("examined")
 
 
@@ -72,7 +72,8 @@ def count_itemsets(baskets: DataFrame, wanted: DataFrame, shard_baskets: int = S
 
 
 def _segment_sizes(baskets: DataFrame, min_baskets: int, shard_baskets: int) -> DataFrame:
-    sizes = baskets.groupBy("segment").agg(*named(segment_baskets="count(*)", shards=f"ceil(count(*) / {shard_baskets})"))
+    figures = named(segment_baskets="count(*)", shards=f"ceil(count(*) / {shard_baskets})")
+    sizes = baskets.groupBy("segment").agg(*figures)
     return materialize(sizes.where(f"segment_baskets >= {min_baskets}"))
 
 

@@ -25,7 +25,9 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or few, for each key.
 
     The table is broadcast only if ``is_small``. Otherwise both sides are shuffled, with the rows of hot and null

@@ -158,7 +158,8 @@ def _draw_starts(
         vectors, k = as_matrix(sample), min(group[0].as_py(), sample.num_rows)
         copies, importance, priority = (np.asarray(sample[name]) for name in ("copies", "importance", "priority"))
         weights = copies * np.maximum(1, priority.min() / importance) if sample.num_rows == size else copies
-        found = [_local_optimum(vectors, weights, k, np.random.default_rng([seed, k, start])) for start in range(starts)]
+        randoms = (np.random.default_rng([seed, k, start]) for start in range(starts))
+        found = [_local_optimum(vectors, weights, k, random) for random in randoms]
         return pa.table({"k": [k] * starts, "start": range(starts), "centres": [each.tolist() for each in found]})
 
     drawn = (

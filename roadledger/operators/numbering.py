@@ -1,7 +1,7 @@
 """Numbering rows without sending them through one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,13 @@ from roadledger.sources.table import Table, typed
 _SHIFTS = Table("shifts", typed("bigint", ["_range", "_series", "_shift"]))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, series: str = "0") -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    series: str = "0",
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in the order of the ``order`` columns, which must be unique.
 
     The rows are sorted into ranges and written once. Only the size of each range is collected, and its running
@@ -21,12 +27,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, series: str =
 
     Args:
         series: An integer expression with few values and no nulls; each value is numbered on its own.
+        derive: Costly row-by-row work to do after the rows are in their ranges. Done before, Spark would do it
+            twice, because it reads its input once more to choose the ranges.
     """
-    in_order = ["_series", *order]
+    rows = rows.repartitionByRange(*order)
+    rows = derive(rows) if derive else rows
     ranged = materialize(
         rows.selectExpr("*", f"CAST({series} AS BIGINT) AS _series")
-        .repartitionByRange(*in_order)
-        .sortWithinPartitions(*in_order)
+        .sortWithinPartitions("_series", *order)
         .selectExpr("*", "CAST(spark_partition_id() AS BIGINT) AS _range", "monotonically_increasing_id() AS _serial")
     )
     sizes = ranged.groupBy("_range", "_series").agg(*named(size="count(*)", first="min(_serial)")).collect()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from roadledger.functions.sql import named
 from roadledger.operators.frames import union_all
 from roadledger.operators.joins import is_small, lookup
-from roadledger.sources.scratch import checkpoint, materialize
+from roadledger.sources.scratch import materialize
 
 # While the arcs can be broadcast, starting a job costs more than a hop does, so one job takes several.
 HOPS_PER_JOB_ON_SMALL_GRAPHS = 4
@@ -27,7 +27,7 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     arcs = materialize(arcs.select("node", "next").distinct())
     stride = HOPS_PER_JOB_ON_SMALL_GRAPHS if is_small(arcs) else 1
     depth = 1
-    frontier = checkpoint(starts.select("root", "node").distinct().selectExpr("*", "1 AS hops"))
+    frontier = materialize(starts.select("root", "node").distinct().selectExpr("*", "1 AS hops"))
     pieces = [frontier]
     while not frontier.isEmpty():
         levels = []
@@ -37,8 +37,8 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
             frontier = moved.selectExpr("root", "next AS node").distinct()
             levels.append(frontier.selectExpr("*", f"{depth} AS hops"))
         nearest = union_all([*levels, *pieces]).groupBy("root", "node").agg(*named(hops="min(hops)"))
-        pieces.append(checkpoint(nearest.where(f"hops > {depth - stride}")))
+        pieces.append(materialize(nearest.where(f"hops > {depth - stride}")))
         frontier = pieces[-1].where(f"hops = {depth}")
         if len(pieces) == MOST_PIECES:
-            pieces = [checkpoint(union_all(pieces).hint("rebalance", "root", "node"))]
+            pieces = [materialize(union_all(pieces).hint("rebalance", "root", "node"))]
     return union_all(pieces)

@@ -14,7 +14,7 @@ from roadledger.operators.frames import stack, union_all
 from roadledger.operators.joins import lookup
 from roadledger.plans.transactional import with_state_name
 from roadledger.plans.warehouse.star import Period, Star
-from roadledger.sources.scratch import checkpoint
+from roadledger.sources.scratch import materialize
 
 # How the dashboard names months, and weekdays from Monday on.
 MONTH_NAMES = (
@@ -128,7 +128,8 @@ def breakdown(star: Star, name: str, filters: Filters) -> DataFrame:
     if not card.ranked:
         return totals
     best = totals.orderBy(F.desc(card.measure), card.column).limit(TOP)
-    in_order = best.selectExpr(f"sort_array(collect_list(struct(-{card.measure}, {card.column}, {card.measure}))) AS top")
+    entry = f"struct(-{card.measure}, {card.column}, {card.measure})"
+    in_order = best.selectExpr(f"sort_array(collect_list({entry})) AS top")
     places = in_order.selectExpr("posexplode(top) AS (position, entry)")
     return places.selectExpr(f"entry.{card.column}", "position + 1 AS rank_no", f"entry.{card.measure}")
 
@@ -158,10 +159,11 @@ def refresh(star: Star, filters: Filters) -> DataFrame:
     """
     facts = star.facts(filters.period, labels=True, measures=True)
     facts = lookup(facts, star.places, "place_key", spread_by="fact_key").selectExpr("*", "1 AS accidents")
-    columns = {card.column: f"IF({filters.in_state}, {card.value or card.column}, NULL)" for card in BREAKDOWNS.values()}
+    columns = {card.column: card.value or card.column for card in BREAKDOWNS.values()}
+    columns = {column: f"IF({filters.in_state}, {value}, NULL)" for column, value in columns.items()}
     values = facts.select(*named(**(columns | {"state": "state"})), *_ADDITIVE)
     grouped = values.groupingSets([[column] for column in columns], *columns)
-    cube = checkpoint(grouped.agg(*sums(_ADDITIVE), *named(per_state="grouping(state) = 0")))
+    cube = materialize(grouped.agg(*sums(_ADDITIVE), *named(per_state="grouping(state) = 0")))
 
     states = cube.where(f"per_state AND {filters.in_state}")
     long_form = ("card", "label", "amount")

@@ -30,7 +30,8 @@ UNION ALL SELECT 'both', {_HEADLINE} FROM facts WHERE {_RECENT} AND state = 'VL'
 STATE_SUMMARY = f"WITH {FACTS} SELECT state, state_name, {_HEADLINE} FROM facts WHERE state IS NOT NULL GROUP BY ALL"
 
 DEATHS_BY_STATE = f"""
-WITH {FACTS} SELECT state, sum(deaths)::BIGINT AS deaths FROM facts WHERE state IS NOT NULL AND {_RECENT} GROUP BY ALL"""
+WITH {FACTS}
+SELECT state, sum(deaths)::BIGINT AS deaths FROM facts WHERE state IS NOT NULL AND {_RECENT} GROUP BY ALL"""
 
 TOP_STATES_BY_ACCIDENTS = f"WITH {FACTS} {_top_ten('state', 'accidents', 'count(*)', _RECENT)}"
 
@@ -76,6 +77,8 @@ UNION ALL SELECT 'top_causes', cause, n FROM ({_top_ten("cause", "n", "count(*)"
 UNION ALL SELECT 'top_roads', road::VARCHAR, n
 FROM ({_top_ten("road", "n", "sum(deaths)", f"{_RECENT} AND state = 'VL'")})"""
 
+REFRESH_DASHBOARD_AFTER_LOAD = REFRESH_DASHBOARD
+
 _SEGMENTS = f"""ranked AS (
     SELECT state AS segment, count(*) AS cities, count(*) OVER () AS segments,
         row_number() OVER (ORDER BY sum(lethality) / count(*) DESC, state)::INTEGER AS rank_no,
@@ -101,7 +104,9 @@ FROM (UNPIVOT segments ON {each("@", _METRICS)} INTO NAME metric VALUE total)"""
 
 SEGMENT_TOP_RULES_CARD = f"""
 WITH {STORED_RULES}, {_SEGMENTS}
-SELECT segment, row_number() OVER (PARTITION BY segment ORDER BY r.lift DESC, antecedent, consequent)::INTEGER AS rule_no,
-    s.rank_no, label, antecedent, consequent, {each("((@ + 5) // 10 / 10)::DOUBLE AS @_pct", ("support", "confidence"))},
+SELECT segment,
+    row_number() OVER (PARTITION BY segment ORDER BY r.lift DESC, antecedent, consequent)::INTEGER AS rule_no,
+    s.rank_no, label, antecedent, consequent,
+    {each("((@ + 5) // 10 / 10)::DOUBLE AS @_pct", ("support", "confidence"))},
     ((r.lift + 50) // 100 / 100)::DOUBLE AS lift
 FROM stored_rules r JOIN segments s USING (segment) QUALIFY rule_no <= 5"""

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.plans.dashboard import cards, segment_cards
 from roadledger.plans.dashboard.cards import Filters
 from roadledger.plans.mining.baskets import RuleSettings, states_as_segments, top_rules
+from roadledger.plans.mining.job import MiningSettings, run_mining
 from roadledger.plans.mining.profiles import city_profiles
 from roadledger.plans.mining.publishing import stored_cities, stored_rules
-from roadledger.plans.warehouse.star import Period, SourceStar
+from roadledger.plans.mining.tables import CITY_SEGMENTS
+from roadledger.plans.warehouse.queries import loaded_warehouse
+from roadledger.plans.warehouse.star import Period, SourceStar, StoredStar
 from roadledger.sources.inputs import ParquetFolder
 from roadledger.sources.scratch import materialize
+from roadledger.sources.store import Store
 
 UNFILTERED = Filters()
 RECENT = Filters(date(2024, 1, 1), date(2025, 6, 30))
@@ -24,6 +28,13 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, filters: Filters = REC
     return cards.refresh(_star(spark, data_dir), filters)
 
 
+def refresh_dashboard_after_load(
+    spark: SparkSession, data_dir: str, filters: Filters = RECENT_IN_HOME_STATE
+) -> DataFrame:
+    """Run the first full load, and take the same cards from the stored star, reading only the period's years."""
+    return cards.refresh(StoredStar(loaded_warehouse(spark, data_dir)), filters)
+
+
 def kpi_totals(spark: SparkSession, data_dir: str, filters: Filters = RECENT_IN_HOME_STATE) -> DataFrame:
     """The five headline figures without filters, with each part of ``filters``, and with all of it."""
     settings = {
@@ -93,6 +104,15 @@ def segment_top_rules_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_cards.segment_top_rules(cities, stored_rules(top_rules(star, cities, Period(), RuleSettings())))
 
 
+def cluster_risk_card(
+    spark: SparkSession, data_dir: str, settings: MiningSettings = MiningSettings(year=2024)
+) -> DataFrame:
+    """Run the mining job, and compare its clusters on the seven risk percentages as the published table gives them."""
+    store = Store.temporary(spark, "mining")
+    run_mining(_star(spark, data_dir), store, settings)
+    return segment_cards.segment_risks(store.read(CITY_SEGMENTS))
+
+
 def _star(spark: SparkSession, data_dir: str) -> SourceStar:
     return SourceStar(ParquetFolder(spark, data_dir))
 

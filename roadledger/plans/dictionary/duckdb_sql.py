@@ -92,6 +92,21 @@ WITH {_KINDS}, judged AS (
 )
 SELECT edge_id, problem FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE edge_id) INTO NAME problem VALUE found) WHERE found"""
 
+DICTIONARY_LOAD_FINDINGS = f"""
+SELECT NULL::BIGINT AS entry_id, edge_id, problem FROM ({CHECK_LINEAGE_RULES})
+UNION ALL
+SELECT e.entry_id, NULL, 'bad_parent'
+FROM dict_entries e
+JOIN (
+    VALUES ('source_table', 'system'), ('source_field', 'source_table'), ('dw_table', 'subject'),
+        ('dw_field', 'dw_table'), ('external_content', 'external')
+) owners(kind, owner) USING (kind)
+WHERE NOT EXISTS (FROM dict_entries o WHERE o.entry_id = e.parent_id AND o.kind = owner)
+UNION ALL
+SELECT entry_id, NULL, 'bad_role' FROM dict_entries
+WHERE kind = 'dw_table' AND coalesce(role, '') NOT IN ('Dimensão', 'Fato', 'Corporativo')
+    OR kind = 'dw_field' AND coalesce(role, '') NOT IN ('PK', 'FK', 'Atributo')"""
+
 _FROM_ROOTS = """
     SELECT entry_id AS root, target_field_id FROM edges JOIN source_fields ON entry_id = source_field_id
     UNION ALL SELECT entry_id, target_field_id FROM edges JOIN external_contents ON entry_id = external_content_id"""

@@ -17,6 +17,13 @@ def load_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_totals(store)
 
 
+def dictionary_load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dictionary, and list the faulty entries and edges that the load reported."""
+    store = Store.temporary(spark, "dictionary")
+    catalog.load_dictionary(ParquetFolder(spark, data_dir), store)
+    return store.read(catalog.FINDINGS)
+
+
 def record_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the initial load, and list the lineage that it recorded of itself with how well each field is filled."""
     store = loaded_warehouse(spark, data_dir)

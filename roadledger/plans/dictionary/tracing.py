@@ -39,7 +39,8 @@ def _resolved_arcs(entries: DataFrame, edges: DataFrame) -> DataFrame:
     targets = of_kind(entries, "dw_field").selectExpr("entry_id AS target_field_id")
     arcs = links_of(edges, list(ORIGINS), keep=["edge_id", "target_field_id"])
     arcs = lookup(arcs, targets, "target_field_id", "left_semi", spread_by="edge_id")
-    arcs = lookup(arcs, entries.select("entry_id", "kind", "parent_id"), ["entry_id", "kind"], "inner", spread_by="edge_id")
+    origins = entries.select("entry_id", "kind", "parent_id")
+    arcs = lookup(arcs, origins, ["entry_id", "kind"], "inner", spread_by="edge_id")
     return materialize(arcs.drop("edge_id", "link"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.domain import LABELS, MEASURES, NAMED_PLACE
 from roadledger.functions.cleaning import file_year
 from roadledger.operators.joins import lookup
+from roadledger.operators.numbering import number_rows
 from roadledger.plans.ingest import geography, normalise, screening, tables, yearly
 from roadledger.plans.transactional import named_geography, with_layout_list, with_victim_measures
 from roadledger.sources.csv_files import parse_lines
@@ -45,7 +46,8 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_accidents_globally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gapless id of every loadable file row, in file order across all files."""
-    return normalise.number_accidents(_accepted(spark, data_dir).select(*FILE_ORDER, "source_id", "file_year"))
+    accepted = _accepted(spark, data_dir).select(*FILE_ORDER, "source_id", "file_year")
+    return number_rows(accepted, FILE_ORDER, "accident_id")
 
 
 def number_place_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from roadledger.functions.cleaning import file_year, to_date, to_integer, to_km,
 from roadledger.functions.sql import commas, literal
 from roadledger.operators.dedup import first_rows, mark_repeated
 from roadledger.operators.joins import lookup
+from roadledger.operators.numbering import number_rows
 from roadledger.plans.ingest.tables import ACCEPTED_ROWS, CLEAN_ROWS, REJECTED_ROWS
 from roadledger.session import in_parallel
 from roadledger.sources.inputs import FILE_ORDER, RAW_FIELDS
@@ -88,15 +89,27 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
 
 def screen_rows(raw: DataFrame) -> DataFrame:
     """Every row cleaned, with the ``reason`` why it is not loaded, if any, and its fields as ``written``."""
-    marked = mark_repeated(raw.selectExpr("*", REPORT_NO), REPORT_KEY, "line_no")
-    rows = clean_rows(marked, "nullif(first_position, line_no) AS first_line_no", f"struct({commas(RAW_FIELDS)}) AS written")
-    reason = "CASE WHEN first_line_no IS NOT NULL THEN 'repeat' WHEN bad_columns IS NOT NULL THEN 'bad_value' END"
-    return rows.selectExpr("*", f"{reason} AS reason")
+    return _with_reason(_with_first_line(raw))
+
+
+def split_and_number(raw: DataFrame, fixes: DataFrame, name: str, series: str = "0") -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, cleaned and numbered in file order within each ``series``, and the rejected ones.
+
+    Both are read from one stored table, so the cleaning is done once however many tables are made from them.
+    """
+
+    def screen(rows: DataFrame) -> DataFrame:
+        return _with_reason(rows).drop("source_id").withColumn("written", F.expr("IF(reason IS NULL, NULL, written)"))
+
+    rows = number_rows(_with_first_line(raw), FILE_ORDER, name, f"IF(reason IS NULL, {series}, -1)", derive=screen)
+    accepted = rows.where("reason IS NULL").drop("written", "reason", "bad_columns", "first_line_no")
+    return respell_labels(accepted, fixes), rejected_rows(rows)
 
 
 def rejected_rows(screened: DataFrame) -> DataFrame:
     """The screened rows that are not loaded, as written, with why."""
-    return screened.where("reason IS NOT NULL").select(*FILE_ORDER, "written.*", "reason", "bad_columns", "first_line_no")
+    rejected = screened.where("reason IS NOT NULL")
+    return rejected.select(*FILE_ORDER, "written.*", "reason", "bad_columns", "first_line_no")
 
 
 def separate_rows(raw: DataFrame, store: Store) -> None:
@@ -109,3 +122,15 @@ def separate_rows(raw: DataFrame, store: Store) -> None:
             lambda: store.replace(REJECTED_ROWS, rejected_rows(screened)),
         )
         store.commit()
+
+
+def _with_first_line(raw: DataFrame) -> DataFrame:
+    """The rows with ``first_line_no``: for a repeat, the line that first had its report number."""
+    marked = mark_repeated(raw.selectExpr("*", REPORT_NO), REPORT_KEY, "line_no")
+    return marked.selectExpr(*raw.columns, "nullif(first_position, line_no) AS first_line_no")
+
+
+def _with_reason(marked: DataFrame) -> DataFrame:
+    rows = clean_rows(marked, "first_line_no", f"struct({commas(RAW_FIELDS)}) AS written")
+    reason = "CASE WHEN first_line_no IS NOT NULL THEN 'repeat' WHEN bad_columns IS NOT NULL THEN 'bad_value' END"
+    return rows.selectExpr("*", f"{reason} AS reason")

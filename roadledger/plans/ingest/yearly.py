@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from roadledger.functions.cleaning import file_year
 from roadledger.functions.sql import literal, named
 from roadledger.operators.frames import union_all
-from roadledger.operators.numbering import number_rows
-from roadledger.plans.ingest.normalise import layout_rows, split_rows, victim_rows
+from roadledger.plans.ingest.normalise import layout_rows, victim_rows
+from roadledger.plans.ingest.screening import split_and_number
 from roadledger.plans.ingest.tables import YEARLY_ACCIDENTS, YEARLY_LAYOUTS, YEARLY_REJECTS, YEARLY_VICTIMS
 from roadledger.session import in_parallel
-from roadledger.sources.inputs import FILE_ORDER, LABEL_FIXES, RAW_ACCIDENTS
+from roadledger.sources.inputs import LABEL_FIXES, RAW_ACCIDENTS
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
@@ -79,8 +79,7 @@ def load_report(source: TableSource, store: Store) -> DataFrame:
 
 def _write_years(source: TableSource, store: Store, years: Sequence[FileYear]) -> None:
     raw = source.read(RAW_ACCIDENTS).where(" OR ".join(map(_is_from_year, years)))
-    accepted, rejected = split_rows(raw, source.read(LABEL_FIXES))
-    numbered = number_rows(accepted.drop("weekday_name"), FILE_ORDER, "position", series=_ID_BLOCK)
+    numbered, rejected = split_and_number(raw, source.read(LABEL_FIXES), "position", series=_ID_BLOCK)
     accidents = numbered.selectExpr("*", f"{_ID_BLOCK} * {IDS_PER_YEAR} + position AS accident_id")
     parent = ("accident_id", "file_year")
     written = {
@@ -89,7 +88,8 @@ def _write_years(source: TableSource, store: Store, years: Sequence[FileYear]) -
         YEARLY_LAYOUTS: layout_rows(accidents, parent),
         YEARLY_REJECTS: rejected.selectExpr("*", f"{file_year('file_name')} AS file_year"),
     }
-    in_parallel(store.spark, *(partial(store.replace_partitions, table, rows, years) for table, rows in written.items()))
+    writes = (partial(store.replace_partitions, table, rows, years) for table, rows in written.items())
+    in_parallel(store.spark, *writes)
 
 
 def _is_from_year(year: FileYear) -> str:

@@ -16,7 +16,7 @@ from roadledger.operators.joins import lookup
 from roadledger.operators.rules import Thresholds
 from roadledger.operators.sampling import uniform_draw
 from roadledger.plans.warehouse.star import Period, Star
-from roadledger.sources.scratch import checkpoint
+from roadledger.sources.scratch import materialize
 
 # Label values that say nothing; left in, they would crowd the frequent itemsets. Layouts are never filtered.
 UNINFORMATIVE = (NOT_INFORMED, "(null)", "Ignorada", "Ignorado")
@@ -79,11 +79,11 @@ def top_rules(star: Star, segments: DataFrame, period: Period, settings: RuleSet
 
 def compare_with_whole(star: Star, segments: DataFrame, period: Period, settings: RuleSettings) -> DataFrame:
     """Each segment's top rules measured again on all baskets together, to show what mining the whole would miss."""
-    local = checkpoint(top_rules(star, segments, period, settings))
+    local = materialize(top_rules(star, segments, period, settings))
     sides = ("items", "antecedent_items", "consequent_items")
     wanted = local.selectExpr("0 AS segment", f"explode(array({commas(sides)})) AS items")
     everything = segment_baskets(star, segments, period).selectExpr("0 AS segment", "basket_id", "basket")
-    counts = checkpoint(itemsets.count_itemsets(everything, wanted))
+    counts = materialize(itemsets.count_itemsets(everything, wanted))
     pair = "sort_array(array(antecedent, consequent))"
     sharing = f"int(count(*) OVER (PARTITION BY {pair})) AS segments_sharing"
     own = ("segment AS own_segment", "antecedent", "consequent", "lift AS own_lift", sharing)

@@ -43,7 +43,9 @@ def pair_rules(segmented: str = _BY_STATE) -> str:
     """Over the ``segmented`` baskets: all directed ``pairs``, the ``rules`` that hold, and the ``top_rules``."""
     return f"""{profiles()}, {_BASKETS}, segmented AS ({segmented}), items AS (
     SELECT *, count(*) OVER (PARTITION BY segment, item) AS holders
-    FROM (SELECT *, unnest(basket) AS item FROM (SELECT *, count(*) OVER (PARTITION BY segment) AS total FROM segmented))
+    FROM (
+        SELECT *, unnest(basket) AS item FROM (SELECT *, count(*) OVER (PARTITION BY segment) AS total FROM segmented)
+    )
 ), pairs AS (
     SELECT a.segment, a.item AS antecedent, c.item AS consequent, a.total, a.holders AS n_a, c.holders AS n_c,
         count(*) AS n
@@ -129,7 +131,8 @@ FROM itemsets"""
 
 ASSOCIATION_RULES_THREE_ITEMS = f"""
 WITH {_itemsets(3)}, splits AS (
-    SELECT whole.segment, array_to_string(a.members, ', ') AS antecedent, array_to_string(c.members, ', ') AS consequent,
+    SELECT whole.segment, array_to_string(a.members, ', ') AS antecedent,
+        array_to_string(c.members, ', ') AS consequent,
         whole.total, whole.n, a.n AS n_a, c.n AS n_c
     FROM (SELECT *, unnest(range(1, (1 << len(members)) - 1)) AS side FROM itemsets) whole
     JOIN itemsets a ON a.segment = whole.segment
@@ -158,6 +161,21 @@ SELECT row_number() OVER (ORDER BY segment, rank_no) AS rule_id, segment, total
     (lift::BIGINT * 0.0001)::DECIMAL(10,4) AS lift
 FROM stored_rules"""
 
+_FOUR_PLACES = "(floor(@ * 10000 + 0.500000001)::BIGINT * 0.0001)::DECIMAL(8,4) AS @"
+
+PUBLISHED_CITY_SEGMENTS = f"""
+WITH {profiles()}
+SELECT state, city, state AS segment, accidents, {each(_FOUR_PLACES, FEATURE_NAMES[1:3])},
+    (floor(mean_vehicles * 100 + 0.500000001)::BIGINT * 0.01)::DECIMAL(8,2) AS mean_vehicles,
+    {each(_FOUR_PLACES, FEATURE_NAMES[4:])}
+FROM profiles"""
+
+EXPORTED_RULES_CSV = f"""
+WITH {pair_rules()}
+SELECT row_number() OVER (ORDER BY segment, rank_no) AS rule_id, segment, total AS segment_baskets, antecedent,
+    consequent, support, confidence, lift
+FROM top_rules"""
+
 RULES_SEGMENT_VERSUS_WHOLE = f"""
 WITH {pair_rules()}, singles AS (SELECT item, count(*) AS holders FROM items GROUP BY item), whole AS (
     SELECT antecedent, consequent, (SELECT count(*) FROM segmented) AS total, a.holders AS n_a, c.holders AS n_c,

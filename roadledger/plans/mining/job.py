@@ -9,7 +9,7 @@ from roadledger.plans.mining.clusters import ClusterSettings, city_points, clust
 from roadledger.plans.mining.profiles import ProfileSettings, city_profiles
 from roadledger.plans.mining.publishing import publish
 from roadledger.plans.warehouse.star import Period, Star
-from roadledger.sources.scratch import checkpoint
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 
 
@@ -41,7 +41,7 @@ def mine(star: Star, settings: MiningSettings) -> Findings:
     choice = cluster_cities(city_points(city_profiles(star, settings.year, settings.profiles)), settings.clusters)
     cities = choice.cities.withColumnRenamed("cluster_id", "segment")
     rules = top_rules(star, cities, Period.of_year(settings.year), settings.rules)
-    return Findings(cities, checkpoint(rules), choice.scores)
+    return Findings(cities, materialize(rules), choice.scores)
 
 
 def run_mining(star: Star, store: Store, settings: MiningSettings, write_tables: bool = True) -> None:

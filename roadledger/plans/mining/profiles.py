@@ -49,7 +49,8 @@ def city_profiles(star: Star, year: int | None = None, settings: ProfileSettings
 
 def city_tallies(star: Star, period: Period, settings: ProfileSettings, by: Sequence[str] = ()) -> DataFrame:
     """The ``TALLIES`` of each city, cause and value of the fact columns ``by``."""
-    facts = lookup(star.facts(period, labels=True, measures=True), star.places, "place_key", "inner", spread_by="fact_key")
+    facts = star.facts(period, labels=True, measures=True)
+    facts = lookup(facts, star.places, "place_key", "inner", spread_by="fact_key")
     conditions = named(
         accidents="count(*)",
         weekend=f"count_if({is_weekend('accident_date')})",
@@ -57,7 +58,8 @@ def city_tallies(star: Star, period: Period, settings: ProfileSettings, by: Sequ
         rain=f"count_if({one_of('weather', settings.rainy_weather)})",
         single_lane=f"count_if({one_of('lane_type', settings.single_lanes)})",
     )
-    return facts.groupBy(*by, *CITY, "cause").agg(*conditions, *sums(["people", "deaths", "severe_injured", "vehicles"]))
+    measures = sums(["people", "deaths", "severe_injured", "vehicles"])
+    return facts.groupBy(*by, *CITY, "cause").agg(*conditions, *measures)
 
 
 def profiles_from_tallies(tallies: DataFrame, settings: ProfileSettings, by: Sequence[str] = ()) -> DataFrame:

@@ -42,18 +42,25 @@ def mine_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = mine(_star(spark, data_dir), MiningSettings())
     findings.publish(Store.temporary(spark, "mining"))
     cities = findings.cities.selectExpr("'city' AS row_kind", "segment", *CITY, "accidents")
-    rules = findings.rules.selectExpr("'rule' AS row_kind", "segment", "segment_baskets AS accidents", *_RULE, *_MEASURES)
+    rules = findings.rules.selectExpr(
+        "'rule' AS row_kind", "segment", "segment_baskets AS accidents", *_RULE, *_MEASURES
+    )
     return union_all([cities, rules]).withColumnRenamed("segment", "cluster_id")
 
 
 def publish_mining_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the states' profiles and rules, publish them again in the same place, and read the rule table back."""
-    star, store = _star(spark, data_dir), Store.temporary(spark, "mining")
-    cities = materialize(states_as_segments(profiles.city_profiles(star)))
-    rules = materialize(baskets.top_rules(star, cities, Period(), RuleSettings()))
-    for _ in range(2):
-        publish(store, cities, rules)
-    return store.read(tables.SEGMENT_RULES)
+    return _published_states(spark, data_dir, times=2).read(tables.SEGMENT_RULES)
+
+
+def published_city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the states' profiles and rules, and read the city table back with its fixed decimals."""
+    return _published_states(spark, data_dir).read(tables.CITY_SEGMENTS)
+
+
+def exported_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the states' profiles and rules, and read the unrounded CSV export of the rules back."""
+    return _published_states(spark, data_dir).read(tables.RULE_EXPORT)
 
 
 def mining_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +89,8 @@ def cluster_cities_fixed_k(spark: SparkSession, data_dir: str, k: int = 4, seed:
 
 def choose_k_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusterings for two to eight clusters, each with its silhouette, which is also written out."""
-    choice, store = clusters.cluster_cities(_points(spark, data_dir), ClusterSettings()), Store.temporary(spark, "mining")
+    choice = clusters.cluster_cities(_points(spark, data_dir), ClusterSettings())
+    store = Store.temporary(spark, "mining")
     store.replace(tables.SILHOUETTES, choice.scores)
     store.commit()
     return lookup(choice.trials.select("k", *CITY, "cluster_id"), choice.scores, "k", "inner", spread_by="city")
@@ -195,3 +203,12 @@ def _state_segments(star: SourceStar) -> DataFrame:
 def _state_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     return baskets.segment_baskets(star, _state_segments(star), Period())
+
+
+def _published_states(spark: SparkSession, data_dir: str, times: int = 1) -> Store:
+    star, store = _star(spark, data_dir), Store.temporary(spark, "mining")
+    cities = materialize(states_as_segments(profiles.city_profiles(star)))
+    rules = materialize(baskets.top_rules(star, cities, Period(), RuleSettings()))
+    for _ in range(times):
+        publish(store, cities, rules)
+    return store

@@ -15,7 +15,9 @@ def dimension_growth(accidents: DataFrame) -> DataFrame:
     merging sketches counts a value once however many years it occurs in.
     """
     rows = accidents.where(IN_CALENDAR).selectExpr(
-        "year(accident_date) AS own_year", "place_id", f"xxhash64({commas(map(or_not_informed, LABELS))}) AS combination"
+        "year(accident_date) AS own_year",
+        "place_id",
+        f"xxhash64({commas(map(or_not_informed, LABELS))}) AS combination",
     )
     sketches = rows.groupBy("own_year").agg(
         *named(

@@ -20,7 +20,12 @@ from roadledger.sources.table import Table, TableSource
 SOURCE_TABLES = (ACCIDENTS, ACCIDENT_VICTIMS, ACCIDENT_LAYOUTS, PLACES, CITIES, ROAD_POINTS, CATALOG_ENTRIES)
 
 # The columns whose values must be codes of the catalog named like the column.
-CATALOGUED_COLUMNS = {ACCIDENTS: LABELS, ACCIDENT_VICTIMS: ("category",), ACCIDENT_LAYOUTS: ("layout",), CITIES: ("state",)}
+CATALOGUED_COLUMNS = {
+    ACCIDENTS: LABELS,
+    ACCIDENT_VICTIMS: ("category",),
+    ACCIDENT_LAYOUTS: ("layout",),
+    CITIES: ("state",),
+}
 
 
 def geography(source: TableSource) -> DataFrame:

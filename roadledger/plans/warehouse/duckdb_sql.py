@@ -66,5 +66,6 @@ BOOTSTRAP_IF_EMPTY = f"""
 WITH {FACTS}, clustered AS (
     SELECT state, city FROM facts WHERE accident_year = 2024 AND state IS NOT NULL GROUP BY ALL HAVING count(*) >= 30
 )
-SELECT call_no, action, (SELECT count(*) FROM facts) AS facts, (SELECT count(*) FROM clustered) AS clustered_cities
-FROM (VALUES (1, 'loaded'), (2, 'skipped')) calls(call_no, action)"""
+SELECT call_no, if(call_no = 2 AND EXISTS (FROM facts), 'skipped', 'loaded') AS action,
+    (SELECT count(*) FROM facts) AS facts, (SELECT count(*) FROM clustered) AS clustered_cities
+FROM (VALUES (1), (2)) calls(call_no)"""

@@ -183,7 +183,8 @@ def describe_warehouse(systems: Sequence[str]) -> tuple[list[dict], list[dict]]:
     for target, (algorithm, origins) in _derivations():
         if algorithm not in algorithm_ids:
             code = f"{algorithm.code.__module__}.{algorithm.code.__name__}"
-            algorithm_ids[algorithm] = add("algorithm", algorithm.name, description=algorithm.description, code_ref=code)
+            details = {"description": algorithm.description, "code_ref": code}
+            algorithm_ids[algorithm] = add("algorithm", algorithm.name, **details)
         ends = {"target_field_id": links[target][0]["dw_field_id"], "algorithm_id": algorithm_ids[algorithm]}
         edges += [{**ends, **link} for origin in origins for link in links[origin]]
     return entries, [{"edge_id": number, **edge} for number, edge in enumerate(edges, start=1)]

@@ -23,7 +23,9 @@ def initial_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM
     Both layers are published in one commit, and only if the star's keys and references hold.
     """
     with store.run():
-        in_parallel(store.spark, lambda: _replace_corporate(source, store, system), lambda: record_lineage(store, system))
+        in_parallel(
+            store.spark, lambda: _replace_corporate(source, store, system), lambda: record_lineage(store, system)
+        )
         extend_star(store)
         # The bridge's rows are not required to be unique: it has one for each source row, repeated or not.
         validate(store, [*tables.DIMENSIONS, tables.FACTS], declared_foreign_keys(store, tables.STAR))

@@ -27,7 +27,8 @@ _KEYED_FACTS = Table(
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the calendar, with the number of accidents on it."""
-    dates = ParquetFolder(spark, data_dir).read(ACCIDENTS).where(IN_CALENDAR).selectExpr("accident_date AS calendar_date")
+    accidents = ParquetFolder(spark, data_dir).read(ACCIDENTS).where(IN_CALENDAR)
+    dates = accidents.selectExpr("accident_date AS calendar_date")
     return with_child_totals(calendar_days(spark), dates, "calendar_date", accidents="count(*)")
 
 

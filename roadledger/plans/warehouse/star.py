@@ -107,7 +107,8 @@ class SourceStar(Star):
         if labels:
             accidents = with_informed_labels(accidents)
         if measures:
-            accidents = transactional.with_victim_measures(accidents, self._source.read(ACCIDENT_VICTIMS), "accident_id")
+            victims = self._source.read(ACCIDENT_VICTIMS)
+            accidents = transactional.with_victim_measures(accidents, victims, "accident_id")
         return accidents.selectExpr(
             "accident_id AS fact_key",
             "accident_id",

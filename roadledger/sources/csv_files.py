@@ -48,21 +48,18 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], header_names: Mapping[s
     Raises:
         FileNotFoundError: There are no lines at all.
     """
-    split = split_fields(f"decode(content, '{ENCODING}')")
     wanted = ((header_names or {}).get(field, field) for field in fields)
-    positions = commas(f"CAST(array_position(names, {literal(name)}) - 1 AS INT)" for name in wanted)
-    headers = materialize(
-        lines.groupBy("file_name")
-        .agg(*named(header_line="min(line_no)", content="min_by(content, line_no)"))
-        .selectExpr("file_name", "header_line", f"{split} AS names")
-        .selectExpr("file_name", "header_line", f"array({positions}) AS positions")
-    )
+    positions = commas(f"CAST(array_position(cells, {literal(name)}) - 1 AS INT)" for name in wanted)
+    first_lines = lines.groupBy("file_name").agg(*named(header_line="min(line_no)", content="min_by(content, line_no)"))
+    headers = materialize(_with_cells(first_lines).selectExpr("file_name", "header_line", f"array({positions}) AS at"))
     if headers.isEmpty():
         raise FileNotFoundError("There is no input file to read: not even a header line was found.")
-    picked = (f"nullif(get(cells, positions[{index}]), '') AS {field}" for index, field in enumerate(fields))
-    return (
-        lookup(lines, headers, "file_name", "inner", spread_by="line_no")
-        .where("line_no <> header_line AND length(content) > 0")
-        .selectExpr("file_name", "line_no", "positions", f"{split} AS cells")
-        .selectExpr("file_name", "line_no", *picked)
-    )
+    records = lookup(lines, headers, "file_name", "inner", spread_by="line_no")
+    records = _with_cells(records.where("line_no <> header_line AND length(content) > 0"))
+    picked = (f"get(cells, at[{index}]) AS {field}" for index, field in enumerate(fields))
+    return records.selectExpr("file_name", "line_no", *picked)
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    decoded = lines.selectExpr("*", f"decode(content, '{ENCODING}') AS line")
+    return decoded.selectExpr("*", f"{split_fields('line')} AS cells")

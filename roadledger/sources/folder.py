@@ -18,9 +18,17 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._path(pattern)) or ()
+
     def names(self, pattern: str) -> list[str]:
-        """The last path component of everything that matches the glob ``pattern``, sorted."""
-        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or ())
+        """The paths within the folder that match the glob ``pattern``, sorted."""
+        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The file name of the last of ``names``, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def modified(self, name: str) -> datetime:
         """When the file was last written."""

@@ -12,56 +12,49 @@ from roadledger.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="roadledger-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
+    return context.getCheckpointDir()
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/roadledger-{purpose}-{uuid.uuid4().hex}"
+    """A new path under the shared folder, which lasts until the end of the enclosing ``scratch_scope``, if any."""
+    name = f"roadledger-{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(name)
+    return f"{shared_folder(spark)}/{name}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back, in the session ``spark`` if given.
 
-    Unlike a checkpoint, the table has a true size for choosing joins, and its readers scan only their own columns.
+    This cuts the lineage as ``DataFrame.checkpoint`` does. Unlike a checkpoint, the table has a true size for choosing
+    joins, and its readers scan only the columns that they need.
     """
     spark = spark or rows.sparkSession
     location = fresh_location(spark, "table")
-    if (written := _written_in_scope.get()) is not None:
-        written.append(location.rpartition("/")[2])
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; cheaper than ``materialize`` when all columns are read again."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On exit, remove the tables that ``materialize`` wrote inside the block, and no others."""
-    written: list[str] = []
-    token = _written_in_scope.set(written)
+    """On exit, remove the folders that ``fresh_location`` named inside the block, and no others."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _written_in_scope.reset(token)
+        _made_in_scope.reset(token)
         folder = Folder(spark, shared_folder(spark))
-        for name in written:
+        for name in made:
             folder.remove(name)

@@ -119,6 +119,11 @@ class Store:
         """The folders and files of every table in this version, for readers outside this library."""
         return {name: [f"{self.root}/{name}/{path}" for path in paths] for name, paths in sorted(self._paths.items())}
 
+    def superseded(self) -> list[str]:
+        """The written folders that this version does not use. They can go once no run or older reader is active."""
+        in_use = {f"{name}/{path.partition('/')[0]}" for name, paths in self._paths.items() for path in paths}
+        return [f"{self.root}/{folder}" for folder in self._folder.names("*/write=*") if folder not in in_use]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
         paths, count = self._write(table, rows)
@@ -142,9 +147,12 @@ class Store:
         The new files each cover a range of keys, so later changes to neighbouring keys touch few of them.
         For unpartitioned tables. ``changes`` is read more than once.
         """
-        files, touched = self._files_with_keys(table, changes)
+        touched = self._files_with_keys(table, changes)
         rows = combine(self._scan(table, touched).selectExpr(*table.columns), table.conform(changes))
-        self._paths[table.name] = dict.fromkeys(files - touched, self.highest(table))
+        paths = dict(self._paths_of(table))
+        for folder in {file.partition("/")[0] for file in touched} & paths.keys():
+            paths |= dict.fromkeys(self._listing(table, f"{folder}/part-*"), paths.pop(folder))
+        self._paths[table.name] = {path: highest for path, highest in paths.items() if path not in touched}
         self.append(table, rows.repartitionByRange(*table.key))
 
     def clear(self, *tables: Table) -> None:
@@ -174,34 +182,38 @@ class Store:
             partitionBy=table.partition_by,
             **_FORMAT_OPTIONS[table.file_format],
         )
-        paths = [folder]
-        if table.partition_by:
-            paths = [f"{folder}/{part}" for part in self._folder.names(f"{table.name}/{folder}/*=*")]
+        paths = self._listing(table, f"{folder}/*=*") if table.partition_by else [folder]
         written = seen.get
         return dict.fromkeys(paths, written["highest"] or 0), written["count"]
 
-    def _files_with_keys(self, table: Table, changes: DataFrame) -> tuple[set[str], set[str]]:
-        """All files of the table, and those among them that hold a key of ``changes``; nulls match nulls."""
+    def _listing(self, table: Table, pattern: str) -> list[str]:
+        return [name.partition("/")[2] for name in self._folder.names(f"{table.name}/{pattern}")]
+
+    def _files_with_keys(self, table: Table, changes: DataFrame) -> set[str]:
+        """The table's files that hold a key of ``changes``; nulls match nulls."""
         if not self.holds(table):
-            return set(), set()
-        stored = self._scan(table, self._paths_of(table))
+            return set()
         key = f"struct({commas(table.key)}) AS key"
-        keys = table.conform(changes).selectExpr(key)
-        hits = stored.selectExpr(key, "_metadata.file_name").join(keys, "key", "left_semi")
-        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        return files, {file for file in files if file.rpartition("/")[2] in names}
+        stored = self._scan(table, self._paths_of(table))
+        stored = stored.selectExpr(key, "substring_index(_metadata.file_path, '/', -2) AS file")
+        hits = stored.join(table.conform(changes).selectExpr(key), "key", "left_semi")
+        return {hit.file for hit in hits.select("file").distinct().collect()}
 
     def _newest(self, series: str) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._folder.names(f"{series}/*.json")), default=0)
+        return int((self._folder.last_name(f"{series}/*.json") or "0").removesuffix(".json"))
 
     def _lock(self) -> str:
-        held = self._newest("_locks")
-        expired = not held or datetime.now(UTC) - self._folder.modified(_numbered("_locks", held)) >= self._lease
-        lock = _numbered("_locks", held + 1)
-        owner = json.dumps({"application": self.spark.sparkContext.applicationId})
-        if not (expired and self._folder.create(lock, owner)):
-            raise StoreBusyError(f"Another run holds the lock in {self.root}/_locks.")
+        """Take the next lock file. A killed run's file is not ours to remove, so an empty one after it voids it."""
+        busy = StoreBusyError(f"Another run holds the lock in {self.root}/_locks.")
+        newest = self._newest("_locks")
+        if newest and self._folder.read_text(_numbered("_locks", newest)):
+            if datetime.now(UTC) - self._folder.modified(_numbered("_locks", newest)) < self._lease:
+                raise busy
+            newest += 1
+            self._folder.create(_numbered("_locks", newest), "")
+        lock = _numbered("_locks", newest + 1)
+        if not self._folder.create(lock, json.dumps({"application": self.spark.sparkContext.applicationId})):
+            raise busy
         return lock
 
 

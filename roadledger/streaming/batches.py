@@ -1,7 +1,8 @@
 """Reading feeds, and applying each micro-batch to a store exactly once.
 
 No row is ever too late for these jobs, so a watermark could never let Spark drop any state. They keep no streaming
-state at all: what they need to remember is in the stored tables, and a batch rewrites only the files it touches.
+state at all: what they need to remember is in the stored tables, and a batch reads and writes only
+the files that concern it.
 """
 
 from collections.abc import Callable
@@ -73,10 +74,10 @@ class ArrivedAccidents:
 
     @cached_property
     def _id_range(self) -> str:
-        return id_range(self.accidents, "accident_id")
+        return f"accident_id {within_range(self.accidents, 'accident_id')}"
 
 
-def id_range(accidents: DataFrame, column: str) -> str:
-    """A condition on ``column`` that covers the ids of ``accidents``, by which a scan can skip all other files."""
-    lowest, highest = accidents.selectExpr("min(accident_id)", "max(accident_id)").first()
-    return f"{column} BETWEEN {literal(lowest)} AND {literal(highest)}"
+def within_range(batch: DataFrame, column: str) -> str:
+    """``BETWEEN`` the lowest and highest value of the batch's ``column``, by which a scan can skip unrelated files."""
+    lowest, highest = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return f"BETWEEN {literal(lowest)} AND {literal(highest)}"

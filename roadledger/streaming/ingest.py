@@ -1,4 +1,8 @@
-"""Cleaning and deduplicating file rows as they arrive, in any order."""
+"""Cleaning and deduplicating file rows as they arrive, in any order.
+
+Both tables only grow, so a batch writes no more than its own rows. When a lower line of a report arrives, the row
+that it displaces is added to the quarantine, which takes it out of the cleaned rows.
+"""
 
 from dataclasses import replace
 
@@ -6,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.sql import commas
-from roadledger.operators.dedup import first_rows
-from roadledger.operators.merging import overwrite_rows
+from roadledger.operators.merging import insert_absent
 from roadledger.plans.ingest.screening import REPORT_KEY, REPORT_NO, rejected_rows, respell_labels, screen_rows
 from roadledger.plans.ingest.tables import CLEAN_ROWS, REJECTED_ROWS
 from roadledger.session import in_parallel
@@ -17,34 +20,33 @@ from roadledger.sources.store import Store
 from roadledger.sources.table import Table, TableSource
 from roadledger.streaming import batches
 
-# The lowest line seen so far of each report, loadable or not. It keeps its fields as written in case a lower line
-# arrives and sends it to the quarantine.
+# Every row that was the lowest line of its report when it arrived, loadable or not, also as it was written.
 FIRST_ROWS = Table(
     "first_rows",
     {
         **CLEAN_ROWS.columns,
         "report_no": "string",
-        "bad_columns": "string",
         "written": f"struct<{commas(f'{field}: string' for field in RAW_FIELDS)}>",
     },
-    key=REPORT_KEY,
+    key=FILE_ORDER,
 )
+
+# Each rejected row, with the reason that held when it was set aside.
 QUARANTINE = replace(REJECTED_ROWS, name="streamed_rejected_rows")
 
 
 def start_ingest(rows: DataFrame, lists: TableSource, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the cleaned rows and the quarantine equal to what screening all rows so far at once would give."""
+    """Keep the cleaned and the quarantined rows the same as if all rows so far had been screened at once."""
 
     def ingest(target: Store, arrived: DataFrame) -> None:
-        reports = arrived.selectExpr("file_name", REPORT_NO).distinct()
-        rivals = target.read(FIRST_ROWS).join(reports, list(REPORT_KEY), "left_semi").select(*FILE_ORDER, "written.*")
-        contenders = materialize(first_rows(arrived.unionByName(rivals), FILE_ORDER, "line_no"))
-        screened = materialize(respell_labels(screen_rows(contenders), lists.read(LABEL_FIXES)))
-        leaders = screened.where("first_line_no IS NULL").selectExpr("*", REPORT_NO)
+        rivals, position = _stored_rivals(target, arrived), list(FILE_ORDER)
+        screened = screen_rows(arrived.join(rivals, position, "left_anti").unionByName(rivals))
+        leaders = screened.where("first_line_no IS NULL").join(rivals, position, "left_anti")
+        leaders = respell_labels(leaders, lists.read(LABEL_FIXES)).selectExpr("*", REPORT_NO)
         in_parallel(
             target.spark,
-            lambda: overwrite_rows(target, FIRST_ROWS, leaders),
-            lambda: overwrite_rows(target, QUARANTINE, rejected_rows(screened)),
+            lambda: target.append(FIRST_ROWS, leaders),
+            lambda: insert_absent(target, QUARANTINE, rejected_rows(screened)),
         )
 
     return batches.start("ingest", rows, store, ingest, interval)
@@ -52,4 +54,14 @@ def start_ingest(rows: DataFrame, lists: TableSource, store: Store, interval: st
 
 def cleaned_rows(store: Store) -> DataFrame:
     """The rows that currently count as accidents."""
-    return CLEAN_ROWS.conform(store.read(FIRST_ROWS).where("bad_columns IS NULL"))
+    return CLEAN_ROWS.conform(store.read(FIRST_ROWS).join(store.read(QUARANTINE), list(FILE_ORDER), "left_anti"))
+
+
+def _stored_rivals(store: Store, arrived: DataFrame) -> DataFrame:
+    """The stored rows, as written, of the reports that arrived. They are found by key before their fields are read."""
+    if not store.holds(FIRST_ROWS):
+        return arrived.limit(0)
+    stored = store.read(FIRST_ROWS).where(f"file_name {batches.within_range(arrived, 'file_name')}")
+    lines = stored.join(arrived.selectExpr("file_name", REPORT_NO), list(REPORT_KEY), "left_semi").select(*FILE_ORDER)
+    rivals = stored.join(materialize(lines), list(FILE_ORDER), "left_semi")
+    return materialize(rivals.select(*FILE_ORDER, "written.*"))

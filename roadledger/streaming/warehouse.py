@@ -43,6 +43,6 @@ def start_warehouse_load(
 
 
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:
-    nearby = f"source_system = {literal(system)} AND {batches.id_range(arrived, 'source_id')}"
+    nearby = f"source_system = {literal(system)} AND source_id {batches.within_range(arrived, 'accident_id')}"
     loaded = store.read(OCCURRENCES).where(nearby).selectExpr("source_id AS accident_id")
     return materialize(arrived.dropDuplicates(["accident_id"]).join(loaded, "accident_id", "left_anti"))
