@@ -1,6 +1,8 @@
 """The key and foreign key checks that a database would make on insert."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -9,38 +11,50 @@ from roadledger.operators.frames import stack, union_all
 from roadledger.session import in_parallel
 from roadledger.sources.table import Table, TableSource
 
-# For each child table and column, a one-column frame of the values allowed there.
-ForeignKeys = Mapping[Table, Mapping[str, DataFrame]]
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A column whose values must be found in the ``parent`` table, as the expression ``key`` over its rows."""
+
+    table: Table
+    column: str
+    parent: Table
+    key: str
 
 
 class IntegrityError(RuntimeError):
     """Written tables break their declared keys or references."""
 
 
-def declared_foreign_keys(source: TableSource, tables: Iterable[Table]) -> dict[Table, dict[str, DataFrame]]:
-    """The foreign keys that ``tables`` declare, with the parents' keys read from ``source``."""
-    return {
-        table: {column: source.read(parent).select(*parent.primary_key) for column, parent in table.references.items()}
+def declared_foreign_keys(tables: Iterable[Table]) -> list[ForeignKey]:
+    """The foreign keys that ``tables`` declare."""
+    return [
+        ForeignKey(table, column, parent, *parent.primary_key)
         for table in tables
-        if table.references
-    }
+        for column, parent in table.references.items()
+    ]
 
 
-def count_orphans(source: TableSource, foreign_keys: ForeignKeys) -> DataFrame:
+def count_orphans(
+    source: TableSource, foreign_keys: Sequence[ForeignKey], generated: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
     """For each foreign key, its ``null_rows``, ``checked_rows``, ``orphan_rows`` and distinct ``orphan_values``.
 
-    Child values and parent keys are counted in one aggregation instead of being joined. Each child table is scanned
-    once, and a value that most rows share is summed up before the shuffle.
+    Child values and parent keys are counted in one aggregation instead of being joined. Each table is scanned once,
+    and a value that most rows share is summed up before the shuffle.
+
+    Args:
+        generated: The rows of parent tables that ``source`` does not hold.
     """
-    checks = [(table, column) for table, columns in foreign_keys.items() for column in columns]
-    names = ("check_no", "value", "children", "parents")
-    parts = [source.spark.range(0, len(checks), 1, 1).selectExpr("CAST(id AS INT) AS check_no", "0 AS children")]
-    for table, columns in foreign_keys.items():
-        numbers = {column: str(checks.index((table, column))) for column in columns}
-        tagged = ((number, f"CAST({column} AS STRING)", "1", "0") for column, number in numbers.items())
-        parts.append(stack(source.read(table), (), names, tagged))
-        for column, allowed in columns.items():
-            parts.append(stack(allowed.toDF("key"), (), names, [(numbers[column], "CAST(key AS STRING)", "0", "1")]))
+    votes = defaultdict(list)
+    for number, check in enumerate(foreign_keys):
+        votes[check.table].append((str(number), f"string({check.column})", "1", "0"))
+        votes[check.parent].append((str(number), f"string({check.key})", "0", "1"))
+    generated = generated or {}
+    frames = {table: generated[table] if table in generated else source.read(table) for table in votes}
+    parts = [stack(frames[table], (), ("check_no", "value", "children", "parents"), votes[table]) for table in votes]
+    every_check = source.spark.range(0, len(foreign_keys), 1, 1).selectExpr("int(id) AS check_no", "0 AS children")
+    values = union_all([*parts, every_check]).groupBy("check_no", "value").agg(*sums(["children", "parents"]))
     orphan = "value IS NOT NULL AND parents = 0"
     figures = {
         "null_rows": "sum(IF(value IS NULL, children, 0))",
@@ -48,37 +62,37 @@ def count_orphans(source: TableSource, foreign_keys: ForeignKeys) -> DataFrame:
         "orphan_rows": f"sum(IF({orphan}, children, 0))",
         "orphan_values": f"count_if({orphan})",
     }
-    values = union_all(parts).groupBy("check_no", "value").agg(*sums(["children", "parents"]))
     counted = values.groupBy("check_no").agg(*named(**figures))
     return counted.selectExpr(
-        f"array({commas(literal(table.name) for table, _ in checks)})[check_no] AS table_name",
-        f"array({commas(literal(column) for _, column in checks)})[check_no] AS column_name",
+        f"array({commas(literal(check.table.name) for check in foreign_keys)})[check_no] AS table_name",
+        f"array({commas(literal(check.column) for check in foreign_keys)})[check_no] AS column_name",
         *figures,
     )
 
 
 def count_repeated_keys(source: TableSource, tables: Iterable[Table]) -> DataFrame:
-    """For each natural or surrogate key that is not unique, the number of its ``repeated_keys``."""
-    repeated = union_all(
-        source.read(table)
-        .groupBy(*key)
-        .count()
-        .where("count > 1")
-        .select(*named(table_name=literal(table.name), key_columns=literal(commas(key))))
-        for table in tables
-        for key in dict.fromkeys([table.key, table.primary_key])
-    )
-    return repeated.groupBy("table_name", "key_columns").agg(*named(repeated_keys="count(*)"))
+    """For each natural or surrogate ``key`` that is not unique, the number of its ``repeated_keys``.
+
+    Keys are compared by a 128-bit hash, so that all of them, whatever their columns, share one narrow shuffle.
+    """
+
+    def hashes(table: Table) -> DataFrame:
+        keys = dict.fromkeys(map(commas, [table.key, table.primary_key]))
+        tuples = ((literal(f"{table.name}({key})"), f"xxhash64(1, {key})", f"xxhash64(2, {key})") for key in keys)
+        return stack(source.read(table), (), ("key", "high", "low"), tuples)
+
+    repeated = union_all(map(hashes, tables)).groupBy("key", "high", "low").count().where("count > 1")
+    return repeated.groupBy("key").agg(*named(repeated_keys="count(*)"))
 
 
-def validate(source: TableSource, tables: Sequence[Table], foreign_keys: ForeignKeys) -> None:
+def validate(source: TableSource, tables: Sequence[Table], foreign_keys: Sequence[ForeignKey] = ()) -> None:
     """Raise ``IntegrityError`` unless the keys of ``tables`` are unique and all ``foreign_keys`` hold."""
     repeats, orphans = in_parallel(
         source.spark,
         lambda: count_repeated_keys(source, tables).collect(),
         lambda: count_orphans(source, foreign_keys).where("orphan_rows > 0").collect() if foreign_keys else [],
     )
-    problems = [f"{row.table_name}({row.key_columns}): {row.repeated_keys} repeated keys" for row in repeats]
+    problems = [f"{row.key}: {row.repeated_keys} repeated keys" for row in repeats]
     problems += [f"{row.table_name}({row.column_name}): {row.orphan_rows} rows without a parent" for row in orphans]
     if problems:
         raise IntegrityError("; ".join(sorted(problems)))

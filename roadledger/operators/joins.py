@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what is known to be small, and stay balanced when one key holds many of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -25,27 +25,45 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def join_large(rows: DataFrame, others: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Sort-merge join of two tables that both grow with the data, on a key that has few rows in each.
+
+    Left to itself, Spark would broadcast a side of millions of rows whenever its files happen to compress well.
+    """
+    return rows.join(others.hint("merge"), on, how)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the part of ``table`` that ``rows`` can match, found without a shuffle when ``rows`` is the small side.
+
+    Spark cannot broadcast the outer side of a join, so a small batch would otherwise shuffle a whole stored table.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str | None
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has one row, or few, for each key.
+    """Join ``rows`` to a ``table`` that has one row, or few, for each key.
 
-    The table is broadcast only if ``is_small``. Otherwise both sides are shuffled, with the rows of hot and null
+    The table is broadcast only if ``is_small``. If neither side is, both are shuffled, with the rows of hot and null
     keys spread over many lanes and the table's matching rows copied to each. Hot keys are found on a sample, which
     affects the balance of the join and never its result.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        spread_by: Columns of ``rows``, as SQL text, that vary within a key. Hashing them rather than drawing a
-            random number sends a row to the same lane when a lost task is run again.
+        spread_by: Columns of ``rows``, as SQL text, that vary within a key; None if the keys of ``rows`` are unique.
+            Hashing them rather than drawing a random number sends a row to the same lane when a task is run again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = None if is_small(rows) else _hot_keys(rows, keys, all_lanes)
+    hot = None if spread_by is None or is_small(rows) else _hot_keys(rows, keys, all_lanes)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(narrowed(table, rows, keys), keys, how)
     lanes = f"IF({all_known(keys)}, coalesce(_lanes, 1), {all_lanes})"
     spread = rows.join(hot, keys, "left").select("*", *named(_lane=f"pmod(xxhash64({spread_by}), {lanes})"))
     copied = table.join(hot, keys, "left").select("*", *named(_lane="explode(sequence(0L, coalesce(_lanes, 1) - 1))"))

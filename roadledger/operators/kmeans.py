@@ -170,6 +170,7 @@ def _draw_starts(
         .orderBy(F.desc("priority"))
         .limit(size)
         .selectExpr("*", f"explode(array({commas(map(str, ks))})) AS k")
+        .repartitionById(len(ks), "k")
         .groupBy("k")
         .applyInArrow(draw, "k bigint, start bigint, centres array<array<double>>")
     )

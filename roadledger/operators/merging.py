@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.sql import sums
+from roadledger.operators.joins import lookup
 from roadledger.operators.numbering import fresh_key
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
@@ -15,7 +16,7 @@ def insert_absent(store: Store, table: Table, rows: DataFrame, above: int = 0) -
 
     They get fresh surrogate keys above all stored ones, and above ``above``. Stored rows never change.
     """
-    absent = rows.join(store.read(table), list(table.key), "left_anti")
+    absent = lookup(rows, store.read(table), table.key, "left_anti", spread_by=None)
     if table.surrogate and table.surrogate not in rows.columns:
         absent = absent.selectExpr("*", f"{fresh_key(max(store.highest(table), above))} AS {table.surrogate}")
     return store.append(table, absent)
@@ -30,7 +31,7 @@ def upsert(store: Store, table: Table, rows: DataFrame, update_when: str = "true
     if not store.holds(table):
         return insert_absent(store, table, rows).selectExpr("*", "'inserted' AS action")
     stored = store.read(table).selectExpr(*table.key, f"{table.surrogate or 0} AS _stored")
-    changes = rows.join(stored, list(table.key), "left").where(f"_stored IS NULL OR ({update_when})")
+    changes = lookup(rows, stored, table.key, spread_by=None).where(f"_stored IS NULL OR ({update_when})")
     if table.surrogate:
         new_key = table.surrogate if table.surrogate in rows.columns else fresh_key(store.highest(table))
         changes = changes.withColumn(table.surrogate, F.expr(f"coalesce(_stored, {new_key})"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from roadledger.domain import CITY, LABELS, NOT_INFORMED
 from roadledger.functions.sql import commas, named, one_of
 from roadledger.operators import itemsets, rules
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import join_large, lookup
 from roadledger.operators.rules import Thresholds
 from roadledger.operators.sampling import uniform_draw
 from roadledger.plans.warehouse.star import Period, Star
@@ -50,7 +50,7 @@ def baskets_of(star: Star, period: Period, cities: DataFrame | None = None, keep
     facts = lookup(star.facts(period, labels=True).where(keep), places, "place_key", "inner", spread_by="fact_key")
     layouts = star.layouts.where(keep).groupBy("fact_key").agg(*named(layouts="collect_set('layout=' || layout)"))
     labels = commas(f"IF({one_of(label, UNINFORMATIVE)}, array(), array('{label}=' || {label}))" for label in LABELS)
-    return facts.join(layouts, "fact_key", "left").selectExpr(
+    return join_large(facts, layouts, "fact_key", "left").selectExpr(
         f"* EXCEPT (layouts, {commas(LABELS)})",
         "fact_key AS basket_id",
         f"concat({labels}, coalesce(layouts, array())) AS basket",

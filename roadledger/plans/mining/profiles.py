@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import CITY
 from roadledger.functions.sql import named, one_of, sums
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import join_large, lookup
 from roadledger.plans.warehouse.days import is_weekend
 from roadledger.plans.warehouse.star import Period, Star
 
@@ -82,7 +82,7 @@ def eligible_cities(star: Star, period: Period, min_accidents: int = ProfileSett
 def input_report(star: Star, min_accidents: int = ProfileSettings.min_accidents) -> DataFrame:
     """For each year, the placed accidents and their cities, and how much of that passes the minimum volume."""
     laid_out = star.layouts.select("fact_key").distinct().selectExpr("fact_key", "true AS has_layout")
-    facts = star.facts(Period()).join(laid_out, "fact_key", "left")
+    facts = join_large(star.facts(Period()), laid_out, "fact_key", "left")
     cities = city_volumes(star, facts, ["accident_year"], with_layout="count(has_layout)")
     eligible = f"accidents >= {min_accidents}"
     return cities.groupBy("accident_year").agg(

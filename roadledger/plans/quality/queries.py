@@ -6,12 +6,10 @@ from roadledger.domain import CITY, LABELS, NOT_INFORMED, PLACE, POINT
 from roadledger.functions.cleaning import file_year
 from roadledger.functions.sql import named
 from roadledger.operators import profiling
-from roadledger.operators.constraints import count_orphans
 from roadledger.plans.ingest.screening import cleaned, first_reports, respell_labels
 from roadledger.plans.quality import file_checks
 from roadledger.plans.quality.sizing import dimension_growth
-from roadledger.plans.transactional import source_foreign_keys
-from roadledger.plans.warehouse.days import calendar_days
+from roadledger.plans.warehouse.audit import source_orphans
 from roadledger.sources.inputs import ACCIDENTS, CATALOG_ENTRIES, LABEL_FIXES, RAW_ACCIDENTS, RAW_FIELDS, ParquetFolder
 
 # The dependencies that a normalised design might assume, and the keys that might deserve a table of their own.
@@ -31,8 +29,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans of every reference in the source tables, since file storage enforces none."""
-    source = ParquetFolder(spark, data_dir)
-    return count_orphans(source, source_foreign_keys(source, calendar_days(spark).select("calendar_date")))
+    return source_orphans(ParquetFolder(spark, data_dir))
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Reading the normalised source tables back into wider shapes."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.domain import COUNTS, LABELS, NAMED_PLACE, TOTALS
 from roadledger.functions.sql import literal, named
-from roadledger.operators.constraints import declared_foreign_keys
-from roadledger.operators.joins import lookup
+from roadledger.operators.constraints import ForeignKey, declared_foreign_keys
+from roadledger.operators.joins import is_small, join_large, lookup, narrowed
 from roadledger.sources.inputs import (
     ACCIDENT_LAYOUTS,
     ACCIDENT_VICTIMS,
@@ -15,6 +17,7 @@ from roadledger.sources.inputs import (
     PLACES,
     ROAD_POINTS,
 )
+from roadledger.sources.scratch import materialize
 from roadledger.sources.table import Table, TableSource
 
 SOURCE_TABLES = (ACCIDENTS, ACCIDENT_VICTIMS, ACCIDENT_LAYOUTS, PLACES, CITIES, ROAD_POINTS, CATALOG_ENTRIES)
@@ -28,6 +31,41 @@ CATALOGUED_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class SomeAccidents:
+    """A source cut down to some accidents, so that an increment or a batch costs in proportion to its own size.
+
+    Attributes:
+        ids: A condition on ``accident_id`` that holds for all of them, by which scans of child tables skip files.
+    """
+
+    source: TableSource
+    accidents: DataFrame
+    ids: str
+
+    @classmethod
+    def after(cls, source: TableSource, watermark: int) -> "SomeAccidents":
+        """The accidents with an id above ``watermark``."""
+        ids = f"accident_id > {literal(watermark)}"
+        return cls(source, source.read(ACCIDENTS).where(ids), ids)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The source's session."""
+        return self.source.spark
+
+    def read(self, table: Table) -> DataFrame:
+        """The chosen accidents, or at least those rows of another table that they need."""
+        if table is ACCIDENTS:
+            return self.accidents
+        rows = self.source.read(table)
+        if table in (ACCIDENT_VICTIMS, ACCIDENT_LAYOUTS):
+            return narrowed(rows.where(self.ids), self.accidents, ["accident_id"])
+        if table is PLACES and not is_small(rows):
+            return materialize(rows.join(self.accidents.select("place_id").distinct(), "place_id", "left_semi"))
+        return rows
+
+
 def geography(source: TableSource) -> DataFrame:
     """``place_id``, state, city, road and km of every place that leads to both a city and a road point."""
     in_city = lookup(source.read(PLACES), source.read(CITIES), "city_id", "inner", spread_by="place_id")
@@ -57,26 +95,27 @@ def with_victim_measures(accidents: DataFrame, victims: DataFrame, key: str) ->
     pivoted = named(**{count: f"sum(IF(category = {literal(count)}, quantity, 0))" for count in COUNTS})
     terms = {**{count: (count,) for count in COUNTS}, **TOTALS}
     measures = (f"CAST(coalesce({' + '.join(parts)}, 0) AS INT) AS {name}" for name, parts in terms.items())
-    return accidents.join(victims.groupBy(key).agg(*pivoted), key, "left").selectExpr(*accidents.columns, *measures)
+    counted = join_large(accidents, victims.groupBy(key).agg(*pivoted), key, "left")
+    return counted.selectExpr(*accidents.columns, *measures)
 
 
 def with_layout_list(accidents: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add ``layouts``, joined by ``;`` in code point order; null for an accident without any."""
     lists = layouts.groupBy("accident_id").agg(*named(layouts="array_join(sort_array(collect_list(layout)), ';')"))
-    return accidents.join(lists, "accident_id", "left")
+    return join_large(accidents, lists, "accident_id", "left")
 
 
 def with_child_totals(parents: DataFrame, children: DataFrame, key: str, **totals: str) -> DataFrame:
     """Add aggregates over each parent's child rows, 0 for a parent without any."""
-    return parents.join(children.groupBy(key).agg(*named(**totals)), key, "left").fillna(0, list(totals))
+    return join_large(parents, children.groupBy(key).agg(*named(**totals)), key, "left").fillna(0, list(totals))
 
 
-def source_foreign_keys(source: TableSource, dates: DataFrame) -> dict[Table, dict[str, DataFrame]]:
+def source_foreign_keys(dates: Table) -> list[ForeignKey]:
     """All references of the source tables: to each other, to the catalogs, and to the allowed ``dates``."""
-    foreign_keys = declared_foreign_keys(source, SOURCE_TABLES)
-    foreign_keys[ACCIDENTS]["accident_date"] = dates
-    entries = source.read(CATALOG_ENTRIES)
-    for table, columns in CATALOGUED_COLUMNS.items():
-        codes = {column: entries.where(f"catalog_name = {literal(column)}").select("code") for column in columns}
-        foreign_keys.setdefault(table, {}).update(codes)
-    return foreign_keys
+    catalogued = (
+        ForeignKey(table, column, CATALOG_ENTRIES, f"IF(catalog_name = {literal(column)}, code, NULL)")
+        for table, columns in CATALOGUED_COLUMNS.items()
+        for column in columns
+    )
+    dated = ForeignKey(ACCIDENTS, "accident_date", dates, *dates.key)
+    return [*declared_foreign_keys(SOURCE_TABLES), dated, *catalogued]

@@ -1,4 +1,4 @@
-"""Reports on a stored warehouse. They take every figure from its tables and change nothing."""
+"""Reports on a stored warehouse and its sources. They take every figure from the tables and change nothing."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import LABELS, NAMED_PLACE
 from roadledger.functions.sql import literal, named, sums
+from roadledger.operators.constraints import count_orphans
 from roadledger.operators.frames import stack, union_all
 from roadledger.operators.joins import lookup
-from roadledger.plans.transactional import with_child_totals
+from roadledger.plans.transactional import source_foreign_keys, with_child_totals
 from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.corporate import spelled_out_places
+from roadledger.plans.warehouse.days import calendar_days
 from roadledger.sources.store import Store
-from roadledger.sources.table import Table
+from roadledger.sources.table import Table, TableSource
 
 _SYSTEMS = Table("systems", {"source_system": "string"})
 
 
+def source_orphans(source: TableSource) -> DataFrame:
+    """The orphans of every reference in a source's tables, its dates being held against the warehouse calendar."""
+    return count_orphans(source, source_foreign_keys(tables.CALENDAR), {tables.CALENDAR: calendar_days(source.spark)})
+
+
 def control_totals(store: Store) -> DataFrame:
     """One row of the star's totals, with ``unmatched``: the accidents found in only one of the two layers."""
     layers = union_all(

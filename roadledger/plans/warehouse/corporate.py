@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from roadledger.domain import CITY, IN_CALENDAR, NAMED_PLACE, POINT
-from roadledger.functions.sql import literal
-from roadledger.operators.joins import lookup
+from roadledger.functions.sql import literal, named
+from roadledger.operators.joins import join_large, lookup
 from roadledger.operators.merging import insert_absent, upsert
 from roadledger.operators.numbering import fresh_key
 from roadledger.plans.warehouse import tables
@@ -23,10 +23,8 @@ from roadledger.sources.table import Table
 
 def watermark(store: Store, system: str) -> int | None:
     """The highest source id stored for the source system; None if it has no occurrences."""
-    if not store.holds(tables.OCCURRENCES):
-        return None
-    own = store.read(tables.OCCURRENCES).where(f"source_system = {literal(system)}")
-    return own.selectExpr("max(source_id)").first()[0]
+    own = store.read(tables.LOADS).where(f"source_system = {literal(system)}")
+    return own.selectExpr("max(highest_source_id)").first()[0]
 
 
 def integrate(store: Store, extract: Extract, system: str, load_run: int) -> None:
@@ -68,7 +66,8 @@ def merge_geography(store: Store, places: DataFrame) -> DataFrame:
     pairs = lookup(pairs, _points(store), POINT, "inner", spread_by="place_id")
     pairs = materialize(pairs.select("place_id", *tables.PLACES.key))
     insert_absent(store, tables.PLACES, pairs.drop("place_id").distinct())
-    return pairs.join(store.read(tables.PLACES), list(tables.PLACES.key)).select("place_id", "place_key")
+    keyed = lookup(pairs, store.read(tables.PLACES), tables.PLACES.key, "inner", spread_by=None)
+    return keyed.select("place_id", "place_key")
 
 
 def spelled_out_places(store: Store, wanted: DataFrame | None = None) -> DataFrame:
@@ -87,16 +86,19 @@ def append_keyed(store: Store, table: Table, accidents: DataFrame) -> DataFrame:
 
 def append_children(store: Store, table: Table, children: DataFrame, keys: DataFrame) -> None:
     """Append the child rows of the accidents in ``keys`` under those keys, dropping all others."""
-    store.append(table, children.join(keys, "accident_id"))
+    store.append(table, join_large(children, keys, "accident_id"))
 
 
 def _append_occurrences(store: Store, accidents: DataFrame, extract: Extract) -> None:
     used = extract.places.join(accidents.select("place_id").distinct(), "place_id")
     placed = lookup(accidents, merge_geography(store, used), "place_id", spread_by="accident_id")
     rows = placed.selectExpr("*", "accident_id AS source_id", f"{date_key('accident_date')} AS date_key")
-    keys = append_keyed(store, tables.OCCURRENCES, rows).selectExpr("source_id AS accident_id", "occurrence_key")
+    written = append_keyed(store, tables.OCCURRENCES, rows)
+    keys = written.selectExpr("source_id AS accident_id", "occurrence_key")
+    summary = written.groupBy(*tables.LOADS.key).agg(*named(occurrences="count(*)", highest_source_id="max(source_id)"))
     in_parallel(
         store.spark,
+        lambda: store.append(tables.LOADS, summary),
         lambda: append_children(store, tables.OCCURRENCE_VICTIMS, extract.victims, keys),
         lambda: append_children(store, tables.OCCURRENCE_LAYOUTS, extract.layouts, keys),
     )

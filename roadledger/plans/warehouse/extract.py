@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from roadledger.domain import NAMED_PLACE
-from roadledger.functions.sql import literal
-from roadledger.operators.joins import lookup
-from roadledger.plans.transactional import named_geography
+from roadledger.operators.joins import join_large, lookup
+from roadledger.plans.transactional import SomeAccidents, named_geography
 from roadledger.plans.warehouse.tables import STAGED_ACCIDENTS, STAGED_CATALOGS, STAGED_LAYOUTS, STAGED_VICTIMS
 from roadledger.session import in_parallel
 from roadledger.sources.inputs import ACCIDENT_LAYOUTS, ACCIDENT_VICTIMS, ACCIDENTS, CATALOG_ENTRIES
@@ -28,12 +27,13 @@ class Extract:
 
 
 def extract_after(source: TableSource, watermark: int | None = None) -> Extract:
-    """The accidents with an id above ``watermark``, or all. The bound reaches the scans of the child tables too."""
-    ids = "true" if watermark is None else f"accident_id > {literal(watermark)}"
+    """The source's accidents with an id above ``watermark``, or all of them."""
+    if watermark is not None:
+        source = SomeAccidents.after(source, watermark)
     return Extract(
-        accidents=source.read(ACCIDENTS).where(ids),
-        victims=source.read(ACCIDENT_VICTIMS).where(ids),
-        layouts=source.read(ACCIDENT_LAYOUTS).where(ids),
+        accidents=source.read(ACCIDENTS),
+        victims=source.read(ACCIDENT_VICTIMS),
+        layouts=source.read(ACCIDENT_LAYOUTS),
         places=named_geography(source),
         catalog_entries=source.read(CATALOG_ENTRIES),
     )
@@ -44,8 +44,8 @@ def stage(store: Store, extract: Extract) -> None:
     ids = extract.accidents.select("accident_id")
     staged = {
         STAGED_ACCIDENTS: lookup(extract.accidents, extract.places, "place_id", spread_by="accident_id"),
-        STAGED_VICTIMS: extract.victims.join(ids, "accident_id", "left_semi"),
-        STAGED_LAYOUTS: extract.layouts.join(ids, "accident_id", "left_semi"),
+        STAGED_VICTIMS: join_large(extract.victims, ids, "accident_id", "left_semi"),
+        STAGED_LAYOUTS: join_large(extract.layouts, ids, "accident_id", "left_semi"),
         STAGED_CATALOGS: extract.catalog_entries,
     }
     in_parallel(store.spark, *(partial(store.replace, table, rows) for table, rows in staged.items()))

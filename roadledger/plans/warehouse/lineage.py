@@ -51,6 +51,7 @@ STAMP = Algorithm("Load stamp", "Marks each row with the load that wrote it.", c
 NEW_KEY = Algorithm("Key assignment", "Gives each accident a key above all stored ones.", corporate.append_keyed)
 PARENT_KEY = Algorithm("Parent key lookup", "Swaps a child's accident id for the key.", corporate.append_children)
 MERGE = Algorithm("Geography merge", "Finds the key of a natural key, inserting if absent.", corporate.merge_geography)
+SUMMARY = Algorithm("Load summary", "Counts a load's accidents and keeps their highest id.", corporate.integrate)
 STATE_NAME = Algorithm("State naming", "The catalog's description, else the code.", transactional.with_state_name)
 FLATTEN = Algorithm("Place flattening", "Joins a place to its city and road point.", corporate.spelled_out_places)
 COMBINE = Algorithm("Label combination", "One key per combination; blanks become not informed.", mart.extend_classes)
@@ -70,6 +71,7 @@ SUBJECTS = {
         tables.OCCURRENCES: inputs.ACCIDENTS,
         tables.OCCURRENCE_VICTIMS: inputs.ACCIDENT_VICTIMS,
         tables.OCCURRENCE_LAYOUTS: inputs.ACCIDENT_LAYOUTS,
+        tables.LOADS: tables.OCCURRENCES,
     },
     ("Star dimensions", "Dimensão"): {
         tables.DIM_DATE: tables.CALENDAR,
@@ -113,6 +115,7 @@ DERIVATIONS: dict[Table, dict[str, Derivation]] = {
     },
     tables.OCCURRENCE_VICTIMS: {"occurrence_key": (PARENT_KEY, _fields(inputs.ACCIDENT_VICTIMS, "accident_id"))},
     tables.OCCURRENCE_LAYOUTS: {"occurrence_key": (PARENT_KEY, _fields(inputs.ACCIDENT_LAYOUTS, "accident_id"))},
+    tables.LOADS: dict.fromkeys(["occurrences", "highest_source_id"], (SUMMARY, [(tables.OCCURRENCES, "source_id")])),
     tables.DIM_PLACE: {
         "place_id": (None, _fields(tables.PLACES, "place_key")),
         "state": (FLATTEN, _fields(tables.STATES, "state")),

@@ -1,9 +1,8 @@
 """Entry points of the warehouse loads. Each holds the store's lock, so only one runs at a time."""
 
-from roadledger.operators.constraints import count_orphans, declared_foreign_keys, validate
-from roadledger.plans.transactional import source_foreign_keys
+from roadledger.operators.constraints import declared_foreign_keys, validate
 from roadledger.plans.warehouse import corporate, tables
-from roadledger.plans.warehouse.days import calendar_days
+from roadledger.plans.warehouse.audit import source_orphans
 from roadledger.plans.warehouse.extract import extract_after, stage, staged_extract
 from roadledger.plans.warehouse.lineage import record_lineage
 from roadledger.plans.warehouse.mart import extend_star
@@ -23,12 +22,10 @@ def initial_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM
     Both layers are published in one commit, and only if the star's keys and references hold.
     """
     with store.run():
-        in_parallel(
-            store.spark, lambda: _replace_corporate(source, store, system), lambda: record_lineage(store, system)
-        )
+        _replace_corporate(source, store, system)
         extend_star(store)
         # The bridge's rows are not required to be unique: it has one for each source row, repeated or not.
-        validate(store, [*tables.DIMENSIONS, tables.FACTS], declared_foreign_keys(store, tables.STAR))
+        validate(store, [*tables.DIMENSIONS, tables.FACTS], declared_foreign_keys(tables.STAR))
         store.commit()
 
 
@@ -43,7 +40,7 @@ def add_source_system(source: TableSource, store: Store, system: str) -> None:
     """Append a further system's accidents to the corporate layer, sharing its geography and rewriting nothing."""
     with store.run():
         corporate.integrate(store, extract_after(source, corporate.watermark(store, system)), system, next_run(store))
-        validate(store, [tables.OCCURRENCES], foreign_keys={})
+        validate(store, [tables.OCCURRENCES])
         store.commit()
 
 
@@ -97,12 +94,12 @@ def next_run(store: Store) -> int:
 
 
 def _replace_corporate(source: TableSource, store: Store, system: str) -> None:
-    store.clear(*tables.OCCURRENCE_TABLES, *tables.FACT_TABLES, *tables.STAGING, tables.QUARANTINE)
+    store.clear(*tables.OCCURRENCE_TABLES, tables.LOADS, *tables.FACT_TABLES, *tables.STAGING, tables.QUARANTINE)
     store.notes.pop(_UNFINISHED, None)
-
-    def report_broken_references() -> None:
-        foreign_keys = source_foreign_keys(source, calendar_days(store.spark).select("calendar_date"))
-        store.replace(tables.BROKEN_REFERENCES, count_orphans(source, foreign_keys).where("orphan_rows > 0"))
-
     extract, load_run = extract_after(source), next_run(store)
-    in_parallel(store.spark, lambda: corporate.integrate(store, extract, system, load_run), report_broken_references)
+    in_parallel(
+        store.spark,
+        lambda: corporate.integrate(store, extract, system, load_run),
+        lambda: store.replace(tables.BROKEN_REFERENCES, source_orphans(source).where("orphan_rows > 0")),
+        lambda: record_lineage(store, system),
+    )

@@ -70,7 +70,7 @@ def fact_listing(store: Store) -> DataFrame:
 
 def _new_or_changed_places(store: Store, occurrences: DataFrame) -> DataFrame:
     current = spelled_out_places(store, occurrences).selectExpr("*", "place_key AS place_id")
-    return current.join(store.read(tables.DIM_PLACE), list(tables.DIM_PLACE.columns), "left_anti")
+    return lookup(current, store.read(tables.DIM_PLACE), list(tables.DIM_PLACE.columns), "left_anti", spread_by=None)
 
 
 def _append_facts(store: Store, occurrences: DataFrame, victims: DataFrame) -> None:
@@ -78,5 +78,6 @@ def _append_facts(store: Store, occurrences: DataFrame, victims: DataFrame) -> N
     # The labels give way to their key first, so that the rows are narrow by the time they are shuffled.
     classed = lookup(with_informed_labels(occurrences), store.read(tables.DIM_CLASS), LABELS, spread_by="fact_key")
     facts = with_victim_measures(classed.drop(*LABELS), victims, "fact_key")
-    by_year = facts.selectExpr("*", f"year({key_date('date_key')}) AS accident_year").hint("rebalance", "accident_year")
-    store.append(tables.FACTS, by_year)
+    # Ranges of days keep the files few and prunable by date, and the key splits a busy day over several tasks.
+    by_day = facts.repartitionByRange("date_key", "fact_key")
+    store.append(tables.FACTS, by_day.selectExpr("*", f"year({key_date('date_key')}) AS accident_year"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.domain import IN_CALENDAR, LABELS, NAMED_PLACE
 from roadledger.functions.sql import literal, sums
 from roadledger.operators.frames import union_all
+from roadledger.operators.joins import join_large
 from roadledger.plans.bootstrap import bootstrap
 from roadledger.plans.dashboard.cards import Filters, state_summary
 from roadledger.plans.ingest.normalise import ingest_rows
@@ -67,7 +68,7 @@ def build_layout_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = corporate.append_keyed(store, _KEYED_FACTS, facts)
     corporate.append_children(store, tables.LAYOUT_BRIDGE, source.read(ACCIDENT_LAYOUTS), keyed)
     store.commit()
-    bridged = store.read(tables.LAYOUT_BRIDGE).join(store.read(_KEYED_FACTS), "fact_key")
+    bridged = join_large(store.read(tables.LAYOUT_BRIDGE), store.read(_KEYED_FACTS), "fact_key")
     return bridged.select("accident_id", "layout", "fact_key", "accident_year")
 
 

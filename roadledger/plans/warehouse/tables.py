@@ -105,7 +105,15 @@ OCCURRENCE_LAYOUTS = Table(
     grain="one road layout of one occurrence",
 )
 OCCURRENCE_TABLES = (OCCURRENCES, OCCURRENCE_VICTIMS, OCCURRENCE_LAYOUTS)
-CORPORATE = (CALENDAR, CATALOGS, STATES, CITIES, ROADS, POINTS, PLACES, *OCCURRENCE_TABLES)
+
+# Committed with the occurrences that it sums up, so that finding a watermark does not mean scanning them all.
+LOADS = Table(
+    "corporate_loads",
+    {"source_system": "string", "load_run": "int", **typed("bigint", ["occurrences", "highest_source_id"])},
+    key=("source_system", "load_run"),
+    grain="one load of one source system",
+)
+CORPORATE = (CALENDAR, CATALOGS, STATES, CITIES, ROADS, POINTS, PLACES, *OCCURRENCE_TABLES, LOADS)
 
 QUARANTINE = Table(
     "quarantined_accidents",

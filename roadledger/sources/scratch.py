@@ -12,6 +12,9 @@ from roadledger.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A writer option for folders that are read only after their write has returned, and so need no marker file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     location = fresh_location(spark, "table")
-    rows.write.parquet(location)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from roadledger.functions.sql import commas, named
 from roadledger.sources.folder import Folder
-from roadledger.sources.scratch import fresh_location, scratch_scope
+from roadledger.sources.scratch import NO_SUCCESS_MARKER, fresh_location, scratch_scope
 from roadledger.sources.table import Table
 
 DEFAULT_LEASE = timedelta(hours=12)
@@ -180,6 +180,7 @@ class Store:
             f"{self.root}/{table.name}/{folder}",
             table.file_format,
             partitionBy=table.partition_by,
+            **NO_SUCCESS_MARKER,
             **_FORMAT_OPTIONS[table.file_format],
         )
         paths = self._listing(table, f"{folder}/*=*") if table.partition_by else [folder]

@@ -6,14 +6,12 @@ the files that concern it.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.sql import literal
-from roadledger.sources.inputs import ACCIDENTS
+from roadledger.plans.transactional import SomeAccidents
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 from roadledger.sources.table import Table, TableSource
@@ -53,28 +51,9 @@ def start(
     return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
-@dataclass(frozen=True)
-class ArrivedAccidents:
-    """A source whose accidents are just one batch. Its child tables are read only within the batch's range of ids."""
-
-    source: TableSource
-    accidents: DataFrame
-
-    @property
-    def spark(self) -> SparkSession:
-        """The source's session."""
-        return self.source.spark
-
-    def read(self, table: Table) -> DataFrame:
-        """The batch for the accidents, and the source's rows for any other table."""
-        if table is ACCIDENTS:
-            return self.accidents
-        rows = self.source.read(table)
-        return rows.where(self._id_range) if "accident_id" in table.columns else rows
-
-    @cached_property
-    def _id_range(self) -> str:
-        return f"accident_id {within_range(self.accidents, 'accident_id')}"
+def as_source(accidents: DataFrame, source: TableSource) -> SomeAccidents:
+    """A batch of accidents together with what they need of the other tables in ``source``."""
+    return SomeAccidents(source, accidents, f"accident_id {within_range(accidents, 'accident_id')}")
 
 
 def within_range(batch: DataFrame, column: str) -> str:

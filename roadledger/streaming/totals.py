@@ -45,7 +45,7 @@ def start_daily_totals(
     """Add each batch of accidents to the totals of its days and states; those without a place have a null state."""
 
     def add(target: Store, arrived: DataFrame) -> None:
-        star = SourceStar(batches.ArrivedAccidents(source, arrived))
+        star = SourceStar(batches.as_source(arrived, source))
         facts = lookup(star.facts(Period(), measures=True), star.places, "place_key", spread_by="fact_key")
         totals = facts.groupBy(*DAILY_TOTALS.key).agg(*named(accidents="count(*)"), *sums(_DAILY_SUMS))
         add_totals(target, DAILY_TOTALS, materialize(totals))
@@ -95,7 +95,7 @@ def start_city_profiles(
     """Keep each city's yearly profile current. Stored tallies per cause stand in for the earlier accidents."""
 
     def update(target: Store, arrived: DataFrame) -> None:
-        star = SourceStar(batches.ArrivedAccidents(source, arrived))
+        star = SourceStar(batches.as_source(arrived, source))
         tallies = materialize(city_tallies(star, Period(), settings, by=["accident_year"]))
         add_totals(target, CITY_TALLIES, tallies)
         changed = target.read(CITY_TALLIES).join(tallies.select(*_CITY_YEAR), list(_CITY_YEAR), "left_semi")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.sql import literal
+from roadledger.operators.joins import lookup
 from roadledger.plans.warehouse import corporate, loads
 from roadledger.plans.warehouse.extract import extract_after
 from roadledger.plans.warehouse.lineage import record_lineage
@@ -31,7 +32,7 @@ def start_warehouse_load(
 
     def load(warehouse: Store, arrived: DataFrame) -> None:
         loads.finish_increment(warehouse)
-        extract = extract_after(batches.ArrivedAccidents(source, _not_loaded(warehouse, arrived, system)))
+        extract = extract_after(batches.as_source(_not_loaded(warehouse, arrived, system), source))
         in_parallel(
             warehouse.spark,
             lambda: corporate.integrate(warehouse, extract, system, loads.next_run(warehouse)),
@@ -45,4 +46,5 @@ def start_warehouse_load(
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:
     nearby = f"source_system = {literal(system)} AND source_id {batches.within_range(arrived, 'accident_id')}"
     loaded = store.read(OCCURRENCES).where(nearby).selectExpr("source_id AS accident_id")
-    return materialize(arrived.dropDuplicates(["accident_id"]).join(loaded, "accident_id", "left_anti"))
+    distinct = arrived.dropDuplicates(["accident_id"])
+    return materialize(lookup(distinct, loaded, "accident_id", "left_anti", spread_by=None))

@@ -64,10 +64,10 @@ def test_validation_names_every_broken_constraint(spark, store):
     children = Table("children", {"id": "bigint", "parent": "bigint"}, key=("id",), references={"parent": parents})
     store.replace(parents, spark.range(3))
     store.replace(children, spark.range(4).selectExpr("id", "nullif(id, 3) AS parent"))
-    validate(store, [parents, children], declared_foreign_keys(store, [children]))
+    validate(store, [parents, children], declared_foreign_keys([children]))
     store.append(children, spark.range(2).selectExpr("id", "9 AS parent"))
     with pytest.raises(IntegrityError, match=r"children\(id\): 2 repeated keys; children\(parent\): 2 rows without"):
-        validate(store, [parents, children], declared_foreign_keys(store, [children]))
+        validate(store, [parents, children], declared_foreign_keys([children]))
 
 
 def breadth_first(starts, arcs):

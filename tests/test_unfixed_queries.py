@@ -179,7 +179,8 @@ def test_the_load_documents_every_field_one_step_back(rows, sql):
     assert set(zip(edges.target_table, edges.target_field, strict=True)) == declared
     in_star = edges.target_table.isin([table.name for table in STAR])
     assert edges.origin[in_star].str.startswith("DW: ").all()
-    assert edges.origin[~in_star].str.match("Transacional: |Externo: ").all()
+    assert edges.origin.notna().all()
+    assert not edges.origin[~in_star].str.match("DW: (dim|fact)_").any()
     [place] = edges.query("target_table == 'fact_accidents' and target_field == 'place_key'").itertuples()
     states = sql(INITIAL_WAREHOUSE_LOAD)["state"]
     assert (place.origin, place.role) == ("DW: occurrences.place_key", "FK")
