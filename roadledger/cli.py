@@ -27,8 +27,9 @@ from roadledger.plans.warehouse import audit, loads
 from roadledger.plans.warehouse import queries as warehouse_queries
 from roadledger.plans.warehouse.star import StoredStar
 from roadledger.session import build_session
+from roadledger.sources import brazil
 from roadledger.sources.database import Database
-from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, PORTUGUESE_HEADERS, RAW_ACCIDENTS, ParquetFolder
+from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, RAW_ACCIDENTS, ParquetFolder
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import DEFAULT_LEASE, Store
 from roadledger.sources.table import TableSource
@@ -91,8 +92,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of yearly CSV files into normalised source tables."""
-    headers = PORTUGUESE_HEADERS if options.portuguese_headers else None
-    normalise.ingest_folder(options.files, _source(spark, options), _store(spark, options), options.pattern, headers)
+    lists, headers = (brazil.BrazilianLists(spark), brazil.HEADERS) if options.brazil else (_source(spark, options), {})
+    normalise.ingest_folder(options.files, lists, _store(spark, options), options.pattern, headers)
 
 
 def _load_years(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -225,10 +226,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    ingest = add("ingest", _ingest, source, store)
-    ingest.add_argument("files", help="the folder of CSV files; --source holds the label fixes and catalog entries")
+    ingest = add("ingest", _ingest, store)
+    ingest.add_argument("files", help="the folder of CSV files")
     ingest.add_argument("--pattern", default="*.csv")
-    ingest.add_argument("--portuguese-headers", action="store_true")
+    lists = ingest.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--source", help="where the label fixes and catalog entries are")
+    lists.add_argument("--brazil", action="store_true", help="use Portuguese headers and the built-in Brazilian lists")
     years = add("load-years", _load_years, source, store, output)
     years.add_argument("--years", type=int, nargs="+", help="the file years; by default all")
     years.add_argument("--reload", action="store_true", help="load them even if they are committed")

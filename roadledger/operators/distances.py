@@ -9,20 +9,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from roadledger.functions.sql import commas, named, sums
-from roadledger.operators.joins import lookup
-from roadledger.operators.sampling import uniform_draw
-from roadledger.operators.vectors import as_matrix, nearest, squared_distances
-from roadledger.sources.scratch import materialize
+from roadledger.functions.sql import commas, named
+from roadledger.operators.vectors import as_matrix, nearest
 
 BLOCK_POINTS = 4096
 
-# With this many points of each segment, the standard error of a mean silhouette is well under 0.01.
-SAMPLED_POINTS = 2048
-
 # Rows of a distance matrix computed at a time, so that it stays in the processor's cache.
 _STRIP = 64
 
@@ -39,7 +32,7 @@ def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], bl
     def closest(some: pa.Table, choices: pa.Table) -> pa.Table:
         choices = choices.sort_by("centre")
         targets = as_matrix(choices)
-        found = [nearest(strip, targets) for strip in _strips(as_matrix(some))]
+        found = [nearest(strip, targets) for strip in strips(as_matrix(some))]
         index, squared = map(np.concatenate, zip(*found, strict=True))
         chosen = some.select(key).append_column("centre", choices["centre"].take(index))
         return chosen.append_column("distance", [np.sqrt(squared)])
@@ -52,91 +45,14 @@ def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], bl
                 yield from closest(pa.table(batch), few).to_batches()
 
         return points.mapInArrow(closest_in_batches, schema)
-    shape = (_block_count(points.count(), block), _block_count(centres.count(), block))
+    shape = (block_count(points.count(), block), block_count(centres.count(), block))
     by_key = f"xxhash64({commas(key)})"
-    candidates = _meet_in_blocks(points, centres, shape, by_key, "xxhash64(centre)", closest, schema)
+    candidates = meet_in_blocks(points, centres, shape, by_key, "xxhash64(centre)", closest, schema)
     best = candidates.groupBy(*key).agg(*named(best="min(struct(round(distance, 9), centre, distance))"))
     return best.select(*key, "best.centre", "best.distance")
 
 
-def silhouettes(points: DataFrame, key: Sequence[str], by: Sequence[str] = (), block: int = BLOCK_POINTS) -> DataFrame:
-    """The exact Euclidean ``silhouette`` of every point in its ``segment``.
-
-    ``own_distance`` is the mean distance to the rest of the segment and ``other_distance`` the least mean distance to
-    another segment. The silhouette is 0 where either is undefined or both are 0. The work is quadratic by definition;
-    ``estimate_silhouettes`` is the linear alternative.
-
-    Args:
-        by: Columns that tell several segmentations apart, each scored on its own.
-    """
-    sized, sizes = _with_segment_sizes(points, key, by)
-    return _score(sized, sizes, "members", key, by, block)
-
-
-def estimate_silhouettes(
-    points: DataFrame, key: Sequence[str], by: Sequence[str] = (), seed: int = 42, sampled: int = SAMPLED_POINTS
-) -> DataFrame:
-    """For each segment, its exact number of ``members`` and an estimate of their mean ``silhouette``.
-
-    Segments of up to ``sampled`` points take part whole, and larger ones by a uniform sample of about that size.
-    """
-    sized, sizes = _with_segment_sizes(points, key, by)
-    sample = sized.where(f"{uniform_draw(key, seed)} * members <= {sampled}")
-    scores = _score(sample, sizes, f"least(members, {sampled})", key, by, BLOCK_POINTS)
-    return scores.groupBy(*by, "segment", "members").agg(*named(silhouette="round(avg(silhouette), 12)"))
-
-
-def _with_segment_sizes(points: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    sizes = materialize(points.groupBy(*by, "segment").agg(*named(members="count(*)")))
-    return lookup(points, sizes, [*by, "segment"], "inner", spread_by=commas(key)), sizes
-
-
-def _score(
-    points: DataFrame, sizes: DataFrame, size: str, key: Sequence[str], by: Sequence[str], block: int
-) -> DataFrame:
-    """Silhouettes of ``points``, of which each segment has about ``size``, an expression over ``members``."""
-    identity = list(dict.fromkeys([*by, *key, "segment", "members"]))
-
-    def sum_distances(some: pa.Table, others: pa.Table) -> pa.Table:
-        parts = []
-        for segment in pc.unique(others["other"]):
-            members = as_matrix(others.filter(pc.equal(others["other"], segment)))
-            totals = [np.sqrt(squared_distances(strip, members)).sum(axis=1) for strip in _strips(as_matrix(some))]
-            parts.append(
-                some.select(identity)
-                .append_column("other", pa.repeat(segment, some.num_rows))
-                .append_column("total", [np.concatenate(totals)])
-                .append_column("pairs", pa.repeat(len(members), some.num_rows))
-            )
-        return pa.concat_tables(parts)
-
-    largest = sizes.groupBy(*by).agg(*named(points=f"sum({size})")).selectExpr("max(points)").first()[0]
-    blocks = _block_count(largest or 0, block)
-    # A segment fills neighbouring blocks, so that a block holds few segments and yields few sums per point.
-    by_segment = f"hash(other) + pmod(xxhash64({commas(key)}), ceil({size} / {block}))"
-    others = points.selectExpr(*by, *key, "segment AS other", "members", "features")
-    segment_type = dict(points.dtypes)["segment"]
-    schema = f"{points.select(*identity).schema.toDDL()}, other {segment_type}, total double, pairs long"
-    partial_sums = _meet_in_blocks(
-        points.select(*identity, "features"),
-        others,
-        (blocks, blocks),
-        f"xxhash64({commas(key)})",
-        by_segment,
-        sum_distances,
-        schema,
-        by,
-    )
-    means = named(
-        own_distance="max(try_divide(total, pairs - 1)) FILTER (WHERE other = segment)",
-        other_distance="min(total / pairs) FILTER (WHERE other <> segment)",
-    )
-    score = "coalesce(try_divide(other_distance - own_distance, greatest(own_distance, other_distance)), 0D)"
-    per_segment = partial_sums.repartition(*key).groupBy(*identity, "other").agg(*sums(["total", "pairs"]))
-    return per_segment.groupBy(*identity).agg(*means).selectExpr("*", f"{score} AS silhouette")
-
-
-def _meet_in_blocks(
+def meet_in_blocks(
     left: DataFrame,
     right: DataFrame,
     shape: tuple[int, int],
@@ -162,9 +78,11 @@ def _meet_in_blocks(
     return grid.cogroup(copies(right, "_right", right_block, rights, "_left", lefts)).applyInArrow(meet, schema)
 
 
-def _block_count(points: int, block: int) -> int:
+def block_count(points: int, block: int) -> int:
+    """How many blocks hold this many points; at least one."""
     return max(math.ceil(points / block), 1)
 
 
-def _strips(vectors: np.ndarray) -> list[np.ndarray]:
+def strips(vectors: np.ndarray) -> list[np.ndarray]:
+    """The vectors in runs short enough to measure against a whole block at once."""
     return np.split(vectors, range(_STRIP, len(vectors), _STRIP))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 
 from roadledger.functions.sql import named
 from roadledger.operators.frames import union_all
-from roadledger.operators.joins import is_small, lookup
+from roadledger.operators.joins import is_small, lookup, narrowed
 from roadledger.sources.scratch import materialize
 
-# While the arcs can be broadcast, starting a job costs more than a hop does, so one job takes several.
-HOPS_PER_JOB_ON_SMALL_GRAPHS = 4
+# While the arcs can be broadcast, starting a job costs more than a join does, so one job makes several.
+JOINS_PER_JOB_ON_SMALL_GRAPHS = 4
+
+# Beyond this depth the search tries to double the length of its jumps, if that takes at most this many rows.
+LONG_PATH = 16
+MOST_JUMPS = 5_000_000
 
 # Results are folded together at this many pieces, which keeps the plan short however deep the graph is.
 MOST_PIECES = 16
@@ -18,27 +22,45 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     """``root``, ``node`` and the fewest ``hops`` for every node that a root reaches.
 
     The search is breadth first for all roots at once. Only newly reached nodes are expanded, so loops and repeated
-    arcs cost nothing, and the work is in proportion to the answer.
+    arcs cost nothing. Long chains are crossed in jumps that double in length, and so in logarithmically many jobs.
 
     Args:
         starts: ``root`` and a ``node`` that is one hop from it.
         arcs: A ``node`` and the ``next`` one that it leads to.
     """
-    arcs = materialize(arcs.select("node", "next").distinct())
-    stride = HOPS_PER_JOB_ON_SMALL_GRAPHS if is_small(arcs) else 1
-    depth = 1
+    jumps = materialize(arcs.select("node", "next").distinct().selectExpr("*", "1 AS length"))
     frontier = materialize(starts.select("root", "node").distinct().selectExpr("*", "1 AS hops"))
-    pieces = [frontier]
+    pieces, depth, span, can_double = [frontier], 1, 1, True
     while not frontier.isEmpty():
-        levels = []
-        for _ in range(stride):
-            depth += 1
-            moved = lookup(frontier, arcs, "node", "inner", spread_by="root")
-            frontier = moved.selectExpr("root", "next AS node").distinct()
-            levels.append(frontier.selectExpr("*", f"{depth} AS hops"))
-        nearest = union_all([*levels, *pieces]).groupBy("root", "node").agg(*named(hops="min(hops)"))
-        pieces.append(materialize(nearest.where(f"hops > {depth - stride}")))
+        if depth > LONG_PATH and can_double and (can_double := _doubled_size(jumps, span) <= MOST_JUMPS):
+            jumps, span = _doubled(jumps, span), 2 * span
+        candidates = [narrowed(union_all(pieces), frontier, ["root"])]
+        searched = depth
+        for _ in range(JOINS_PER_JOB_ON_SMALL_GRAPHS if is_small(jumps) else 1):
+            landed = lookup(frontier, jumps, "node", "inner", spread_by="root")
+            landed = landed.groupBy("root", "next").agg(*named(hops=f"{depth} + min(length)"))
+            candidates.append(landed.withColumnRenamed("next", "node"))
+            depth += span
+            frontier = candidates[-1].where(f"hops = {depth}")
+        nearest = union_all(candidates).groupBy("root", "node").agg(*named(hops="min(hops)"))
+        pieces.append(materialize(nearest.where(f"hops > {searched}")))
         frontier = pieces[-1].where(f"hops = {depth}")
         if len(pieces) == MOST_PIECES:
-            pieces = [materialize(union_all(pieces).hint("rebalance", "root", "node"))]
+            pieces = [materialize(union_all(pieces))]
     return union_all(pieces)
+
+
+def _doubled(jumps: DataFrame, span: int) -> DataFrame:
+    """From all shortest paths of up to ``span`` arcs, all those of up to twice as many."""
+    longest = jumps.where(f"length = {span}").selectExpr("node AS origin", "next AS node")
+    onward = lookup(longest, jumps, "node", "inner", spread_by="origin")
+    longer = onward.selectExpr("origin AS node", "next", f"{span} + length AS length")
+    return materialize(jumps.unionByName(longer).groupBy("node", "next").agg(*named(length="min(length)")))
+
+
+def _doubled_size(jumps: DataFrame, span: int) -> float:
+    """The rows that ``_doubled`` would handle, from the nodes' degrees. A hub makes this the square of its degree."""
+    arrivals = jumps.where(f"length = {span}").selectExpr("next AS node", "1 AS inward")
+    ends = union_all([arrivals, jumps.selectExpr("node", "1 AS outward")])
+    per_node = ends.groupBy("node").agg(*named(paths="(1D + count(inward)) * count(outward)"))
+    return per_node.selectExpr("sum(paths)").first()[0]

@@ -29,9 +29,9 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"array({commas(scores)}) AS features")
 
 
-def as_matrix(batch: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``features`` of a non-empty batch, one row per vector."""
-    return np.asarray(pc.list_flatten(batch["features"])).reshape(batch.num_rows, -1)
+def as_matrix(batch: pa.Table | pa.RecordBatch, column: str = "features") -> np.ndarray:
+    """An array column of a non-empty batch, one row per vector."""
+    return np.asarray(pc.list_flatten(batch[column])).reshape(batch.num_rows, -1)
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:

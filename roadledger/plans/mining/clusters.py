@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from roadledger.domain import CITY
 from roadledger.functions.sql import commas, literal, named
 from roadledger.operators import kmeans
-from roadledger.operators.distances import estimate_silhouettes
 from roadledger.operators.frames import stack
+from roadledger.operators.silhouette import estimate_silhouettes
 from roadledger.operators.vectors import standardize
 from roadledger.plans.mining.profiles import FEATURES, RISK_FEATURES
 from roadledger.plans.mining.tables import SILHOUETTES

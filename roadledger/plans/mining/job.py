@@ -9,7 +9,7 @@ from roadledger.plans.mining.clusters import ClusterSettings, city_points, clust
 from roadledger.plans.mining.profiles import ProfileSettings, city_profiles
 from roadledger.plans.mining.publishing import publish
 from roadledger.plans.warehouse.star import Period, Star
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Store
 
 
@@ -45,6 +45,6 @@ def mine(star: Star, settings: MiningSettings) -> Findings:
 
 
 def run_mining(star: Star, store: Store, settings: MiningSettings, write_tables: bool = True) -> None:
-    """Entry point: mine the star and publish the findings to the store."""
-    with store.run():
+    """Entry point: mine the star and publish the findings. Only publishing takes the lock, so loads can go on."""
+    with scratch_scope(store.spark):
         mine(star, settings).publish(store, write_tables)

@@ -11,7 +11,7 @@ from roadledger.operators.rules import FRACTIONS
 from roadledger.plans.mining import tables
 from roadledger.plans.mining.clusters import heat_table
 from roadledger.session import in_parallel
-from roadledger.sources.store import Store
+from roadledger.sources.store import TURN_WAIT, Store
 
 
 def stored_cities(cities: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def publish(
         scores: The silhouette of each k, if one was chosen.
         write_tables: False to write only the CSV exports and leave the dashboard's tables as they are.
     """
-    with store.run():
+    with store.run(TURN_WAIT):
         numbered = number_rows(rules, ["segment", "rank_no"], "rule_id")
         outputs = {
             tables.CITY_EXPORT: cities,

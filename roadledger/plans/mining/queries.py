@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.domain import CITY
-from roadledger.operators import distances, kmeans
+from roadledger.operators import distances, kmeans, silhouette
 from roadledger.operators.frames import union_all
 from roadledger.operators.joins import lookup
 from roadledger.plans.mining import baskets, clusters, profiles, tables
@@ -113,13 +113,13 @@ def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each city fits its state, by the exact Euclidean silhouette."""
-    scores = distances.silhouettes(states_as_segments(_points(spark, data_dir)), CITY)
+    scores = silhouette.silhouettes(states_as_segments(_points(spark, data_dir)), CITY)
     return scores.select(*CITY, "own_distance", "other_distance", "silhouette")
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Each state's mean silhouette, estimated at a cost that stays linear in the number of cities."""
-    estimates = distances.estimate_silhouettes(states_as_segments(_points(spark, data_dir)), CITY, seed=seed)
+    estimates = silhouette.estimate_silhouettes(states_as_segments(_points(spark, data_dir)), CITY, seed=seed)
     return estimates.selectExpr("segment", "members AS cities", "silhouette AS silhouette_estimate")
 
 

@@ -2,10 +2,19 @@
 
 import uuid
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """A file's name, size in bytes and time of last writing."""
+
+    name: str
+    size: int
+    modified: datetime
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer, so that any URI Spark can write to works."""
 
@@ -25,14 +34,14 @@ class Folder:
         """The paths within the folder that match the glob ``pattern``, sorted."""
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name of the last of ``names``, without fetching the others."""
+    def last(self, pattern: str) -> FileInfo | None:
+        """The last of the matching files by name, without fetching the others."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def modified(self, name: str) -> datetime:
-        """When the file was last written."""
-        return datetime.fromtimestamp(self._fs.getFileStatus(self._path(name)).getModificationTime() / 1000, UTC)
+        if not matches:
+            return None
+        status = matches[len(matches) - 1]
+        modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        return FileInfo(status.getPath().getName(), status.getLen(), modified)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

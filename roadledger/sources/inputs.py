@@ -25,34 +25,6 @@ RAW_FIELDS = (
     "vehicles",
 )
 
-# The column names of files with Portuguese headers, where they differ from the fields above.
-PORTUGUESE_HEADERS = {
-    "source_id": "id",
-    "accident_date": "data_inversa",
-    "weekday_name": "dia_semana",
-    "accident_time": "horario",
-    "state": "uf",
-    "road": "br",
-    "city": "municipio",
-    "cause": "causa_acidente",
-    "crash_type": "tipo_acidente",
-    "severity": "classificacao_acidente",
-    "day_phase": "fase_dia",
-    "direction": "sentido_via",
-    "weather": "condicao_metereologica",
-    "lane_type": "tipo_pista",
-    "land_use": "uso_solo",
-    "layout": "tracado_via",
-    "people": "pessoas",
-    "deaths": "mortos",
-    "light_injured": "feridos_leves",
-    "severe_injured": "feridos_graves",
-    "unharmed": "ilesos",
-    "unidentified": "ignorados",
-    "injured": "feridos",
-    "vehicles": "veiculos",
-}
-
 FILE_POSITION = {"file_name": "string", "line_no": "bigint"}
 FILE_ORDER = tuple(FILE_POSITION)
 

@@ -6,6 +6,7 @@ keeps the version it opened, and nothing written earlier is overwritten or remov
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -14,12 +15,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from roadledger.functions.sql import commas, named
-from roadledger.sources.folder import Folder
+from roadledger.sources.folder import FileInfo, Folder
 from roadledger.sources.scratch import NO_SUCCESS_MARKER, fresh_location, scratch_scope
 from roadledger.sources.table import Table
 
 DEFAULT_LEASE = timedelta(hours=12)
 
+# How long a stream's batch, or a finished mining run, waits for its turn rather than fail.
+TURN_WAIT = timedelta(minutes=30)
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -65,7 +69,7 @@ class Store:
 
     def refresh(self) -> None:
         """Move to the newest version, forgetting uncommitted changes."""
-        self.version = self._newest("_versions")
+        self.version = _number_of(self._folder.last("_versions/*.json"))
         manifest = json.loads(self._folder.read_text(_numbered("_versions", self.version))) if self.version else {}
         self._paths: dict[str, dict[str, int]] = manifest.get("tables", {})
         self.notes: dict = manifest.get("notes", {})
@@ -78,16 +82,23 @@ class Store:
         self.version += 1
 
     @contextmanager
-    def run(self) -> Iterator[None]:
+    def run(self, wait: timedelta = timedelta(0)) -> Iterator[None]:
         """Be the only writer for the length of the block, starting from the newest version.
 
         Changes not committed by the end are forgotten, and intermediate tables written inside are removed.
         Blocks may nest; the outermost holds the lock.
+
+        Raises:
+            StoreBusyError: Another run still holds the lock after ``wait``.
         """
         if self._running:
             yield
             return
-        lock = self._lock()
+        deadline = time.monotonic() + wait.total_seconds()
+        while not (lock := self._try_lock()):
+            if time.monotonic() >= deadline:
+                raise StoreBusyError(f"Another run holds the lock in {self.root}/_locks.")
+            time.sleep(1)
         self._running = True
         try:
             self.refresh()
@@ -200,23 +211,22 @@ class Store:
         hits = stored.join(table.conform(changes).selectExpr(key), "key", "left_semi")
         return {hit.file for hit in hits.select("file").distinct().collect()}
 
-    def _newest(self, series: str) -> int:
-        return int((self._folder.last_name(f"{series}/*.json") or "0").removesuffix(".json"))
-
-    def _lock(self) -> str:
+    def _try_lock(self) -> str | None:
         """Take the next lock file. A killed run's file is not ours to remove, so an empty one after it voids it."""
-        busy = StoreBusyError(f"Another run holds the lock in {self.root}/_locks.")
-        newest = self._newest("_locks")
-        if newest and self._folder.read_text(_numbered("_locks", newest)):
-            if datetime.now(UTC) - self._folder.modified(_numbered("_locks", newest)) < self._lease:
-                raise busy
-            newest += 1
-            self._folder.create(_numbered("_locks", newest), "")
-        lock = _numbered("_locks", newest + 1)
-        if not self._folder.create(lock, json.dumps({"application": self.spark.sparkContext.applicationId})):
-            raise busy
-        return lock
+        last = self._folder.last("_locks/*.json")
+        number = _number_of(last) + 1
+        if last and last.size:
+            if datetime.now(UTC) - last.modified < self._lease:
+                return None
+            self._folder.create(_numbered("_locks", number), "")
+            number += 1
+        lock, owner = _numbered("_locks", number), {"application": self.spark.sparkContext.applicationId}
+        return lock if self._folder.create(lock, json.dumps(owner)) else None
 
 
 def _numbered(series: str, number: int) -> str:
     return f"{series}/{number:010d}.json"
+
+
+def _number_of(file: FileInfo | None) -> int:
+    return int(file.name.removesuffix(".json")) if file else 0

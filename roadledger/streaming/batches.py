@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.functions.sql import literal
 from roadledger.plans.transactional import SomeAccidents
 from roadledger.sources.scratch import materialize
-from roadledger.sources.store import Store
+from roadledger.sources.store import TURN_WAIT, Store
 from roadledger.sources.table import Table, TableSource
 
 
@@ -37,7 +37,7 @@ def start(
     own = store.reopened()
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with own.run():
+        with own.run(TURN_WAIT):
             applied = own.notes.setdefault("streams", {})
             if number < applied.get(name, 0):
                 raise RuntimeError(f"Stream {name} is at batch {number}, behind its tables: its checkpoint was lost.")

@@ -4,34 +4,36 @@ import json
 
 from roadledger.cli import main
 from roadledger.plans.ingest.tables import ACCIDENTS, REJECTED_ROWS
-from roadledger.sources.inputs import PORTUGUESE_HEADERS
+from roadledger.sources.brazil import HEADERS
+from roadledger.sources.inputs import CATALOG_ENTRIES
 from roadledger.sources.store import Store
 from tests.made_up import file_row
 
 
 def write_csv(path, rows):
     fields = [field for field in rows[0] if field not in ("file_name", "line_no")]
-    lines = [[PORTUGUESE_HEADERS.get(field, field) for field in fields], *([row[f] for f in fields] for row in rows)]
+    lines = [[HEADERS.get(field, field) for field in fields], *([row[f] for f in fields] for row in rows)]
     path.parent.mkdir(exist_ok=True)
     path.write_text("\n".join(map(";".join, lines)), encoding="latin-1")
 
 
-def test_files_reach_the_dashboard(spark, folders, tmp_path, capsys):
+def test_files_reach_the_dashboard(spark, tmp_path, capsys):
     files, tables, warehouse, output = (str(tmp_path / name) for name in ("files", "tables", "warehouse", "cards"))
-    place = {"state": "VL", "road": "7", "km": "1,5"}
-    rows = [file_row("", 0, str(n), city=f"São {n % 3}", deaths=str(n % 3), **place) for n in (1, 2, 3, 4, 5, 6, 6)]
+    shared = {"state": "PI", "road": "7", "km": "1,5", "weather": "Ceu Claro"}
+    rows = [file_row("", 0, str(n), city=f"São {n % 3}", deaths=str(n % 3), **shared) for n in (1, 2, 3, 4, 5, 6, 6)]
     write_csv(tmp_path / "files" / "2024.csv", rows)
 
-    assert main(["ingest", files, "--portuguese-headers", "--source", folders["awkward"], "--store", tables]) == 0
+    assert main(["ingest", files, "--brazil", "--store", tables]) == 0
     ingested = Store(spark, tables)
     assert [(row.line_no, row.reason) for row in ingested.read(REJECTED_ROWS).collect()] == [(8, "repeat")]
     assert all("/file_year=2024/" in file for file in ingested.read(ACCIDENTS).inputFiles())
+    assert {("state", "PI", "Piauí"), ("weather", "Céu Claro", None)} < set(ingested.read(CATALOG_ENTRIES).collect())
 
     assert main(["bootstrap", "--source", tables, "--store", warehouse, "--min-accidents", "2", "--k", "2"]) == 0
     assert capsys.readouterr().out == "loaded\n"
     assert main(["check", "--store", warehouse]) == 0
     assert json.loads(capsys.readouterr().out).items() >= {"facts": 6, "deaths": 6, "place_rows": 3}.items()
-    main(["dashboard", "--store", warehouse, "--state", "VL", "--start", "2024-05-05", "--output", output])
+    main(["dashboard", "--store", warehouse, "--state", "PI", "--start", "2024-05-05", "--output", output])
     assert ("top_roads", "7", 6) in spark.read.parquet(output).collect()
     main(["segments", "sizes", "--store", warehouse])
     assert "Maior Letalidade" in capsys.readouterr().out

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.operators import distances, kmeans
+from roadledger.operators import distances, kmeans, silhouette
 from roadledger.operators.vectors import standardize
 from tests import brute_force
 
@@ -76,14 +76,14 @@ def test_a_constant_column_standardises_to_zero(spark):
 def test_silhouettes_are_exact_whatever_the_block_size(unbroadcast, blobs, block):
     vectors = blobs[::-10]
     segments = np.array([9, *[7] * 10, *[8] * 10, *(index % 3 // 2 for index in range(279))])
-    scored = distances.silhouettes(frame(unbroadcast, vectors, segment=segments), KEY, block=block)
+    scored = silhouette.silhouettes(frame(unbroadcast, vectors, segment=segments), KEY, block=block)
     own, score = by_id(scored, "own_distance", "silhouette")
     assert score == pytest.approx(brute_force.silhouettes(vectors, segments), abs=1e-10)
     assert np.isnan(own[0]) and not own[1:21].any()
 
 
 def test_one_segment_has_no_other_distance(spark):
-    scored = distances.silhouettes(frame(spark, [[0], [3]], segment=["a", "a"]), KEY, block=1)
+    scored = silhouette.silhouettes(frame(spark, [[0], [3]], segment=["a", "a"]), KEY, block=1)
     assert {(row.own_distance, row.other_distance, row.silhouette) for row in scored.collect()} == {(3, None, 0)}
 
 
@@ -92,11 +92,11 @@ def test_sampled_silhouettes_are_close_to_the_exact_ones(spark):
     segments = chance.choice(3, size=9000, p=[0.6, 0.39, 0.01])
     vectors = chance.standard_t(4, size=(9000, 3)) + segments[:, None]
     exact = brute_force.silhouettes(vectors, segments)
-    estimates = distances.estimate_silhouettes(frame(spark, vectors, segment=segments), KEY).collect()
+    estimates = silhouette.estimate_silhouettes(frame(spark, vectors, segment=segments), KEY).collect()
     assert len(estimates) == 3
     for segment, members, estimate in estimates:
         assert members == (segments == segment).sum()
-        assert estimate == pytest.approx(exact[segments == segment].mean(), abs=0.02)
+        assert estimate == pytest.approx(exact[segments == segment].mean(), abs=0.01)
 
 
 @pytest.mark.parametrize("block", [12, distances.BLOCK_POINTS])

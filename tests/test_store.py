@@ -1,5 +1,6 @@
 """Commits, snapshots and locks."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -54,6 +55,17 @@ def test_only_one_run_at_a_time(store):
         pass
 
 
+def test_a_run_can_wait_for_its_turn_and_then_sees_the_newest_version(store):
+    def version_on_entry(waiting: Store) -> int:
+        with waiting.run(wait=timedelta(minutes=1)):
+            return waiting.version
+
+    with ThreadPoolExecutor() as pool, store.run():
+        entered = pool.submit(version_on_entry, store.reopened())
+        store.commit()
+    assert entered.result() == 1
+
+
 def test_a_run_that_was_taken_over_can_no_longer_commit(spark, store):
     with store.run():
         successor = Store(spark, store.root, lease=timedelta(0))
