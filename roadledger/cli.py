@@ -30,8 +30,9 @@ from roadledger.session import build_session
 from roadledger.sources import brazil
 from roadledger.sources.database import Database
 from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, RAW_ACCIDENTS, ParquetFolder
+from roadledger.sources.lock import DEFAULT_LEASE
 from roadledger.sources.scratch import scratch_scope
-from roadledger.sources.store import DEFAULT_LEASE, Store
+from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
 from roadledger.streaming import totals
 from roadledger.streaming.batches import read_feed
@@ -209,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     source, store, system, output, feed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="a folder of Parquet tables, a store, or a jdbc: URL")
     store.add_argument("--store", required=True, help="the folder of the tables that the job keeps")
-    store.add_argument("--take-over", action="store_true", help="disregard the lock of a run that was killed")
+    store.add_argument("--take-over", action="store_true", help="do not wait for a killed run's lock to expire")
     system.add_argument("--system", default=loads.DEFAULT_SYSTEM, help="the name of the source system")
     output.add_argument("--output", help=f"a new folder for the result as Parquet; else {ROWS_SHOWN} rows are shown")
     feed.add_argument("--feed", required=True, help="the folder in which files arrive")

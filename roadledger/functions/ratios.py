@@ -36,7 +36,7 @@ def rounded(numerator: str, denominator: str, places: int) -> str:
 
 
 def sort_key(numerator: str, denominator: str) -> str:
-    """An array of digit groups that sorts as the non-negative ratio does, and ties only where the ratios are equal."""
+    """An array of digit groups that sorts as the ratio does and ties only equal ratios, for a positive denominator."""
     divisor, dividend = product(denominator), product(numerator)
     groups = []
     for _ in range(_DIVISION_STEPS + 1):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.sql import all_known, commas, named
+from roadledger.functions.sql import all_known, commas, literal, named
 
 HOT_KEY_SAMPLE = 0.01
 
@@ -33,6 +33,12 @@ def join_large(rows: DataFrame, others: DataFrame, on: str, how: str = "inner")
     return rows.join(others.hint("merge"), on, how)
 
 
+def within_range(rows: DataFrame, column: str) -> str:
+    """``BETWEEN`` the lowest and highest ``column`` of ``rows``, by which a scan for their matches can skip files."""
+    lowest, highest = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return f"BETWEEN {literal(lowest)} AND {literal(highest)}"
+
+
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the part of ``table`` that ``rows`` can match, found without a shuffle when ``rows`` is the small side.
 

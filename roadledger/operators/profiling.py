@@ -21,7 +21,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values are counted as written first, so each spelling is trimmed once rather than once for every row.
     """
-    cells = stack(rows, (), ("column_name", "written"), ((literal(column), column) for column in columns))
+    cells = rows.unpivot([], list(columns), "column_name", "written")
     spellings = cells.groupBy("column_name", "written").agg(*named(row_count="count(*)"))
     values = spellings.selectExpr("column_name", f"{to_text('written')} AS value", "row_count")
     return values.groupBy("column_name", "value").agg(*sums(["row_count"]))

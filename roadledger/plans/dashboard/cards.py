@@ -146,8 +146,7 @@ def by_weekday(star: Star, filters: Filters) -> DataFrame:
 
 def by_condition(star: Star, filters: Filters) -> DataFrame:
     """The weather, phase of day and lane type cards from one scan, as ``card``, ``label`` and ``accidents``."""
-    labels = ((literal(name), BREAKDOWNS[name].column) for name in CONDITION_CARDS)
-    rows = stack(_filtered_facts(star, filters, labels=True), ["accidents"], ("card", "label"), labels)
+    rows = _filtered_facts(star, filters, labels=True).unpivot("accidents", list(CONDITION_CARDS), "card", "label")
     return rows.groupBy("card", "label").agg(*sums(["accidents"]))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from roadledger.functions.ratios import rounded, sort_key
 from roadledger.functions.sql import literal, named
 from roadledger.operators.frames import stack
+from roadledger.operators.numbering import number_rows
 
 RISK_METRICS = (
     "lethality",
@@ -59,8 +60,10 @@ def segment_top_rules(cities: DataFrame, rules: DataFrame, shown: int = RULES_SH
 
 
 def _ranked_segments(cities: DataFrame) -> DataFrame:
-    """One row per segment, with each metric summed in basis points. Only these few rows meet in the ranking."""
+    """One row per segment with its rank and label, and each metric summed in basis points."""
     basis_points = {metric: f"sum(bigint({metric} * 10000))" for metric in RISK_METRICS}
     segments = cities.groupBy("segment").agg(*named(cities="count(*)", **basis_points))
-    rank = f"row_number() OVER (ORDER BY {sort_key('lethality', 'cities')} DESC, segment) AS rank_no"
-    return segments.selectExpr("*", rank, "count(*) OVER () AS segments").selectExpr("*", f"{_LABEL} AS label")
+    segments = segments.selectExpr("*", f"{sort_key('-lethality', 'cities')} AS deadliest_first")
+    ranked = number_rows(segments, ["deadliest_first", "segment"], "position")
+    ranked = ranked.selectExpr("*", "int(position) AS rank_no", f"{ranked.count()} AS segments")
+    return ranked.selectExpr("*", f"{_LABEL} AS label")

@@ -48,7 +48,8 @@ def baskets_of(star: Star, period: Period, cities: DataFrame | None = None, keep
     if cities is not None:
         places = lookup(places, cities, CITY, "inner", spread_by="place_key")
     facts = lookup(star.facts(period, labels=True).where(keep), places, "place_key", "inner", spread_by="fact_key")
-    layouts = star.layouts.where(keep).groupBy("fact_key").agg(*named(layouts="collect_set('layout=' || layout)"))
+    layouts = star.layouts(period).where(keep)
+    layouts = layouts.groupBy("fact_key").agg(*named(layouts="collect_set('layout=' || layout)"))
     labels = commas(f"IF({one_of(label, UNINFORMATIVE)}, array(), array('{label}=' || {label}))" for label in LABELS)
     return join_large(facts, layouts, "fact_key", "left").selectExpr(
         f"* EXCEPT (layouts, {commas(LABELS)})",

@@ -7,9 +7,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from roadledger.domain import CITY
-from roadledger.functions.sql import commas, literal, named
+from roadledger.functions.sql import commas, named
 from roadledger.operators import kmeans
-from roadledger.operators.frames import stack
 from roadledger.operators.silhouette import estimate_silhouettes
 from roadledger.operators.vectors import standardize
 from roadledger.plans.mining.profiles import FEATURES, RISK_FEATURES
@@ -82,10 +81,10 @@ def segment_centres(points: DataFrame) -> DataFrame:
 def heat_table(cities: DataFrame) -> DataFrame:
     """Each segment's mean of each risk feature, also ``scaled`` between the lowest and the highest segment."""
     means = cities.groupBy("segment").agg(*named(cities="count(*)", **{f: f"avg({f})" for f in RISK_FEATURES}))
-    features = ((literal(feature), "cities", feature) for feature in RISK_FEATURES)
-    cells = stack(means, ["segment"], ("feature", "cities", "mean_value"), features)
+    cells = means.unpivot(["segment", "cities"], list(RISK_FEATURES), "feature", "mean_value")
     lowest, highest = (f"{extreme}(mean_value) OVER (PARTITION BY feature)" for extreme in ("min", "max"))
-    return cells.selectExpr("*", f"(mean_value - {lowest}) / ({highest} - {lowest} + 1e-9) AS scaled")
+    scaled = f"(mean_value - {lowest}) / ({highest} - {lowest} + 1e-9) AS scaled"
+    return cells.selectExpr("segment", "feature", "cities", "mean_value", scaled)
 
 
 def line_up(earlier: DataFrame, later: DataFrame, k: int) -> DataFrame:

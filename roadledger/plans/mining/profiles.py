@@ -81,7 +81,7 @@ def eligible_cities(star: Star, period: Period, min_accidents: int = ProfileSett
 
 def input_report(star: Star, min_accidents: int = ProfileSettings.min_accidents) -> DataFrame:
     """For each year, the placed accidents and their cities, and how much of that passes the minimum volume."""
-    laid_out = star.layouts.select("fact_key").distinct().selectExpr("fact_key", "true AS has_layout")
+    laid_out = star.layouts(Period()).select("fact_key").distinct().selectExpr("fact_key", "true AS has_layout")
     facts = join_large(star.facts(Period()), laid_out, "fact_key", "left")
     cities = city_volumes(star, facts, ["accident_year"], with_layout="count(has_layout)")
     eligible = f"accidents >= {min_accidents}"

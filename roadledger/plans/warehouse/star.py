@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import FIRST_DAY, LABELS, LAST_DAY, MEASURES, PLACE
 from roadledger.functions.sql import literal
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import is_small, lookup, within_range
 from roadledger.plans import transactional
 from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.days import date_key, key_date
@@ -60,10 +60,15 @@ class Star(ABC):
     def state_names(self) -> DataFrame:
         """``state`` and ``state_name``."""
 
-    @property
     @abstractmethod
-    def layouts(self) -> DataFrame:
-        """``fact_key`` and ``layout``."""
+    def layouts(self, period: Period) -> DataFrame:
+        """``fact_key`` and ``layout``, for at least the period's facts."""
+
+    def _children(self, rows: DataFrame, key: str, period: Period) -> DataFrame:
+        """Child rows have no date. But keys rise with time, so the period's range of keys rules most files out."""
+        if period.bounds == Period().bounds or is_small(rows):
+            return rows
+        return rows.where(f"{key} {within_range(self.facts(period), 'fact_key')}")
 
 
 class StoredStar(Star):
@@ -93,9 +98,8 @@ class StoredStar(Star):
     def state_names(self) -> DataFrame:
         return self._source.read(tables.DIM_PLACE).select("state", "state_name").distinct()
 
-    @property
-    def layouts(self) -> DataFrame:
-        return self._source.read(tables.LAYOUT_BRIDGE)
+    def layouts(self, period: Period) -> DataFrame:
+        return self._children(self._source.read(tables.LAYOUT_BRIDGE), "fact_key", period)
 
 
 class SourceStar(Star):
@@ -107,7 +111,7 @@ class SourceStar(Star):
         if labels:
             accidents = with_informed_labels(accidents)
         if measures:
-            victims = self._source.read(ACCIDENT_VICTIMS)
+            victims = self._children(self._source.read(ACCIDENT_VICTIMS), "accident_id", period)
             accidents = transactional.with_victim_measures(accidents, victims, "accident_id")
         return accidents.selectExpr(
             "accident_id AS fact_key",
@@ -126,9 +130,9 @@ class SourceStar(Star):
     def state_names(self) -> DataFrame:
         return transactional.state_names(self._source.read(CATALOG_ENTRIES))
 
-    @cached_property
-    def layouts(self) -> DataFrame:
-        return self._source.read(ACCIDENT_LAYOUTS).withColumnRenamed("accident_id", "fact_key")
+    def layouts(self, period: Period) -> DataFrame:
+        layouts = self._children(self._source.read(ACCIDENT_LAYOUTS), "accident_id", period)
+        return layouts.withColumnRenamed("accident_id", "fact_key")
 
 
 def _requested(labels: bool, measures: bool) -> tuple[str, ...]:

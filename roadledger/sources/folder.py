@@ -7,14 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file's name, size in bytes and time of last writing."""
+class NumberedFile(NamedTuple):
+    """A file of a numbered series, with its size in bytes and the time when it was last written or touched."""
 
-    name: str
+    number: int
     size: int
     modified: datetime
 
 
+def numbered(series: str, number: int) -> str:
+    """The name of a file in a numbered series; the names sort as the numbers do."""
+    return f"{series}/{number:010d}.json"
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer, so that any URI Spark can write to works."""
 
@@ -34,14 +39,18 @@ class Folder:
         """The paths within the folder that match the glob ``pattern``, sorted."""
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in self._matches(pattern)]
 
-    def last(self, pattern: str) -> FileInfo | None:
-        """The last of the matching files by name, without fetching the others."""
-        matches = self._matches(pattern)
+    def newest(self, series: str) -> NumberedFile | None:
+        """The highest-numbered file of a series, without fetching the others."""
+        matches = self._matches(f"{series}/*.json")
         if not matches:
             return None
         status = matches[len(matches) - 1]
         modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-        return FileInfo(status.getPath().getName(), status.getLen(), modified)
+        return NumberedFile(int(status.getPath().getName().removesuffix(".json")), status.getLen(), modified)
+
+    def touch(self, name: str) -> None:
+        """Set the file's time of last writing to now."""
+        self._fs.setTimes(self._path(name), int(datetime.now(UTC).timestamp() * 1000), -1)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -6,21 +6,19 @@ keeps the version it opened, and nothing written earlier is overwritten or remov
 """
 
 import json
-import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from roadledger.functions.sql import commas, named
-from roadledger.sources.folder import FileInfo, Folder
+from roadledger.sources.folder import Folder, numbered
+from roadledger.sources.lock import DEFAULT_LEASE, StoreBusyError, exclusive
 from roadledger.sources.scratch import NO_SUCCESS_MARKER, fresh_location, scratch_scope
 from roadledger.sources.table import Table
 
-DEFAULT_LEASE = timedelta(hours=12)
-
 # How long a stream's batch, or a finished mining run, waits for its turn rather than fail.
 TURN_WAIT = timedelta(minutes=30)
 
@@ -34,13 +32,10 @@ _FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class StoreBusyError(RuntimeError):
-    """Another run is writing to the store."""
-
-
 class Store:
     """One version of the tables under a root folder, plus this object's changes until they are committed.
 
@@ -50,7 +45,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, lease: timedelta = DEFAULT_LEASE):
-        """Open the newest version. A lock older than ``lease`` is taken to belong to a run that was killed."""
+        """Open the newest version. A lock not renewed for ``lease`` is taken to belong to a run that was killed."""
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
@@ -69,15 +64,16 @@ class Store:
 
     def refresh(self) -> None:
         """Move to the newest version, forgetting uncommitted changes."""
-        self.version = _number_of(self._folder.last("_versions/*.json"))
-        manifest = json.loads(self._folder.read_text(_numbered("_versions", self.version))) if self.version else {}
+        newest = self._folder.newest(_VERSIONS)
+        self.version = newest.number if newest else 0
+        manifest = json.loads(self._folder.read_text(numbered(_VERSIONS, self.version))) if newest else {}
         self._paths: dict[str, dict[str, int]] = manifest.get("tables", {})
         self.notes: dict = manifest.get("notes", {})
 
     def commit(self) -> None:
         """Publish every change since the last commit as one new version."""
         manifest = json.dumps({"tables": self._paths, "notes": self.notes}, indent=1, sort_keys=True)
-        if not self._folder.create(_numbered("_versions", self.version + 1), manifest):
+        if not self._folder.create(numbered(_VERSIONS, self.version + 1), manifest):
             raise StoreBusyError(f"Another run changed {self.root} after version {self.version}.")
         self.version += 1
 
@@ -94,20 +90,14 @@ class Store:
         if self._running:
             yield
             return
-        deadline = time.monotonic() + wait.total_seconds()
-        while not (lock := self._try_lock()):
-            if time.monotonic() >= deadline:
-                raise StoreBusyError(f"Another run holds the lock in {self.root}/_locks.")
-            time.sleep(1)
-        self._running = True
-        try:
-            self.refresh()
-            with scratch_scope(self.spark):
+        with exclusive(self._folder, self._lease, wait), scratch_scope(self.spark):
+            self._running = True
+            try:
+                self.refresh()
                 yield
-        finally:
-            self._running = False
-            self._folder.remove(lock)
-            self.refresh()
+            finally:
+                self._running = False
+                self.refresh()
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
@@ -210,23 +200,3 @@ class Store:
         stored = stored.selectExpr(key, "substring_index(_metadata.file_path, '/', -2) AS file")
         hits = stored.join(table.conform(changes).selectExpr(key), "key", "left_semi")
         return {hit.file for hit in hits.select("file").distinct().collect()}
-
-    def _try_lock(self) -> str | None:
-        """Take the next lock file. A killed run's file is not ours to remove, so an empty one after it voids it."""
-        last = self._folder.last("_locks/*.json")
-        number = _number_of(last) + 1
-        if last and last.size:
-            if datetime.now(UTC) - last.modified < self._lease:
-                return None
-            self._folder.create(_numbered("_locks", number), "")
-            number += 1
-        lock, owner = _numbered("_locks", number), {"application": self.spark.sparkContext.applicationId}
-        return lock if self._folder.create(lock, json.dumps(owner)) else None
-
-
-def _numbered(series: str, number: int) -> str:
-    return f"{series}/{number:010d}.json"
-
-
-def _number_of(file: FileInfo | None) -> int:
-    return int(file.name.removesuffix(".json")) if file else 0

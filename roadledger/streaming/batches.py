@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.functions.sql import literal
+from roadledger.operators.joins import within_range
 from roadledger.plans.transactional import SomeAccidents
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import TURN_WAIT, Store
@@ -54,9 +54,3 @@ def start(
 def as_source(accidents: DataFrame, source: TableSource) -> SomeAccidents:
     """A batch of accidents together with what they need of the other tables in ``source``."""
     return SomeAccidents(source, accidents, f"accident_id {within_range(accidents, 'accident_id')}")
-
-
-def within_range(batch: DataFrame, column: str) -> str:
-    """``BETWEEN`` the lowest and highest value of the batch's ``column``, by which a scan can skip unrelated files."""
-    lowest, highest = batch.selectExpr(f"min({column})", f"max({column})").first()
-    return f"BETWEEN {literal(lowest)} AND {literal(highest)}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.sql import commas
+from roadledger.operators.joins import lookup, within_range
 from roadledger.operators.merging import insert_absent
 from roadledger.plans.ingest.screening import REPORT_KEY, REPORT_NO, rejected_rows, respell_labels, screen_rows
 from roadledger.plans.ingest.tables import CLEAN_ROWS, REJECTED_ROWS
@@ -61,7 +62,8 @@ def _stored_rivals(store: Store, arrived: DataFrame) -> DataFrame:
     """The stored rows, as written, of the reports that arrived. They are found by key before their fields are read."""
     if not store.holds(FIRST_ROWS):
         return arrived.limit(0)
-    stored = store.read(FIRST_ROWS).where(f"file_name {batches.within_range(arrived, 'file_name')}")
-    lines = stored.join(arrived.selectExpr("file_name", REPORT_NO), list(REPORT_KEY), "left_semi").select(*FILE_ORDER)
-    rivals = stored.join(materialize(lines), list(FILE_ORDER), "left_semi")
+    stored = store.read(FIRST_ROWS).where(f"file_name {within_range(arrived, 'file_name')}")
+    reports = arrived.selectExpr("file_name", REPORT_NO).distinct()
+    lines = lookup(stored.select(*REPORT_KEY, "line_no"), reports, REPORT_KEY, "left_semi", spread_by=None)
+    rivals = lookup(stored, materialize(lines), FILE_ORDER, "left_semi", spread_by=None)
     return materialize(rivals.select(*FILE_ORDER, "written.*"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.sql import literal
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup, within_range
 from roadledger.plans.warehouse import corporate, loads
 from roadledger.plans.warehouse.extract import extract_after
 from roadledger.plans.warehouse.lineage import record_lineage
@@ -44,7 +44,7 @@ def start_warehouse_load(
 
 
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:
-    nearby = f"source_system = {literal(system)} AND source_id {batches.within_range(arrived, 'accident_id')}"
+    nearby = f"source_system = {literal(system)} AND source_id {within_range(arrived, 'accident_id')}"
     loaded = store.read(OCCURRENCES).where(nearby).selectExpr("source_id AS accident_id")
     distinct = arrived.dropDuplicates(["accident_id"])
     return materialize(lookup(distinct, loaded, "accident_id", "left_anti", spread_by=None))

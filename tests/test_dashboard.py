@@ -10,6 +10,7 @@ from roadledger.plans.mining.baskets import baskets_of
 from roadledger.plans.mining.profiles import city_profiles
 from roadledger.plans.warehouse.queries import loaded_warehouse
 from roadledger.plans.warehouse.star import Period, SourceStar, StoredStar
+from roadledger.session import in_parallel
 from tests.compare import assert_same
 
 FILTERS = {
@@ -33,8 +34,9 @@ def test_refreshing_the_stored_star_equals_the_single_cards_over_the_source(stor
     expected = {("kpi", figure): amount for figure, amount in kpis.items()}
     for row in cards.state_summary(star, filters).collect():
         expected |= {("state_summary", f"{row.state}:{figure}"): row[figure] for figure in kpis}
-    for card in cards.BREAKDOWNS:
-        expected |= {(card, str(row[0])): row[-1] for row in cards.breakdown(star, card, filters).collect()}
+    singles = in_parallel(star.spark, *(cards.breakdown(star, card, filters).collect for card in cards.BREAKDOWNS))
+    for card, rows in zip(cards.BREAKDOWNS, singles, strict=True):
+        expected |= {(card, str(row[0])): row[-1] for row in rows}
     assert {(card, label): amount for card, label, amount in cards.refresh(stored, filters).collect()} == expected
     assert (kpis["accidents"] == 0 and kpis["deaths"] is None) == (name == "unknown state")
 

@@ -13,7 +13,8 @@ from roadledger.plans.mining.tables import CITY_SEGMENTS
 from roadledger.plans.warehouse import audit, loads, mart, tables
 from roadledger.plans.warehouse.duckdb_sql import INITIAL_WAREHOUSE_LOAD
 from roadledger.sources.inputs import ParquetFolder
-from roadledger.sources.store import Store, StoreBusyError
+from roadledger.sources.lock import StoreBusyError
+from roadledger.sources.store import Store
 from tests.compare import assert_same, run_sql
 from tests.made_up import accident, write_tables
 

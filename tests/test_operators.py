@@ -6,10 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from roadledger.operators import reachability
 from roadledger.operators.constraints import IntegrityError, declared_foreign_keys, validate
 from roadledger.operators.joins import lookup
 from roadledger.operators.numbering import fresh_key, number_rows
-from roadledger.operators.reachability import reach
 from roadledger.sources.table import Table
 from tests.compare import assert_same
 
@@ -80,11 +80,13 @@ def breadth_first(starts, arcs):
 
 
 @pytest.mark.parametrize("session_name", ["spark", "unbroadcast"])
-def test_reach_finds_the_shortest_paths_through_loops_hubs_and_long_chains(request, session_name):
+def test_reach_finds_the_shortest_paths_through_loops_hubs_and_long_chains(request, monkeypatch, session_name):
+    monkeypatch.setattr(reachability, "LONG_PATH", 2)
+    monkeypatch.setattr(reachability, "MOST_PIECES", 3)
     session, chance = request.getfixturevalue(session_name), random.Random(3)
     arcs = [(chance.choice([0, chance.randrange(40)]), chance.randrange(40)) for _ in range(90)]
     arcs += [(5, 5), (5, 100), (5, 100), *((node, node + 1) for node in range(100, 200)), (150, 170), (200, 120)]
     starts = [(-1, 5), (-2, 0), (-2, 39), (-3, 110), (-4, 999)]
     frames = [ARCS.of(session, ({"node": a, "next": b} for a, b in pairs)) for pairs in (starts, arcs)]
-    reached = reach(frames[0].toDF("root", "node"), frames[1]).collect()
+    reached = reachability.reach(frames[0].toDF("root", "node"), frames[1]).collect()
     assert sorted(map(tuple, reached)) == sorted(breadth_first(starts, arcs))

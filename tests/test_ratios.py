@@ -39,8 +39,8 @@ def test_a_zero_denominator_gives_null(spark):
 
 
 def test_sort_keys_separate_ratios_that_doubles_confuse(ratios):
-    squared = sort_key(product("top", "top"), product("bottom", "bottom"))
-    keyed = {(Fraction(top, bottom) ** 2, tuple(key)) for top, bottom, key in ratios.selectExpr("*", squared).collect()}
+    rows = ratios.selectExpr("*", sort_key(product("top", "abs(top)"), product("bottom", "bottom"))).collect()
+    keyed = {(Fraction(top * abs(top), bottom**2), tuple(key)) for top, bottom, key in rows}
     keys = [key for _, key in sorted(keyed)]
     assert keys == sorted(set(keys))
     assert len(keys) == len({ratio for ratio, _ in keyed})

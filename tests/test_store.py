@@ -1,5 +1,7 @@
 """Commits, snapshots and locks."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -8,8 +10,10 @@ from types import SimpleNamespace
 import pytest
 
 from roadledger.operators.merging import add_totals, insert_absent, upsert
+from roadledger.sources import lock
+from roadledger.sources.lock import StoreBusyError
 from roadledger.sources.scratch import materialize, scratch_scope, shared_folder
-from roadledger.sources.store import Store, StoreBusyError
+from roadledger.sources.store import Store
 from roadledger.sources.table import Table
 from tests.compare import assert_same
 
@@ -66,6 +70,24 @@ def test_a_run_can_wait_for_its_turn_and_then_sees_the_newest_version(store):
     assert entered.result() == 1
 
 
+def test_the_lock_of_a_killed_run_expires_but_not_that_of_a_long_one(store, tmp_path, monkeypatch):
+    locks = tmp_path / "store" / "_locks"
+    locks.mkdir(parents=True)
+    (locks / "0000000001.json").write_text("{}")
+
+    def age_all_locks():
+        for file in locks.glob("*.json"):
+            os.utime(file, (0, 0))
+
+    age_all_locks()
+    monkeypatch.setattr(lock, "RENEWAL_INTERVAL", timedelta(milliseconds=50))
+    with store.run():
+        age_all_locks()
+        time.sleep(1)
+        with pytest.raises(StoreBusyError), store.reopened().run():
+            pass
+
+
 def test_a_run_that_was_taken_over_can_no_longer_commit(spark, store):
     with store.run():
         successor = Store(spark, store.root, lease=timedelta(0))
