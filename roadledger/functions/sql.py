@@ -4,7 +4,7 @@ The tables here are wide, and a ``Column`` tree costs several calls from Python
 parsed in one call and gives the same plan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -31,6 +31,12 @@ def one_of(expression: str, values: Iterable[str | int]) -> str:
     return f"({expression} IN ({choices}))" if choices else "false"
 
 
+def mapped(expression: str, values: Mapping[str, str | int], otherwise: str = "NULL") -> str:
+    """What ``values`` gives for the value of ``expression``, else the expression ``otherwise``."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())
+    return f"CASE {expression} {branches} ELSE {otherwise} END" if branches else otherwise
+
+
 def all_known(columns: Iterable[str]) -> str:
     """True where none of ``columns`` is null."""
     return f"({' AND '.join(f'{column} IS NOT NULL' for column in columns)})"

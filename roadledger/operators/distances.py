@@ -6,6 +6,7 @@ distance matrix to a few figures per point. No task holds more than two blocks,
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,29 @@ BLOCK_POINTS = 4096
 _STRIP = 64
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Points cut into ``count`` blocks by the remainder of the integer expression ``placement``."""
+
+    points: DataFrame
+    placement: str
+    count: int
+
+    def copied(self, times: int) -> DataFrame:
+        """Every point with its ``_block``, once for each ``_copy``."""
+        # Naming the columns anew lets Spark tell two sides apart that come from one frame.
+        points = self.points.toDF(*self.points.columns)
+        points = points.selectExpr("*", f"int(pmod({self.placement}, {self.count})) AS _block")
+        if min(times, self.count) > 1:
+            points = points.repartition(self.count, "_block")
+        return points.selectExpr("*", f"explode(sequence(0, {times - 1})) AS _copy")
+
+
+def block_count(points: int, block: int) -> int:
+    """How many blocks hold this many points; at least one."""
+    return max(math.ceil(points / block), 1)
+
+
 def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], block: int = BLOCK_POINTS) -> DataFrame:
     """For each point's ``key``, the nearest ``centre`` (the lowest on a tie) and the ``distance`` to it.
 
@@ -45,42 +69,24 @@ def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], bl
                 yield from closest(pa.table(batch), few).to_batches()
 
         return points.mapInArrow(closest_in_batches, schema)
-    shape = (block_count(points.count(), block), block_count(centres.count(), block))
-    by_key = f"xxhash64({commas(key)})"
-    candidates = meet_in_blocks(points, centres, shape, by_key, "xxhash64(centre)", closest, schema)
+    point_blocks = Blocks(points, f"xxhash64({commas(key)})", block_count(points.count(), block))
+    centre_blocks = Blocks(centres, "xxhash64(centre)", block_count(centres.count(), block))
+    candidates = meet_in_blocks(point_blocks, centre_blocks, closest, schema)
     best = candidates.groupBy(*key).agg(*named(best="min(struct(round(distance, 9), centre, distance))"))
     return best.select(*key, "best.centre", "best.distance")
 
 
 def meet_in_blocks(
-    left: DataFrame,
-    right: DataFrame,
-    shape: tuple[int, int],
-    left_block: str,
-    right_block: str,
-    reduce: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    by: Sequence[str] = (),
+    left: Blocks, right: Blocks, reduce: Callable[[pa.Table, pa.Table], pa.Table], schema: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``reduce`` of every left block with every right block; the block expressions are taken modulo ``shape``."""
-
-    def copies(side: DataFrame, own: str, block: str, blocks: int, across: str, width: int):
-        # Naming the columns anew lets Spark tell the sides apart when both come from one frame.
-        placed = side.toDF(*side.columns).selectExpr("*", f"CAST(pmod({block}, {blocks}) AS INT) AS {own}")
-        spread = placed.repartition(blocks, own) if min(shape) > 1 else placed
-        return spread.selectExpr("*", f"explode(sequence(0, {width - 1})) AS {across}").groupBy(*by, "_left", "_right")
+    """``reduce`` of every left block with every right block, separately for each value of the ``by`` columns."""
 
     def meet(some: pa.Table, others: pa.Table) -> pa.Table:
         return reduce(some, others) if some.num_rows and others.num_rows else pa.table({})
 
-    lefts, rights = shape
-    grid = copies(left, "_left", left_block, lefts, "_right", rights)
-    return grid.cogroup(copies(right, "_right", right_block, rights, "_left", lefts)).applyInArrow(meet, schema)
-
-
-def block_count(points: int, block: int) -> int:
-    """How many blocks hold this many points; at least one."""
-    return max(math.ceil(points / block), 1)
+    lefts = left.copied(right.count).groupBy(*by, "_block", "_copy")
+    rights = right.copied(left.count).groupBy(*by, "_copy", "_block")
+    return lefts.cogroup(rights).applyInArrow(meet, schema)
 
 
 def strips(vectors: np.ndarray) -> list[np.ndarray]:

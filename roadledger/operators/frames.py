@@ -1,9 +1,10 @@
-"""Stacking and reshaping DataFrames."""
+"""Stacking, reshaping and ranking DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.functions.sql import commas
 
@@ -20,3 +21,11 @@ def stack(rows: DataFrame, keep: Sequence[str], names: Sequence[str], tuples: It
     """
     tuples = [commas(values) for values in tuples]
     return rows.selectExpr(*keep, f"stack({len(tuples)}, {commas(tuples)}) AS ({commas(names)})")
+
+
+def top_ranked(totals: DataFrame, label: str, measure: str, count: int) -> DataFrame:
+    """The ``count`` rows with the largest ``measure`` and their ``rank_no``, ties going to the lower ``label``."""
+    best = totals.orderBy(F.desc(measure), label).limit(count)
+    in_order = best.selectExpr(f"sort_array(collect_list(struct(-{measure}, {label}, {measure}))) AS entries")
+    ranked = in_order.selectExpr("posexplode(entries) AS (position, entry)")
+    return ranked.selectExpr(f"entry.{label}", "position + 1 AS rank_no", f"entry.{measure}")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.sql import commas, named, sums
-from roadledger.operators.distances import BLOCK_POINTS, block_count, meet_in_blocks, strips
+from roadledger.operators.distances import BLOCK_POINTS, Blocks, block_count, meet_in_blocks, strips
 from roadledger.operators.joins import lookup
 from roadledger.operators.sampling import uniform_draw
 from roadledger.operators.vectors import as_matrix, squared_distances
@@ -91,10 +91,10 @@ def _score(points: DataFrame, sizes: DataFrame, key: Sequence[str], by: Sequence
     blocks, by_key = block_count(largest or 0, block), f"xxhash64({commas(key)})"
     # A segment fills neighbouring blocks, so that a block holds few segments and yields few sums per point.
     by_segment = f"hash(other) + pmod({by_key}, ceil(scored / {block}))"
-    some = points.select(*identity, "features")
-    others = points.selectExpr(*by, *key, "segment AS other", "scored", "weight", "features")
+    some = Blocks(points.select(*identity, "features"), by_key, blocks)
+    partners = points.selectExpr(*by, *key, "segment AS other", "scored", "weight", "features")
     schema = points.selectExpr(*identity, "segment AS other", "weight AS total", "weight AS partners").schema.toDDL()
-    partial_sums = meet_in_blocks(some, others, (blocks, blocks), by_key, by_segment, sum_distances, schema, by)
+    partial_sums = meet_in_blocks(some, Blocks(partners, by_segment, blocks), sum_distances, schema, by)
 
     per_segment = partial_sums.repartition(*key).groupBy(*identity, "other").agg(*sums(["total", "partners"]))
     means = named(

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadledger.domain import LABELS, NOT_INFORMED, PLACE
 from roadledger.functions.ratios import rounded
 from roadledger.functions.sql import commas, literal, named, one_of, sums
-from roadledger.operators.frames import stack, union_all
+from roadledger.operators.frames import stack, top_ranked, union_all
 from roadledger.operators.joins import lookup
 from roadledger.plans.transactional import with_state_name
 from roadledger.plans.warehouse.star import Period, Star
@@ -77,6 +76,11 @@ class Breakdown:
     ranked: bool = False
     every_state: bool = False
 
+    @property
+    def expression(self) -> str:
+        """The column's value for a fact."""
+        return self.value or self.column
+
 
 BREAKDOWNS = {
     "deaths_by_state": Breakdown("state", "deaths", every_state=True),
@@ -123,15 +127,9 @@ def breakdown(star: Star, name: str, filters: Filters) -> DataFrame:
         totals = _totals_by_place(star, filters, card.column, [card.measure])
     else:
         facts = _filtered_facts(star, filters, labels=card.column in LABELS, measures=card.measure != "accidents")
-        values = facts.selectExpr(f"{card.value or card.column} AS {card.column}", card.measure)
+        values = facts.selectExpr(f"{card.expression} AS {card.column}", card.measure)
         totals = values.where(f"{card.column} IS NOT NULL").groupBy(card.column).agg(*sums([card.measure]))
-    if not card.ranked:
-        return totals
-    best = totals.orderBy(F.desc(card.measure), card.column).limit(TOP)
-    entry = f"struct(-{card.measure}, {card.column}, {card.measure})"
-    in_order = best.selectExpr(f"sort_array(collect_list({entry})) AS top")
-    places = in_order.selectExpr("posexplode(top) AS (position, entry)")
-    return places.selectExpr(f"entry.{card.column}", "position + 1 AS rank_no", f"entry.{card.measure}")
+    return top_ranked(totals, card.column, card.measure, TOP) if card.ranked else totals
 
 
 def by_month(star: Star, filters: Filters) -> DataFrame:
@@ -154,29 +152,41 @@ def refresh(star: Star, filters: Filters) -> DataFrame:
     """All fifteen cards as ``card``, ``label`` and ``amount``.
 
     One scan of the facts feeds one aggregation with a grouping set for each card, so all cards show the same version
-    of the star, and the cost is that of a single card rather than fifteen.
+    of the star, and the facts are read once rather than fifteen times.
     """
+    cube = materialize(_totals_by_each_column(star, filters))
+    return _headline_cards(cube, filters).unionByName(_breakdown_cards(cube))
+
+
+def _totals_by_each_column(star: Star, filters: Filters) -> DataFrame:
+    """Sums for each value of each breakdown's column. Outside the chosen state, only the state column has a value."""
     facts = star.facts(filters.period, labels=True, measures=True)
     facts = lookup(facts, star.places, "place_key", spread_by="fact_key").selectExpr("*", "1 AS accidents")
-    columns = {card.column: card.value or card.column for card in BREAKDOWNS.values()}
-    columns = {column: f"IF({filters.in_state}, {value}, NULL)" for column, value in columns.items()}
-    values = facts.select(*named(**(columns | {"state": "state"})), *_ADDITIVE)
-    grouped = values.groupingSets([[column] for column in columns], *columns)
-    cube = materialize(grouped.agg(*sums(_ADDITIVE), *named(per_state="grouping(state) = 0")))
+    columns = {
+        card.column: card.expression if card.every_state else f"IF({filters.in_state}, {card.expression}, NULL)"
+        for card in BREAKDOWNS.values()
+    }
+    grouped = facts.select(*named(**columns), *_ADDITIVE).groupingSets([[column] for column in columns], *columns)
+    return grouped.agg(*sums(_ADDITIVE), *named(per_state="grouping(state) = 0"))
 
+
+def _headline_cards(cube: DataFrame, filters: Filters) -> DataFrame:
+    """The five headline figures overall and for each state. Accidents without a place count only overall."""
     states = cube.where(f"per_state AND {filters.in_state}")
-    long_form = ("card", "label", "amount")
-    figures = [(literal(figure), f"double({amount})") for figure, amount in _HEADLINE.items()]
-    kpis = stack(states.agg(*sums(_ADDITIVE)).fillna(0, ["accidents"]), (), long_form, (("'kpi'", *f) for f in figures))
-    per_state = (("'state_summary'", f"state || ':' || {figure}", amount) for figure, amount in figures)
-    summary = stack(states.where("state IS NOT NULL"), (), long_form, per_state)
-
-    per_card = ((literal(name), f"string({c.column})", f"double({c.measure})") for name, c in BREAKDOWNS.items())
-    entries = stack(cube, ["road"], long_form, per_card).where("label IS NOT NULL")
+    overall = states.agg(*sums(_ADDITIVE)).fillna(0, ["accidents"]).selectExpr("'kpi' AS card", "'' AS prefix", "*")
+    each = states.where("state IS NOT NULL").selectExpr("'state_summary' AS card", "state || ':' AS prefix", *_ADDITIVE)
+    figures = ((f"prefix || {literal(figure)}", f"double({amount})") for figure, amount in _HEADLINE.items())
+    return stack(overall.unionByName(each), ["card"], ("label", "amount"), figures)
+
+
+def _breakdown_cards(cube: DataFrame) -> DataFrame:
+    cards = ((literal(name), f"string({card.column})", f"double({card.measure})") for name, card in BREAKDOWNS.items())
+    entries = stack(cube, ["road"], ("card", "label", "amount"), cards).where("label IS NOT NULL")
     is_ranked = one_of("card", (name for name, card in BREAKDOWNS.items() if card.ranked))
+    # Roads tie by number, not by the text of their label; on every other card the road is null.
     rank = "row_number() OVER (PARTITION BY card ORDER BY amount DESC, road, label) AS rank_no"
     tops = entries.where(is_ranked).selectExpr("*", rank).where(f"rank_no <= {TOP}")
-    return union_all([kpis, summary, entries.where(f"NOT {is_ranked}"), tops]).select(*long_form)
+    return union_all([entries.where(f"NOT {is_ranked}"), tops]).select("card", "label", "amount")
 
 
 def _filtered_facts(star: Star, filters: Filters, labels: bool = False, measures: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from roadledger.functions.sql import commas, literal, one_of
+from roadledger.functions.sql import commas, literal, mapped, one_of
 from roadledger.operators.dedup import mark_repeated
 from roadledger.operators.frames import union_all
 from roadledger.operators.joins import lookup
@@ -18,9 +18,9 @@ def edge_problems(entries: DataFrame, edges: DataFrame) -> DataFrame:
 
     link = ["entry_id", "kind"]
     links = links_of(edges, list(LINKS), keep=["edge_id"])
-    problem = "CASE link WHEN 'target_field_id' THEN 'bad_target' WHEN 'algorithm_id' THEN 'bad_algorithm' END"
+    problem = mapped("link", {"target_field_id": "bad_target", "algorithm_id": "bad_algorithm"}, "'bad_origin'")
     dangling = lookup(links, entries.select(*link), link, "left_anti", spread_by="edge_id")
-    dangling = dangling.selectExpr("edge_id", f"coalesce({problem}, 'bad_origin') AS problem").distinct()
+    dangling = dangling.selectExpr("edge_id", f"{problem} AS problem").distinct()
 
     # As members of a struct, nulls compare equal.
     contents = edges.selectExpr("edge_id", f"struct({commas(LINKS)}) AS content")

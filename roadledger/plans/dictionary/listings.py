@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from roadledger.functions.sql import commas, literal, named
+from roadledger.functions.sql import commas, literal, mapped, named
 from roadledger.operators.joins import lookup
 from roadledger.plans.dictionary.model import ORIGINS, OWNERS, links_of, of_kind, with_owner
 
@@ -50,8 +50,8 @@ def lineage(entries: DataFrame, edges: DataFrame) -> DataFrame:
 
 def tables(entries: DataFrame) -> DataFrame:
     """Warehouse tables by subject and source tables by system, each with its number of fields."""
-    table_kind = f"IF(kind = 'dw_field', {literal(OWNERS['dw_field'])}, {literal(OWNERS['source_field'])})"
-    owners = of_kind(entries, "dw_field", "source_field").selectExpr("parent_id AS entry_id", f"{table_kind} AS kind")
+    members = of_kind(entries, "dw_field", "source_field")
+    owners = members.selectExpr("parent_id AS entry_id", f"{mapped('kind', OWNERS)} AS kind")
     sizes = owners.groupBy("entry_id", "kind").count()
     return (
         with_owner(entries, "dw_table", "source_table")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from roadledger.functions.sql import commas, literal, one_of
+from roadledger.functions.sql import literal, mapped, one_of
 from roadledger.operators.frames import stack
 from roadledger.operators.joins import lookup
 
@@ -30,8 +30,7 @@ def of_kind(entries: DataFrame, *kinds: str) -> DataFrame:
 
 def with_owner(entries: DataFrame, *kinds: str, how: str = "inner") -> DataFrame:
     """The entries of these kinds joined to their owners, adding ``owner_name`` and ``owner_parent_id``."""
-    expected = commas(f"{literal(kind)}, {literal(OWNERS[kind])}" for kind in kinds)
-    owned = of_kind(entries, *kinds).selectExpr("*", f"map({expected})[kind] AS owner_kind")
+    owned = of_kind(entries, *kinds).selectExpr("*", f"{mapped('kind', OWNERS)} AS owner_kind")
     owners = of_kind(entries, *(OWNERS[kind] for kind in kinds)).selectExpr(
         "entry_id AS parent_id", "kind AS owner_kind", "name AS owner_name", "parent_id AS owner_parent_id"
     )

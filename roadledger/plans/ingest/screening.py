@@ -4,14 +4,12 @@ A row is loaded if it is the first of its file with its report number and all it
 repeats are dropped first, so a bad first row is not replaced by a later, better one.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.domain import COUNTS, LABELS, MEASURES
 from roadledger.functions.cleaning import file_year, to_date, to_integer, to_km, to_pieces, to_text, to_time
-from roadledger.functions.sql import commas, literal
+from roadledger.functions.sql import commas, literal, mapped
 from roadledger.operators.dedup import first_rows, mark_repeated
 from roadledger.operators.joins import lookup
 from roadledger.operators.numbering import number_rows
@@ -63,18 +61,15 @@ def clean_rows(raw: DataFrame, *keep: str) -> DataFrame:
 
 def respell_labels(rows: DataFrame, fixes: DataFrame, max_inline: int = MAX_INLINE_FIXES) -> DataFrame:
     """Replace each cleaned label that ``fixes`` lists for its column by the canonical spelling, once."""
-    listed = fixes.select("column_name", "spelling", "canonical").limit(max_inline + 1).collect()
-    if len(listed) > max_inline:
-        for label in LABELS:
-            spellings = fixes.where(f"column_name = {literal(label)}").selectExpr(f"spelling AS {label}", "canonical")
-            found = lookup(rows, spellings, label, spread_by=commas(FILE_ORDER))
-            rows = found.withColumn(label, F.coalesce("canonical", label)).select(*rows.columns)
-        return rows
-    branches = defaultdict(list)
-    for label, spelling, canonical in sorted(listed):
-        branches[label].append(f"WHEN {literal(spelling)} THEN {literal(canonical)}")
-    cases = {label: f"CASE {label} {' '.join(branches[label])} ELSE {label} END" for label in LABELS if branches[label]}
-    return rows.withColumns({label: F.expr(case) for label, case in cases.items()})
+    listed = fixes.limit(max_inline + 1).collect()
+    if len(listed) <= max_inline:
+        own = {label: {fix.spelling: fix.canonical for fix in listed if fix.column_name == label} for label in LABELS}
+        return rows.withColumns({label: F.expr(mapped(label, own[label], otherwise=label)) for label in LABELS})
+    for label in LABELS:
+        spellings = fixes.where(f"column_name = {literal(label)}").selectExpr(f"spelling AS {label}", "canonical")
+        found = lookup(rows, spellings, label, spread_by=commas(FILE_ORDER))
+        rows = found.withColumn(label, F.coalesce("canonical", label)).select(*rows.columns)
+    return rows
 
 
 def first_reports(raw: DataFrame) -> DataFrame:

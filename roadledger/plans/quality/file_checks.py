@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.domain import COUNTS, LABELS, MEASURES, TOTALS
 from roadledger.functions.cleaning import DATE_FORMS, file_year, has_form, in_form, to_integer, to_pieces
-from roadledger.functions.sql import commas, literal, named, one_of
+from roadledger.functions.sql import commas, literal, mapped, named, one_of
 from roadledger.operators.dedup import mark_repeated
 from roadledger.operators.frames import stack
 from roadledger.operators.profiling import spelling_variants, value_counts
@@ -48,22 +48,25 @@ def column_rule_violations(raw: DataFrame, fixes: DataFrame, catalog_entries: Da
     label_fixes = fixes.where(one_of("column_name", LABELS)).withColumnRenamed("spelling", "value")
     values = values.join(label_fixes, cell, "left").withColumn("value", F.coalesce("canonical", "value"))
     codes = catalog_entries.selectExpr("catalog_name AS column_name", "code AS value", "true AS listed")
+    tests = ((literal(rule), f"{one_of('column_name', RULES[rule])} AND {test}") for rule, test in _breaches().items())
+    tested = stack(values.join(codes, cell, "left"), ["column_name", "row_count"], ("rule_name", "broken"), tests)
+    found = tested.where("broken").selectExpr("rule_name", "column_name", "row_count AS violations")
+    zeros = ({"rule_name": rule, "column_name": column, "violations": 0} for rule in RULES for column in RULES[rule])
+    everything = found.unionByName(_VIOLATIONS.of(raw.sparkSession, zeros))
+    return everything.groupBy("rule_name", "column_name").agg(*named(violations="sum(violations)"))
+
+
+def _breaches() -> dict[str, str]:
+    """For each rule, when the trimmed ``value`` of a ``column_name`` breaks it."""
     unreadable = " ".join(f"WHEN {literal(field)} THEN {PARSERS[field]('value')} IS NULL" for field in TYPED_FIELDS)
-    width = f"map({commas(f'{literal(column)}, {limit}' for column, limit in WIDTHS.items())})[column_name]"
     pieces = f"IF(column_name = 'layout', {to_pieces('value')}, array(value))"
-    breaks = {
+    return {
         "required": "value IS NULL",
         "type": f"value IS NOT NULL AND CASE column_name {unreadable} END",
         "sign": f"{to_integer('value')} < 0",
-        "width": f"exists({pieces}, text -> length(text) > {width})",
+        "width": f"exists({pieces}, text -> length(text) > {mapped('column_name', WIDTHS)})",
         "listed": "value IS NOT NULL AND listed IS NULL",
     }
-    tests = ((literal(rule), f"{one_of('column_name', RULES[rule])} AND {test}") for rule, test in breaks.items())
-    tested = stack(values.join(codes, cell, "left"), ["column_name", "row_count"], ("rule_name", "broken"), tests)
-    found = tested.where("broken").selectExpr("rule_name", "column_name", "row_count AS violations")
-    zeros = ({"rule_name": rule, "column_name": column, "violations": 0} for rule in RULES for column in RULES[rule])
-    everything = found.unionByName(_VIOLATIONS.of(raw.sparkSession, zeros))
-    return everything.groupBy("rule_name", "column_name").agg(*named(violations="sum(violations)"))
 
 
 def report_groups(raw: DataFrame, shown: tuple[str, ...]) -> DataFrame:
@@ -72,7 +75,8 @@ def report_groups(raw: DataFrame, shown: tuple[str, ...]) -> DataFrame:
     Only repeated reports are compared field by field, and their identical copies are merged before the shuffle.
     """
     marked = mark_repeated(raw.selectExpr("*", REPORT_NO), REPORT_KEY, "line_no")
-    single = marked.where("first_position IS NULL").selectExpr(*REPORT_KEY, "line_no", *shown, "0L", "0L")
+    single = marked.where("first_position IS NULL")
+    single = single.selectExpr(*REPORT_KEY, "line_no", *shown, "0L AS dropped", "0L AS amended")
     compared = [field for field in RAW_FIELDS if field != "source_id"]
     versions = marked.where("first_position IS NOT NULL").groupBy(*REPORT_KEY, *compared)
     versions = versions.agg(*named(line_no="min(line_no)", copies="count(*)"))
@@ -81,7 +85,7 @@ def report_groups(raw: DataFrame, shown: tuple[str, ...]) -> DataFrame:
     )
     kept = (f"kept.{column}" for column in ("line_no", *shown))
     repeated = groups.selectExpr(*REPORT_KEY, *kept, "size - 1 AS dropped", "size - kept.copies AS amended")
-    return repeated.union(single).withColumnRenamed("report_no", "source_id")
+    return repeated.unionByName(single).withColumnRenamed("report_no", "source_id")
 
 
 def repeated_report_numbers(raw: DataFrame) -> DataFrame:

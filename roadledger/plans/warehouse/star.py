@@ -15,6 +15,7 @@ from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.days import date_key, key_date
 from roadledger.plans.warehouse.mart import with_informed_labels
 from roadledger.sources.inputs import ACCIDENT_LAYOUTS, ACCIDENT_VICTIMS, ACCIDENTS, CATALOG_ENTRIES
+from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
 
 
@@ -72,7 +73,10 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The star that the loads wrote, in the version that the store has open."""
+    """The star that the loads wrote, in the version that the store has open now; later loads do not show."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.snapshot())
 
     def facts(self, period: Period, labels: bool = False, measures: bool = False) -> DataFrame:
         first, last = period.bounds

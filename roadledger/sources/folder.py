@@ -48,6 +48,10 @@ class Folder:
         modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
         return NumberedFile(int(status.getPath().getName().removesuffix(".json")), status.getLen(), modified)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files of a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Set the file's time of last writing to now."""
         self._fs.setTimes(self._path(name), int(datetime.now(UTC).timestamp() * 1000), -1)

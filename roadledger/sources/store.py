@@ -5,6 +5,7 @@ table, and the newest manifest is the current version. So a job's tables change
 keeps the version it opened, and nothing written earlier is overwritten or removed.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +23,8 @@ from roadledger.sources.table import Table
 # How long a stream's batch, or a finished mining run, waits for its turn rather than fail.
 TURN_WAIT = timedelta(minutes=30)
 
+SMALL_WRITE_BYTES = 64 * 2**20
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -62,6 +65,12 @@ class Store:
         """An independent view of the same store, at its newest version."""
         return Store(self.spark, self.root, self._lease)
 
+    def snapshot(self) -> "Store":
+        """A view for reading the tables as they are now, whatever this object goes on to do."""
+        view = copy.copy(self)
+        view._paths = dict(self._paths)
+        return view
+
     def refresh(self) -> None:
         """Move to the newest version, forgetting uncommitted changes."""
         newest = self._folder.newest(_VERSIONS)
@@ -156,6 +165,15 @@ class Store:
         self._paths[table.name] = {path: highest for path, highest in paths.items() if path not in touched}
         self.append(table, rows.repartitionByRange(*table.key))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table's small writes as one, in key order. Its rows stay the same and large writes stay put."""
+        paths = self._paths_of(table)
+        small = {path for path in paths if self._folder.size(f"{table.name}/{path}") < SMALL_WRITE_BYTES}
+        if len({path.partition("/")[0] for path in small}) > 1:
+            order = filter(None, (table.partition_by, *table.primary_key))
+            self._paths[table.name] = {path: highest for path, highest in paths.items() if path not in small}
+            self.append(table, self._scan(table, small).repartitionByRange(*order))
+
     def clear(self, *tables: Table) -> None:
         """Empty the tables."""
         for table in tables:

@@ -5,17 +5,21 @@ state at all: what they need to remember is in the stored tables, and a batch re
 the files that concern it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.joins import within_range
 from roadledger.plans.transactional import SomeAccidents
+from roadledger.session import in_parallel
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import TURN_WAIT, Store
 from roadledger.sources.table import Table, TableSource
 
+COMPACT_EVERY = 25
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema."""
@@ -24,7 +28,12 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 
 
 def start(
-    name: str, rows: DataFrame, store: Store, apply: Callable[[Store, DataFrame], None], interval: str | None = None
+    name: str,
+    rows: DataFrame,
+    store: Store,
+    apply: Callable[[Store, DataFrame], None],
+    tables: Sequence[Table],
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start applying the batches of ``rows`` to the store, from where the stream called ``name`` last stopped.
 
@@ -32,6 +41,7 @@ def start(
     The stream writes through its own view of the store; call ``store.refresh()`` to see what it has committed.
 
     Args:
+        tables: The tables that ``apply`` adds files to. They are compacted every ``COMPACT_EVERY`` batches.
         interval: How often to look for new rows, such as ``5 minutes``. By default it stops once it has caught up.
     """
     own = store.reopened()
@@ -43,6 +53,8 @@ def start(
                 raise RuntimeError(f"Stream {name} is at batch {number}, behind its tables: its checkpoint was lost.")
             if number != applied.get(name):
                 apply(own, materialize(batch, own.spark))
+                if (number + 1) % COMPACT_EVERY == 0:
+                    in_parallel(own.spark, *(partial(own.compact, table) for table in tables))
                 applied[name] = number
                 own.commit()
 

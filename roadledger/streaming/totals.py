@@ -50,7 +50,7 @@ def start_daily_totals(
         totals = facts.groupBy(*DAILY_TOTALS.key).agg(*named(accidents="count(*)"), *sums(_DAILY_SUMS))
         add_totals(target, DAILY_TOTALS, materialize(totals))
 
-    return batches.start("daily_totals", accidents, store, add, interval)
+    return batches.start("daily_totals", accidents, store, add, [DAILY_TOTALS], interval)
 
 
 def start_victim_measures(
@@ -77,7 +77,7 @@ def start_victim_measures(
     def merge(target: Store, arrived: DataFrame) -> None:
         target.merge(VICTIM_MEASURES, arrived, combine)
 
-    return batches.start("victim_measures", parts, store, merge, interval)
+    return batches.start("victim_measures", parts, store, merge, [VICTIM_MEASURES], interval)
 
 
 def victim_measures(store: Store) -> DataFrame:
@@ -101,4 +101,4 @@ def start_city_profiles(
         changed = target.read(CITY_TALLIES).join(tallies.select(*_CITY_YEAR), list(_CITY_YEAR), "left_semi")
         overwrite_rows(target, CITY_PROFILES, materialize(profiles_from_tallies(changed, settings, ["accident_year"])))
 
-    return batches.start("city_profiles", accidents, store, update, interval)
+    return batches.start("city_profiles", accidents, store, update, [CITY_TALLIES, CITY_PROFILES], interval)

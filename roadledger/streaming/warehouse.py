@@ -9,7 +9,7 @@ from roadledger.plans.warehouse import corporate, loads
 from roadledger.plans.warehouse.extract import extract_after
 from roadledger.plans.warehouse.lineage import record_lineage
 from roadledger.plans.warehouse.mart import extend_star
-from roadledger.plans.warehouse.tables import OCCURRENCES
+from roadledger.plans.warehouse.tables import CORPORATE, OCCURRENCES, QUARANTINE, STAR
 from roadledger.session import in_parallel
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
@@ -40,7 +40,7 @@ def start_warehouse_load(
         )
         extend_star(warehouse)
 
-    return batches.start(f"warehouse_load_{system}", accidents, store, load, interval)
+    return batches.start(f"warehouse_load_{system}", accidents, store, load, [*CORPORATE, QUARANTINE, *STAR], interval)
 
 
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:

@@ -124,6 +124,19 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, store):
     assert files >= set(low.inputFiles()) and files.isdisjoint(high.inputFiles())
 
 
+def test_compaction_keeps_the_rows_and_leaves_large_writes_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.store.SMALL_WRITE_BYTES", 5000)
+    large = store.append(NUMBERS, spark.range(1, 9000, 1, 1))
+    for start in (9000, 9001, 9002):
+        store.append(NUMBERS, spark.range(start, start + 1, 1, 1))
+    before = store.snapshot()
+    store.compact(NUMBERS)
+    assert_same(store.read(NUMBERS), before.read(NUMBERS))
+    assert [len(version.locations()["numbers"]) for version in (before, store)] == [4, 2]
+    assert set(large.inputFiles()) < set(store.read(NUMBERS).inputFiles())
+    assert store.read_after(NUMBERS, 9001).count() == 1
+
+
 def test_inserts_and_upserts_keep_stored_keys(spark, store):
     def codes(text: str, *names: str):
         return CODES.of(spark, ({"code": name, "text": text} for name in names)).drop("code_key")

@@ -73,7 +73,8 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(
     }
 
 
-def test_a_lower_id_still_loads_and_a_redelivered_one_does_not(accidents, source, store):
+def test_a_lower_id_still_loads_and_a_redelivered_one_does_not(accidents, source, store, monkeypatch):
+    monkeypatch.setattr("roadledger.streaming.batches.COMPACT_EVERY", 2)
     undated = accident(9, date(1970, 1, 1))
     for delivery in ([accident(3, place_id=1), undated], [accident(1, place_id=1), accident(3), undated] * 2):
         accidents.deliver(*delivery)
@@ -82,6 +83,7 @@ def test_a_lower_id_still_loads_and_a_redelivered_one_does_not(accidents, source
     facts = sorted(store.read(tables.FACTS).collect())
     assert [(fact.source_id, fact.deaths, fact.place_key) for fact in facts] == [(3, 3, 1), (1, 1, 1)]
     assert store.read(tables.QUARANTINE).count() == 1
+    assert len(store.locations()[tables.FACTS.name]) == 1
 
 
 def test_a_lower_line_arriving_later_displaces_the_stored_one(spark, tmp_path, source, store):
