@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.constraints import IntegrityError
 from roadledger.operators.rules import Thresholds
 from roadledger.plans.bootstrap import bootstrap
 from roadledger.plans.dashboard import cards, segment_cards
@@ -30,7 +32,7 @@ from roadledger.session import build_session
 from roadledger.sources import brazil
 from roadledger.sources.database import Database
 from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, RAW_ACCIDENTS, ParquetFolder
-from roadledger.sources.lock import DEFAULT_LEASE
+from roadledger.sources.lock import DEFAULT_LEASE, StoreBusyError
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
@@ -39,6 +41,8 @@ from roadledger.streaming.batches import read_feed
 from roadledger.streaming.ingest import start_ingest
 from roadledger.streaming.warehouse import start_warehouse_load
 
+_log = logging.getLogger("roadledger")
+
 # Session settings with this prefix are passed to the JDBC reader, which keeps passwords off the command line.
 JDBC_SETTINGS = "spark.roadledger.jdbc."
 
@@ -67,15 +71,21 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | int | None]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
     spark = build_session(options.master)
-    with scratch_scope(spark):
-        result = options.command(spark, options)
-        if not isinstance(result, DataFrame):
-            return result or 0
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(ROWS_SHOWN, truncate=False)
+    try:
+        with scratch_scope(spark):
+            result = options.command(spark, options)
+            if not isinstance(result, DataFrame):
+                return result or 0
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(ROWS_SHOWN, truncate=False)
+    except (FileNotFoundError, IntegrityError, StoreBusyError) as refusal:
+        _log.error("%s", refusal)
+        return 1
     return 0
 
 

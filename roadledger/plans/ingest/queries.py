@@ -91,7 +91,7 @@ def flatten_accident_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into normalised source tables, and read each accident back through their keys."""
     source, store = ParquetFolder(spark, data_dir), Store.temporary(spark, "ingest")
-    normalise.ingest_rows(parse_lines(source.read(RAW_LINES), RAW_FIELDS), source, store)
+    normalise.ingest_lines(source.read(RAW_LINES), source, store)
     accidents = lookup(store.read(tables.ACCIDENTS), named_geography(store), "place_id", spread_by="accident_id")
     counted = with_victim_measures(accidents, store.read(ACCIDENT_VICTIMS), "accident_id")
     header = ("accident_date", "accident_time", *NAMED_PLACE, "int(vehicles) AS vehicles", *LABELS)

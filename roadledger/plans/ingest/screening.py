@@ -91,12 +91,17 @@ def split_and_number(raw: DataFrame, fixes: DataFrame, name: str, series: str =
     """The accepted rows, cleaned and numbered in file order within each ``series``, and the rejected ones.
 
     Both are read from one stored table, so the cleaning is done once however many tables are made from them.
+
+    Args:
+        series: A non-negative integer expression over the raw rows. The rows of one series are stored together.
     """
 
     def screen(rows: DataFrame) -> DataFrame:
-        return _with_reason(rows).drop("source_id").withColumn("written", F.expr("IF(reason IS NULL, NULL, written)"))
+        screened = _with_reason(rows, "series").drop("source_id")
+        return screened.withColumn("written", F.expr("IF(reason IS NULL, NULL, written)"))
 
-    rows = number_rows(_with_first_line(raw), FILE_ORDER, name, f"IF(reason IS NULL, {series}, -1)", derive=screen)
+    marked = _with_first_line(raw).selectExpr("*", f"{series} AS series")
+    rows = number_rows(marked, ["series", *FILE_ORDER], name, "IF(reason IS NULL, series, -1)", derive=screen)
     accepted = rows.where("reason IS NULL").drop("written", "reason", "bad_columns", "first_line_no")
     return respell_labels(accepted, fixes), rejected_rows(rows)
 
@@ -125,7 +130,7 @@ def _with_first_line(raw: DataFrame) -> DataFrame:
     return marked.selectExpr(*raw.columns, "nullif(first_position, line_no) AS first_line_no")
 
 
-def _with_reason(marked: DataFrame) -> DataFrame:
-    rows = clean_rows(marked, "first_line_no", f"struct({commas(RAW_FIELDS)}) AS written")
+def _with_reason(marked: DataFrame, *keep: str) -> DataFrame:
+    rows = clean_rows(marked, "first_line_no", f"struct({commas(RAW_FIELDS)}) AS written", *keep)
     reason = "CASE WHEN first_line_no IS NOT NULL THEN 'repeat' WHEN bad_columns IS NOT NULL THEN 'bad_value' END"
     return rows.selectExpr("*", f"{reason} AS reason")

@@ -19,7 +19,7 @@ from roadledger.sources.table import TableSource
 
 # Each file year numbers its accidents within a block of its own, so ids do not depend on the order of loading.
 IDS_PER_YEAR = 10**12
-_ID_BLOCK = "coalesce(file_year, 10000)"
+_ID_BLOCK = f"coalesce({file_year('file_name')}, 10000)"
 
 _LOADED = "loaded_file_years"
 
@@ -80,7 +80,7 @@ def load_report(source: TableSource, store: Store) -> DataFrame:
 def _write_years(source: TableSource, store: Store, years: Sequence[FileYear]) -> None:
     raw = source.read(RAW_ACCIDENTS).where(" OR ".join(map(_is_from_year, years)))
     numbered, rejected = split_and_number(raw, source.read(LABEL_FIXES), "position", series=_ID_BLOCK)
-    accidents = numbered.selectExpr("*", f"{_ID_BLOCK} * {IDS_PER_YEAR} + position AS accident_id")
+    accidents = numbered.selectExpr("*", f"series * {IDS_PER_YEAR} + position AS accident_id")
     parent = ("accident_id", "file_year")
     written = {
         YEARLY_ACCIDENTS: accidents,

@@ -12,7 +12,7 @@ from roadledger.operators.joins import lookup
 from roadledger.plans.transactional import source_foreign_keys, with_child_totals
 from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.corporate import spelled_out_places
-from roadledger.plans.warehouse.days import calendar_days
+from roadledger.plans.warehouse.days import calendar_days, key_date
 from roadledger.sources.store import Store
 from roadledger.sources.table import Table, TableSource
 
@@ -51,6 +51,19 @@ def control_totals(store: Store) -> DataFrame:
     return figures.agg(*sums(in_order))
 
 
+def yearly_progress(before: Store, after: Store) -> DataFrame:
+    """For each accident year, the ``facts_before`` a load, and the occurrences, facts, bridge rows and deaths after."""
+    bridge = after.read(tables.LAYOUT_BRIDGE)
+    facts = with_child_totals(after.read(tables.FACTS), bridge, "fact_key", bridge_rows="count(*)")
+    rows = [
+        before.read(tables.FACTS).selectExpr("accident_year", "1 AS facts_before"),
+        after.read(tables.OCCURRENCES).selectExpr(f"year({key_date('date_key')}) AS accident_year", "1 AS occurrences"),
+        facts.selectExpr("accident_year", "1 AS facts", "bridge_rows", "deaths"),
+    ]
+    figures = sums(["facts_before", "occurrences", "facts", "bridge_rows", "deaths"])
+    return union_all(rows).groupBy("accident_year").agg(*figures).fillna(0)
+
+
 def system_totals(store: Store, systems: Sequence[str] = ()) -> DataFrame:
     """For each stored or given source system: occurrences, deaths, watermark, and the places it uses and shares."""
     deaths = store.read(tables.OCCURRENCE_VICTIMS).where("category = 'deaths'")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import LABELS, MEASURES, NAMED_PLACE
 from roadledger.functions.cleaning import or_not_informed
-from roadledger.functions.sql import commas
+from roadledger.functions.sql import commas, named
 from roadledger.operators.joins import lookup
 from roadledger.operators.merging import insert_absent, upsert
 from roadledger.plans.transactional import with_child_totals, with_victim_measures
@@ -48,6 +48,12 @@ def extend_classes(store: Store, accidents: DataFrame) -> DataFrame:
     return insert_absent(store, tables.DIM_CLASS, with_informed_labels(accidents).select(*LABELS).distinct())
 
 
+def class_usage(store: Store, accidents: DataFrame) -> DataFrame:
+    """Every stored label combination with the number of ``accidents`` that have it."""
+    usage = with_informed_labels(accidents).groupBy(*LABELS).agg(*named(accidents="count(*)"))
+    return store.read(tables.DIM_CLASS).join(usage, list(LABELS), "left").fillna(0, ["accidents"])
+
+
 def refresh_places(store: Store, places: DataFrame) -> DataFrame:
     """Upsert spelled-out places by ``place_id``, their id in the layer below: attributes are overwritten, keys kept.
 

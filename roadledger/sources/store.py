@@ -7,6 +7,7 @@ keeps the version it opened, and nothing written earlier is overwritten or remov
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from roadledger.sources.lock import DEFAULT_LEASE, StoreBusyError, exclusive
 from roadledger.sources.scratch import NO_SUCCESS_MARKER, fresh_location, scratch_scope
 from roadledger.sources.table import Table
 
+_log = logging.getLogger(__name__)
+
 # How long a stream's batch, or a finished mining run, waits for its turn rather than fail.
 TURN_WAIT = timedelta(minutes=30)
 
@@ -85,6 +88,7 @@ class Store:
         if not self._folder.create(numbered(_VERSIONS, self.version + 1), manifest):
             raise StoreBusyError(f"Another run changed {self.root} after version {self.version}.")
         self.version += 1
+        _log.info("Committed version %d of %s", self.version, self.root)
 
     @contextmanager
     def run(self, wait: timedelta = timedelta(0)) -> Iterator[None]:
@@ -204,6 +208,7 @@ class Store:
         )
         paths = self._listing(table, f"{folder}/*=*") if table.partition_by else [folder]
         written = seen.get
+        _log.info("Wrote %d rows of %s", written["count"], table.name)
         return dict.fromkeys(paths, written["highest"] or 0), written["count"]
 
     def _listing(self, table: Table, pattern: str) -> list[str]:

@@ -1,8 +1,8 @@
 """Reading feeds, and applying each micro-batch to a store exactly once.
 
 No row is ever too late for these jobs, so a watermark could never let Spark drop any state. They keep no streaming
-state at all: what they need to remember is in the stored tables, and a batch reads and writes only
-the files that concern it.
+state at all: what they need to remember is in the stored tables, and a batch reads and writes only the files that
+concern it.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.operators.joins import within_range
 from roadledger.plans.transactional import SomeAccidents
 from roadledger.session import in_parallel
+from roadledger.sources.folder import Folder
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import TURN_WAIT, Store
 from roadledger.sources.table import Table, TableSource
 
 COMPACT_EVERY = 25
 
+_APPLIED = "last_batch_of_stream"
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema."""
@@ -44,23 +47,24 @@ def start(
         tables: The tables that ``apply`` adds files to. They are compacted every ``COMPACT_EVERY`` batches.
         interval: How often to look for new rows, such as ``5 minutes``. By default it stops once it has caught up.
     """
-    own = store.reopened()
+    own, progress = store.reopened(), Folder(store.spark, f"{store.root}/_streams/{name}")
+    if name in own.notes.get(_APPLIED, {}) and not progress.names("offsets"):
+        raise RuntimeError(f"{progress.uri} is gone, so the stream cannot tell which rows its tables already hold.")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with own.run(TURN_WAIT):
-            applied = own.notes.setdefault("streams", {})
-            if number < applied.get(name, 0):
-                raise RuntimeError(f"Stream {name} is at batch {number}, behind its tables: its checkpoint was lost.")
-            if number != applied.get(name):
-                apply(own, materialize(batch, own.spark))
-                if (number + 1) % COMPACT_EVERY == 0:
-                    in_parallel(own.spark, *(partial(own.compact, table) for table in tables))
-                applied[name] = number
-                own.commit()
+            applied = own.notes.setdefault(_APPLIED, {})
+            if number <= applied.get(name, -1):
+                return
+            apply(own, materialize(batch, own.spark))
+            if (number + 1) % COMPACT_EVERY == 0:
+                in_parallel(own.spark, *(partial(own.compact, table) for table in tables))
+            applied[name] = number
+            own.commit()
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+    return writer.start(checkpointLocation=progress.uri)
 
 
 def as_source(accidents: DataFrame, source: TableSource) -> SomeAccidents:

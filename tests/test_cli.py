@@ -42,3 +42,9 @@ def test_files_reach_the_dashboard(spark, tmp_path, capsys):
 def test_a_named_query_runs_over_a_folder(spark, folders, capsys):
     assert main(["query", "accidents_by_weekday", folders["awkward"]]) == 0
     assert "Domingo" in capsys.readouterr().out
+
+
+def test_a_busy_store_ends_the_command_with_a_message(folders, store, caplog):
+    with store.run():
+        assert main(["incremental-load", "--source", folders["awkward"], "--store", store.root]) == 1
+    assert "Another run is writing" in caplog.text

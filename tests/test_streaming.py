@@ -73,6 +73,13 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(
     }
 
 
+def test_a_stream_that_lost_its_progress_refuses_to_count_everything_again(accidents, source, store):
+    store.notes["last_batch_of_stream"] = {"daily_totals": 0}
+    store.commit()
+    with pytest.raises(RuntimeError, match="is gone"):
+        totals.start_daily_totals(accidents.stream, source, store)
+
+
 def test_a_lower_id_still_loads_and_a_redelivered_one_does_not(accidents, source, store, monkeypatch):
     monkeypatch.setattr("roadledger.streaming.batches.COMPACT_EVERY", 2)
     undated = accident(9, date(1970, 1, 1))
