@@ -47,18 +47,15 @@ def estimate_silhouettes(
     """
     segment = [*by, "segment"]
     length = "sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x))"
-    controls = F.expr(f"features || array(1D, {length})")
+    controls = F.expr(f"features || array({length})")
     targets = vector_to_array(Summarizer.mean(array_to_vector(controls))).alias("targets")
     figures = named(members="count(*)", scored=f"least(count(*), {sampled})")
     sizes = materialize(points.groupBy(*segment).agg(*figures, targets))
 
     def calibrate(sample: pa.Table) -> pa.Table:
-        weights = np.ones(sample.num_rows)
-        if sample.num_rows < sample["members"][0].as_py():
-            observed = as_matrix(sample, "controls")
-            shortfall = (as_matrix(sample, "targets") - observed).sum(axis=0)
-            weights += np.linalg.lstsq(observed.T, shortfall, rcond=1e-4)[0]
-        return sample.append_column("weight", [weights])
+        whole = sample.num_rows == sample["members"][0].as_py()
+        observed, known = as_matrix(sample, "controls"), as_matrix(sample, "targets")[0]
+        return sample.append_column("weight", [np.ones(len(observed)) if whole else _calibrated(observed, known)])
 
     points = points.select(*dict.fromkeys([*segment, *key]), "features")
     sized = lookup(points, sizes, segment, "inner", spread_by=commas(key))
@@ -69,6 +66,17 @@ def estimate_silhouettes(
     return scores.groupBy(*segment, "members").agg(*named(silhouette=mean))
 
 
+def _calibrated(observed: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The weights nearest to 1 under which the observed rows have about the given means.
+
+    The ridge keeps the weights from straining to stand in for a far point that the sample happens to lack.
+    """
+    centred = observed - observed.mean(axis=0)
+    scatter = centred.T @ centred
+    ridge = (0.01 * scatter.diagonal().mean() + 1e-9) * np.eye(len(means))
+    return 1 + centred @ np.linalg.solve(scatter + ridge, (means - observed).sum(axis=0))
+
+
 def _score(points: DataFrame, sizes: DataFrame, key: Sequence[str], by: Sequence[str], block: int) -> DataFrame:
     """Silhouettes of points with a ``weight``, of which each segment has about ``scored``."""
     identity = list(dict.fromkeys([*by, *key, "segment", "members", "weight"]))

@@ -1,6 +1,6 @@
 """Grouping cities by their risk profiles, and describing the groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -89,19 +89,24 @@ def heat_table(cities: DataFrame) -> DataFrame:
 
 def line_up(earlier: DataFrame, later: DataFrame, k: int) -> DataFrame:
     """Each city's ``earlier`` and ``later`` cluster, the later renumbered so that most cities keep their number."""
-    sides = (rows.selectExpr(*CITY, f"cluster_id AS {name}") for name, rows in (("earlier", earlier), ("later", later)))
-    both = materialize(next(sides).join(next(sides), list(CITY), "full"))
+    earlier = earlier.selectExpr(*CITY, "cluster_id AS earlier")
+    both = materialize(earlier.join(later.selectExpr(*CITY, "cluster_id AS later"), list(CITY), "full"))
     shared = {(before, after): count for before, after, count in both.groupBy("earlier", "later").count().collect()}
+    numbers = commas(map(str, _best_numbering(shared, k)))
+    renumbered = both.selectExpr(*CITY, "earlier", f"get(array({numbers}), later) AS later")
+    return renumbered.selectExpr("*", "earlier <> later AS moved")
+
+
+def _best_numbering(shared: Mapping[tuple[int, int], int], k: int) -> tuple[int, ...]:
+    """A new number for each later cluster, given the cities that each earlier and later cluster have in common."""
 
     @cache
-    def best_numbering(free: frozenset[int]) -> tuple[int, tuple[int, ...]]:
-        """The most cities that the last clusters can keep, given the ``free`` numbers, and the numbers that do so."""
-        options = [(-1, ())] if free else [(0, ())]
-        for number in sorted(free):
-            kept, rest = best_numbering(free - {number})
-            options.append((kept + shared.get((number, k - len(free)), 0), (number, *rest)))
-        return max(options, key=lambda option: option[0])
-
-    _, numbers = best_numbering(frozenset(range(k)))
-    renumbered = both.selectExpr(*CITY, "earlier", f"get(array({commas(map(str, numbers))}), later) AS later")
-    return renumbered.selectExpr("*", "earlier <> later AS moved")
+    def best(free: frozenset[int]) -> tuple[int, tuple[int, ...]]:
+        """The most cities that the last clusters can keep by taking the ``free`` numbers, and their numbers then."""
+        cluster, options = k - len(free), []
+        for number in free:
+            kept, rest = best(free - {number})
+            options.append((kept + shared.get((number, cluster), 0), (number, *rest)))
+        return max(options, default=(0, ()))
+
+    return best(frozenset(range(k)))[1]

@@ -23,8 +23,13 @@ class Database:
     connections: int = 16
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. Filters such as a watermark, and the choice of columns, are pushed to the database."""
-        return table.conform(self._load(dbtable=table.name, **self._id_ranges(table)))
+        """The table's rows up to its highest id as of now, so that every scan in a load sees the same ones.
+
+        Filters such as a watermark, and the choice of columns, are pushed to the database.
+        """
+        ranges = self._id_ranges(table)
+        rows = self._load(dbtable=table.name, **ranges)
+        return table.conform(rows.where(f"{table.key[0]} <= {ranges['upperBound']}") if ranges else rows)
 
     def _id_ranges(self, table: Table) -> dict[str, object]:
         column = table.key[0]

@@ -87,10 +87,12 @@ def test_one_segment_has_no_other_distance(spark):
     assert {(row.own_distance, row.other_distance, row.silhouette) for row in scored.collect()} == {(3, None, 0)}
 
 
-def test_sampled_silhouettes_are_close_to_the_exact_ones(spark):
+@pytest.mark.parametrize("stray", [0, 150])
+def test_sampled_silhouettes_are_close_even_if_one_point_holds_a_whole_dimension(spark, stray):
     chance = np.random.default_rng(8)
     segments = chance.choice(3, size=9000, p=[0.6, 0.39, 0.01])
-    vectors = chance.standard_t(4, size=(9000, 3)) + segments[:, None]
+    nearly_flat = np.append(chance.normal(scale=0.001, size=8999), stray)
+    vectors = np.column_stack([chance.standard_t(4, size=(9000, 3)) + segments[:, None], nearly_flat])
     exact = brute_force.silhouettes(vectors, segments)
     estimates = silhouette.estimate_silhouettes(frame(spark, vectors, segment=segments), KEY).collect()
     assert len(estimates) == 3
