@@ -33,6 +33,18 @@ def test_a_salted_lookup_spreads_hot_and_null_keys_evenly(unbroadcast):
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark, capsys, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    rows = session.range(-3, 9).selectExpr("id", "nullif(id DIV 2, 3) AS key")
+    table = session.range(30_000).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, "key", how, spread_by="id")
+    joined.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert_same(joined, rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("splits", [1, 7])
 def test_numbers_are_gapless_however_the_input_is_split(unbroadcast, splits):
     rows = unbroadcast.range(5000).selectExpr("IF(id < 3000, 'hot', 'rest') AS file", "id * id AS line", "id")
