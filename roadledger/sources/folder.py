@@ -77,6 +77,11 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file that the caller made in this run a name that is still free."""
+        if self._fs.exists(self._path(new_name)) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.uri}")
+
     def remove(self, name: str) -> None:
         """Remove a file or folder that the caller made in this run."""
         self._fs.delete(self._path(name), True)
