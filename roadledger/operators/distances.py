@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadledger.functions.sql import commas, named
-from roadledger.operators.vectors import as_matrix, nearest
+from roadledger.operators.vectors import TIE, as_matrix, nearest
 
 BLOCK_POINTS = 4096
 
@@ -72,8 +72,9 @@ def nearest_centre(points: DataFrame, centres: DataFrame, key: Sequence[str], bl
     point_blocks = Blocks(points, f"xxhash64({commas(key)})", block_count(points.count(), block))
     centre_blocks = Blocks(centres, "xxhash64(centre)", block_count(centres.count(), block))
     candidates = meet_in_blocks(point_blocks, centre_blocks, closest, schema)
-    best = candidates.groupBy(*key).agg(*named(best="min(struct(round(distance, 9), centre, distance))"))
-    return best.select(*key, "best.centre", "best.distance")
+    compared = candidates.selectExpr("*", f"min(distance) OVER (PARTITION BY {commas(key)}) AS least")
+    tied = compared.where(f"distance * distance <= least * least + {TIE}D")
+    return tied.groupBy(*key).agg(*named(centre="min(centre)", distance="min(distance)"))
 
 
 def meet_in_blocks(

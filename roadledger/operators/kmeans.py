@@ -7,19 +7,21 @@ task sums up its share of the points per centre, and only those sums are collect
 Points are DataFrames with a ``features`` array. They are read once per pass, so they should be stored already.
 """
 
+import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadledger.functions.sql import commas, named
-from roadledger.operators.sampling import uniform_draw
-from roadledger.operators.vectors import as_matrix, nearest, squared_distances
+from roadledger.functions.sql import commas
+from roadledger.operators.sampling import scramble
+from roadledger.operators.vectors import TIE, as_matrix, nearest
+
+_log = logging.getLogger(__name__)
 
-SEEDING_POINTS = 8192
 MAX_ITERATIONS = 300
 
 # A clustering is settled once at most this share of the points is nearer to another cluster's mean.
@@ -52,32 +54,20 @@ class Clustering:
 
 
 def fit(
-    points: DataFrame,
-    key: Sequence[str],
-    ks: Sequence[int],
-    starts: int = 10,
-    seed: int = 42,
-    seeding_points: int = SEEDING_POINTS,
+    points: DataFrame, key: Sequence[str], ks: Sequence[int], starts: int = 10, seed: int = 42
 ) -> dict[int, Clustering]:
     """The best of ``starts`` clusterings for each k, with no cluster empty.
 
-    A k above the number of distinct points is lowered to that number. The starts are drawn on a bounded sample, then
-    compared and refined on all points. Equal points, ``key`` columns and seed give equal clusterings.
+    Every start is drawn from all points and iterated on all points until it is settled. A k above the number of
+    distinct points is lowered to that number. Equal points, ``key`` columns and seed give equal clusterings.
     """
-    guesses = _draw_starts(points, key, ks, starts, seed, max(seeding_points, *ks))
+    seeds = _draw_seeds(points, key, max(ks), starts, seed)
+    sizes = sorted({min(k, seeds.shape[1]) for k in ks} - {0})
     best: dict[int, Clustering] = {}
-    for trial in _iterate(points, [(centres, centres) for centres in guesses]):
+    for trial in _settle(points, [centres[:k] for k in sizes for centres in seeds]):
         k = len(trial.centres)
         if k not in best or trial.cost < best[k].cost * (1 - 1e-9):
             best[k] = trial
-    moving = [k for k in best if not best[k].is_fixed_point]
-    for _ in range(MAX_ITERATIONS):
-        trials = _iterate(points, [(best[k].means, best[k].centres) for k in moving])
-        better = {len(t.centres): t for t in trials if t.moved > UNSETTLED_SHARE * t.sizes.sum() and t.sizes.all()}
-        if not better:
-            break
-        best |= better
-        moving = list(better)
     return best
 
 
@@ -110,6 +100,23 @@ def label(points: DataFrame, clusterings: Mapping[int, Clustering]) -> DataFrame
     return points.mapInArrow(label_batches, f"{points.schema.toDDL()}, k int, cluster_id int, distance double")
 
 
+def _settle(points: DataFrame, guesses: Sequence[np.ndarray]) -> list[Clustering]:
+    """Iterate from each guess until it is settled, or until one more step would empty a cluster."""
+    trials = _iterate(points, [(centres, centres) for centres in guesses])
+    moving = [number for number, trial in enumerate(trials) if not trial.is_fixed_point]
+    for _ in range(MAX_ITERATIONS):
+        steps = zip(moving, _iterate(points, [(trials[n].means, trials[n].centres) for n in moving]), strict=True)
+        moving = []
+        for number, step in steps:
+            if step.moved > UNSETTLED_SHARE * step.sizes.sum() and step.sizes.all():
+                trials[number] = step
+                moving.append(number)
+        if not moving:
+            return trials
+    _log.warning("%d k-means starts had not settled after %d iterations.", len(moving), MAX_ITERATIONS)
+    return trials
+
+
 def _iterate(points: DataFrame, candidates: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[Clustering]:
     """One pass over the points for all candidates, each given as its centres and its previous centres."""
     if not candidates:
@@ -144,55 +151,53 @@ def _sum_by_cluster(clusters: np.ndarray, terms: np.ndarray, k: int) -> np.ndarr
     return (clusters == np.arange(k)[:, None]).astype(float) @ terms
 
 
-def _draw_starts(
-    points: DataFrame, key: Sequence[str], ks: Sequence[int], starts: int, seed: int, size: int
-) -> list[np.ndarray]:
-    """Starting centres for every k and start, found by one task per k on a priority sample of distinct points.
+def _draw_seeds(points: DataFrame, key: Sequence[str], count: int, starts: int, seed: int) -> np.ndarray:
+    """For each start, ``count`` distinct points by greedy k-means++, or all if there are fewer.
 
-    A point's priority grows with its copies and with its distance from the origin, so that the rare far points of
-    standardised data, which can deserve a cluster of their own, are not missed.
+    The first k of them seed a clustering into k. Each is the one of a few drawn contenders that lowers the cost most.
+    One pass both measures the contenders and, for each of them, draws those that would follow it.
     """
-
-    def draw(group: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        vectors, k = as_matrix(sample), min(group[0].as_py(), sample.num_rows)
-        copies, importance, priority = (np.asarray(sample[name]) for name in ("copies", "importance", "priority"))
-        weights = copies * np.maximum(1, priority.min() / importance) if sample.num_rows == size else copies
-        randoms = (np.random.default_rng([seed, k, start]) for start in range(starts))
-        found = [_local_optimum(vectors, weights, k, random) for random in randoms]
-        return pa.table({"k": [k] * starts, "start": range(starts), "centres": [each.tolist() for each in found]})
-
-    drawn = (
-        points.groupBy("features")
-        .agg(*named(copies="count(*)", draw=f"min({uniform_draw(key, seed)})"))
-        .selectExpr("*", "copies * aggregate(features, double(size(features)), (sum, x) -> sum + x * x) AS importance")
-        .selectExpr("*", "importance / draw AS priority")
-        .orderBy(F.desc("priority"))
-        .limit(size)
-        .selectExpr("*", f"explode(array({commas(map(str, ks))})) AS k")
-        .repartitionById(len(ks), "k")
-        .groupBy("k")
-        .applyInArrow(draw, "k bigint, start bigint, centres array<array<double>>")
-    )
-    unique = {(k, start): centres for k, start, centres in drawn.collect()}
-    return [np.array(centres) for _, centres in sorted(unique.items())]
-
-
-def _local_optimum(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on weighted distinct vectors, then iterations for as long as every cluster keeps a vector."""
-    centres = vectors[random.choice(len(vectors), size=1, p=weights / weights.sum())]
-    for _ in range(k - 1):
-        _, least = nearest(vectors, centres)
-        trials = vectors[random.choice(len(vectors), size=2 + int(np.log(k)), p=weights * least / (weights @ least))]
-        costs = np.minimum(least, squared_distances(trials, vectors)) @ weights
-        centres = np.vstack([centres, trials[costs.argmin()]])
-    terms = np.column_stack([weights, vectors * weights[:, None]])
-    means = centres
-    for _ in range(MAX_ITERATIONS):
-        totals = _sum_by_cluster(nearest(vectors, means)[0], terms, k)
-        if not totals[:, 0].all():
+    keyed = points.selectExpr("features", f"xxhash64({seed}L, {commas(key)}) AS draw").coalesce(_MAX_TASKS)
+    first = keyed.first()
+    seeds = np.empty((starts, 0, len(first.features) if first else 0))
+    contenders = 2 + int(math.log(count))
+    options, start = seeds[:, None], np.arange(starts)
+    while first:
+        costs, arrivals, followers = _race(keyed, options, contenders)
+        chosen = (costs <= costs.min(axis=1, keepdims=True) * (1 + 1e-9)).argmax(axis=1)
+        seeds = options[start, chosen]
+        if seeds.shape[1] == count or np.isinf(arrivals[start, chosen]).any():
             break
-        centres, means = means, totals[:, 1:] / totals[:, :1]
-        if np.square(means - centres).sum() < 1e-5:
-            break
-    return centres
+        # A first seed is taken as drawn: the cheapest would be much the same for every start.
+        followers = followers[start, chosen, : contenders if seeds.shape[1] else 1, None]
+        options = np.concatenate([np.repeat(seeds[:, None], followers.shape[1], axis=1), followers], axis=2)
+    return seeds
+
+
+def _race(keyed: DataFrame, options: np.ndarray, draws: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each start and each of its optional sets of seeds: the cost, and ``draws`` points with their arrival times.
+
+    Every point gets a random arrival time whose rate is its squared distance to the seeds, so the first to arrive is
+    drawn in proportion to that distance. The times come from the points' keys, and not from how they are split.
+    """
+    starts, choices, size, width = options.shape
+    salts = scramble(np.arange(starts * draws).reshape(starts, draws, 1) + size * starts * draws)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs, leaders = np.zeros((starts, choices)), np.full((starts, choices, draws, 1 + width), np.inf)
+        for batch in batches:
+            vectors = as_matrix(batch)
+            waits = -np.log(((scramble(np.asarray(batch["draw"]) ^ salts) & (2**53 - 1)) + 0.5) / 2**53)
+            for start, choice in np.ndindex(starts, choices):
+                rates = nearest(vectors, options[start, choice])[1] if size else np.ones(len(vectors))
+                times = np.divide(waits[start], rates, out=np.full(waits[start].shape, np.inf), where=rates > TIE)
+                is_earlier = times.min(axis=1) < leaders[start, choice, :, 0]
+                earliest = np.column_stack([times.min(axis=1), vectors[times.argmin(axis=1)]])
+                leaders[start, choice, is_earlier] = earliest[is_earlier]
+                costs[start, choice] += rates.sum()
+        yield pa.record_batch({"costs": [costs.tobytes()], "leaders": [leaders.tobytes()]})
+
+    parts = keyed.mapInArrow(run, "costs binary, leaders binary").collect()
+    leaders = np.array([np.frombuffer(part.leaders) for part in parts]).reshape(-1, starts, choices, draws, 1 + width)
+    [winners] = np.take_along_axis(leaders, leaders[..., :1].argmin(axis=0, keepdims=True), axis=0)
+    return sum(np.frombuffer(part.costs) for part in parts).reshape(starts, choices), winners[..., 0], winners[..., 1:]

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+
 from roadledger.functions.sql import commas
 
 
@@ -11,3 +13,11 @@ def uniform_draw(key: Sequence[str], seed: int) -> str:
     Tables that share a key can be sampled on their own and still keep the same keys.
     """
     return f"((shiftrightunsigned(xxhash64({seed}L, {commas(key)}), 11) + 1) / {2**53}D)"
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit integers, for draws inside a task: the output function of SplitMix64."""
+    values = values.astype(np.uint64)
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return (values ^ (values >> 31)).view(np.int64)

@@ -9,20 +9,22 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadledger.functions.sql import commas, named, sums
+from roadledger.operators.cells import mean_distances, summarise
 from roadledger.operators.distances import BLOCK_POINTS, Blocks, block_count, meet_in_blocks, strips
 from roadledger.operators.joins import lookup
-from roadledger.operators.sampling import uniform_draw
 from roadledger.operators.vectors import as_matrix, squared_distances
 from roadledger.sources.scratch import materialize
 
-# With a calibrated sample of this size from each segment, a mean silhouette is off by less than about 0.01.
-SAMPLED_POINTS = 1024
+# In the estimate a point meets few of a block's cells, so blocks can be larger than for the exact score.
+ESTIMATE_BLOCK = 16_384
+
+# Of the other segments in a block, so many of the likeliest to be nearest are measured cell by cell.
+RIVALS = 8
+
+_SILHOUETTE = "coalesce(try_divide(other_distance - own_distance, greatest(own_distance, other_distance)), 0D)"
 
 
 def silhouettes(points: DataFrame, key: Sequence[str], by: Sequence[str] = (), block: int = BLOCK_POINTS) -> DataFrame:
@@ -31,83 +33,104 @@ def silhouettes(points: DataFrame, key: Sequence[str], by: Sequence[str] = (), b
     ``own_distance`` is the mean distance to the rest of the segment and ``other_distance`` the least mean distance to
     another segment. The silhouette is 0 where either is undefined or both are 0.
     """
-    sizes = materialize(points.groupBy(*by, "segment").agg(*named(members="count(*)", scored="count(*)")))
-    sized = lookup(points, sizes, [*by, "segment"], "inner", spread_by=commas(key))
-    return _score(sized.selectExpr("*", "1D AS weight"), sizes, key, by, block)
-
-
-def estimate_silhouettes(
-    points: DataFrame, key: Sequence[str], by: Sequence[str] = (), seed: int = 42, sampled: int = SAMPLED_POINTS
-) -> DataFrame:
-    """For each segment, its exact number of ``members`` and an estimate of their mean ``silhouette``.
-
-    A segment of more than ``sampled`` points stands in by a uniform sample of about that size. The sample is weighted
-    to have the segment's exact mean vector and mean length (the calibration of Deville and Särndal, 1992), which
-    removes most of the sampling error. Beyond two passes over the points, the cost depends only on the segments.
-    """
-    segment = [*by, "segment"]
-    length = "sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x))"
-    controls = F.expr(f"features || array({length})")
-    targets = vector_to_array(Summarizer.mean(array_to_vector(controls))).alias("targets")
-    figures = named(members="count(*)", scored=f"least(count(*), {sampled})")
-    sizes = materialize(points.groupBy(*segment).agg(*figures, targets))
-
-    def calibrate(sample: pa.Table) -> pa.Table:
-        whole = sample.num_rows == sample["members"][0].as_py()
-        observed, known = as_matrix(sample, "controls"), as_matrix(sample, "targets")[0]
-        return sample.append_column("weight", [np.ones(len(observed)) if whole else _calibrated(observed, known)])
-
-    points = points.select(*dict.fromkeys([*segment, *key]), "features")
-    sized = lookup(points, sizes, segment, "inner", spread_by=commas(key))
-    drawn = sized.where(f"{uniform_draw(key, seed)} * members <= scored").withColumn("controls", controls)
-    weighted = drawn.groupBy(*segment).applyInArrow(calibrate, f"{drawn.schema.toDDL()}, weight double")
-    scores = _score(materialize(weighted.drop("controls", "targets")), sizes, key, by, BLOCK_POINTS)
-    mean = "round(sum(weight * silhouette) / sum(weight), 10)"
-    return scores.groupBy(*segment, "members").agg(*named(silhouette=mean))
-
-
-def _calibrated(observed: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """The weights nearest to 1 under which the observed rows have about the given means.
-
-    The ridge keeps the weights from straining to stand in for a far point that the sample happens to lack.
-    """
-    centred = observed - observed.mean(axis=0)
-    scatter = centred.T @ centred
-    ridge = (0.01 * scatter.diagonal().mean() + 1e-9) * np.eye(len(means))
-    return 1 + centred @ np.linalg.solve(scatter + ridge, (means - observed).sum(axis=0))
-
-
-def _score(points: DataFrame, sizes: DataFrame, key: Sequence[str], by: Sequence[str], block: int) -> DataFrame:
-    """Silhouettes of points with a ``weight``, of which each segment has about ``scored``."""
-    identity = list(dict.fromkeys([*by, *key, "segment", "members", "weight"]))
+    identity = list(dict.fromkeys([*by, *key, "segment"]))
 
     def sum_distances(some: pa.Table, others: pa.Table) -> pa.Table:
+        """A point's sums for its own segment, the nearest other that is whole in this block, and any that are not."""
+        others, starts, own = _by_segment(some, others)
+        vectors, partners = as_matrix(others), np.diff(starts, append=others.num_rows)
+        is_whole = partners == np.asarray(others["members"])[starts]
         parts = []
-        for segment in pc.unique(others["other"]):
-            members = others.filter(pc.equal(others["other"], segment))
-            vectors, weights = as_matrix(members), np.asarray(members["weight"])
-            totals = [np.sqrt(squared_distances(strip, vectors)) @ weights for strip in strips(as_matrix(some))]
-            parts.append(
-                some.select(identity)
-                .append_column("other", pa.repeat(segment, some.num_rows))
-                .append_column("total", [np.concatenate(totals)])
-                .append_column("partners", pa.repeat(weights.sum(), some.num_rows))
-            )
-        return pa.concat_tables(parts)
-
-    largest = sizes.groupBy(*by).agg(*sums(["scored"])).selectExpr("max(scored)").first()[0]
+        for rows in strips(np.arange(some.num_rows)):
+            totals = np.add.reduceat(np.sqrt(squared_distances(as_matrix(some.take(rows)), vectors)), starts, axis=1)
+            is_needed = ~is_whole | (own[rows, None] == np.arange(len(starts)))
+            is_needed[np.arange(len(rows)), np.where(is_needed, np.inf, totals / partners).argmin(axis=1)] = True
+            row, segment = is_needed.nonzero()
+            parts.append((rows[row], segment, totals[is_needed]))
+        row, segment, total = map(np.concatenate, zip(*parts, strict=True))
+        found = some.select(identity).take(row).append_column("other", others["other"].take(starts[segment]))
+        return found.append_column("total", [total]).append_column("partners", [partners[segment]])
+
+    sizes = materialize(points.groupBy(*by, "segment").agg(*named(members="count(*)")))
+    largest = sizes.groupBy(*by).agg(*sums(["members"])).selectExpr("max(members)").first()[0]
     blocks, by_key = block_count(largest or 0, block), f"xxhash64({commas(key)})"
-    # A segment fills neighbouring blocks, so that a block holds few segments and yields few sums per point.
-    by_segment = f"hash(other) + pmod({by_key}, ceil(scored / {block}))"
+    sized = lookup(points, sizes, [*by, "segment"], "inner", spread_by=commas(key))
+    # A segment fills neighbouring blocks, so that few of a block's segments go on in another.
+    by_segment = f"hash(other) + pmod({by_key}, ceil(members / {block}))"
+    partners = Blocks(sized.selectExpr(*by, *key, "segment AS other", "members", "features"), by_segment, blocks)
+    schema = points.selectExpr(*identity, "segment AS other", "0D AS total", "0L AS partners").schema.toNullable()
     some = Blocks(points.select(*identity, "features"), by_key, blocks)
-    partners = points.selectExpr(*by, *key, "segment AS other", "scored", "weight", "features")
-    schema = points.selectExpr(*identity, "segment AS other", "weight AS total", "weight AS partners").schema.toDDL()
-    partial_sums = meet_in_blocks(some, Blocks(partners, by_segment, blocks), sum_distances, schema, by)
+    partial_sums = meet_in_blocks(some, partners, sum_distances, schema.toDDL(), by)
 
     per_segment = partial_sums.repartition(*key).groupBy(*identity, "other").agg(*sums(["total", "partners"]))
     means = named(
-        own_distance="max(try_divide(total, partners - weight)) FILTER (WHERE other = segment)",
+        own_distance="max(try_divide(total, partners - 1)) FILTER (WHERE other = segment)",
         other_distance="min(total / partners) FILTER (WHERE other <> segment)",
     )
-    score = "coalesce(try_divide(other_distance - own_distance, greatest(own_distance, other_distance)), 0D)"
-    return per_segment.groupBy(*identity).agg(*means).selectExpr("*", f"{score} AS silhouette")
+    return per_segment.groupBy(*identity).agg(*means).selectExpr("*", f"{_SILHOUETTE} AS silhouette")
+
+
+def estimate_silhouettes(
+    points: DataFrame, key: Sequence[str], by: Sequence[str] = (), block: int = ESTIMATE_BLOCK
+) -> DataFrame:
+    """For each segment, its exact number of ``members`` and an estimate of their mean ``silhouette``.
+
+    Nothing is sampled: every point is scored, against the cells that ``summarise`` makes of all points. A segment's
+    centroid and radius tell roughly how far it is, and only a point's own segment and its nearest ``RIVALS`` by that
+    measure are gone through cell by cell. The error is typically under 0.005.
+    """
+    identity = list(dict.fromkeys([*by, *key, "segment"]))
+
+    def measure(some: pa.Table, cells: pa.Table) -> pa.Table:
+        cells, starts, own = _by_segment(some, cells)
+        vectors, means = as_matrix(some), as_matrix(cells)
+        weights, spreads = np.asarray(cells["weight"]), np.asarray(cells["spread"])
+        parts = [slice(*ends) for ends in zip(starts, [*starts[1:], None], strict=True)]
+        segments = [(means[part], spreads[part], weights[part]) for part in parts]
+        rivals = _likely_nearest(vectors, own, segments)
+        own_distance, other_distance = np.full((2, len(vectors)), np.nan)
+        for number, rows in _rows_by_value(np.column_stack([own, rivals])):
+            found = np.concatenate([mean_distances(strip, *segments[number]) for strip in strips(vectors[rows])])
+            is_own, members = own[rows] == number, segments[number][2].sum()
+            own_distance[rows[is_own]] = found[is_own] * members / (members - 1) if members > 1 else np.nan
+            other_distance[rows[~is_own]] = np.fmin(other_distance[rows[~is_own]], found[~is_own])
+        scored = some.select(identity).append_column("own_distance", pa.array(own_distance, from_pandas=True))
+        return scored.append_column("other_distance", pa.array(other_distance, from_pandas=True))
+
+    cells = summarise(points, key, [*by, "segment"]).withColumnRenamed("segment", "other")
+    sizes = cells.groupBy(*by).agg(*named(points="sum(weight)", cells="count(*)"))
+    most_points, most_cells = sizes.selectExpr("coalesce(max(points), 0)", "coalesce(max(cells), 0)").first()
+    some = Blocks(points.select(*identity, "features"), f"xxhash64({commas(key)})", block_count(most_points, block))
+    schema = f"{points.select(*identity).schema.toDDL()}, own_distance double, other_distance double"
+    by_block = meet_in_blocks(some, Blocks(cells, "hash(other)", block_count(most_cells, block)), measure, schema, by)
+    distances = named(own_distance="max(own_distance)", other_distance="min(other_distance)")
+    figures = named(members="count(*)", silhouette=f"round(avg({_SILHOUETTE}), 10)")
+    return by_block.groupBy(*identity).agg(*distances).groupBy(*by, "segment").agg(*figures)
+
+
+def _by_segment(some: pa.Table, others: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """``others`` sorted by segment, where each segment starts, and which is the own one of each of ``some``, or -1."""
+    others = others.sort_by("other")
+    names = pc.unique(others["other"])
+    starts = np.asarray(pc.index_in(names, others["other"]), np.int64)
+    return others, starts, np.asarray(pc.index_in(some["segment"], names).fill_null(-1))
+
+
+def _likely_nearest(vectors: np.ndarray, own: np.ndarray, segments: Sequence[tuple]) -> np.ndarray:
+    """For each vector, the ``RIVALS`` other segments that would be nearest if each were a sphere; all if fewer."""
+    centroids = np.array([weights @ means / weights.sum() for means, _, weights in segments])
+    radii = np.concatenate([mean_distances(centroid[None], *cells) for centroid, cells in zip(centroids, segments)])
+    chosen = []
+    for rows in strips(np.arange(len(vectors))):
+        rough = squared_distances(vectors[rows], centroids) + radii**2
+        rough[own[rows, None] == np.arange(len(segments))] = np.inf
+        chosen.append(rough.argpartition(min(RIVALS, len(segments)) - 1, axis=1)[:, :RIVALS])
+    return np.vstack(chosen)
+
+
+def _rows_by_value(numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each number from 0 up that occurs in the matrix, with the rows in which it does."""
+    order = numbers.argsort(axis=None, kind="stable")
+    values, starts = np.unique(numbers.ravel()[order], return_index=True)
+    groups = zip(values, np.split(order // numbers.shape[1], starts[1:]), strict=True)
+    return [(value, rows) for value, rows in groups if value >= 0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from roadledger.functions.sql import commas
 
 # Squared distances that differ by no more than rounding noise are ties.
-_TIE = 1e-11
+TIE = 1e-11
 
 # Below this, the matrix product has cancelled too many digits and the distance is taken directly.
 _CANCELLATION = 1e-4
@@ -48,4 +48,4 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     """For each vector, the index of the nearest centre (the lowest on a tie) and the squared distance to it."""
     squared = squared_distances(centres, vectors)
     least = squared.min(axis=0)
-    return (squared <= least + _TIE).argmax(axis=0), least
+    return (squared <= least + TIE).argmax(axis=0), least

@@ -64,7 +64,7 @@ def cluster_cities(points: DataFrame, settings: ClusterSettings) -> Choice:
     if not candidates:
         return cluster_cities(points, ClusterSettings(k=1, starts=1))
     trials = materialize(kmeans.label(points, kmeans.fit(points, CITY, candidates, settings.starts, settings.seed)))
-    clusters = estimate_silhouettes(trials.withColumnRenamed("cluster_id", "segment"), CITY, ["k"], settings.seed)
+    clusters = estimate_silhouettes(trials.withColumnRenamed("cluster_id", "segment"), CITY, ["k"])
     overall = clusters.groupBy("k").agg(*named(silhouette="round(sum(silhouette * members) / sum(members), 10)"))
     scores = dict(sorted(overall.collect()))
     best = max(scores, key=scores.get)

@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.operators import distances, kmeans, silhouette
+from roadledger.operators import cells, distances, kmeans, silhouette
 from roadledger.operators.vectors import standardize
+from roadledger.plans.mining.clusters import ClusterSettings, cluster_cities
+from roadledger.sources.scratch import materialize
 from tests import brute_force
 
 KEY = ["id"]
@@ -29,9 +31,9 @@ def blobs():
     return np.vstack([spread, np.ones((1000, 4)), [[90, 0, 0, 0]]])
 
 
-def test_starts_from_a_small_sample_end_as_good_as_ten_full_runs(spark, blobs):
+def test_shared_passes_end_as_good_as_ten_separate_runs(spark, blobs):
     points = frame(spark, blobs)
-    fits = kmeans.fit(points, KEY, [2, 5], seeding_points=150)
+    fits = kmeans.fit(points, KEY, [2, 5])
     labelled = kmeans.label(points, fits)
     for k in (2, 5):
         labels, distance = by_id(labelled.where(f"k = {k}"), "cluster_id", "distance")
@@ -43,9 +45,23 @@ def test_starts_from_a_small_sample_end_as_good_as_ten_full_runs(spark, blobs):
         assert fits[k].cost <= 1.05 * brute_force.cost(blobs, brute_force.best_of_ten(blobs, k))
 
 
+def test_many_cities_are_clustered_and_scored_within_the_promised_bounds(spark):
+    chance = np.random.default_rng(6)
+    vectors = chance.normal(size=(21_000, 9)) + 3 * np.eye(9)[chance.choice(3, size=21_000, p=[0.4, 0.35, 0.25])]
+    points = materialize(frame(spark, vectors).selectExpr("*", "'VL' AS state", "string(id) AS city"))
+    choice = cluster_cities(points, ClusterSettings())
+    [labels] = by_id(choice.cities, "cluster_id")
+    assert choice.k == 3
+    assert brute_force.cost(vectors, labels) <= 1.01 * brute_force.cost(vectors, brute_force.best_of_ten(vectors, 3))
+
+    exact = silhouette.silhouettes(choice.cities.withColumnRenamed("cluster_id", "segment"), KEY)
+    [chosen] = choice.scores.where("chosen").collect()
+    assert chosen.silhouette == pytest.approx(exact.selectExpr("avg(silhouette)").first()[0], abs=0.005)
+
+
 def test_clusters_do_not_depend_on_how_the_points_are_split(spark, blobs):
     points = frame(spark, blobs[::3])
-    one, other = (kmeans.fit(points.repartition(n), KEY, [3], seeding_points=300)[3] for n in (1, 5))
+    one, other = (kmeans.fit(points.repartition(n), KEY, [3])[3] for n in (1, 5))
     assert one.means == pytest.approx(other.means)
 
 
@@ -88,7 +104,8 @@ def test_one_segment_has_no_other_distance(spark):
 
 
 @pytest.mark.parametrize("stray", [0, 150])
-def test_sampled_silhouettes_are_close_even_if_one_point_holds_a_whole_dimension(spark, stray):
+def test_estimated_silhouettes_are_close_even_if_one_point_holds_a_whole_dimension(spark, monkeypatch, stray):
+    monkeypatch.setattr(cells, "SHARD_ROWS", 600)
     chance = np.random.default_rng(8)
     segments = chance.choice(3, size=9000, p=[0.6, 0.39, 0.01])
     nearly_flat = np.append(chance.normal(scale=0.001, size=8999), stray)
@@ -101,6 +118,17 @@ def test_sampled_silhouettes_are_close_even_if_one_point_holds_a_whole_dimension
         assert estimate == pytest.approx(exact[segments == segment].mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("apart", [0, 2])
+def test_estimated_silhouettes_of_many_small_segments(spark, apart):
+    chance = np.random.default_rng(9)
+    segments = chance.integers(0, 120, size=2400)
+    vectors = chance.normal(size=(2400, 9)) + apart * chance.normal(size=(120, 9))[segments]
+    exact = brute_force.silhouettes(vectors, segments)
+    estimates = silhouette.estimate_silhouettes(frame(spark, vectors, segment=segments), KEY, block=1500).collect()
+    expected = {segment: exact[segments == segment].mean() for segment in range(120)}
+    assert {row.segment: row.silhouette for row in estimates} == pytest.approx(expected, abs=0.005)
+
+
 @pytest.mark.parametrize("block", [12, distances.BLOCK_POINTS])
 def test_nearest_centre_breaks_ties_by_name_for_any_number_of_centres(spark, block):
     chance = np.random.default_rng(2)
