@@ -50,7 +50,13 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str | None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str | None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or few, for each key.
 
@@ -62,12 +68,15 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows``, as SQL text, that vary within a key; None if the keys of ``rows`` are unique.
             Hashing them rather than drawing a random number sends a row to the same lane when a task is run again.
+        keys_from: Where ``rows`` come out of other joins, the table that their keys came in with. The sample is taken
+            there, so that those joins are not run for it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = None if spread_by is None or is_small(rows) else _hot_keys(rows, keys, all_lanes)
+    sampled = rows if keys_from is None else keys_from
+    hot = None if spread_by is None or is_small(rows) else _hot_keys(sampled, keys, all_lanes)
     if hot is None:
         return rows.join(narrowed(table, rows, keys), keys, how)
     lanes = f"IF({all_known(keys)}, coalesce(_lanes, 1), {all_lanes})"
@@ -76,6 +85,14 @@ def lookup(
     return spread.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
+def lookup_each(rows: DataFrame, *steps: tuple[DataFrame, str | Sequence[str], str], spread_by: str) -> DataFrame:
+    """One ``lookup`` after the other, each given as its table, keys and kind of join, all on columns of ``rows``."""
+    found = rows
+    for table, on, how in steps:
+        found = lookup(found, table, on, how, spread_by=spread_by, keys_from=rows)
+    return found
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], all_lanes: int) -> DataFrame | None:
     """The keys that need more than one of ``all_lanes``, so fewer keys than that, and the ``_lanes`` of each."""
     sample = rows.selectExpr(f"struct({commas(keys)}) AS key").sample(HOT_KEY_SAMPLE, seed=0)

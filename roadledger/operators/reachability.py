@@ -17,6 +17,33 @@ MOST_JUMPS = 5_000_000
 # Results are folded together at this many pieces, which keeps the plan short however deep the graph is.
 MOST_PIECES = 16
 
+# The arcs that leave a hub are split into lanes of about this many.
+LANE_ARCS = 256
+
+
+class Fan:
+    """Stored arcs, laid out so that following those of a hub takes many tasks."""
+
+    def __init__(self, arcs: DataFrame):
+        """``arcs`` lead from a ``node`` to the ``next``. Their hubs are found once, however often they are followed."""
+        self.arcs = arcs
+        self._hubs: DataFrame | None = None
+        if not is_small(arcs):
+            lanes = arcs.groupBy("node").agg(*named(lanes=f"ceil(count(*) / {LANE_ARCS})"))
+            self._hubs = materialize(lanes.where("lanes > 1"))
+            laned = lookup(arcs, self._hubs, "node", spread_by="next")
+            self._laned = materialize(laned.selectExpr(*arcs.columns, "nvl(pmod(xxhash64(next), lanes), 0) AS lane"))
+
+    def follow(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Each row with each arc from its ``node``. A row at a hub is copied to every lane of the hub's arcs."""
+        if self._hubs is None:
+            return lookup(rows, self.arcs, "node", "inner", spread_by=spread_by)
+        copied = lookup(rows, self._hubs, "node", spread_by=spread_by).selectExpr(
+            *rows.columns, "explode(sequence(0L, nvl(lanes, 1) - 1)) AS lane"
+        )
+        laned = self._laned.hint("merge")
+        return lookup(materialize(copied), laned, ["node", "lane"], "inner", spread_by=spread_by).drop("lane")
+
 
 def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     """``root``, ``node`` and the fewest ``hops`` for every node that a root reaches.
@@ -28,16 +55,16 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
         starts: ``root`` and a ``node`` that is one hop from it.
         arcs: A ``node`` and the ``next`` one that it leads to.
     """
-    jumps = materialize(arcs.select("node", "next").distinct().selectExpr("*", "1 AS length"))
+    jumps = Fan(materialize(arcs.select("node", "next").distinct().selectExpr("*", "1 AS length")))
     frontier = materialize(starts.select("root", "node").distinct().selectExpr("*", "1 AS hops"))
     pieces, depth, span, can_double = [frontier], 1, 1, True
     while not frontier.isEmpty():
-        if depth > LONG_PATH and can_double and (can_double := _doubled_size(jumps, span) <= MOST_JUMPS):
+        if depth > LONG_PATH and can_double and (can_double := _doubled_size(jumps.arcs, span) <= MOST_JUMPS):
             jumps, span = _doubled(jumps, span), 2 * span
         candidates = [narrowed(union_all(pieces), frontier, ["root"])]
         searched = depth
-        for _ in range(JOINS_PER_JOB_ON_SMALL_GRAPHS if is_small(jumps) else 1):
-            landed = lookup(frontier, jumps, "node", "inner", spread_by="root")
+        for _ in range(JOINS_PER_JOB_ON_SMALL_GRAPHS if is_small(jumps.arcs) else 1):
+            landed = jumps.follow(frontier, spread_by="root")
             landed = landed.groupBy("root", "next").agg(*named(hops=f"{depth} + min(length)"))
             candidates.append(landed.withColumnRenamed("next", "node"))
             depth += span
@@ -50,12 +77,12 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     return union_all(pieces)
 
 
-def _doubled(jumps: DataFrame, span: int) -> DataFrame:
+def _doubled(jumps: Fan, span: int) -> Fan:
     """From all shortest paths of up to ``span`` arcs, all those of up to twice as many."""
-    longest = jumps.where(f"length = {span}").selectExpr("node AS origin", "next AS node")
-    onward = lookup(longest, jumps, "node", "inner", spread_by="origin")
-    longer = onward.selectExpr("origin AS node", "next", f"{span} + length AS length")
-    return materialize(jumps.unionByName(longer).groupBy("node", "next").agg(*named(length="min(length)")))
+    longest = jumps.arcs.where(f"length = {span}").selectExpr("node AS origin", "next AS node")
+    onward = jumps.follow(longest, spread_by="origin")
+    paths = jumps.arcs.unionByName(onward.selectExpr("origin AS node", "next", f"{span} + length AS length"))
+    return Fan(materialize(paths.groupBy("node", "next").agg(*named(length="min(length)"))))
 
 
 def _doubled_size(jumps: DataFrame, span: int) -> float:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.domain import LABELS, NOT_INFORMED, PLACE
 from roadledger.functions.ratios import rounded
 from roadledger.functions.sql import commas, literal, named, one_of, sums
 from roadledger.operators.frames import stack, top_ranked, union_all
-from roadledger.operators.joins import lookup
 from roadledger.plans.transactional import with_state_name
 from roadledger.plans.warehouse.star import Period, Star
 from roadledger.sources.scratch import materialize
@@ -99,9 +99,11 @@ CONDITION_CARDS = ("weather", "day_phase", "lane_type")
 def headline_figures(star: Star, settings: Mapping[str, Filters]) -> DataFrame:
     """The five headline figures for each named setting of the filters, from one scan. Sums over nothing are null."""
     starts, ends = zip(*(filters.period.bounds for filters in settings.values()), strict=True)
-    facts = star.facts(Period(min(starts), max(ends)), measures=True)
+    period = Period(min(starts), max(ends))
     if states := sorted({filters.state for filters in settings.values()} - {None}):
-        facts = lookup(facts, star.places.where(one_of("state", states)), "place_key", spread_by="fact_key")
+        facts = star.placed_facts(period, "left", star.places.where(one_of("state", states)), measures=True)
+    else:
+        facts = star.facts(period, measures=True)
     totals = []
     for (name, filters), start, end in zip(settings.items(), starts, ends, strict=True):
         matches = f"accident_date BETWEEN {literal(start)} AND {literal(end)} AND {filters.in_state}"
@@ -158,10 +160,17 @@ def refresh(star: Star, filters: Filters) -> DataFrame:
     return _headline_cards(cube, filters).unionByName(_breakdown_cards(cube))
 
 
+def in_display_order(cards: DataFrame) -> DataFrame:
+    """The rows of ``refresh`` card by card: months and weekdays in calendar order, other breakdowns largest first."""
+    calendar = ("month", "weekday")
+    by_amount = f"IF({one_of('card', sorted(BREAKDOWNS.keys() - calendar))}, -amount, NULL)"
+    by_number = f"IF({one_of('card', [*calendar, 'top_roads'])}, try_cast(label AS INT), NULL)"
+    return cards.orderBy("card", F.expr(by_amount), F.expr(by_number), "label")
+
+
 def _totals_by_each_column(star: Star, filters: Filters) -> DataFrame:
     """Sums for each value of each breakdown's column. Outside the chosen state, only the state column has a value."""
-    facts = star.facts(filters.period, labels=True, measures=True)
-    facts = lookup(facts, star.places, "place_key", spread_by="fact_key").selectExpr("*", "1 AS accidents")
+    facts = star.placed_facts(filters.period, "left", labels=True, measures=True).selectExpr("*", "1 AS accidents")
     columns = {
         card.column: card.expression if card.every_state else f"IF({filters.in_state}, {card.expression}, NULL)"
         for card in BREAKDOWNS.values()
@@ -190,10 +199,11 @@ def _breakdown_cards(cube: DataFrame) -> DataFrame:
 
 
 def _filtered_facts(star: Star, filters: Filters, labels: bool = False, measures: bool = False) -> DataFrame:
-    facts = star.facts(filters.period, labels, measures).selectExpr("*", "1 AS accidents")
     if filters.state is None:
-        return facts
-    return lookup(facts, star.places.where(filters.in_state), "place_key", "left_semi", spread_by="fact_key")
+        facts = star.facts(filters.period, labels, measures)
+    else:
+        facts = star.placed_facts(filters.period, "left_semi", star.places.where(filters.in_state), labels, measures)
+    return facts.selectExpr("*", "1 AS accidents")
 
 
 def _totals_by_place(

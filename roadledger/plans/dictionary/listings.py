@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from roadledger.functions.sql import commas, literal, mapped, named
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup, lookup_each
 from roadledger.plans.dictionary.model import ORIGINS, OWNERS, links_of, of_kind, with_owner
 
 # How the dashboard words each kind of origin, an edge without one, and an edge without a transformation.
@@ -23,10 +23,11 @@ def lineage(entries: DataFrame, edges: DataFrame) -> DataFrame:
 
     The three kinds of origin share one lookup, so the edges are joined three times rather than ten.
     """
-    subjects = of_kind(entries, "subject").selectExpr("entry_id AS owner_parent_id", "name AS subject")
-    targets = lookup(with_owner(entries, "dw_field"), subjects, "owner_parent_id", "inner", spread_by="entry_id")
-    targets = targets.selectExpr(
-        "entry_id AS target_field_id", "subject", "owner_name AS target_table", "name AS target_field", "role"
+    owners = with_owner(entries, "dw_table").selectExpr(
+        "entry_id AS parent_id", "owner_name AS subject", "name AS target_table"
+    )
+    targets = lookup(of_kind(entries, "dw_field"), owners, "parent_id", "inner", spread_by="entry_id").selectExpr(
+        "entry_id AS target_field_id", "subject", "target_table", "name AS target_field", "role"
     )
     wording = " ".join(f"WHEN {literal(kind)} THEN {text}" for kind, text in ORIGIN_TEXTS.items())
     origins = with_owner(entries, *ORIGIN_TEXTS).selectExpr("kind", "entry_id", f"CASE kind {wording} END AS origin")
@@ -34,9 +35,13 @@ def lineage(entries: DataFrame, edges: DataFrame) -> DataFrame:
 
     first_kind = " ".join(f"WHEN {column} IS NOT NULL THEN {literal(kind)}" for column, kind in ORIGINS.items())
     rows = edges.selectExpr("*", f"CASE {first_kind} END AS kind", f"coalesce({commas(ORIGINS)}) AS entry_id")
-    rows = lookup(rows, algorithms, "algorithm_id", spread_by="edge_id")
-    rows = lookup(rows, origins, ["kind", "entry_id"], spread_by="edge_id")
-    rows = lookup(rows, targets, "target_field_id", "inner", spread_by="edge_id")
+    rows = lookup_each(
+        rows,
+        (algorithms, "algorithm_id", "left"),
+        (origins, ["kind", "entry_id"], "left"),
+        (targets, "target_field_id", "inner"),
+        spread_by="edge_id",
+    )
     return rows.selectExpr(
         "edge_id",
         "subject",

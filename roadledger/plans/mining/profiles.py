@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import CITY
 from roadledger.functions.sql import named, one_of, sums
-from roadledger.operators.joins import join_large, lookup
+from roadledger.operators.joins import join_large
 from roadledger.plans.warehouse.days import is_weekend
 from roadledger.plans.warehouse.star import Period, Star
 
@@ -49,8 +49,7 @@ def city_profiles(star: Star, year: int | None = None, settings: ProfileSettings
 
 def city_tallies(star: Star, period: Period, settings: ProfileSettings, by: Sequence[str] = ()) -> DataFrame:
     """The ``TALLIES`` of each city, cause and value of the fact columns ``by``."""
-    facts = star.facts(period, labels=True, measures=True)
-    facts = lookup(facts, star.places, "place_key", "inner", spread_by="fact_key")
+    facts = star.placed_facts(period, "inner", labels=True, measures=True)
     conditions = named(
         accidents="count(*)",
         weekend=f"count_if({is_weekend('accident_date')})",

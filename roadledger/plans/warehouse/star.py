@@ -65,6 +65,13 @@ class Star(ABC):
     def layouts(self, period: Period) -> DataFrame:
         """``fact_key`` and ``layout``, for at least the period's facts."""
 
+    def placed_facts(
+        self, period: Period, how: str, places: DataFrame | None = None, labels: bool = False, measures: bool = False
+    ) -> DataFrame:
+        """The ``facts`` joined to their ``places``, by default all of them, however many facts one place has."""
+        facts, places = self.facts(period, labels, measures), self.places if places is None else places
+        return lookup(facts, places, "place_key", how, spread_by="fact_key", keys_from=self.facts(period))
+
     def _children(self, rows: DataFrame, key: str, period: Period) -> DataFrame:
         """Child rows have no date. But keys rise with time, so the period's range of keys rules most files out."""
         if period.bounds == Period().bounds or is_small(rows):

@@ -65,3 +65,10 @@ def test_segments_are_named_by_rank(spark, labels):
     metrics = (f"CAST(1 / (id + 2) AS DECIMAL(8,4)) AS {metric}" for metric in segment_cards.RISK_METRICS)
     cities = spark.range(len(labels)).selectExpr("id AS segment", *metrics)
     assert [row.label for row in sorted(segment_cards.segment_sizes(cities).collect())] == labels
+
+
+def test_cards_are_shown_in_calendar_order_or_largest_first(spark):
+    shown = [("month", "2", 1.0), ("month", "10", 9.0), ("top_roads", "30", 5.0), ("top_roads", "7", 1.0)]
+    shown += [("top_roads", "10", 1.0), ("weather", "Sol", 2.0), ("weather", "Chuva", 1.0)]
+    rows = spark.createDataFrame(sorted(shown), "card string, label string, amount double")
+    assert cards.in_display_order(rows).collect() == shown

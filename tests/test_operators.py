@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from roadledger.operators import reachability
 from roadledger.operators.constraints import IntegrityError, declared_foreign_keys, validate
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup, lookup_each
 from roadledger.operators.numbering import fresh_key, number_rows
+from roadledger.sources.scratch import materialize
 from roadledger.sources.table import Table
 from tests.compare import assert_same
 
@@ -33,6 +34,13 @@ def test_a_salted_lookup_spreads_hot_and_null_keys_evenly(unbroadcast):
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_a_chain_of_lookups_runs_no_join_for_its_samples(unbroadcast):
+    # Any job that joins this table fails.
+    untouchable = unbroadcast.range(30_000).selectExpr("IF(id >= 0, raise_error('joined'), id) AS key")
+    steps = ((untouchable, "key", "inner"), (unbroadcast.range(30_000), "id", "inner"))
+    assert lookup_each(skewed_rows(unbroadcast), *steps, spread_by="id").columns == ["id", "key"]
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark, capsys, how):
     session = spark.newSession()
@@ -102,3 +110,11 @@ def test_reach_finds_the_shortest_paths_through_loops_hubs_and_long_chains(reque
     frames = [ARCS.of(session, ({"node": a, "next": b} for a, b in pairs)) for pairs in (starts, arcs)]
     reached = reachability.reach(frames[0].toDF("root", "node"), frames[1]).collect()
     assert sorted(map(tuple, reached)) == sorted(breadth_first(starts, arcs))
+
+
+def test_the_arcs_of_a_hub_are_followed_by_all_tasks_alike(unbroadcast):
+    arcs = materialize(unbroadcast.range(110_000).selectExpr("IF(id < 100_000, 0, id) AS node", "id + 1 AS next"))
+    frontier = unbroadcast.range(60).selectExpr("id AS root", "IF(id < 50, 0, id + 100_000) AS node")
+    followed = reachability.Fan(arcs).follow(frontier, spread_by="root")
+    sizes = [size for _, size in followed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50 * 100_000 + 10 and max(sizes) < 1.5 * sum(sizes) / 8
