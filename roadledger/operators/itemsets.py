@@ -10,6 +10,9 @@ row for every subset of every basket. This follows the partition method of Savas
 
 Shards use a lowered threshold, as in Toivonen (1996), so the last step is rarely needed.
 
+Sets of up to two items, the usual request, are few enough to count them all. They are summed up inside each task of
+the scan, so no basket is shuffled or leaves the JVM.
+
 Baskets are DataFrames of ``segment``, a unique ``basket_id`` and ``basket``, an array of distinct strings.
 """
 
@@ -48,6 +51,9 @@ def frequent_itemsets(
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"The minimum support must be above 0 and at most 1, not {min_support}.")
+    if max_items in (1, 2):
+        wanted = f"size(items) <= {max_items} AND segment_baskets >= {min_baskets}"
+        return _count_items_and_pairs(baskets).where(wanted).where(at_least("baskets", "segment_baskets", min_support))
     shard_support = as_fraction(min_support) * LOWERED_THRESHOLD
 
     def mine(shard: pa.Table) -> pa.Table:
@@ -71,6 +77,17 @@ def count_itemsets(baskets: DataFrame, wanted: DataFrame, shard_baskets: int = S
     return _count(_shards(baskets, sizes), sizes, wanted.select("segment", "items").distinct()).drop("examined")
 
 
+def _count_items_and_pairs(baskets: DataFrame) -> DataFrame:
+    """A null item is put in every basket, so that one count of pairs also counts single items and whole segments."""
+    padded = baskets.selectExpr("segment", "array_append(basket, NULL) AS items")
+    pairs = padded.selectExpr("*", "explode(items) AS one").selectExpr("segment", "one", "explode(items) AS other")
+    ordered = pairs.where("one IS NULL OR one < other")
+    counts = materialize(ordered.groupBy("segment", "one", "other").agg(*named(baskets="count(*)")))
+    sizes = counts.where("other IS NULL").selectExpr("segment", "baskets AS segment_baskets")
+    sized = lookup(counts.where("other IS NOT NULL"), sizes, "segment", "inner", spread_by="one, other")
+    return sized.selectExpr("segment", "segment_baskets", "array_compact(array(one, other)) AS items", "baskets")
+
+
 def _segment_sizes(baskets: DataFrame, min_baskets: int, shard_baskets: int) -> DataFrame:
     figures = named(segment_baskets="count(*)", shards=f"ceil(count(*) / {shard_baskets})")
     sizes = baskets.groupBy("segment").agg(*figures)

@@ -47,7 +47,7 @@ def baskets_of(star: Star, period: Period, cities: DataFrame | None = None, keep
     places = star.places.select("place_key", *CITY)
     if cities is not None:
         places = lookup(places, cities, CITY, "inner", spread_by="place_key")
-    facts = lookup(star.facts(period, labels=True).where(keep), places, "place_key", "inner", spread_by="fact_key")
+    facts = star.placed_facts(period, "inner", places, labels=True).where(keep)
     layouts = star.layouts(period).where(keep)
     layouts = layouts.groupBy("fact_key").agg(*named(layouts="collect_set('layout=' || layout)"))
     labels = commas(f"IF({one_of(label, UNINFORMATIVE)}, array(), array('{label}=' || {label}))" for label in LABELS)
@@ -80,10 +80,11 @@ def top_rules(star: Star, segments: DataFrame, period: Period, settings: RuleSet
 
 def compare_with_whole(star: Star, segments: DataFrame, period: Period, settings: RuleSettings) -> DataFrame:
     """Each segment's top rules measured again on all baskets together, to show what mining the whole would miss."""
-    local = materialize(top_rules(star, segments, period, settings))
+    baskets = materialize(segment_baskets(star, segments, period).select("segment", "basket_id", "basket"))
+    local = materialize(rules.strongest_rules(all_rules(baskets, settings), settings.top_n))
     sides = ("items", "antecedent_items", "consequent_items")
     wanted = local.selectExpr("0 AS segment", f"explode(array({commas(sides)})) AS items")
-    everything = segment_baskets(star, segments, period).selectExpr("0 AS segment", "basket_id", "basket")
+    everything = baskets.selectExpr("0 AS segment", "basket_id", "basket")
     counts = materialize(itemsets.count_itemsets(everything, wanted))
     pair = "sort_array(array(antecedent, consequent))"
     sharing = f"int(count(*) OVER (PARTITION BY {pair})) AS segments_sharing"
@@ -123,7 +124,7 @@ def preview_pairs(
     sample that this takes has the same size however many accidents there are.
     """
     needed = math.ceil(math.log(2 / risk) / (2 * error**2))
-    placed = lookup(star.facts(Period()), star.places, "place_key", "left_semi", spread_by="fact_key").count()
+    placed = star.placed_facts(Period(), "left_semi").count()
     sample = baskets_of(star, Period(), keep=f"{uniform_draw(['fact_key'], seed)} * {placed} <= {needed}")
     pairs = itemsets.frequent_itemsets(sample.selectExpr("0 AS segment", "*"), min_support, max_items=2)
     return pairs.where("size(items) = 2").selectExpr(
