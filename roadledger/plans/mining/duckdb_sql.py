@@ -39,9 +39,9 @@ _HOLDS = "20 * n >= total AND 10 * n >= 3 * n_a AND 10 * n::HUGEINT * total >= 1
 _MEASURES = "n / total AS support, n / n_a AS confidence, (n * total) / (n_a * n_c) AS lift"
 
 
-def pair_rules(segmented: str = _BY_STATE) -> str:
+def pair_rules(segmented: str = _BY_STATE, of: str = "true") -> str:
     """Over the ``segmented`` baskets: all directed ``pairs``, the ``rules`` that hold, and the ``top_rules``."""
-    return f"""{profiles()}, {_BASKETS}, segmented AS ({segmented}), items AS (
+    return f"""{profiles(of)}, {_BASKETS}, segmented AS ({segmented}), items AS (
     SELECT *, count(*) OVER (PARTITION BY segment, item) AS holders
     FROM (
         SELECT *, unnest(basket) AS item FROM (SELECT *, count(*) OVER (PARTITION BY segment) AS total FROM segmented)
@@ -147,12 +147,13 @@ WITH {pair_rules()}
 SELECT segment, antecedent, consequent, rank_no, total AS segment_baskets, support, confidence, lift FROM top_rules"""
 
 # The top rules' measures in units of the fourth decimal place.
-STORED_RULES = f"""{pair_rules()}, stored_rules AS (
+ROUNDED_RULES = f"""stored_rules AS (
     SELECT * REPLACE (
         {half_up("n", "total", 4)} AS support, {half_up("n", "n_a", 4)} AS confidence,
         {half_up("n * total", "n_a * n_c", 4)} AS lift
     ) FROM top_rules
 )"""
+STORED_RULES = f"{pair_rules()}, {ROUNDED_RULES}"
 
 PUBLISH_MINING_TABLES = f"""
 WITH {STORED_RULES}

@@ -11,6 +11,7 @@ from roadledger.operators.rules import FRACTIONS
 from roadledger.plans.mining import tables
 from roadledger.plans.mining.clusters import heat_table
 from roadledger.session import in_parallel
+from roadledger.sources.exports import write_export
 from roadledger.sources.store import TURN_WAIT, Store
 
 
@@ -28,7 +29,7 @@ def stored_rules(rules: DataFrame) -> DataFrame:
 def publish(
     store: Store, cities: DataFrame, rules: DataFrame, scores: DataFrame | None = None, write_tables: bool = True
 ) -> None:
-    """Replace the previous publication in one commit, so that cities and rules always come from the same run.
+    """Replace the previous publication: the two tables in one commit, then the CSV files at their fixed paths.
 
     Args:
         cities: Profiles with a ``segment``. They are read three times, so they should be stored already.
@@ -38,13 +39,18 @@ def publish(
     """
     with store.run(TURN_WAIT):
         numbered = number_rows(rules, ["segment", "rank_no"], "rule_id")
-        outputs = {
+        if write_tables:
+            in_parallel(
+                store.spark,
+                lambda: store.replace(tables.CITY_SEGMENTS, stored_cities(cities)),
+                lambda: store.replace(tables.SEGMENT_RULES, stored_rules(numbered)),
+            )
+        # Also without tables: the commit is what tells a run that was taken over to leave the exports alone.
+        store.commit()
+        exports = {
             tables.CITY_EXPORT: cities,
             tables.RULE_EXPORT: numbered,
             tables.SEGMENT_PROFILES: heat_table(cities),
             tables.SILHOUETTES: tables.SILHOUETTES.empty(store.spark) if scores is None else scores,
         }
-        if write_tables:
-            outputs |= {tables.CITY_SEGMENTS: stored_cities(cities), tables.SEGMENT_RULES: stored_rules(numbered)}
-        in_parallel(store.spark, *(partial(store.replace, table, rows) for table, rows in outputs.items()))
-        store.commit()
+        in_parallel(store.spark, *(partial(write_export, store, table, rows) for table, rows in exports.items()))

@@ -18,6 +18,7 @@ from roadledger.plans.mining.profiles import FEATURES, ProfileSettings
 from roadledger.plans.mining.publishing import publish
 from roadledger.plans.warehouse.star import Period, SourceStar
 from roadledger.session import in_parallel
+from roadledger.sources.exports import read_export, write_export
 from roadledger.sources.inputs import ParquetFolder
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
@@ -59,8 +60,8 @@ def published_city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_rules_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the states' profiles and rules, and read the unrounded CSV export of the rules back."""
-    return _published_states(spark, data_dir).read(tables.RULE_EXPORT)
+    """Publish the states' profiles and rules twice, and read the unrounded CSV export of the rules back."""
+    return read_export(_published_states(spark, data_dir, times=2), tables.RULE_EXPORT)
 
 
 def mining_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +91,7 @@ def cluster_cities_fixed_k(spark: SparkSession, data_dir: str, k: int = 4, seed:
 def choose_k_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusterings for two to eight clusters, each with its silhouette, which is also written out."""
     choice = clusters.cluster_cities(_points(spark, data_dir), ClusterSettings())
-    store = Store.temporary(spark, "mining")
-    store.replace(tables.SILHOUETTES, choice.scores)
-    store.commit()
+    write_export(Store.temporary(spark, "mining"), tables.SILHOUETTES, choice.scores)
     return lookup(choice.trials.select("k", *CITY, "cluster_id"), choice.scores, "k", "inner", spread_by="city")
 
 
@@ -117,9 +116,9 @@ def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*CITY, "own_distance", "other_distance", "silhouette")
 
 
-def approx_silhouette(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's mean silhouette, estimated at a cost that stays linear in the number of cities."""
-    estimates = silhouette.estimate_silhouettes(states_as_segments(_points(spark, data_dir)), CITY, seed=seed)
+    estimates = silhouette.estimate_silhouettes(states_as_segments(_points(spark, data_dir)), CITY)
     return estimates.selectExpr("segment", "members AS cities", "silhouette AS silhouette_estimate")
 
 

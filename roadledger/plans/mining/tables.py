@@ -21,19 +21,11 @@ SEGMENT_RULES = Table(
     key=("rule_id",),
 )
 
-CITY_EXPORT = Table("city_segments_csv", {**_CITY, **typed("double", FEATURES)}, key=CITY, file_format="csv")
-RULE_EXPORT = Table(
-    "segment_rules_csv",
-    {**_RULE, **typed("double", ["support", "confidence", "lift"])},
-    key=("rule_id",),
-    file_format="csv",
-)
-SILHOUETTES = Table(
-    "silhouette_by_k_csv", {"k": "int", "silhouette": "double", "chosen": "boolean"}, key=("k",), file_format="csv"
-)
+CITY_EXPORT = Table("city_segments", {**_CITY, **typed("double", FEATURES)}, key=CITY)
+RULE_EXPORT = Table("segment_rules", {**_RULE, **typed("double", ["support", "confidence", "lift"])}, key=("rule_id",))
+SILHOUETTES = Table("silhouette_by_k", {"k": "int", "silhouette": "double", "chosen": "boolean"}, key=("k",))
 SEGMENT_PROFILES = Table(
-    "segment_profiles_csv",
+    "segment_profiles",
     {"segment": "string", "feature": "string", "cities": "bigint", "mean_value": "double", "scaled": "double"},
     key=("segment", "feature"),
-    file_format="csv",
 )

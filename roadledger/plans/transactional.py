@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.domain import COUNTS, LABELS, NAMED_PLACE, TOTALS
+from roadledger.domain import COUNTS, LABELS, NAMED_PLACE, PLACE, TOTALS
 from roadledger.functions.sql import literal, named
 from roadledger.operators.constraints import ForeignKey, declared_foreign_keys
-from roadledger.operators.joins import is_small, join_large, lookup, narrowed
+from roadledger.operators.joins import is_small, join_large, lookup, lookup_each, narrowed
 from roadledger.sources.inputs import (
     ACCIDENT_LAYOUTS,
     ACCIDENT_VICTIMS,
@@ -32,22 +32,23 @@ CATALOGUED_COLUMNS = {
 
 
 @dataclass(frozen=True)
-class SomeAccidents:
+class SomeAccidents(TableSource):
     """A source cut down to some accidents, so that an increment or a batch costs in proportion to its own size.
 
     Attributes:
         ids: A condition on ``accident_id`` that holds for all of them, by which scans of child tables skip files.
+        watermark: An id that they all lie above, if one is known, from which a database splits its scans.
     """
 
     source: TableSource
     accidents: DataFrame
-    ids: str
+    ids: str = "true"
+    watermark: int | None = None
 
     @classmethod
     def after(cls, source: TableSource, watermark: int) -> "SomeAccidents":
         """The accidents with an id above ``watermark``."""
-        ids = f"accident_id > {literal(watermark)}"
-        return cls(source, source.read(ACCIDENTS).where(ids), ids)
+        return cls(source, source.read_above(ACCIDENTS, watermark), watermark=watermark)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,9 +59,10 @@ class SomeAccidents:
         """The chosen accidents, or at least those rows of another table that they need."""
         if table is ACCIDENTS:
             return self.accidents
-        rows = self.source.read(table)
         if table in (ACCIDENT_VICTIMS, ACCIDENT_LAYOUTS):
+            rows = self.source.read(table) if self.watermark is None else self.source.read_above(table, self.watermark)
             return narrowed(rows.where(self.ids), self.accidents, ["accident_id"])
+        rows = self.source.read(table)
         if table is PLACES and not is_small(rows):
             return materialize(rows.join(self.accidents.select("place_id").distinct(), "place_id", "left_semi"))
         return rows
@@ -68,15 +70,13 @@ class SomeAccidents:
 
 def geography(source: TableSource) -> DataFrame:
     """``place_id``, state, city, road and km of every place that leads to both a city and a road point."""
-    in_city = lookup(source.read(PLACES), source.read(CITIES), "city_id", "inner", spread_by="place_id")
-    on_road = lookup(in_city, source.read(ROAD_POINTS), "point_id", "inner", spread_by="place_id")
-    return on_road.selectExpr("place_id", "state", "city", "CAST(road AS INT) AS road", "km")
+    return _spelled_out(source, source.read(CITIES)).select("place_id", *PLACE)
 
 
 def named_geography(source: TableSource) -> DataFrame:
     """``geography`` with each state's name."""
-    names = state_names(source.read(CATALOG_ENTRIES))
-    return with_state_name(geography(source), names, spread_by="place_id").select("place_id", *NAMED_PLACE)
+    cities = with_state_name(source.read(CITIES), state_names(source.read(CATALOG_ENTRIES)), spread_by="city_id")
+    return _spelled_out(source, cities).select("place_id", *NAMED_PLACE)
 
 
 def state_names(catalog_entries: DataFrame) -> DataFrame:
@@ -99,10 +99,13 @@ def with_victim_measures(accidents: DataFrame, victims: DataFrame, key: str) ->
     return counted.selectExpr(*accidents.columns, *measures)
 
 
-def with_layout_list(accidents: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add ``layouts``, joined by ``;`` in code point order; null for an accident without any."""
-    lists = layouts.groupBy("accident_id").agg(*named(layouts="array_join(sort_array(collect_list(layout)), ';')"))
-    return join_large(accidents, lists, "accident_id", "left")
+def with_layout_list(
+    accidents: DataFrame, layouts: DataFrame, key: str = "accident_id", distinct: bool = False
+) -> DataFrame:
+    """Add ``layouts``, all or the ``distinct`` ones, joined by ``;`` in code point order; null if there are none."""
+    values = "collect_set(layout)" if distinct else "collect_list(layout)"
+    lists = layouts.groupBy(key).agg(*named(layouts=f"array_join(sort_array({values}), ';')"))
+    return join_large(accidents, lists, key, "left")
 
 
 def with_child_totals(parents: DataFrame, children: DataFrame, key: str, **totals: str) -> DataFrame:
@@ -119,3 +122,9 @@ def source_foreign_keys(dates: Table) -> list[ForeignKey]:
     )
     dated = ForeignKey(ACCIDENTS, "accident_date", dates, *dates.key)
     return [*declared_foreign_keys(SOURCE_TABLES), dated, *catalogued]
+
+
+def _spelled_out(source: TableSource, cities: DataFrame) -> DataFrame:
+    points = source.read(ROAD_POINTS).selectExpr("point_id", "CAST(road AS INT) AS road", "km")
+    parents = ((cities, "city_id", "inner"), (points, "point_id", "inner"))
+    return lookup_each(source.read(PLACES), *parents, spread_by="place_id")

@@ -1,11 +1,13 @@
-"""Ready-made settings for accident files from Brazil: their column names, and the lists that the ingest needs."""
+"""Ready-made settings for accident data from Brazil: the names in its files and database, and the ingest's lists."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.domain import COUNTS, LABELS
 from roadledger.sources.inputs import CATALOG_ENTRIES, LABEL_FIXES
-from roadledger.sources.table import Table
+from roadledger.sources.naming import Naming
+from roadledger.sources.table import Table, TableSource
 
 # The name of each field in the files' headers, where it differs.
 HEADERS = {
@@ -35,6 +37,37 @@ HEADERS = {
     "vehicles": "veiculos",
 }
 
+# The names in a normalised database of those files. Labels and victim categories are called as in the headers.
+DATABASE_NAMING = Naming(
+    tables={
+        "accidents": "acidentes",
+        "accident_victims": "acidente_vitima",
+        "accident_layouts": "acidente_tracado_via",
+        "places": "local_acidente",
+        "cities": "municipio",
+        "road_points": "localizacao",
+    },
+    columns={
+        "accidents": {
+            "accident_id": "id",
+            "accident_date": "data",
+            "place_id": "local_id",
+            **{column: HEADERS[column] for column in ("accident_time", "vehicles", *LABELS)},
+        },
+        "accident_victims": {"accident_id": "acidente_id", "category": "categoria", "quantity": "quantidade"},
+        "accident_layouts": {"accident_id": "acidente_id", "layout": "valor"},
+        "places": {"place_id": "id", "city_id": "municipio_id", "point_id": "localizacao_id"},
+        "cities": {"city_id": "id", "city": "nome", "state": "uf_sigla"},
+        "road_points": {"point_id": "id", "road": "rodovia_numero"},
+    },
+    categories={category: HEADERS[category] for category in COUNTS},
+    catalogs={
+        "state": {"table": "uf", "code": "sigla", "description": "nome"},
+        "category": {"table": "categoria_vitima", "code": "categoria", "description": "descricao"},
+        **{catalog: {"table": f"{HEADERS[catalog]}_valido", "code": "valor"} for catalog in (*LABELS, "layout")},
+    },
+)
+
 # The federative units by their two-letter codes.
 STATE_NAMES = {
     "AC": "Acre",
@@ -94,7 +127,7 @@ MISSPELLINGS = (
 
 
 @dataclass(frozen=True)
-class BrazilianLists:
+class BrazilianLists(TableSource):
     """The lists above as the label fix and catalog tables."""
 
     spark: SparkSession

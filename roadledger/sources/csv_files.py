@@ -16,20 +16,26 @@ from roadledger.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The ``file_name`` of every matching file that is not empty, without opening any."""
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).selectExpr(_FILE_NAME)
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", only: str = "true") -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and the undecoded ``content`` of every line of the matching files.
 
     Large files are split over tasks as usual; a split's line numbers follow from the sizes of the splits before it.
+
+    Args:
+        only: A condition on ``file_name``; the files that fail it are not opened.
     """
-    lines = materialize(
-        spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "CAST(value AS BINARY) AS content",
-        )
+    scanned = spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
+        _FILE_NAME, "_metadata.file_block_start AS split", "CAST(value AS BINARY) AS content"
     )
+    lines = materialize(scanned.where(only).selectExpr("*", "monotonically_increasing_id() AS serial"))
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     splits = lines.groupBy("file_name", "split").agg(*named(lines="count(*)", last="max(serial)"))
     shifts = materialize(splits.select("file_name", "split", (so_far - F.col("last")).alias("shift")))
@@ -40,7 +46,8 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
 def parse_lines(lines: DataFrame, fields: Sequence[str], header_names: Mapping[str, str] | None = None) -> DataFrame:
     """One row of text ``fields`` for each line that is neither empty nor its file's header (the lowest line).
 
-    A field is null if the header lacks it, the line ends before it, or it is empty. Other columns are ignored.
+    A field is null if the header lacks it, the line ends before it, or it is empty. Other columns are ignored, and
+    of columns with one name only the last counts.
 
     Args:
         header_names: The name in the headers of each field that they call otherwise.
@@ -49,7 +56,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], header_names: Mapping[s
         FileNotFoundError: There are no lines at all.
     """
     wanted = ((header_names or {}).get(field, field) for field in fields)
-    positions = commas(f"CAST(array_position(cells, {literal(name)}) - 1 AS INT)" for name in wanted)
+    from_end = (f"nullif(array_position(reverse(cells), {literal(name)}), 0)" for name in wanted)
+    positions = commas(f"int(size(cells) - {position})" for position in from_end)
     first_lines = lines.groupBy("file_name").agg(*named(header_line="min(line_no)", content="min_by(content, line_no)"))
     headers = materialize(_with_cells(first_lines).selectExpr("file_name", "header_line", f"array({positions}) AS at"))
     if headers.isEmpty():

@@ -1,44 +1,62 @@
 """Reading the input tables straight from the transactional database."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadledger.sources.table import Table
+from roadledger.sources.table import Table, TableSource
 
 
 @dataclass(frozen=True)
-class Database:
-    """A JDBC database with one table or view for each input table, under the declared names.
+class Database(TableSource):
+    """A JDBC database. Wrap it in a ``RenamedSource`` if its tables do not have the declared names.
 
     Attributes:
         options: Further options of Spark's JDBC reader, such as the user and password.
         connections: How many ranges of a table's id are read at once.
+        pinned_bounds: In a snapshot, the lowest and highest id of each table when it was first read.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    pinned_bounds: dict[str, tuple] | None = None
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows up to its highest id as of now, so that every scan in a load sees the same ones.
+        """The table's rows. Filters and the choice of columns are pushed to the database."""
+        return self.read_above(table, None)
 
-        Filters such as a watermark, and the choice of columns, are pushed to the database.
-        """
-        ranges = self._id_ranges(table)
-        rows = self._load(dbtable=table.name, **ranges)
-        return table.conform(rows.where(f"{table.key[0]} <= {ranges['upperBound']}") if ranges else rows)
-
-    def _id_ranges(self, table: Table) -> dict[str, object]:
+    def read_above(self, table: Table, value: int | None) -> DataFrame:
+        """The rows with an id above ``value``, in ranges that start there, so an increment uses every connection."""
         column = table.key[0]
         if table.columns[column] != "bigint":
-            return {}
-        low, high = self._load(query=f"SELECT min({column}) AS low, max({column}) AS high FROM {table.name}").first()
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            return self._rows(table)
+        low, high = self._bounds(table)
+        if high is None or (value is not None and value >= high):
+            return table.empty(self.spark)
+        low = low if value is None else max(low, value + 1)
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._rows(table, **ranges).where(f"`{column}` BETWEEN {low} AND {high}")
+
+    def snapshot(self) -> "Database":
+        """A view that leaves out the ids added to a table after it was first read, so all scans of a load agree."""
+        return replace(self, pinned_bounds={})
+
+    def _bounds(self, table: Table) -> tuple:
+        known, column = {} if self.pinned_bounds is None else self.pinned_bounds, table.key[0]
+        if table.name not in known:
+            query = f"SELECT min({column}) AS low, max({column}) AS high FROM {table.name}"
+            known.setdefault(table.name, self._load(query=query).first())
+        return known[table.name]
+
+    def _rows(self, table: Table, **ranges: object) -> DataFrame:
+        """Spark reads a TIME column as a timestamp on the first day of 1970; the tables declare it as text."""
+        rows = self._load(dbtable=table.name, **ranges)
+        times = (name for name, kind in rows.dtypes if "timestamp" in kind and table.columns.get(name) == "string")
+        return table.conform(rows.withColumns({name: F.date_format(name, "HH:mm:ss") for name in times}))
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.load(format="jdbc", url=self.url, **{"fetchsize": 10_000, **self.options, **options})

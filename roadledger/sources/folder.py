@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 2**20
+
 
 class NumberedFile(NamedTuple):
     """A file of a numbered series, with its size in bytes and the time when it was last written or touched."""
@@ -25,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         root = self._hadoop_path(str(uri))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(root).toString()
@@ -77,6 +80,20 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
+    def rewrite(self, name: str, heading: str, parts: "Folder", pattern: str) -> None:
+        """Make a file hold ``heading`` and then the files in ``parts`` that match ``pattern``, and nothing else."""
+        stream = self._fs.create(self._path(name), True)
+        try:
+            stream.write(heading.encode())
+            for part in parts.names(pattern):
+                content = parts._fs.open(parts._path(part))
+                try:
+                    self._streams.copyBytes(content, stream, _BUFFER_BYTES)
+                finally:
+                    content.close()
+        finally:
+            stream.close()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file that the caller made in this run a name that is still free."""
         if self._fs.exists(self._path(new_name)) or not self._fs.rename(self._path(name), self._path(new_name)):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.domain import COUNTS, LABELS
-from roadledger.sources.table import Table, typed
+from roadledger.sources.table import Table, TableSource, typed
 
 # The fields of a yearly file, in their usual order.
 RAW_FIELDS = (
@@ -106,7 +106,7 @@ DICT_LINEAGE = Table(
 
 
 @dataclass(frozen=True)
-class ParquetFolder:
+class ParquetFolder(TableSource):
     """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files."""
 
     spark: SparkSession

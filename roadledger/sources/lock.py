@@ -1,6 +1,7 @@
 """Letting one run at a time write to a folder."""
 
 import json
+import logging
 import os
 import platform
 import threading
@@ -9,12 +10,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JError
+
 from roadledger.sources.folder import Folder, numbered
 
+_log = logging.getLogger(__name__)
+
 # A living run renews its lock several times within the lease, so only the lock of a killed one expires.
 DEFAULT_LEASE = timedelta(minutes=5)
 RENEWAL_INTERVAL = timedelta(seconds=30)
 
+# The URI schemes of object stores, which lack settable file times or a rename that fails if its target exists.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "abfs", "abfss", "oss", "cos", "swift")
+
 _LOCKS = "_locks"
 
 
@@ -22,28 +30,47 @@ class StoreBusyError(RuntimeError):
     """Another run is writing to the store."""
 
 
+class Lock:
+    """A lock file that this run holds."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name = folder, name
+        self._renewed = time.monotonic()
+
+    @property
+    def has_lapsed(self) -> bool:
+        """Whether it has gone without renewal for so long that other runs no longer respect it."""
+        return time.monotonic() - self._renewed > DEFAULT_LEASE.total_seconds()
+
+    def renew_until(self, released: threading.Event) -> None:
+        """Keep the file fresh. A renewal that fails is tried again until the lock has lapsed."""
+        while not released.wait(RENEWAL_INTERVAL.total_seconds()) and not self.has_lapsed:
+            try:
+                self._folder.touch(self._name)
+                self._renewed = time.monotonic()
+            except Py4JError as error:
+                _log.warning("Could not renew the lock on %s: %s", self._folder.uri, error)
+
+
 @contextmanager
-def exclusive(folder: Folder, lease: timedelta, wait: timedelta) -> Iterator[None]:
+def exclusive(folder: Folder, lease: timedelta, wait: timedelta) -> Iterator[Lock]:
     """Hold the folder's lock for the length of the block, waiting at most ``wait`` for it."""
+    if folder.uri.partition(":")[0] in OBJECT_STORES:
+        _log.warning("A lock cannot be relied on at %s. Let the scheduler keep runs from overlapping.", folder.uri)
     deadline = time.monotonic() + wait.total_seconds()
-    while not (lock := _take(folder, lease)):
+    while not (name := _take(folder, lease)):
         if time.monotonic() >= deadline:
             raise StoreBusyError(f"Another run is writing to {folder.uri}. If it was killed, its lock lasts {lease}.")
         time.sleep(1)
-    released = threading.Event()
-
-    def renew() -> None:
-        while not released.wait(RENEWAL_INTERVAL.total_seconds()):
-            folder.touch(lock)
-
-    renewal = threading.Thread(target=renew, daemon=True)
+    lock, released = Lock(folder, name), threading.Event()
+    renewal = threading.Thread(target=lock.renew_until, args=[released], daemon=True)
     renewal.start()
     try:
-        yield
+        yield lock
     finally:
         released.set()
         renewal.join()
-        folder.remove(lock)
+        folder.remove(name)
 
 
 def _take(folder: Folder, lease: timedelta) -> str | None:

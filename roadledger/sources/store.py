@@ -14,12 +14,13 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.functions.sql import commas, named
 from roadledger.sources.folder import Folder, numbered
-from roadledger.sources.lock import DEFAULT_LEASE, StoreBusyError, exclusive
+from roadledger.sources.lock import DEFAULT_LEASE, Lock, StoreBusyError, exclusive
 from roadledger.sources.scratch import NO_SUCCESS_MARKER, fresh_location, scratch_scope
-from roadledger.sources.table import Table
+from roadledger.sources.table import Table, TableSource
 
 _log = logging.getLogger(__name__)
 
@@ -28,21 +29,11 @@ TURN_WAIT = timedelta(minutes=30)
 
 SMALL_WRITE_BYTES = 64 * 2**20
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Store:
+class Store(TableSource):
     """One version of the tables under a root folder, plus this object's changes until they are committed.
 
     Attributes:
@@ -56,7 +47,7 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
         self._lease = lease
-        self._running = False
+        self._lock: Lock | None = None
         self.refresh()
 
     @classmethod
@@ -84,6 +75,8 @@ class Store:
 
     def commit(self) -> None:
         """Publish every change since the last commit as one new version."""
+        if self._lock and self._lock.has_lapsed:
+            raise StoreBusyError(f"The lock on {self.root} could not be renewed, so another run may have taken over.")
         manifest = json.dumps({"tables": self._paths, "notes": self.notes}, indent=1, sort_keys=True)
         if not self._folder.create(numbered(_VERSIONS, self.version + 1), manifest):
             raise StoreBusyError(f"Another run changed {self.root} after version {self.version}.")
@@ -100,16 +93,16 @@ class Store:
         Raises:
             StoreBusyError: Another run still holds the lock after ``wait``.
         """
-        if self._running:
+        if self._lock:
             yield
             return
-        with exclusive(self._folder, self._lease, wait), scratch_scope(self.spark):
-            self._running = True
+        with exclusive(self._folder, self._lease, wait) as lock, scratch_scope(self.spark):
+            self._lock = lock
             try:
                 self.refresh()
                 yield
             finally:
-                self._running = False
+                self._lock = None
                 self.refresh()
 
     def read(self, table: Table) -> DataFrame:
@@ -151,10 +144,16 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int | None]) -> None:
         """Swap the partitions with these ``values`` for ``rows``, leaving the files of all others alone."""
-        outdated = tuple(f"/{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        kept = {path: highest for path, highest in self._paths_of(table).items() if not path.endswith(outdated)}
+        outdated = self._partitions(table, values)
+        kept = {path: highest for path, highest in self._paths_of(table).items() if path not in outdated}
         self._paths[table.name] = kept | self._write(table, rows)[0]
 
+    def take_partition(self, table: Table, value: int | None) -> DataFrame:
+        """Take one partition out of the table, and return its rows."""
+        taken = self._partitions(table, [value])
+        self._paths[table.name] = {path: top for path, top in self._paths_of(table).items() if path not in taken}
+        return self._scan(table, taken).selectExpr(*table.columns)
+
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Swap the files that hold a key of ``changes`` for ``combine(their rows, changes)``.
 
@@ -169,14 +168,18 @@ class Store:
         self._paths[table.name] = {path: highest for path, highest in paths.items() if path not in touched}
         self.append(table, rows.repartitionByRange(*table.key))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table's small writes as one, in key order. Its rows stay the same and large writes stay put."""
+    def compact(self, table: Table, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the table's small writes as one, in key order; large writes stay put.
+
+        The rows stay the same, unless they are partial ones that ``fold`` merges by key.
+        """
         paths = self._paths_of(table)
         small = {path for path in paths if self._folder.size(f"{table.name}/{path}") < SMALL_WRITE_BYTES}
         if len({path.partition("/")[0] for path in small}) > 1:
             order = filter(None, (table.partition_by, *table.primary_key))
             self._paths[table.name] = {path: highest for path, highest in paths.items() if path not in small}
-            self.append(table, self._scan(table, small).repartitionByRange(*order))
+            rows = self._scan(table, small)
+            self.append(table, (fold(rows) if fold else rows).repartitionByRange(*order))
 
     def clear(self, *tables: Table) -> None:
         """Empty the tables."""
@@ -187,25 +190,23 @@ class Store:
         """The table's folders or files, each with the highest value of the rising column in it."""
         return self._paths.get(table.name, {})
 
+    def _partitions(self, table: Table, values: Iterable[int | None]) -> set[str]:
+        endings = tuple(f"/{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
+        return {path for path in self._paths_of(table) if path.endswith(endings)}
+
     def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
         base = f"{self.root}/{table.name}"
         locations = [f"{base}/{path}" for path in sorted(paths)]
         if not locations:
             return table.empty(self.spark)
-        options = {"basePath": base, **_FORMAT_OPTIONS[table.file_format]}
-        return self.spark.read.load(locations, table.file_format, table.ddl, **options)
+        return self.spark.read.schema(table.ddl).option("basePath", base).parquet(*locations)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, int], int]:
         folder = f"write=w{uuid.uuid4().hex}"
         seen = Observation()
         figures = named(count="count(*)", highest=f"max({table.rising or table.surrogate or 0})")
-        table.conform(rows).observe(seen, *figures).write.save(
-            f"{self.root}/{table.name}/{folder}",
-            table.file_format,
-            partitionBy=table.partition_by,
-            **NO_SUCCESS_MARKER,
-            **_FORMAT_OPTIONS[table.file_format],
-        )
+        writer = table.conform(rows).observe(seen, *figures).write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(f"{self.root}/{table.name}/{folder}", partitionBy=table.partition_by)
         paths = self._listing(table, f"{folder}/*=*") if table.partition_by else [folder]
         written = seen.get
         _log.info("Wrote %d rows of %s", written["count"], table.name)
@@ -215,11 +216,16 @@ class Store:
         return [name.partition("/")[2] for name in self._folder.names(f"{table.name}/{pattern}")]
 
     def _files_with_keys(self, table: Table, changes: DataFrame) -> set[str]:
-        """The table's files that hold a key of ``changes``; nulls match nulls."""
+        """The table's files that hold a key of ``changes``; nulls match nulls.
+
+        Only the row groups within the range of the changes' first key column are read.
+        """
         if not self.holds(table):
             return set()
         key = f"struct({commas(table.key)}) AS key"
-        stored = self._scan(table, self._paths_of(table))
+        first = F.col(table.key[0])
+        nearby = first.between(*changes.agg(F.min(first), F.max(first)).first()) | first.isNull()
+        stored = self._scan(table, self._paths_of(table)).where(nearby)
         stored = stored.selectExpr(key, "substring_index(_metadata.file_path, '/', -2) AS file")
         hits = stored.join(table.conform(changes).selectExpr(key), "key", "left_semi")
         return {hit.file for hit in hits.select("file").distinct().collect()}

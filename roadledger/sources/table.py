@@ -9,7 +9,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.functions.sql import commas
+from roadledger.functions.sql import commas, literal
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,7 +24,6 @@ class Table:
         rising: A column whose values only grow from one append to the next; the surrogate unless given.
         partition_by: An integer column by which the files are split.
         grain: What one row stands for.
-        file_format: ``parquet``, or ``csv`` for exports.
     """
 
     name: str
@@ -35,12 +34,11 @@ class Table:
     rising: str | None = None
     partition_by: str | None = None
     grain: str | None = None
-    file_format: str = "parquet"
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
-        return commas(f"{name} {kind}" for name, kind in self.columns.items())
+        return commas(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     @property
     def primary_key(self) -> tuple[str, ...]:
@@ -49,11 +47,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in the declared order and types."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets Spark drop joins against it."""
-        nulls = commas(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        nulls = commas(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def of(self, spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
@@ -73,6 +71,14 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared schema."""
 
+    def read_above(self, table: Table, value: int) -> DataFrame:
+        """The rows whose first key column is above ``value``."""
+        return self.read(table).where(f"`{table.key[0]}` > {literal(value)}")
+
+    def snapshot(self) -> TableSource:
+        """A view in which reading a table again gives the same rows, as far as the source can promise that."""
+        return self
+
 
 def typed(kind: str, names: Iterable[str]) -> dict[str, str]:
     """Column declarations that share one type."""

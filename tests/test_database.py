@@ -1,26 +1,92 @@
-"""What is asked of Spark's JDBC reader. No database is started; the reader is replaced by the Parquet tables."""
+"""What is asked of Spark's JDBC reader. No database is started; the reader is replaced by rows made for the test."""
 
 import pytest
 
+from roadledger.plans.transactional import SomeAccidents
+from roadledger.sources.brazil import DATABASE_NAMING
 from roadledger.sources.database import Database
-from roadledger.sources.inputs import CATALOG_ENTRIES, CITIES, ParquetFolder
+from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, CATALOG_ENTRIES, CITIES
+from roadledger.sources.naming import Naming, RenamedSource
+from roadledger.sources.table import Table
+
+
+class StandIn:
+    """Answers the reader's requests from ``tables``, and remembers them."""
+
+    def __init__(self, spark):
+        self.spark, self.tables, self.requests = spark, {}, []
+        self.database = Database(spark, "jdbc:none", {"fetchsize": "5"}, connections=4)
+
+    def load(self, **options):
+        self.requests.append(options)
+        if "dbtable" in options:
+            return self.tables[options["dbtable"]]
+        selection, name = options["query"].split(" FROM ")
+        return self.spark.sql(f"{selection} FROM {{rows}}", rows=self.tables[name])
+
+    @property
+    def last_range(self) -> tuple:
+        return tuple(self.requests[-1][option] for option in ("dbtable", "partitionColumn", "lowerBound", "upperBound"))
+
+
+@pytest.fixture
+def stand_in(spark, monkeypatch):
+    stand_in = StandIn(spark)
+    monkeypatch.setattr(type(spark.read), "load", lambda reader, **options: stand_in.load(**options))
+    return stand_in
 
 
 @pytest.mark.parametrize(
-    ("tables", "table", "ranges"),
+    ("table", "ranges"),
     [
-        ("awkward", CITIES, {"partitionColumn": "city_id", "lowerBound": 0, "upperBound": 10, "numPartitions": 4}),
-        ("awkward", CATALOG_ENTRIES, {}),
-        ("empty", CITIES, {}),
+        (CITIES, {"partitionColumn": "city_id", "lowerBound": 0, "upperBound": 10, "numPartitions": 4}),
+        (CATALOG_ENTRIES, {}),
     ],
 )
-def test_only_tables_with_ids_are_read_in_ranges(spark, folders, monkeypatch, tables, table, ranges):
-    rows, requests = ParquetFolder(spark, folders[tables]).read(table), []
+def test_only_tables_with_ids_are_read_in_ranges(stand_in, awkward, table, ranges):
+    rows = stand_in.tables[table.name] = awkward.read(table)
+    assert stand_in.database.read(table).collect() == rows.collect()
+    connection = {"format": "jdbc", "url": "jdbc:none", "fetchsize": "5"}
+    assert stand_in.requests[-1] == {**connection, "dbtable": table.name, **ranges}
+
+    stand_in.tables[table.name] = rows.limit(0)
+    assert stand_in.database.read(table).dtypes == rows.dtypes and stand_in.database.read(table).isEmpty()
+
+
+def test_a_snapshot_does_not_see_ids_added_after_its_first_read(stand_in, spark):
+    numbers = Table("numbers", {"id": "bigint"}, key=("id",))
+    stand_in.tables["numbers"], snapshot = spark.range(5), stand_in.database.snapshot()
+    snapshot.read(numbers)
+    stand_in.tables["numbers"] = spark.range(9)
+    assert [source.read(numbers).count() for source in (snapshot, snapshot.snapshot(), stand_in.database)] == [5, 9, 9]
+    assert snapshot.read_above(numbers, 4).isEmpty()
+
+
+def test_an_increment_under_the_databases_own_names_is_split_from_the_watermark_up(stand_in, spark):
+    own = DATABASE_NAMING.own_table(ACCIDENTS)
+    times = own.of(spark, ({"id": number} for number in range(1000))).drop("horario")
+    stand_in.tables["acidentes"] = times.selectExpr("*", "TIMESTAMP '1970-01-01 08:30:00' AS horario")
+    stand_in.tables["acidente_vitima"] = spark.range(1000).selectExpr(
+        "2 AS quantidade", "'mortos' AS categoria", "int(id) AS acidente_id"
+    )
+    increment = SomeAccidents.after(RenamedSource(stand_in.database, DATABASE_NAMING).snapshot(), 997)
+    assert stand_in.last_range == ("acidentes", "id", 998, 999)
+    assert [row.accident_time for row in increment.read(ACCIDENTS).collect()] == ["08:30:00"] * 2
+    assert sorted(increment.read(ACCIDENT_VICTIMS).collect()) == [(998, "deaths", 2), (999, "deaths", 2)]
+    assert stand_in.last_range == ("acidente_vitima", "acidente_id", 998, 999)
+
+
+def test_separate_catalog_tables_become_one(stand_in, spark):
+    stand_in.tables["kinds"] = spark.sql("SELECT 'Killed' AS `long name`, 'K' AS kind")
+    stand_in.tables["skies"] = spark.sql("SELECT 'K' AS sky")
+    catalogs = {
+        "category": {"table": "kinds", "code": "kind", "description": "long name"},
+        "weather": {"table": "skies", "code": "sky"},
+    }
+    entries = RenamedSource(stand_in.database, Naming(categories={"deaths": "K"}, catalogs=catalogs))
+    assert entries.read(CATALOG_ENTRIES).collect() == [("category", "deaths", "Killed"), ("weather", "K", None)]
 
-    def load(reader, **options):
-        requests.append(options)
-        return spark.sql(options["query"].replace(table.name, "{rows}"), rows=rows) if "query" in options else rows
 
-    monkeypatch.setattr(type(spark.read), "load", load)
-    assert Database(spark, "jdbc:none", {"fetchsize": "5"}, connections=4).read(table).schema == rows.schema
-    assert requests[-1] == {"format": "jdbc", "url": "jdbc:none", "fetchsize": "5", "dbtable": table.name, **ranges}
+def test_a_naming_with_a_mistyped_column_is_refused():
+    with pytest.raises(ValueError, match="town"):
+        Naming(columns={"cities": {"town": "nome"}}).own_table(CITIES)

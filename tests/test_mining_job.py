@@ -1,5 +1,7 @@
 """The mining job's settings and publications."""
 
+import csv
+
 from roadledger.plans.mining import baskets, tables
 from roadledger.plans.mining.baskets import RuleSettings
 from roadledger.plans.mining.clusters import ClusterSettings
@@ -11,20 +13,28 @@ from roadledger.sources.inputs import ParquetFolder
 from tests.compare import run_sql
 
 
-def test_a_run_replaces_the_exports_and_only_on_request_the_tables(awkward, store):
-    def segments(table):
+def test_a_run_replaces_the_exports_and_only_on_request_the_tables(awkward, store, tmp_path):
+    def stored(table):
         return {row.segment for row in store.read(table).collect()}
 
+    def exported(name, column):
+        with (tmp_path / "store" / "exports" / f"{name}.csv").open(newline="") as file:
+            return sorted(row[column] for row in csv.DictReader(file))
+
     star = SourceStar(awkward)
     run_mining(star, store, MiningSettings(clusters=ClusterSettings(k=3), rules=RuleSettings(max_items=3, top_n=4)))
-    assert segments(tables.CITY_SEGMENTS) == segments(tables.SEGMENT_PROFILES) == {"0", "1", "2"}
+    assert stored(tables.CITY_SEGMENTS) == set(exported("segment_profiles", "segment")) == {"0", "1", "2"}
     assert sorted(row.rule_id for row in store.read(tables.SEGMENT_RULES).collect()) == list(range(1, 13))
-    assert store.read(tables.SILHOUETTES).isEmpty()
-
-    run_mining(star, store, MiningSettings(clusters=ClusterSettings(candidates=[2])), write_tables=False)
-    assert segments(tables.CITY_EXPORT) == segments(tables.RULE_EXPORT) == {"0", "1"}
-    assert segments(tables.CITY_SEGMENTS) == segments(tables.SEGMENT_RULES) == {"0", "1", "2"}
-    assert [(row.k, row.chosen) for row in store.read(tables.SILHOUETTES).collect()] == [(2, True)]
+    assert exported("silhouette_by_k", "k") == []
+    cities = exported("city_segments", "city")
+
+    fewer = MiningSettings(clusters=ClusterSettings(candidates=[2]), rules=RuleSettings(top_n=2))
+    run_mining(star, store, fewer, write_tables=False)
+    assert exported("segment_rules", "segment") == ["0", "0", "1", "1"]
+    assert exported("city_segments", "city") == cities and set(exported("city_segments", "segment")) == {"0", "1"}
+    assert stored(tables.CITY_SEGMENTS) == stored(tables.SEGMENT_RULES) == {"0", "1", "2"}
+    assert exported("silhouette_by_k", "k") == ["2"] and exported("silhouette_by_k", "chosen") == ["true"]
+    assert len(list(tmp_path.rglob("*.csv"))) == 4
 
 
 def test_too_few_profiles_form_one_cluster(awkward):

@@ -3,14 +3,18 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JError
 
 from roadledger.operators.merging import add_totals, insert_absent, upsert
 from roadledger.sources import lock
+from roadledger.sources.exports import read_export, write_export
+from roadledger.sources.folder import Folder
 from roadledger.sources.lock import StoreBusyError
 from roadledger.sources.scratch import materialize, scratch_scope, shared_folder
 from roadledger.sources.store import Store
@@ -88,6 +92,22 @@ def test_the_lock_of_a_killed_run_expires_but_not_that_of_a_long_one(store, tmp_
             pass
 
 
+@pytest.mark.parametrize(("failures", "lapses"), [(2, False), (1000, True)])
+def test_a_failed_renewal_is_tried_again_and_a_lapsed_lock_stops_the_commit(store, monkeypatch, failures, lapses):
+    outcomes = iter(range(failures))
+
+    def touch(folder, name):
+        if next(outcomes, None) is not None:
+            raise Py4JError("unreachable")
+
+    monkeypatch.setattr(Folder, "touch", touch)
+    monkeypatch.setattr(lock, "RENEWAL_INTERVAL", timedelta(milliseconds=50))
+    monkeypatch.setattr(lock, "DEFAULT_LEASE", timedelta(seconds=1))
+    with store.run(), pytest.raises(StoreBusyError, match="renewed") if lapses else nullcontext():
+        time.sleep(1.3)
+        store.commit()
+
+
 def test_a_run_that_was_taken_over_can_no_longer_commit(spark, store):
     with store.run():
         successor = Store(spark, store.root, lease=timedelta(0))
@@ -151,11 +171,11 @@ def test_inserts_and_upserts_keep_stored_keys(spark, store):
 
 
 def test_csv_exports_read_back_exactly(spark, store):
-    export = Table("export", {"text": "string", "value": "double"}, file_format="csv")
+    export = Table("export", {"text": "string", "value": "double"})
     texts = ['say "a", b', " padded ", "back\\", "two\nlines", "#1 São", None]
     rows = export.of(spark, ({"text": text, "value": 1 / 3} for text in texts))
-    store.replace(export, rows)
-    assert_same(store.read(export), rows)
+    write_export(store, export, rows.repartition(3))
+    assert_same(read_export(store, export), rows)
 
 
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
