@@ -5,7 +5,7 @@ state at all: what they need to remember is in the stored tables, and a batch re
 concern it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def start(
     rows: DataFrame,
     store: Store,
     apply: Callable[[Store, DataFrame], None],
-    tables: Sequence[Table],
+    tables: Mapping[Table, Callable[[DataFrame], DataFrame] | None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start applying the batches of ``rows`` to the store, from where the stream called ``name`` last stopped.
@@ -44,7 +44,8 @@ def start(
     The stream writes through its own view of the store; call ``store.refresh()`` to see what it has committed.
 
     Args:
-        tables: The tables that ``apply`` adds files to. They are compacted every ``COMPACT_EVERY`` batches.
+        tables: The tables that ``apply`` adds files to, each with the function that folds its partial rows, if it has
+            such. They are compacted every ``COMPACT_EVERY`` batches.
         interval: How often to look for new rows, such as ``5 minutes``. By default it stops once it has caught up.
     """
     own, progress = store.reopened(), Folder(store.spark, f"{store.root}/_streams/{name}")
@@ -58,7 +59,7 @@ def start(
                 return
             apply(own, materialize(batch, own.spark))
             if (number + 1) % COMPACT_EVERY == 0:
-                in_parallel(own.spark, *(partial(own.compact, table) for table in tables))
+                in_parallel(own.spark, *(partial(own.compact, table, fold) for table, fold in tables.items()))
             applied[name] = number
             own.commit()
 

@@ -50,7 +50,7 @@ def start_ingest(rows: DataFrame, lists: TableSource, store: Store, interval: st
             lambda: insert_absent(target, QUARANTINE, rejected_rows(screened)),
         )
 
-    return batches.start("ingest", rows, store, ingest, [FIRST_ROWS, QUARANTINE], interval)
+    return batches.start("ingest", rows, store, ingest, dict.fromkeys([FIRST_ROWS, QUARANTINE]), interval)
 
 
 def cleaned_rows(store: Store) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Running figures: daily totals per state, each accident's victim measures, and yearly city profiles."""
+"""Running figures: daily totals per state, each accident's victim measures, and yearly city profiles.
+
+The daily totals have at most one row for each day and state, and are updated in place. The other tables grow with the
+data, and a small batch can touch keys all over them. A batch only appends partial rows to those, which are folded by
+key when they are read or compacted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.domain import CITY, COUNTS, IN_CALENDAR, MEASURES, TOTALS
-from roadledger.functions.sql import literal, named, sums
+from roadledger.domain import CITY, COUNTS, IN_CALENDAR, TOTALS
+from roadledger.functions.sql import literal, named, one_of, sums
 from roadledger.operators.frames import union_all
-from roadledger.operators.joins import lookup
-from roadledger.operators.merging import add_totals, overwrite_rows
+from roadledger.operators.joins import within_range
+from roadledger.operators.merging import add_totals
 from roadledger.plans.mining.profiles import FEATURES, TALLIES, ProfileSettings, city_tallies, profiles_from_tallies
 from roadledger.plans.warehouse.star import Period, SourceStar
 from roadledger.sources.scratch import materialize
@@ -24,16 +29,18 @@ DAILY_TOTALS = Table(
     key=("accident_date", "state"),
 )
 
-# A row without a date holds victims whose accident has not arrived yet.
+# What one batch brought of an accident; null stands for what it did not.
 VICTIM_MEASURES = Table(
     "victim_measures",
-    {"accident_id": "bigint", "accident_date": "date", **typed("int", ["vehicles", *MEASURES])},
+    {"accident_id": "bigint", "accident_date": "date", **typed("int", ["vehicles", *COUNTS])},
     key=("accident_id",),
 )
 
 CITY_TALLIES = Table(
     "city_year_tallies", {**_CITY_YEAR, "cause": "string", **typed("bigint", TALLIES)}, key=(*_CITY_YEAR, "cause")
 )
+
+# A city's profile is written anew when it changes. It only ever gains accidents, so that with the most is current.
 CITY_PROFILES = Table(
     "city_year_profiles", {**_CITY_YEAR, "accidents": "bigint", **typed("double", FEATURES)}, key=tuple(_CITY_YEAR)
 )
@@ -46,11 +53,11 @@ def start_daily_totals(
 
     def add(target: Store, arrived: DataFrame) -> None:
         star = SourceStar(batches.as_source(arrived, source))
-        facts = lookup(star.facts(Period(), measures=True), star.places, "place_key", spread_by="fact_key")
+        facts = star.placed_facts(Period(), "left", measures=True)
         totals = facts.groupBy(*DAILY_TOTALS.key).agg(*named(accidents="count(*)"), *sums(_DAILY_SUMS))
         add_totals(target, DAILY_TOTALS, materialize(totals))
 
-    return batches.start("daily_totals", accidents, store, add, [DAILY_TOTALS], interval)
+    return batches.start("daily_totals", accidents, store, add, {DAILY_TOTALS: None}, interval)
 
 
 def start_victim_measures(
@@ -58,31 +65,22 @@ def start_victim_measures(
 ) -> StreamingQuery:
     """Keep each accident's measures right while its header and victim rows arrive through two feeds, in any order.
 
-    Each arriving row is a partial row of the measure table, so merging by id takes the place of a stream join.
+    Each arriving row is a partial row of the measure table, so folding by id takes the place of a stream join.
     """
     counts = {count: f"IF(category = {literal(count)}, quantity, NULL)" for count in COUNTS}
-    parts = union_all(
-        [
-            accidents.where(IN_CALENDAR).select("accident_id", "accident_date", "vehicles"),
-            victims.select("accident_id", *named(**counts, **dict.fromkeys(TOTALS, "int(NULL)"))),
-        ]
-    )
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = {count: f"coalesce(max(nullif({count}, 0)), 0)" for count in COUNTS}
-        merged = stored.unionByName(arrived).groupBy("accident_id")
-        merged = merged.agg(*named(accident_date="max(accident_date)", vehicles="max(vehicles)", **known))
-        return merged.select("*", *named(**{total: " + ".join(terms) for total, terms in TOTALS.items()}))
+    headers = accidents.where(IN_CALENDAR).select("accident_id", "accident_date", "vehicles")
+    parts = union_all([headers, victims.select("accident_id", *named(**counts))])
 
-    def merge(target: Store, arrived: DataFrame) -> None:
-        target.merge(VICTIM_MEASURES, arrived, combine)
+    def add(target: Store, arrived: DataFrame) -> None:
+        target.append(VICTIM_MEASURES, _fold_measures(arrived))
 
-    return batches.start("victim_measures", parts, store, merge, [VICTIM_MEASURES], interval)
+    return batches.start("victim_measures", parts, store, add, {VICTIM_MEASURES: _fold_measures}, interval)
 
 
 def victim_measures(store: Store) -> DataFrame:
     """The measures of every accident that has arrived."""
-    return store.read(VICTIM_MEASURES).where("accident_date IS NOT NULL")
+    arrived = _fold_measures(store.read(VICTIM_MEASURES)).where("accident_date IS NOT NULL").fillna(0, list(COUNTS))
+    return arrived.select("*", *named(**{total: " + ".join(terms) for total, terms in TOTALS.items()}))
 
 
 def start_city_profiles(
@@ -96,9 +94,32 @@ def start_city_profiles(
 
     def update(target: Store, arrived: DataFrame) -> None:
         star = SourceStar(batches.as_source(arrived, source))
-        tallies = materialize(city_tallies(star, Period(), settings, by=["accident_year"]))
-        add_totals(target, CITY_TALLIES, tallies)
-        changed = target.read(CITY_TALLIES).join(tallies.select(*_CITY_YEAR), list(_CITY_YEAR), "left_semi")
-        overwrite_rows(target, CITY_PROFILES, materialize(profiles_from_tallies(changed, settings, ["accident_year"])))
+        tallies = target.append(CITY_TALLIES, city_tallies(star, Period(), settings, by=["accident_year"]))
+        years = [year for (year,) in tallies.select("accident_year").distinct().collect()]
+        nearby = f"{one_of('accident_year', years)} AND state {within_range(tallies, 'state')}"
+        touched = tallies.select(*_CITY_YEAR).distinct()
+        changed = _fold_tallies(target.read(CITY_TALLIES).where(nearby).join(touched, list(_CITY_YEAR), "left_semi"))
+        target.append(CITY_PROFILES, profiles_from_tallies(changed, settings, ["accident_year"]))
+
+    folds = {CITY_TALLIES: _fold_tallies, CITY_PROFILES: _newest_profiles}
+    return batches.start("city_profiles", accidents, store, update, folds, interval)
+
+
+def city_profiles(store: Store) -> DataFrame:
+    """The current profile of every city and year with enough accidents."""
+    return _newest_profiles(store.read(CITY_PROFILES))
+
+
+def _fold_measures(parts: DataFrame) -> DataFrame:
+    """Taking the largest value rather than the sum makes a row that is delivered twice count once."""
+    known = {column: f"max({column})" for column in VICTIM_MEASURES.columns if column != "accident_id"}
+    return parts.groupBy("accident_id").agg(*named(**known))
+
+
+def _fold_tallies(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CITY_TALLIES.key).agg(*sums(TALLIES))
+
 
-    return batches.start("city_profiles", accidents, store, update, [CITY_TALLIES, CITY_PROFILES], interval)
+def _newest_profiles(versions: DataFrame) -> DataFrame:
+    newest = {column: f"max_by({column}, accidents)" for column in ("accidents", *FEATURES)}
+    return versions.groupBy(*_CITY_YEAR).agg(*named(**newest))

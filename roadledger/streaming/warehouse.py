@@ -40,7 +40,8 @@ def start_warehouse_load(
         )
         extend_star(warehouse)
 
-    return batches.start(f"warehouse_load_{system}", accidents, store, load, [*CORPORATE, QUARANTINE, *STAR], interval)
+    written = dict.fromkeys([*CORPORATE, QUARANTINE, *STAR])
+    return batches.start(f"warehouse_load_{system}", accidents, store, load, written, interval)
 
 
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:

@@ -109,7 +109,8 @@ def test_a_lower_line_arriving_later_displaces_the_stored_one(spark, tmp_path, s
     assert lines_after(*second, file_row("a.csv", 8, None)) == [[1, 8], [2, 5, 6, 7, 9]]
 
 
-def test_victims_may_arrive_before_or_after_their_accident(spark, tmp_path, accidents, store):
+def test_victims_may_arrive_before_or_after_their_accident(spark, tmp_path, accidents, store, monkeypatch):
+    monkeypatch.setattr("roadledger.streaming.batches.COMPACT_EVERY", 2)
     victims = Feed(spark, tmp_path, ACCIDENT_VICTIMS)
 
     def measures():
@@ -125,11 +126,43 @@ def test_victims_may_arrive_before_or_after_their_accident(spark, tmp_path, acci
     assert measures() == [(2, 2, 4)]
 
 
-def test_a_city_appears_with_all_its_accidents_once_it_has_enough(accidents, source, store):
+def test_a_city_appears_with_all_its_accidents_once_it_has_enough(accidents, source, store, monkeypatch):
+    monkeypatch.setattr("roadledger.streaming.batches.COMPACT_EVERY", 2)
+
     def profiles_after(*rows):
         accidents.deliver(*rows)
         totals.start_city_profiles(accidents.stream, source, store, ProfileSettings(min_accidents=3)).awaitTermination()
-        return [(row.accidents, row.top_cause_share) for row in store.reopened().read(totals.CITY_PROFILES).collect()]
+        return [(row.accidents, row.top_cause_share) for row in totals.city_profiles(store.reopened()).collect()]
 
     assert profiles_after(accident(1, place_id=1), accident(2, place_id=1, cause="Sono")) == []
     assert profiles_after(accident(3, place_id=1, cause=""), accident(4, date(2025, 1, 1), place_id=1)) == [(3, 2 / 3)]
+
+
+def rows_on_disk(store: Store) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(store.root.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_a_scattered_batch_of_victims_writes_only_its_own_rows(spark, tmp_path, accidents, store):
+    victims = Feed(spark, tmp_path, ACCIDENT_VICTIMS)
+    accidents.deliver(*map(accident, range(40_000)))
+    totals.start_victim_measures(accidents.stream, victims.stream, store).awaitTermination()
+    victims.deliver(*({"accident_id": n, "category": "deaths", "quantity": 1} for n in range(0, 40_000, 5000)))
+    for _ in range(2):
+        totals.start_victim_measures(accidents.stream, victims.stream, store).awaitTermination()
+        assert rows_on_disk(store) == 40_000 + 8
+    assert totals.victim_measures(store.reopened()).selectExpr("count(*)", "sum(deaths)").first() == (40_000, 8)
+
+
+def test_late_reports_of_old_years_write_only_their_own_tallies_and_profiles(spark, tmp_path, accidents, store):
+    path = write_tables(
+        tmp_path / "many",
+        cities=[{"city_id": number, "state": "VL", "city": str(number)} for number in range(500)],
+        road_points=[{"point_id": 1, "road": 7, "km": Decimal(1)}],
+        places=[{"place_id": number, "city_id": number, "point_id": 1} for number in range(500)],
+    )
+    source, settings = ParquetFolder(spark, path), ProfileSettings(min_accidents=1)
+    for numbers in (range(10_000), range(10_000, 20_000, 1250)):
+        accidents.deliver(*(accident(n, date(2000 + n // 500 % 20, 1, 1), place_id=n % 500) for n in numbers))
+        totals.start_city_profiles(accidents.stream, source, store, settings).awaitTermination()
+    assert rows_on_disk(store) == 2 * (10_000 + 8)
+    assert totals.city_profiles(store.reopened()).selectExpr("count(*)", "sum(accidents)").first() == (10_000, 10_008)
