@@ -4,14 +4,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.constraints import IntegrityError
 from roadledger.operators.rules import Thresholds
-from roadledger.plans.bootstrap import bootstrap
+from roadledger.plans.bootstrap import FILES_SYSTEM, bootstrap, files_to_warehouse
 from roadledger.plans.dashboard import cards, segment_cards
 from roadledger.plans.dashboard import queries as dashboard_queries
 from roadledger.plans.dictionary import catalog
@@ -25,7 +27,7 @@ from roadledger.plans.mining.job import MiningSettings, run_mining
 from roadledger.plans.mining.profiles import ProfileSettings
 from roadledger.plans.mining.tables import CITY_SEGMENTS, SEGMENT_RULES
 from roadledger.plans.quality import queries as quality_queries
-from roadledger.plans.warehouse import audit, loads
+from roadledger.plans.warehouse import audit, drift, loads
 from roadledger.plans.warehouse import queries as warehouse_queries
 from roadledger.plans.warehouse.star import StoredStar
 from roadledger.session import build_session
@@ -33,6 +35,7 @@ from roadledger.sources import brazil
 from roadledger.sources.database import Database
 from roadledger.sources.inputs import ACCIDENT_VICTIMS, ACCIDENTS, RAW_ACCIDENTS, ParquetFolder
 from roadledger.sources.lock import DEFAULT_LEASE, StoreBusyError
+from roadledger.sources.naming import Naming, RenamedSource
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
@@ -103,25 +106,45 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of yearly CSV files into normalised source tables."""
-    lists, headers = (brazil.BrazilianLists(spark), brazil.HEADERS) if options.brazil else (_source(spark, options), {})
+    lists, headers = _lists_and_headers(spark, options)
     normalise.ingest_folder(options.files, lists, _store(spark, options), options.pattern, headers)
 
 
-def _load_years(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load file rows year by year, going on from where the last run stopped."""
-    source, store = _source(spark, options), _store(spark, options)
-    yearly.load_years(source, store, options.years, options.reload, options.years_per_commit)
-    return yearly.load_report(source, store).orderBy("file_year")
+def _load_years(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder of CSV files into source tables year by year, going on from where the last run stopped."""
+    (lists, headers), store = _lists_and_headers(spark, options), _store(spark, options)
+    years = yearly.load_folder(
+        options.files, lists, store, options.years, options.reload, options.pattern, headers, options.stop_after
+    )
+    print(json.dumps({"committed_years": years}))
+
+
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a folder of CSV files year by year to source tables, and from there to the warehouse."""
+    (lists, headers), warehouse = _lists_and_headers(spark, options), _store(spark, options)
+    tables = _store(spark, options, options.tables)
+    summary = files_to_warehouse(options.files, lists, tables, warehouse, options.system, options.pattern, headers)
+    print(json.dumps(asdict(summary)))
 
 
 def _initial_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the warehouse's accidents by the source's."""
-    loads.initial_load(_source(spark, options), _store(spark, options), options.system)
+    """Replace one source system's accidents in the warehouse, and print what was loaded."""
+    print(json.dumps(asdict(loads.initial_load(_source(spark, options), _store(spark, options), options.system))))
 
 
 def _incremental_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Finish any interrupted load, then add the source's new accidents to the warehouse."""
-    loads.incremental_load(_source(spark, options), _store(spark, options), options.system)
+    """Finish any interrupted load, add the source's new accidents to the warehouse, and print what was loaded."""
+    print(json.dumps(asdict(loads.incremental_load(_source(spark, options), _store(spark, options), options.system))))
+
+
+def _findings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the quarantined accidents and broken references that the loads stored."""
+    return audit.load_findings(_store(spark, options))
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the accidents whose stored facts no longer match the source."""
+    return drift.find_drift(_source(spark, options), _store(spark, options), options.system)
 
 
 def _bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,7 +169,7 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute the fifteen accident cards from the stored star."""
     filters = cards.Filters(options.start, options.end, options.state)
-    return cards.refresh(StoredStar(_store(spark, options)), filters).orderBy("card", "label")
+    return cards.in_display_order(cards.refresh(StoredStar(_store(spark, options)), filters))
 
 
 def _segments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -194,16 +217,29 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> TableSource:
-    if options.source.startswith("jdbc:"):
+    source = _open_source(spark, options.source)
+    if options.naming == "brazil":
+        return RenamedSource(source, brazil.DATABASE_NAMING)
+    return RenamedSource(source, Naming(**json.loads(Path(options.naming).read_text()))) if options.naming else source
+
+
+def _open_source(spark: SparkSession, location: str) -> TableSource:
+    if location.startswith("jdbc:"):
         settings = spark.conf.getAll.items()
         jdbc = {key.removeprefix(JDBC_SETTINGS): value for key, value in settings if key.startswith(JDBC_SETTINGS)}
-        return Database(spark, options.source, jdbc)
-    store = Store(spark, options.source)
-    return store if store.version else ParquetFolder(spark, options.source)
+        return Database(spark, location, jdbc)
+    store = Store(spark, location)
+    return store if store.version else ParquetFolder(spark, location)
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
-    return Store(spark, options.store, timedelta(0) if options.take_over else DEFAULT_LEASE)
+def _lists_and_headers(spark: SparkSession, options: argparse.Namespace) -> tuple[TableSource, Mapping[str, str]]:
+    if options.brazil:
+        return brazil.BrazilianLists(spark), brazil.HEADERS
+    return _open_source(spark, options.source), {}
+
+
+def _store(spark: SparkSession, options: argparse.Namespace, root: str | None = None) -> Store:
+    return Store(spark, root or options.store, timedelta(0) if options.take_over else DEFAULT_LEASE)
 
 
 def _mining_settings(options: argparse.Namespace) -> MiningSettings:
@@ -219,6 +255,7 @@ def _mining_settings(options: argparse.Namespace) -> MiningSettings:
 def _parser() -> argparse.ArgumentParser:
     source, store, system, output, feed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="a folder of Parquet tables, a store, or a jdbc: URL")
+    source.add_argument("--naming", help="a JSON file of the source's own names, or 'brazil' for the built-in ones")
     store.add_argument("--store", required=True, help="the folder of the tables that the job keeps")
     store.add_argument("--take-over", action="store_true", help="do not wait for a killed run's lock to expire")
     system.add_argument("--system", default=loads.DEFAULT_SYSTEM, help="the name of the source system")
@@ -226,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--feed", required=True, help="the folder in which files arrive")
     feed.add_argument("--interval", help="how often to look, such as '5 minutes'; else stop once caught up")
     feed.add_argument("--files-per-batch", type=int)
-    mining = _mining_options()
+    mining, files = _mining_options(), _file_options()
 
     parser = argparse.ArgumentParser(prog="roadledger", description="Road accident warehouse jobs for Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
@@ -237,20 +274,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    ingest = add("ingest", _ingest, store)
-    ingest.add_argument("files", help="the folder of CSV files")
-    ingest.add_argument("--pattern", default="*.csv")
-    lists = ingest.add_mutually_exclusive_group(required=True)
-    lists.add_argument("--source", help="where the label fixes and catalog entries are")
-    lists.add_argument("--brazil", action="store_true", help="use Portuguese headers and the built-in Brazilian lists")
-    years = add("load-years", _load_years, source, store, output)
+    add("ingest", _ingest, files, store)
+    years = add("load-years", _load_years, files, store)
     years.add_argument("--years", type=int, nargs="+", help="the file years; by default all")
     years.add_argument("--reload", action="store_true", help="load them even if they are committed")
-    years.add_argument("--years-per-commit", type=int, default=1)
+    years.add_argument("--stop-after", type=int, help="commit at most so many years in this run")
+    chain = add("load-files", _load_files, files, store)
+    chain.add_argument("--tables", required=True, help="the folder of the source tables between files and warehouse")
+    chain.add_argument("--system", default=FILES_SYSTEM, help="the name of the source system")
     add("initial-load", _initial_load, source, store, system)
     add("incremental-load", _incremental_load, source, store, system)
     add("bootstrap", _bootstrap, source, store, system, mining)
     add("check", _check, store)
+    add("findings", _findings, store, output)
+    add("drift", _drift, source, store, system, output)
     add("mine", _mine, store, mining).add_argument("--exports-only", action="store_true", help="write only CSV")
     dashboard = add("dashboard", _dashboard, store, output)
     dashboard.add_argument("--start", type=date.fromisoformat)
@@ -267,6 +304,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _file_options() -> argparse.ArgumentParser:
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("files", help="the folder of CSV files")
+    files.add_argument("--pattern", default="*.csv")
+    lists = files.add_mutually_exclusive_group(required=True)
+    lists.add_argument("--source", help="where the label fixes and catalog entries are")
+    lists.add_argument("--brazil", action="store_true", help="use Portuguese headers and the built-in Brazilian lists")
+    return files
+
+
 def _mining_options() -> argparse.ArgumentParser:
     mining = argparse.ArgumentParser(add_help=False)
     mining.add_argument("--year", type=int, help="the year to mine; by default the whole history")

@@ -23,3 +23,4 @@ NOT_INFORMED = "Não informado"
 FIRST_DAY = date(2000, 1, 1)
 LAST_DAY = date(2035, 12, 31)
 IN_CALENDAR = f"(accident_date BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}')"
+OUTSIDE_CALENDAR = f"(NOT coalesce({IN_CALENDAR}, false))"

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 
 from roadledger.functions.sql import commas, literal, named, sums
 from roadledger.operators.frames import stack, union_all
+from roadledger.operators.joins import lookup
 from roadledger.session import in_parallel
+from roadledger.sources.scratch import materialize
 from roadledger.sources.table import Table, TableSource
 
+_IS_ORPHAN = "value IS NOT NULL AND parents = 0"
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -40,34 +44,39 @@ def count_orphans(
 ) -> DataFrame:
     """For each foreign key, its ``null_rows``, ``checked_rows``, ``orphan_rows`` and distinct ``orphan_values``.
 
-    Child values and parent keys are counted in one aggregation instead of being joined. Each table is scanned once,
-    and a value that most rows share is summed up before the shuffle.
-
     Args:
         generated: The rows of parent tables that ``source`` does not hold.
     """
-    votes = defaultdict(list)
-    for number, check in enumerate(foreign_keys):
-        votes[check.table].append((str(number), f"string({check.column})", "1", "0"))
-        votes[check.parent].append((str(number), f"string({check.key})", "0", "1"))
-    generated = generated or {}
-    frames = {table: generated[table] if table in generated else source.read(table) for table in votes}
-    parts = [stack(frames[table], (), ("check_no", "value", "children", "parents"), votes[table]) for table in votes]
-    every_check = source.spark.range(0, len(foreign_keys), 1, 1).selectExpr("int(id) AS check_no", "0 AS children")
-    values = union_all([*parts, every_check]).groupBy("check_no", "value").agg(*sums(["children", "parents"]))
-    orphan = "value IS NOT NULL AND parents = 0"
+    every_check = source.spark.range(0, len(foreign_keys), 1, 1).selectExpr("int(id) AS check_no", "0L AS children")
+    values = union_all([_child_values(source, foreign_keys, generated or {}), every_check])
     figures = {
         "null_rows": "sum(IF(value IS NULL, children, 0))",
         "checked_rows": "sum(IF(value IS NULL, 0, children))",
-        "orphan_rows": f"sum(IF({orphan}, children, 0))",
-        "orphan_values": f"count_if({orphan})",
+        "orphan_rows": f"sum(IF({_IS_ORPHAN}, children, 0))",
+        "orphan_values": f"count_if({_IS_ORPHAN})",
     }
-    counted = values.groupBy("check_no").agg(*named(**figures))
-    return counted.selectExpr(
-        f"array({commas(literal(check.table.name) for check in foreign_keys)})[check_no] AS table_name",
-        f"array({commas(literal(check.column) for check in foreign_keys)})[check_no] AS column_name",
-        *figures,
+    return values.groupBy("check_no").agg(*named(**figures)).selectExpr(*_check_names(foreign_keys), *figures)
+
+
+def list_orphans(
+    source: TableSource, foreign_keys: Sequence[ForeignKey], generated: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
+    """Each ``bad_value`` of a foreign key, the ``row_id`` (first key column) that has it, and such ``source_rows``.
+
+    The values without a parent are found first. They are usually few, and then no child row is shuffled.
+    """
+    values = _child_values(source, foreign_keys, generated or {})
+    orphans = materialize(values.where(_IS_ORPHAN).select("check_no", "value"))
+    cells = defaultdict(list)
+    for number, check in enumerate(foreign_keys):
+        cells[check.table].append((str(number), f"string({check.column})"))
+    rows = union_all(
+        stack(source.read(table), [f"{table.key[0]} AS row_id"], ("check_no", "value"), own)
+        for table, own in cells.items()
     )
+    broken = lookup(rows, orphans, ["check_no", "value"], "left_semi", spread_by="row_id")
+    counted = broken.groupBy("check_no", "row_id", "value").agg(*named(source_rows="count(*)"))
+    return counted.selectExpr(*_check_names(foreign_keys), "row_id", "value AS bad_value", "source_rows")
 
 
 def count_repeated_keys(source: TableSource, tables: Iterable[Table]) -> DataFrame:
@@ -96,3 +105,42 @@ def validate(source: TableSource, tables: Sequence[Table], foreign_keys: Sequenc
     problems += [f"{row.table_name}({row.column_name}): {row.orphan_rows} rows without a parent" for row in orphans]
     if problems:
         raise IntegrityError("; ".join(sorted(problems)))
+
+
+def _child_values(
+    source: TableSource, foreign_keys: Sequence[ForeignKey], generated: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """For each ``check_no`` and child ``value``, the number of its ``children`` and of its ``parents``.
+
+    Child values and parent keys are counted in one aggregation instead of being joined, so each table is scanned once
+    and a value that most rows share is summed up before the shuffle. Checks against one parent share its rows, each
+    counting its children in a slot of its own, and ids stay numbers until they are counted.
+    """
+    checks_of = defaultdict(list)
+    for number, check in enumerate(foreign_keys):
+        checks_of[check.parent, check.key].append(number)
+    slots = [f"children_{slot}" for slot in range(max(map(len, checks_of.values())))]
+    counters = ("parents", *slots)
+
+    votes = defaultdict(list)
+    for parent_no, ((parent, key), numbers) in enumerate(checks_of.items()):
+        is_id = parent.columns.get(key) == "bigint"
+        voters = [(parent, key), *((foreign_keys[number].table, foreign_keys[number].column) for number in numbers)]
+        for own, (table, value) in zip(counters, voters, strict=False):
+            forms = (f"bigint({value})", "string(NULL)") if is_id else ("bigint(NULL)", f"string({value})")
+            votes[table].append((str(parent_no), *forms, *(str(int(counter == own)) for counter in counters)))
+    frames = {table: generated[table] if table in generated else source.read(table) for table in votes}
+    parts = (stack(frames[table], (), ("parent_no", "id", "text", *counters), votes[table]) for table in votes)
+    counted = union_all(parts).groupBy("parent_no", "id", "text").agg(*sums(counters))
+
+    check_numbers = commas(f"array({commas(map(str, numbers))})" for numbers in checks_of.values())
+    by_check = ((f"get(array({check_numbers})[parent_no], {place})", slot) for place, slot in enumerate(slots))
+    kept = ("coalesce(string(id), text) AS value", "parents")
+    return stack(counted, kept, ("check_no", "children"), by_check).where("children > 0")
+
+
+def _check_names(foreign_keys: Sequence[ForeignKey]) -> tuple[str, str]:
+    return (
+        f"array({commas(literal(check.table.name) for check in foreign_keys)})[check_no] AS table_name",
+        f"array({commas(literal(check.column) for check in foreign_keys)})[check_no] AS column_name",
+    )

@@ -1,12 +1,18 @@
-"""The start-up entry point."""
+"""Entry points that run several jobs in a row."""
 
+from collections.abc import Mapping
+
+from roadledger.plans.ingest.yearly import load_folder
 from roadledger.plans.mining.job import MiningSettings, run_mining
 from roadledger.plans.warehouse.loads import DEFAULT_SYSTEM, initial_load
 from roadledger.plans.warehouse.star import StoredStar
+from roadledger.plans.warehouse.summary import LoadSummary
 from roadledger.plans.warehouse.tables import FACTS
 from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
 
+FILES_SYSTEM = "files"
+
 
 def bootstrap(source: TableSource, store: Store, settings: MiningSettings, system: str = DEFAULT_SYSTEM) -> bool:
     """If the star has no facts, run the initial load and then mine that star. Returns whether it did.
@@ -22,3 +28,20 @@ def bootstrap(source: TableSource, store: Store, settings: MiningSettings, syste
         initial_load(source, store, system)
         run_mining(StoredStar(store), store, settings)
     return True
+
+
+def files_to_warehouse(
+    folder: str,
+    lists: TableSource,
+    tables: Store,
+    warehouse: Store,
+    system: str = FILES_SYSTEM,
+    pattern: str = "*.csv",
+    headers: Mapping[str, str] | None = None,
+) -> LoadSummary:
+    """Load the folder's CSV files into the source ``tables`` year by year, and then those into the ``warehouse``.
+
+    After a stop, calling it again goes on with the first year that is not committed.
+    """
+    load_folder(folder, lists, tables, pattern=pattern, headers=headers)
+    return initial_load(tables, warehouse, system)

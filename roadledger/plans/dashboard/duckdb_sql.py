@@ -1,7 +1,7 @@
 """The dashboard's cards in DuckDB SQL, at their default filters."""
 
 from roadledger.plans.duckdb_sql import FACTS, LETHALITY_PCT, each, half_up
-from roadledger.plans.mining.duckdb_sql import STORED_RULES, profiles
+from roadledger.plans.mining.duckdb_sql import ROUNDED_RULES, STORED_RULES, pair_rules, profiles
 
 _RECENT = "accident_date BETWEEN '2024-01-01' AND '2025-06-30'"
 _HEADLINE = f"""count(*) AS accidents, {each("sum(@)::BIGINT AS @", ("deaths", "injured", "vehicles"))},
@@ -79,11 +79,11 @@ FROM ({_top_ten("road", "n", "sum(deaths)", f"{_RECENT} AND state = 'VL'")})"""
 
 REFRESH_DASHBOARD_AFTER_LOAD = REFRESH_DASHBOARD
 
-_SEGMENTS = f"""ranked AS (
-    SELECT state AS segment, count(*) AS cities, count(*) OVER () AS segments,
-        row_number() OVER (ORDER BY sum(lethality) / count(*) DESC, state)::INTEGER AS rank_no,
+_LABELLED = f"""ranked AS (
+    SELECT segment, count(*) AS cities, count(*) OVER () AS segments,
+        row_number() OVER (ORDER BY sum(lethality) / count(*) DESC, segment)::INTEGER AS rank_no,
         {each("sum(@) AS @", _METRICS)}
-    FROM (SELECT state, {each("floor(@ * 10000 + 0.500000001)::BIGINT AS @", _METRICS)} FROM profiles) GROUP BY state
+    FROM (SELECT segment, {each("floor(@ * 10000 + 0.500000001)::BIGINT AS @", _METRICS)} FROM members) GROUP BY segment
 ), segments AS (
     SELECT *, CASE segments
         WHEN 1 THEN 'Único grupo'
@@ -93,6 +93,7 @@ _SEGMENTS = f"""ranked AS (
     END AS label
     FROM ranked
 )"""
+_SEGMENTS = f"members AS (SELECT state AS segment, * FROM profiles), {_LABELLED}"
 
 SEGMENT_SIZES_CARD = f"WITH {profiles()}, {_SEGMENTS} SELECT segment, rank_no, label, cities FROM segments"
 
@@ -102,11 +103,23 @@ SELECT segment, metric, list_position([{each("'@'", _METRICS)}], metric) AS metr
     ({half_up("total", "100 * cities", 1)} / 10)::DOUBLE AS pct
 FROM (UNPIVOT segments ON {each("@", _METRICS)} INTO NAME metric VALUE total)"""
 
-SEGMENT_TOP_RULES_CARD = f"""
-WITH {STORED_RULES}, {_SEGMENTS}
+_TOP_RULES = f"""
 SELECT segment,
     row_number() OVER (PARTITION BY segment ORDER BY r.lift DESC, antecedent, consequent)::INTEGER AS rule_no,
     s.rank_no, label, antecedent, consequent,
     {each("((@ + 5) // 10 / 10)::DOUBLE AS @_pct", ("support", "confidence"))},
     ((r.lift + 50) // 100 / 100)::DOUBLE AS lift
 FROM stored_rules r JOIN segments s USING (segment) QUALIFY rule_no <= 5"""
+
+SEGMENT_TOP_RULES_CARD = f"WITH {STORED_RULES}, {_SEGMENTS} {_TOP_RULES}"
+
+_IN_2024 = "accident_year = 2024"
+_CLUSTERED = "SELECT cluster_id AS segment, own.* FROM {} own JOIN clustered USING (state, city)".format
+
+# The cards of 2024, given a table ``clustered`` with each city's ``cluster_id``.
+CARDS_OF_GIVEN_CLUSTERS = f"""
+WITH {pair_rules(f"{_CLUSTERED('baskets')} WHERE {_IN_2024}", _IN_2024)}, {ROUNDED_RULES},
+    members AS ({_CLUSTERED("profiles")}), {_LABELLED}
+SELECT 'city' AS row_kind, segment AS cluster_id, rank_no, label, state, city FROM members JOIN segments USING (segment)
+UNION ALL BY NAME SELECT 'size' AS row_kind, segment AS cluster_id, rank_no, label, cities FROM segments
+UNION ALL BY NAME SELECT 'rule' AS row_kind, segment AS cluster_id, * EXCLUDE (segment) FROM ({_TOP_RULES})"""

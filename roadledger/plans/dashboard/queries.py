@@ -10,7 +10,7 @@ from roadledger.plans.mining.baskets import RuleSettings, states_as_segments, to
 from roadledger.plans.mining.job import MiningSettings, run_mining
 from roadledger.plans.mining.profiles import city_profiles
 from roadledger.plans.mining.publishing import stored_cities, stored_rules
-from roadledger.plans.mining.tables import CITY_SEGMENTS
+from roadledger.plans.mining.tables import CITY_SEGMENTS, SEGMENT_RULES
 from roadledger.plans.warehouse.queries import loaded_warehouse
 from roadledger.plans.warehouse.star import Period, SourceStar, StoredStar
 from roadledger.sources.inputs import ParquetFolder
@@ -113,6 +113,16 @@ def cluster_risk_card(
     return segment_cards.segment_risks(store.read(CITY_SEGMENTS))
 
 
+def cluster_cards_after_mining(
+    spark: SparkSession, data_dir: str, settings: MiningSettings = MiningSettings(year=2024)
+) -> DataFrame:
+    """Run the mining job; from its published tables, list each labelled cluster's cities, size and top rules."""
+    store = Store.temporary(spark, "mining")
+    run_mining(_star(spark, data_dir), store, settings)
+    rows = segment_cards.segment_overview(store.read(CITY_SEGMENTS), store.read(SEGMENT_RULES))
+    return rows.selectExpr("row_kind", "int(segment) AS cluster_id", "* EXCEPT (row_kind, segment)")
+
+
 def _star(spark: SparkSession, data_dir: str) -> SourceStar:
     return SourceStar(ParquetFolder(spark, data_dir))
 

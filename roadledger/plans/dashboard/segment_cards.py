@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from roadledger.domain import CITY
 from roadledger.functions.ratios import rounded, sort_key
 from roadledger.functions.sql import literal, named
-from roadledger.operators.frames import stack
+from roadledger.operators.frames import stack, union_all
+from roadledger.operators.joins import lookup
 from roadledger.operators.numbering import number_rows
 
 RISK_METRICS = (
@@ -44,9 +46,21 @@ def segment_risks(cities: DataFrame) -> DataFrame:
 
 def segment_top_rules(cities: DataFrame, rules: DataFrame, shown: int = RULES_SHOWN) -> DataFrame:
     """The strongest rules of each labelled segment, with support and confidence as percentages."""
+    return _top_rules(segment_sizes(cities), rules, shown)
+
+
+def segment_overview(cities: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each labelled segment's ``city`` rows, its ``size`` row and its top ``rule`` rows, told apart by ``row_kind``."""
+    sizes = segment_sizes(cities)
+    members = lookup(cities, sizes, "segment", "inner", spread_by="city").select("segment", "rank_no", "label", *CITY)
+    kinds = {"city": members, "size": sizes, "rule": _top_rules(sizes, rules, RULES_SHOWN)}
+    return union_all(rows.selectExpr(f"{literal(kind)} AS row_kind", "*") for kind, rows in kinds.items())
+
+
+def _top_rules(sizes: DataFrame, rules: DataFrame, shown: int) -> DataFrame:
     rule_no = "row_number() OVER (PARTITION BY segment ORDER BY lift DESC, antecedent, consequent) AS rule_no"
     best = rules.selectExpr("*", rule_no).where(f"rule_no <= {shown}")
-    return best.join(segment_sizes(cities), "segment").selectExpr(
+    return best.join(sizes, "segment").selectExpr(
         "segment",
         "rule_no",
         "rank_no",

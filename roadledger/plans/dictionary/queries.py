@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans.dictionary import catalog, checks, listings, tracing
+from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.audit import field_fill
 from roadledger.plans.warehouse.queries import loaded_warehouse
-from roadledger.plans.warehouse.tables import CORPORATE, STAR
 from roadledger.sources.inputs import DICT_ENTRIES, DICT_LINEAGE, ParquetFolder
 from roadledger.sources.store import Store
 
@@ -28,7 +28,7 @@ def record_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the initial load, and list the lineage that it recorded of itself with how well each field is filled."""
     store = loaded_warehouse(spark, data_dir)
     recorded = listings.lineage(store.read(DICT_ENTRIES), store.read(DICT_LINEAGE))
-    filled = recorded.join(field_fill(store, (*CORPORATE, *STAR)), ["target_table", "target_field"])
+    filled = recorded.join(field_fill(store, tables.ALL), ["target_table", "target_field"])
     return filled.select(*recorded.columns, "stored_rows", "filled_rows")
 
 

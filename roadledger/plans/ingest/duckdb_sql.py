@@ -16,6 +16,8 @@ from roadledger.plans.duckdb_sql import (
     respelled,
 )
 
+_LAST_NAMED = "list_max([n FOR cell, n IN h.cells IF cell = '@'])"
+
 # A line is cut at every separator that has an even number of quotes before it.
 _PARSED = f"""
 decoded AS (
@@ -30,7 +32,7 @@ decoded AS (
 ), cells AS (
     SELECT *, [if(c LIKE '"%"', replace(c[2:-2], '""', '"'), c) FOR c IN quoted] AS cells FROM cut
 ), parsed AS (
-    SELECT file_name, l.line_no, {each("nullif(l.cells[list_position(h.cells, '@')], '') AS @", FIELD_NAMES)}
+    SELECT file_name, l.line_no, {each(f"nullif(l.cells[{_LAST_NAMED}], '') AS @", FIELD_NAMES)}
     FROM cells l JOIN cells h USING (file_name)
     WHERE h.is_header AND NOT l.is_header AND l.line <> ''
 )"""
@@ -102,16 +104,20 @@ WITH {FACTS}
 SELECT accident_id, {COUNTS}, injured, people, if(len(layouts) > 0, array_to_string(layouts, ';'), NULL) AS layouts
 FROM flat"""
 
-INGEST_YEARLY_FILES = f"""
-WITH {_PARSED}, {cleaning("parsed")}, placed AS (
-    SELECT * REPLACE ({each(f"if({_PLACED}, @, NULL) AS @", ("state", "city", "road", "km"))})
+# The loadable CSV lines as numbered accidents, whose place is either fully known or null.
+INGESTED = f"""{_PARSED}, {cleaning("parsed")}, ingested AS (
+    SELECT * REPLACE ({each(f"if({_PLACED}, @, NULL) AS @", ("state", "city", "road", "km"))}),
+        row_number() OVER (ORDER BY file_name, line_no) AS accident_id,
+        nullif(array_to_string(list_sort(list_distinct(pieces)), ';'), '') AS layouts
     FROM {respelled("accepted")}
-)
-SELECT row_number() OVER (ORDER BY file_name, line_no) AS accident_id, file_name, line_no, accident_date,
-    accident_time, state, {STATE_NAME} AS state_name, city, road, km, vehicles, {LABELS},
-    greatest(deaths, 0)::BIGINT AS deaths, ({each("greatest(@, 0)", COUNT_NAMES, " + ")})::BIGINT AS people,
-    nullif(array_to_string(list_sort(list_distinct(pieces)), ';'), '') AS layouts
-FROM placed"""
+)"""
+
+INGEST_YEARLY_FILES = f"""
+WITH {INGESTED}
+SELECT accident_id, file_name, line_no, accident_date, accident_time,
+    state, {STATE_NAME} AS state_name, city, road, km, vehicles, {LABELS},
+    greatest(deaths, 0)::BIGINT AS deaths, ({each("greatest(@, 0)", COUNT_NAMES, " + ")})::BIGINT AS people, layouts
+FROM ingested"""
 
 LOAD_FILE_YEARS_WITH_RESTART = f"""
 WITH {cleaning()}, judged AS (

@@ -1,6 +1,5 @@
 """Adding the places named in new files to the stored source geography."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import CITY, PLACE, POINT
 from roadledger.functions.sql import all_known, commas, named
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup, lookup_each
 from roadledger.operators.merging import insert_absent
 from roadledger.session import in_parallel
 from roadledger.sources import inputs
@@ -46,18 +45,17 @@ def merge_places(rows: DataFrame, store: Store) -> DataFrame:
             lambda: insert_absent(store, CITIES, incoming.select(*CITY).distinct(), above=last_city),
             lambda: insert_absent(store, ROAD_POINTS, incoming.select(*POINT).distinct(), above=last_point),
         )
-        pairs = _with_ids(incoming, store, [CITIES, ROAD_POINTS])
+        parents = ((_lowest_ids(store, table), table.key, "inner") for table in (CITIES, ROAD_POINTS))
+        pairs = lookup_each(incoming, *parents, spread_by=commas(PLACE))
         insert_absent(store, PLACES, pairs.select(*PLACES.key))
         store.commit()
     flags = named(
         new_city=f"city_id > {last_city}", new_point=f"point_id > {last_point}", new_place=f"place_id > {last_place}"
     )
-    return _with_ids(pairs, store, [PLACES]).select(*PLACE, "city_id", "point_id", "place_id", *flags)
+    placed = lookup(pairs, _lowest_ids(store, PLACES), PLACES.key, "inner", spread_by=None)
+    return placed.select(*PLACE, "city_id", "point_id", "place_id", *flags)
 
 
-def _with_ids(places: DataFrame, store: Store, tables: Sequence[Table]) -> DataFrame:
-    """Add each table's id; the lowest, should the source hold one natural key under several."""
-    for table in tables:
-        ids = store.read(table).groupBy(*table.key).agg(*named(**{table.surrogate: f"min({table.surrogate})"}))
-        places = lookup(places, ids, table.key, "inner", spread_by=commas(PLACE))
-    return places
+def _lowest_ids(store: Store, table: Table) -> DataFrame:
+    """The id of each natural key; the lowest, should the source hold one under several."""
+    return store.read(table).groupBy(*table.key).agg(*named(**{table.surrogate: f"min({table.surrogate})"}))

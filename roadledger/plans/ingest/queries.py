@@ -100,15 +100,16 @@ def ingest_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.selectExpr("accident_id", *FILE_ORDER, *header, *children)
 
 
-def load_file_years_with_restart(spark: SparkSession, data_dir: str, years_per_commit: int = 10) -> DataFrame:
+def load_file_years_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier half of the file years, finish in a new run, reload the latest, and account for every row."""
     source, store = ParquetFolder(spark, data_dir), Store.temporary(spark, "years")
-    years = yearly.file_years(source)
-    yearly.load_years(source, store, years[: len(years) // 2], years_per_commit=years_per_commit)
+    raw = source.read(RAW_ACCIDENTS)
+    years = yearly.file_years(raw)
+    yearly.load_years(raw, source, store, years, stop_after=len(years) // 2)
     restarted = store.reopened()
-    yearly.load_years(source, restarted, years, years_per_commit=years_per_commit)
-    yearly.load_years(source, restarted, years[-1:], reload=True)
-    return yearly.load_report(source, restarted)
+    yearly.load_years(raw, source, restarted, years)
+    yearly.load_years(raw, source, restarted, years[-1:], reload=True)
+    return yearly.load_report(raw, restarted)
 
 
 def upsert_geography(spark: SparkSession, data_dir: str) -> DataFrame:

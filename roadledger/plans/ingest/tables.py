@@ -37,21 +37,15 @@ REJECTED_ROWS = Table(
     key=FILE_ORDER,
 )
 
-ACCIDENTS = _by_file_year(inputs.ACCIDENTS, **FILE_POSITION)
+ACCIDENTS = replace(_by_file_year(inputs.ACCIDENTS, **FILE_POSITION), rising="accident_id")
 ACCIDENT_VICTIMS = _by_file_year(inputs.ACCIDENT_VICTIMS)
 ACCIDENT_LAYOUTS = _by_file_year(inputs.ACCIDENT_LAYOUTS)
 DATES = Table(
     "dates", {"accident_date": "date", "weekday_name": "string", "accident_year": "int"}, key=("accident_date",)
 )
 
-# The load by year spells the geography out, so that no table is shared between years.
-YEARLY_ACCIDENTS = _by_file_year(
-    Table(
-        "yearly_accidents",
-        {"accident_id": "bigint", **{name: kind for name, kind in CLEAN_ROWS.columns.items() if name not in COUNTS}},
-        key=("accident_id",),
-    )
+# The load by year keeps its screened and numbered rows here until their year is committed.
+SCREENED_ROWS = replace(
+    _by_file_year(ACCIDENTS, **typed("int", COUNTS), layouts="array<string>"), name="screened_rows", references={}
 )
-YEARLY_VICTIMS = replace(ACCIDENT_VICTIMS, name="yearly_victims", references={"accident_id": YEARLY_ACCIDENTS})
-YEARLY_LAYOUTS = replace(ACCIDENT_LAYOUTS, name="yearly_layouts", references={"accident_id": YEARLY_ACCIDENTS})
 YEARLY_REJECTS = _by_file_year(replace(REJECTED_ROWS, name="yearly_rejected_rows"))

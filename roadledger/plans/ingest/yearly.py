@@ -1,97 +1,156 @@
-"""Loading file rows year by year, so that a stop loses only unfinished years and one year can be reloaded alone."""
+"""Loading file rows year by year, so that a stop loses only the unfinished year and one year can be reloaded alone.
 
-from collections.abc import Sequence
+The rows are screened once, into one partition for each file year, and the catalogs and places that they need are
+committed. Each year is then written from its own partition and committed on its own. The result is a set of source
+tables like that of ``normalise``, from which the warehouse can be loaded.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from roadledger.domain import PLACE
 from roadledger.functions.cleaning import file_year
-from roadledger.functions.sql import literal, named
+from roadledger.functions.sql import literal, named, one_of
 from roadledger.operators.frames import union_all
-from roadledger.plans.ingest.normalise import layout_rows, victim_rows
+from roadledger.operators.joins import lookup
+from roadledger.operators.merging import insert_absent
+from roadledger.plans.ingest import normalise, tables
+from roadledger.plans.ingest.geography import merge_places
 from roadledger.plans.ingest.screening import split_and_number
-from roadledger.plans.ingest.tables import YEARLY_ACCIDENTS, YEARLY_LAYOUTS, YEARLY_REJECTS, YEARLY_VICTIMS
 from roadledger.session import in_parallel
-from roadledger.sources.inputs import LABEL_FIXES, RAW_ACCIDENTS
-from roadledger.sources.scratch import scratch_scope
+from roadledger.sources.csv_files import list_files, parse_lines, read_lines
+from roadledger.sources.inputs import CATALOG_ENTRIES, FILE_ORDER, LABEL_FIXES, RAW_FIELDS
+from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Store
 from roadledger.sources.table import TableSource
 
-# Each file year numbers its accidents within a block of its own, so ids do not depend on the order of loading.
-IDS_PER_YEAR = 10**12
-_ID_BLOCK = f"coalesce({file_year('file_name')}, 10000)"
-
 _LOADED = "loaded_file_years"
+_SCREENED = "screened_file_years"
+_LAST_ID = "last_accident_id"
 
 # None stands for the files whose names hold no year.
 FileYear = int | None
 
 
-def file_years(source: TableSource) -> list[FileYear]:
-    """The file years that occur, in order; at most one for each four-digit number."""
-    files = source.read(RAW_ACCIDENTS).select("file_name").distinct()
-    years = [year for (year,) in files.selectExpr(file_year("file_name")).distinct().collect()]
+def file_years(files: DataFrame) -> list[FileYear]:
+    """The years of the values of ``file_name``, in order; at most one for each four-digit number."""
+    names = files.select("file_name").distinct()
+    years = [year for (year,) in names.selectExpr(file_year("file_name")).distinct().collect()]
     return sorted(years, key=lambda year: -1 if year is None else year)
 
 
+def load_folder(
+    folder: str,
+    lists: TableSource,
+    store: Store,
+    years: Sequence[FileYear] | None = None,
+    reload: bool = False,
+    pattern: str = "*.csv",
+    headers: Mapping[str, str] | None = None,
+    stop_after: int | None = None,
+) -> list[FileYear]:
+    """``load_years`` for the CSV files in a folder. The files of years that are screened already are not opened."""
+    with store.run():
+        years = file_years(list_files(store.spark, folder, pattern)) if years is None else years
+        if not years:
+            raise FileNotFoundError(f"There is no input file to read in {folder}.")
+        if wanted := _unscreened(store, years, reload):
+            lines = read_lines(store.spark, folder, pattern, only=_is_among(file_year("file_name"), wanted))
+            _screen(materialize(parse_lines(lines, RAW_FIELDS, headers)), lists, store, wanted)
+        return _commit_screened(store, stop_after)
+
+
 def load_years(
-    source: TableSource,
+    raw: DataFrame,
+    lists: TableSource,
     store: Store,
     years: Sequence[FileYear] | None = None,
     reload: bool = False,
-    years_per_commit: int = 1,
+    stop_after: int | None = None,
 ) -> list[FileYear]:
-    """Load the file years that are not committed yet, and return them.
+    """Load the file years that are not committed yet, with any that an earlier run left screened, and return them.
 
-    A year's accidents, victim rows, layout rows and rejected rows are committed together or not at all.
+    A year's accidents, victim rows and layout rows are committed together or not at all. The accidents that are
+    screened together get gapless ids in file order, above all earlier ones; a line that is loaded again keeps its id.
 
     Args:
+        lists: Holds the label fixes, and the catalog entries that name states and victim categories.
         years: The years to consider; by default all that occur.
         reload: Load them even if they are committed, replacing their rows and touching no other year's.
-        years_per_commit: How many years share one set of Spark jobs, and so are lost together by a stop.
+        stop_after: Commit at most so many years and leave the rest to the next run.
     """
     with store.run():
-        done = store.notes.setdefault(_LOADED, [])
-        pending = [year for year in (file_years(source) if years is None else years) if reload or year not in done]
-        for start in range(0, len(pending), years_per_commit):
-            group = pending[start : start + years_per_commit]
-            with scratch_scope(store.spark):
-                _write_years(source, store, group)
-            done.extend(year for year in group if year not in done)
-            store.commit()
-        return pending
-
-
-def load_report(source: TableSource, store: Store) -> DataFrame:
+        if wanted := _unscreened(store, file_years(raw) if years is None else years, reload):
+            _screen(raw.where(_is_among(file_year("file_name"), wanted)), lists, store, wanted)
+        return _commit_screened(store, stop_after)
+
+
+def load_report(raw: DataFrame, store: Store) -> DataFrame:
     """For each file year, the rows read and what the stored tables hold of them."""
     figures = {
-        "rows_read": source.read(RAW_ACCIDENTS).selectExpr(f"{file_year('file_name')} AS file_year"),
-        "repeats": store.read(YEARLY_REJECTS).where("reason = 'repeat'"),
-        "rejected": store.read(YEARLY_REJECTS).where("reason <> 'repeat'"),
-        "accidents": store.read(YEARLY_ACCIDENTS),
-        "victim_rows": store.read(YEARLY_VICTIMS),
-        "layout_rows": store.read(YEARLY_LAYOUTS),
-        "other_year": store.read(YEARLY_ACCIDENTS).where("year(accident_date) <> file_year"),
+        "rows_read": raw.selectExpr(f"{file_year('file_name')} AS file_year"),
+        "repeats": store.read(tables.YEARLY_REJECTS).where("reason = 'repeat'"),
+        "rejected": store.read(tables.YEARLY_REJECTS).where("reason <> 'repeat'"),
+        "accidents": store.read(tables.ACCIDENTS),
+        "victim_rows": store.read(tables.ACCIDENT_VICTIMS),
+        "layout_rows": store.read(tables.ACCIDENT_LAYOUTS),
+        "other_year": store.read(tables.ACCIDENTS).where("year(accident_date) <> file_year"),
     }
     rows = union_all(part.selectExpr("file_year", f"{literal(name)} AS figure") for name, part in figures.items())
     return rows.groupBy("file_year").agg(*named(**{name: f"count_if(figure = {literal(name)})" for name in figures}))
 
 
-def _write_years(source: TableSource, store: Store, years: Sequence[FileYear]) -> None:
-    raw = source.read(RAW_ACCIDENTS).where(" OR ".join(map(_is_from_year, years)))
-    numbered, rejected = split_and_number(raw, source.read(LABEL_FIXES), "position", series=_ID_BLOCK)
-    accidents = numbered.selectExpr("*", f"series * {IDS_PER_YEAR} + position AS accident_id")
-    parent = ("accident_id", "file_year")
-    written = {
-        YEARLY_ACCIDENTS: accidents,
-        YEARLY_VICTIMS: victim_rows(accidents, parent),
-        YEARLY_LAYOUTS: layout_rows(accidents, parent),
-        YEARLY_REJECTS: rejected.selectExpr("*", f"{file_year('file_name')} AS file_year"),
-    }
-    writes = (partial(store.replace_partitions, table, rows, years) for table, rows in written.items())
-    in_parallel(store.spark, *writes)
-
-
-def _is_from_year(year: FileYear) -> str:
-    """A test on the file name's ending, which Parquet can answer from a row group's dictionary."""
-    return f"{file_year('file_name')} IS NULL" if year is None else f"endswith(file_name, '{year:04d}.csv')"
+def _unscreened(store: Store, years: Sequence[FileYear], reload: bool) -> list[FileYear]:
+    known = [*store.notes.get(_LOADED, []), *store.notes.get(_SCREENED, [])]
+    return [year for year in years if reload or year not in known]
+
+
+def _screen(raw: DataFrame, lists: TableSource, store: Store, years: list[FileYear]) -> None:
+    """Commit the places, then the catalogs, the rejected rows and the accepted ones with their ids, by file year."""
+    with scratch_scope(store.spark):
+        accepted, rejected = split_and_number(raw, lists.read(LABEL_FIXES), "position")
+        places = merge_places(accepted, store).select(*PLACE, "place_id")
+        last_id = max(store.notes.get(_LAST_ID, 0), store.highest(tables.ACCIDENTS))
+        earlier = store.read(tables.ACCIDENTS).where(_is_among("file_year", years)).select(*FILE_ORDER, "accident_id")
+        rows = lookup(lookup(accepted, places, PLACE, spread_by="position"), earlier, FILE_ORDER, spread_by=None)
+        accident_id = f"coalesce(accident_id, {last_id} + position) AS accident_id"
+        by_year = {
+            tables.SCREENED_ROWS: rows.selectExpr("* EXCEPT (accident_id)", accident_id),
+            tables.YEARLY_REJECTS: rejected.selectExpr("*", f"{file_year('file_name')} AS file_year"),
+        }
+        in_parallel(
+            store.spark,
+            lambda: insert_absent(store, CATALOG_ENTRIES, normalise.catalog_entries(accepted, lists)),
+            lambda: insert_absent(store, tables.DATES, normalise.source_calendar(accepted)),
+            *(
+                partial(store.replace_partitions, table, part.hint("rebalance", "file_year"), years)
+                for table, part in by_year.items()
+            ),
+        )
+    store.notes[_LAST_ID] = max(last_id, store.highest(tables.SCREENED_ROWS))
+    store.notes[_SCREENED] = list(dict.fromkeys([*store.notes.get(_SCREENED, []), *years]))
+    store.commit()
+
+
+def _commit_screened(store: Store, stop_after: int | None) -> list[FileYear]:
+    years, parent = store.notes.get(_SCREENED, [])[:stop_after], ("accident_id", "file_year")
+    for year in years:
+        rows = store.take_partition(tables.SCREENED_ROWS, year)
+        written = {
+            tables.ACCIDENTS: rows,
+            tables.ACCIDENT_VICTIMS: normalise.victim_rows(rows, parent),
+            tables.ACCIDENT_LAYOUTS: normalise.layout_rows(rows, parent),
+        }
+        writes = (partial(store.replace_partitions, table, part, [year]) for table, part in written.items())
+        in_parallel(store.spark, *writes)
+        store.notes[_SCREENED].remove(year)
+        store.notes[_LOADED] = list(dict.fromkeys([*store.notes.get(_LOADED, []), year]))
+        store.commit()
+    return years
+
+
+def _is_among(year: str, years: Sequence[FileYear]) -> str:
+    known = one_of(year, (each for each in years if each is not None))
+    return f"{known} OR {year} IS NULL" if None in years else known

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from roadledger.domain import LABELS, NAMED_PLACE
 from roadledger.functions.sql import literal, named, sums
-from roadledger.operators.constraints import count_orphans
+from roadledger.operators.constraints import count_orphans, list_orphans
 from roadledger.operators.frames import stack, union_all
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup_each
 from roadledger.plans.transactional import source_foreign_keys, with_child_totals
 from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.corporate import spelled_out_places
 from roadledger.plans.warehouse.days import calendar_days, key_date
+from roadledger.sources.inputs import ACCIDENTS
 from roadledger.sources.store import Store
 from roadledger.sources.table import Table, TableSource
 
@@ -24,6 +25,33 @@ def source_orphans(source: TableSource) -> DataFrame:
     return count_orphans(source, source_foreign_keys(tables.CALENDAR), {tables.CALENDAR: calendar_days(source.spark)})
 
 
+def broken_references(source: TableSource) -> DataFrame:
+    """The source rows behind ``source_orphans``, one by one."""
+    return list_orphans(source, source_foreign_keys(tables.CALENDAR), {tables.CALENDAR: calendar_days(source.spark)})
+
+
+def load_findings(store: Store) -> DataFrame:
+    """What the loads stored about each source system: its ``quarantined`` accidents and each ``broken_reference``.
+
+    Every load quarantines, but references are as the system's last full load found them.
+    """
+    undated = store.read(tables.QUARANTINE).selectExpr(
+        "source_system",
+        f"{literal(ACCIDENTS.name)} AS table_name",
+        "accident_id AS row_id",
+        "'accident_date' AS column_name",
+        "string(accident_date) AS bad_value",
+    )
+    findings = {
+        "quarantined": undated.groupBy(*undated.columns).agg(*named(source_rows="count(*)")),
+        "broken_reference": store.read(tables.BROKEN_REFERENCES).where("column_name <> 'accident_date'"),
+    }
+    return union_all(
+        rows.selectExpr(*tables.BROKEN_REFERENCES.key, f"{literal(finding)} AS finding", "source_rows")
+        for finding, rows in findings.items()
+    )
+
+
 def control_totals(store: Store) -> DataFrame:
     """One row of the star's totals, with ``unmatched``: the accidents found in only one of the two layers."""
     layers = union_all(
@@ -88,8 +116,8 @@ def occurrence_listing(store: Store) -> DataFrame:
     """Every occurrence read back through the corporate keys, with totals of its child rows."""
     key = "occurrence_key"
     days = store.read(tables.CALENDAR).selectExpr("date_key", "calendar_date AS accident_date")
-    rows = lookup(store.read(tables.OCCURRENCES), spelled_out_places(store), "place_key", spread_by=key)
-    rows = lookup(rows, days, "date_key", "inner", spread_by=key)
+    parents = ((spelled_out_places(store), "place_key", "left"), (days, "date_key", "inner"))
+    rows = lookup_each(store.read(tables.OCCURRENCES), *parents, spread_by=key)
     victims, layouts = store.read(tables.OCCURRENCE_VICTIMS), store.read(tables.OCCURRENCE_LAYOUTS)
     rows = with_child_totals(rows, victims, key, victim_rows="count(*)", quantity="sum(quantity)")
     rows = with_child_totals(rows, layouts, key, layout_rows="count(*)")

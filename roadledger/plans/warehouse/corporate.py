@@ -7,14 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from roadledger.domain import CITY, IN_CALENDAR, NAMED_PLACE, POINT
+from roadledger.domain import CITY, IN_CALENDAR, NAMED_PLACE, OUTSIDE_CALENDAR, POINT
 from roadledger.functions.sql import literal, named
-from roadledger.operators.joins import join_large, lookup
+from roadledger.operators.joins import join_large, lookup, lookup_each
 from roadledger.operators.merging import insert_absent, upsert
 from roadledger.operators.numbering import fresh_key
 from roadledger.plans.warehouse import tables
-from roadledger.plans.warehouse.days import calendar_days, date_key
+from roadledger.plans.warehouse.days import calendar_days
 from roadledger.plans.warehouse.extract import Extract
+from roadledger.plans.warehouse.mappings import expressions, project
 from roadledger.session import in_parallel
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
@@ -29,12 +30,11 @@ def watermark(store: Store, system: str) -> int | None:
 
 def integrate(store: Store, extract: Extract, system: str, load_run: int) -> None:
     """Add the extract's catalogs, geography, occurrences and children; quarantine accidents outside the calendar."""
-    stamp = (f"{literal(system)} AS source_system", f"{load_run} AS load_run", "current_timestamp() AS loaded_at")
-    accidents = extract.accidents.selectExpr("*", *stamp)
-    undated = accidents.where(f"NOT coalesce({IN_CALENDAR}, false)").selectExpr("*", "'outside_calendar' AS reason")
+    stamp = {"system": system, "load_run": load_run}
+    undated = project(tables.QUARANTINE, extract.accidents.where(OUTSIDE_CALENDAR), **stamp)
     in_parallel(
         store.spark,
-        lambda: _append_occurrences(store, accidents.where(IN_CALENDAR), extract),
+        lambda: _append_occurrences(store, extract, stamp),
         lambda: insert_absent(store, tables.QUARANTINE, undated),
         lambda: _update_lists(store, extract.catalog_entries),
     )
@@ -62,9 +62,8 @@ def merge_geography(store: Store, places: DataFrame) -> DataFrame:
         partial(merge_branch, tables.STATES, ["state", "state_name"], tables.CITIES, CITY),
         partial(merge_branch, tables.ROADS, ["road"], tables.POINTS, POINT),
     )
-    pairs = lookup(places, _cities(store).select(*CITY, "city_key"), CITY, "inner", spread_by="place_id")
-    pairs = lookup(pairs, _points(store), POINT, "inner", spread_by="place_id")
-    pairs = materialize(pairs.select("place_id", *tables.PLACES.key))
+    parents = ((_cities(store).select(*CITY, "city_key"), CITY, "inner"), (_points(store), POINT, "inner"))
+    pairs = materialize(lookup_each(places, *parents, spread_by="place_id").select("place_id", *tables.PLACES.key))
     insert_absent(store, tables.PLACES, pairs.drop("place_id").distinct())
     keyed = lookup(pairs, store.read(tables.PLACES), tables.PLACES.key, "inner", spread_by=None)
     return keyed.select("place_id", "place_key")
@@ -75,8 +74,8 @@ def spelled_out_places(store: Store, wanted: DataFrame | None = None) -> DataFra
     places = store.read(tables.PLACES)
     if wanted is not None:
         places = places.join(wanted.select("place_key").distinct(), "place_key", "left_semi")
-    places = lookup(places, _cities(store), "city_key", "inner", spread_by="place_key")
-    return lookup(places, _points(store), "point_key", "inner", spread_by="place_key").select("place_key", *NAMED_PLACE)
+    parents = ((_cities(store), "city_key", "inner"), (_points(store), "point_key", "inner"))
+    return lookup_each(places, *parents, spread_by="place_key").select("place_key", *NAMED_PLACE)
 
 
 def append_keyed(store: Store, table: Table, accidents: DataFrame) -> DataFrame:
@@ -89,13 +88,14 @@ def append_children(store: Store, table: Table, children: DataFrame, keys: DataF
     store.append(table, join_large(children, keys, "accident_id"))
 
 
-def _append_occurrences(store: Store, accidents: DataFrame, extract: Extract) -> None:
+def _append_occurrences(store: Store, extract: Extract, stamp: dict[str, str | int]) -> None:
+    accidents = extract.accidents.where(IN_CALENDAR)
     used = extract.places.join(accidents.select("place_id").distinct(), "place_id")
     placed = lookup(accidents, merge_geography(store, used), "place_id", spread_by="accident_id")
-    rows = placed.selectExpr("*", "accident_id AS source_id", f"{date_key('accident_date')} AS date_key")
-    written = append_keyed(store, tables.OCCURRENCES, rows)
+    written = append_keyed(store, tables.OCCURRENCES, project(tables.OCCURRENCES, placed, **stamp))
     keys = written.selectExpr("source_id AS accident_id", "occurrence_key")
-    summary = written.groupBy(*tables.LOADS.key).agg(*named(occurrences="count(*)", highest_source_id="max(source_id)"))
+    figures = {name: figure for name, figure in expressions(tables.LOADS).items() if name not in tables.LOADS.key}
+    summary = written.groupBy(*tables.LOADS.key).agg(*named(**figures))
     in_parallel(
         store.spark,
         lambda: store.append(tables.LOADS, summary),

@@ -1,6 +1,16 @@
 """The warehouse queries' results in DuckDB SQL. Columns whose values are free are left out."""
 
-from roadledger.plans.duckdb_sql import COUNT_NAMES, COUNTS, FACTS, LABELS, LETHALITY_PCT, STATE_NAME, cleaning, each
+from roadledger.plans.duckdb_sql import (
+    COUNT_NAMES,
+    COUNTS,
+    FACTS,
+    LABEL_NAMES,
+    LABELS,
+    LETHALITY_PCT,
+    STATE_NAME,
+    cleaning,
+    each,
+)
 
 _HEADER = f"accident_date, accident_time, state, state_name, city, road, km, vehicles, {LABELS}"
 _PLACE = "if(state IS NULL OR city IS NULL OR road IS NULL OR km IS NULL, NULL, (state, city, road, km))"
@@ -24,6 +34,28 @@ WITH {FACTS}
 SELECT accident_id::VARCHAR AS source_id, {_HEADER}, victim_rows, len(layouts) AS layout_rows, quantity
 FROM flat WHERE accident_year BETWEEN 2000 AND 2035"""
 
+_CATALOGUED = "IN (SELECT code FROM catalog_entries WHERE catalog_name = '{}')".format
+_REFERENCES = [
+    ("accidents", "accident_id", "place_id", "IN (SELECT place_id FROM places)"),
+    ("accidents", "accident_id", "accident_date", "BETWEEN '2000-01-01' AND '2035-12-31'"),
+    *(("accidents", "accident_id", label, _CATALOGUED(label)) for label in LABEL_NAMES),
+    ("accident_victims", "accident_id", "accident_id", "IN (SELECT accident_id FROM accidents)"),
+    ("accident_victims", "accident_id", "category", _CATALOGUED("category")),
+    ("accident_layouts", "accident_id", "accident_id", "IN (SELECT accident_id FROM accidents)"),
+    ("accident_layouts", "accident_id", "layout", _CATALOGUED("layout")),
+    ("places", "place_id", "city_id", "IN (SELECT city_id FROM cities)"),
+    ("places", "place_id", "point_id", "IN (SELECT point_id FROM road_points)"),
+    ("cities", "city_id", "state", _CATALOGUED("state")),
+]
+
+CORPORATE_LOAD_FINDINGS = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, {row_id} AS row_id, '{column}' AS column_name, {column}::VARCHAR AS bad_value,
+    '{"quarantined" if column == "accident_date" else "broken_reference"}' AS finding, count(*) AS source_rows
+FROM {table} WHERE {column} IS NOT NULL AND {column} NOT {has_parent} GROUP BY ALL"""
+    for table, row_id, column, has_parent in _REFERENCES
+)
+
 INITIAL_WAREHOUSE_LOAD = f"WITH {FACTS} SELECT accident_id, {FACT_COLUMNS} FROM facts"
 
 CHECK_WAREHOUSE_LOAD = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from roadledger.domain import NAMED_PLACE
 from roadledger.operators.joins import join_large, lookup
 from roadledger.plans.transactional import SomeAccidents, named_geography
+from roadledger.plans.warehouse.mappings import project
 from roadledger.plans.warehouse.tables import STAGED_ACCIDENTS, STAGED_CATALOGS, STAGED_LAYOUTS, STAGED_VICTIMS
 from roadledger.session import in_parallel
 from roadledger.sources.inputs import ACCIDENT_LAYOUTS, ACCIDENT_VICTIMS, ACCIDENTS, CATALOG_ENTRIES
@@ -48,7 +49,7 @@ def stage(store: Store, extract: Extract) -> None:
         STAGED_LAYOUTS: join_large(extract.layouts, ids, "accident_id", "left_semi"),
         STAGED_CATALOGS: extract.catalog_entries,
     }
-    in_parallel(store.spark, *(partial(store.replace, table, rows) for table, rows in staged.items()))
+    in_parallel(store.spark, *(partial(store.replace, table, project(table, rows)) for table, rows in staged.items()))
 
 
 def staged_extract(store: Store) -> Extract:

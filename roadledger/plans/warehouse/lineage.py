@@ -1,142 +1,35 @@
 """The warehouse's description of itself, in the form of the data dictionary.
 
-Tables, fields, types and roles come from the same declarations that the loads write by. Each field is traced one
-step back: the corporate layer to the source, the star to the corporate layer. A field is a plain copy of its
-namesake upstream unless listed here, and one that is neither stops the load rather than go undocumented.
+Tables, fields, types and edges come from the declarations that the loads write by, in ``tables`` and ``mappings``.
+Each field is traced one step back. The initial load feeds the corporate layer from the source and the incremental load
+from the staging tables, so it has edges from both. A field without an origin stops the load rather than go unlisted.
 """
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from roadledger.domain import COUNTS, LABELS, TOTALS
 from roadledger.plans import transactional
-from roadledger.plans.warehouse import corporate, days, mart, tables
+from roadledger.plans.warehouse import tables
+from roadledger.plans.warehouse.mappings import FEEDS, GREGORIAN, LOAD_JOB, Algorithm, External, Field
 from roadledger.session import in_parallel
-from roadledger.sources import inputs
 from roadledger.sources.inputs import DICT_ENTRIES, DICT_LINEAGE
 from roadledger.sources.store import Store
 from roadledger.sources.table import Table
 
 _RECORDED = "lineage"
 
-
-@dataclass(frozen=True)
-class Algorithm:
-    """A transformation, and the function that performs it."""
-
-    name: str
-    description: str
-    code: Callable
-
-
-@dataclass(frozen=True)
-class External:
-    """Where values come from that no table holds."""
-
-    name: str
-    content: str
-
-
-Field = tuple[Table, str]
-Derivation = tuple[Algorithm | None, Sequence[Field | External]]
-
-GREGORIAN = External("Gregorian calendar", "every day of the warehouse calendar")
-LOAD_JOB = External("Load job", "source system, load number and load time")
-
-GENERATE = Algorithm("Calendar generation", "One row per day, with its parts and names.", days.calendar_days)
-DAY_NUMBER = Algorithm("Day number", "Converts between a date and its position in the calendar.", days.date_key)
-STAMP = Algorithm("Load stamp", "Marks each row with the load that wrote it.", corporate.integrate)
-NEW_KEY = Algorithm("Key assignment", "Gives each accident a key above all stored ones.", corporate.append_keyed)
-PARENT_KEY = Algorithm("Parent key lookup", "Swaps a child's accident id for the key.", corporate.append_children)
-MERGE = Algorithm("Geography merge", "Finds the key of a natural key, inserting if absent.", corporate.merge_geography)
-SUMMARY = Algorithm("Load summary", "Counts a load's accidents and keeps their highest id.", corporate.integrate)
-STATE_NAME = Algorithm("State naming", "The catalog's description, else the code.", transactional.with_state_name)
-FLATTEN = Algorithm("Place flattening", "Joins a place to its city and road point.", corporate.spelled_out_places)
-COMBINE = Algorithm("Label combination", "One key per combination; blanks become not informed.", mart.extend_classes)
-PIVOT = Algorithm("Victim pivot", "One column per category, 0 if absent.", transactional.with_victim_measures)
-TOTAL = Algorithm("Victim total", "Sums categories once, at load time.", transactional.with_victim_measures)
-
-# Each subject's role in the dictionary's own terms, and its tables with the table that each mainly draws on.
+# The tables of each subject, and their role in the dictionary's own terms.
 SUBJECTS = {
-    ("Corporate layer", "Corporativo"): {
-        tables.CALENDAR: None,
-        tables.CATALOGS: inputs.CATALOG_ENTRIES,
-        tables.STATES: inputs.CITIES,
-        tables.CITIES: inputs.CITIES,
-        tables.ROADS: inputs.ROAD_POINTS,
-        tables.POINTS: inputs.ROAD_POINTS,
-        tables.PLACES: inputs.PLACES,
-        tables.OCCURRENCES: inputs.ACCIDENTS,
-        tables.OCCURRENCE_VICTIMS: inputs.ACCIDENT_VICTIMS,
-        tables.OCCURRENCE_LAYOUTS: inputs.ACCIDENT_LAYOUTS,
-        tables.LOADS: tables.OCCURRENCES,
-    },
-    ("Star dimensions", "Dimensão"): {
-        tables.DIM_DATE: tables.CALENDAR,
-        tables.DIM_PLACE: tables.PLACES,
-        tables.DIM_CLASS: tables.OCCURRENCES,
-    },
-    ("Star facts", "Fato"): {tables.FACTS: tables.OCCURRENCES, tables.LAYOUT_BRIDGE: tables.OCCURRENCE_LAYOUTS},
+    ("Staging", "Corporativo"): tables.STAGING,
+    ("Corporate layer", "Corporativo"): tables.CORPORATE,
+    ("Load findings", "Corporativo"): tables.FINDINGS,
+    ("Star dimensions", "Dimensão"): tables.DIMENSIONS,
+    ("Star facts", "Fato"): tables.FACT_TABLES,
 }
 
-
-def _fields(table: Table, *columns: str) -> list[Field]:
-    return [(table, column) for column in columns]
-
-
-DERIVATIONS: dict[Table, dict[str, Derivation]] = {
-    tables.CALENDAR: dict.fromkeys(tables.CALENDAR.columns, (GENERATE, [GREGORIAN])),
-    tables.STATES: {
-        "state_key": (MERGE, _fields(inputs.CITIES, "state")),
-        "state_name": (STATE_NAME, [(inputs.CATALOG_ENTRIES, "description"), (inputs.CITIES, "state")]),
-    },
-    tables.CITIES: {
-        "city_key": (MERGE, _fields(inputs.CITIES, "state", "city")),
-        "state_key": (MERGE, _fields(inputs.CITIES, "state")),
-    },
-    tables.ROADS: {"road_key": (MERGE, _fields(inputs.ROAD_POINTS, "road"))},
-    tables.POINTS: {
-        "point_key": (MERGE, _fields(inputs.ROAD_POINTS, "road", "km")),
-        "road_key": (MERGE, _fields(inputs.ROAD_POINTS, "road")),
-    },
-    tables.PLACES: {
-        "place_key": (MERGE, _fields(inputs.PLACES, "city_id", "point_id")),
-        "city_key": (MERGE, _fields(inputs.PLACES, "city_id")),
-        "point_key": (MERGE, _fields(inputs.PLACES, "point_id")),
-    },
-    tables.OCCURRENCES: {
-        "occurrence_key": (NEW_KEY, _fields(inputs.ACCIDENTS, "accident_id")),
-        "source_id": (None, _fields(inputs.ACCIDENTS, "accident_id")),
-        "date_key": (DAY_NUMBER, _fields(inputs.ACCIDENTS, "accident_date")),
-        "place_key": (MERGE, _fields(inputs.ACCIDENTS, "place_id")),
-        **dict.fromkeys(["source_system", "load_run", "loaded_at"], (STAMP, [LOAD_JOB])),
-    },
-    tables.OCCURRENCE_VICTIMS: {"occurrence_key": (PARENT_KEY, _fields(inputs.ACCIDENT_VICTIMS, "accident_id"))},
-    tables.OCCURRENCE_LAYOUTS: {"occurrence_key": (PARENT_KEY, _fields(inputs.ACCIDENT_LAYOUTS, "accident_id"))},
-    tables.LOADS: dict.fromkeys(["occurrences", "highest_source_id"], (SUMMARY, [(tables.OCCURRENCES, "source_id")])),
-    tables.DIM_PLACE: {
-        "place_id": (None, _fields(tables.PLACES, "place_key")),
-        "state": (FLATTEN, _fields(tables.STATES, "state")),
-        "state_name": (FLATTEN, _fields(tables.STATES, "state_name")),
-        "city": (FLATTEN, _fields(tables.CITIES, "city")),
-        "road": (FLATTEN, _fields(tables.ROADS, "road")),
-        "km": (FLATTEN, _fields(tables.POINTS, "km")),
-    },
-    tables.DIM_CLASS: {
-        "class_key": (COMBINE, _fields(tables.OCCURRENCES, *LABELS)),
-        **{label: (COMBINE, _fields(tables.OCCURRENCES, label)) for label in LABELS},
-    },
-    tables.FACTS: {
-        "fact_key": (None, _fields(tables.OCCURRENCES, "occurrence_key")),
-        "class_key": (COMBINE, _fields(tables.DIM_CLASS, "class_key")),
-        "accident_year": (DAY_NUMBER, _fields(tables.OCCURRENCES, "date_key")),
-        **dict.fromkeys(COUNTS, (PIVOT, _fields(tables.OCCURRENCE_VICTIMS, "category", "quantity"))),
-        **{total: (TOTAL, _fields(tables.FACTS, *parts)) for total, parts in TOTALS.items()},
-    },
-    tables.LAYOUT_BRIDGE: {"fact_key": (None, _fields(tables.OCCURRENCE_LAYOUTS, "occurrence_key"))},
-}
+# The staged field that stands in for each source field, or for the several that it was made from.
+_STAGED = {tuple(FEEDS[table].origins(name)): (table, name) for table in tables.STAGING for name in table.columns}
 
 
 def record_lineage(store: Store, system: str) -> None:
@@ -183,21 +76,23 @@ def describe_warehouse(systems: Sequence[str]) -> tuple[list[dict], list[dict]]:
 
     algorithm_ids: dict[Algorithm | None, int | None] = {None: None}
     edges: list[dict] = []
-    for target, (algorithm, origins) in _derivations():
+    for table, column in ((table, column) for table in tables.ALL for column in table.columns):
+        algorithm = FEEDS[table].rule(column).algorithm
         if algorithm not in algorithm_ids:
-            code = f"{algorithm.code.__module__}.{algorithm.code.__name__}"
-            details = {"description": algorithm.description, "code_ref": code}
+            details = {"description": algorithm.description, "code_ref": f"roadledger.plans.{algorithm.code}"}
             algorithm_ids[algorithm] = add("algorithm", algorithm.name, **details)
-        ends = {"target_field_id": links[target][0]["dw_field_id"], "algorithm_id": algorithm_ids[algorithm]}
-        edges += [{**ends, **link} for origin in origins for link in links[origin]]
+        ends = {"target_field_id": links[table, column][0]["dw_field_id"], "algorithm_id": algorithm_ids[algorithm]}
+        edges += [{**ends, **link} for origin in _origins(table, column) for link in links[origin]]
     return entries, [{"edge_id": number, **edge} for number, edge in enumerate(edges, start=1)]
 
 
-def _derivations() -> Iterator[tuple[Field, Derivation]]:
-    for members in SUBJECTS.values():
-        for table, upstream in members.items():
-            for column in table.columns:
-                yield (table, column), DERIVATIONS.get(table, {}).get(column, (None, [(upstream, column)]))
+def _origins(table: Table, column: str) -> list[Field | External]:
+    if not (origins := FEEDS[table].origins(column)):
+        raise LookupError(f"No mapping says where {table.name}.{column} comes from.")
+    if table not in (*tables.CORPORATE, tables.QUARANTINE):
+        return origins
+    groups = [tuple(origins)] if tuple(origins) in _STAGED else [(origin,) for origin in origins]
+    return [*origins, *(_STAGED[group] for group in groups if group in _STAGED)]
 
 
 def _role_of(table: Table, column: str) -> str:

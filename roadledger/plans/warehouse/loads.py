@@ -1,14 +1,20 @@
 """Entry points of the warehouse loads. Each holds the store's lock, so only one runs at a time."""
 
+from functools import partial
+
+from roadledger.functions.sql import literal
 from roadledger.operators.constraints import declared_foreign_keys, validate
+from roadledger.operators.joins import join_large
 from roadledger.plans.warehouse import corporate, tables
-from roadledger.plans.warehouse.audit import source_orphans
-from roadledger.plans.warehouse.extract import extract_after, stage, staged_extract
+from roadledger.plans.warehouse.audit import broken_references
+from roadledger.plans.warehouse.extract import Extract, extract_after, stage, staged_extract
 from roadledger.plans.warehouse.lineage import record_lineage
+from roadledger.plans.warehouse.mappings import project
 from roadledger.plans.warehouse.mart import extend_star
+from roadledger.plans.warehouse.summary import LoadSummary, summarise
 from roadledger.session import in_parallel
 from roadledger.sources.store import Store
-from roadledger.sources.table import TableSource
+from roadledger.sources.table import Table, TableSource
 
 DEFAULT_SYSTEM = "database"
 
@@ -16,21 +22,27 @@ _LOAD_RUN = "load_run"
 _UNFINISHED = "unfinished_increment"
 
 
-def initial_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> None:
-    """Replace all occurrences and facts by the source's accidents. Geography and dimensions keep their keys.
+def initial_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> LoadSummary:
+    """Replace the system's occurrences and facts by the source's accidents. Other systems' rows stay as they are.
 
-    Both layers are published in one commit, and only if the star's keys and references hold.
+    Geography and dimensions keep their keys. Both layers are published in one commit, and only if the star's keys and
+    references hold.
     """
     with store.run():
-        _replace_corporate(source, store, system)
+        extract, last_key = _replace_corporate(source, store, system)
         extend_star(store)
-        # The bridge's rows are not required to be unique: it has one for each source row, repeated or not.
-        validate(store, [*tables.DIMENSIONS, tables.FACTS], declared_foreign_keys(tables.STAR))
+        summary, _ = in_parallel(
+            store.spark,
+            lambda: summarise(store, extract, store.notes[_LOAD_RUN], None, last_key),
+            # The bridge's rows are not required to be unique: it has one for each source row, repeated or not.
+            lambda: validate(store, [*tables.DIMENSIONS, tables.FACTS], declared_foreign_keys(tables.STAR)),
+        )
         store.commit()
+        return summary
 
 
 def corporate_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> None:
-    """The first half of ``initial_load``. The star is left without facts until the next incremental load."""
+    """The first half of ``initial_load``. The star lacks the system's facts until the next incremental load."""
     with store.run():
         _replace_corporate(source, store, system)
         store.commit()
@@ -39,30 +51,43 @@ def corporate_load(source: TableSource, store: Store, system: str = DEFAULT_SYST
 def add_source_system(source: TableSource, store: Store, system: str) -> None:
     """Append a further system's accidents to the corporate layer, sharing its geography and rewriting nothing."""
     with store.run():
-        corporate.integrate(store, extract_after(source, corporate.watermark(store, system)), system, next_run(store))
+        extract = extract_after(source.snapshot(), corporate.watermark(store, system))
+        in_parallel(
+            store.spark,
+            partial(corporate.integrate, store, extract, system, next_run(store)),
+            partial(record_lineage, store, system),
+        )
         validate(store, [tables.OCCURRENCES])
         store.commit()
 
 
-def incremental_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> None:
+def incremental_load(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> LoadSummary:
     """Load the accidents above the system's highest stored source id, after finishing any interrupted load.
 
     An accident that turns up later with a lower id is not seen; the streaming load has no such limit.
     """
     with store.run():
         finish_increment(store)
-        stage_increment(source, store, system)
+        last_key = store.highest(tables.OCCURRENCES)
+        extract, watermark = stage_increment(source, store, system)
         finish_increment(store)
+        return summarise(store, extract, store.notes[_LOAD_RUN], watermark, last_key)
 
 
-def stage_increment(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> None:
-    """First commit of an increment: the accidents above the watermark, if any, in the staging tables."""
+def stage_increment(source: TableSource, store: Store, system: str = DEFAULT_SYSTEM) -> tuple[Extract, int | None]:
+    """First commit of an increment: its number, and the accidents above the watermark, if any, in the staging tables.
+
+    Returns those accidents and the watermark.
+    """
     with store.run():
-        extract = extract_after(source, corporate.watermark(store, system))
+        watermark, load_run = corporate.watermark(store, system), next_run(store)
+        extract = extract_after(source.snapshot(), watermark)
         if not extract.accidents.isEmpty():
-            in_parallel(store.spark, lambda: stage(store, extract), lambda: record_lineage(store, system))
-            store.notes[_UNFINISHED] = {"system": system, "load_run": next_run(store), "integrated": False}
-            store.commit()
+            in_parallel(store.spark, partial(stage, store, extract), partial(record_lineage, store, system))
+            store.notes[_UNFINISHED] = {"system": system, "load_run": load_run, "integrated": False}
+            extract = staged_extract(store)
+        store.commit()
+        return extract, watermark
 
 
 def integrate_increment(store: Store) -> None:
@@ -93,13 +118,34 @@ def next_run(store: Store) -> int:
     return store.notes[_LOAD_RUN]
 
 
-def _replace_corporate(source: TableSource, store: Store, system: str) -> None:
-    store.clear(*tables.OCCURRENCE_TABLES, tables.LOADS, *tables.FACT_TABLES, *tables.STAGING, tables.QUARANTINE)
+def _replace_corporate(source: TableSource, store: Store, system: str) -> tuple[Extract, int]:
+    """Returns what was extracted, and the highest occurrence key of the other systems, above which it now lies."""
+    store.clear(*tables.STAGING)
     store.notes.pop(_UNFINISHED, None)
-    extract, load_run = extract_after(source), next_run(store)
+    families = (tables.OCCURRENCE_TABLES, tables.FACT_TABLES, [tables.LOADS], *([table] for table in tables.FINDINGS))
+    in_parallel(store.spark, *(partial(_drop_system, store, system, *family) for family in families))
+    source, last_key = source.snapshot(), store.highest(tables.OCCURRENCES)
+    extract = extract_after(source)
+
+    def report_broken_references() -> None:
+        found = project(tables.BROKEN_REFERENCES, broken_references(source), system=system)
+        store.append(tables.BROKEN_REFERENCES, found)
+
     in_parallel(
         store.spark,
-        lambda: corporate.integrate(store, extract, system, load_run),
-        lambda: store.replace(tables.BROKEN_REFERENCES, source_orphans(source).where("orphan_rows > 0")),
-        lambda: record_lineage(store, system),
+        partial(corporate.integrate, store, extract, system, next_run(store)),
+        report_broken_references,
+        partial(record_lineage, store, system),
     )
+    return extract, last_key
+
+
+def _drop_system(store: Store, system: str, table: Table, *children: Table) -> None:
+    """Leave only the other systems' rows in the table, and only their rows in its child tables."""
+    others = f"source_system <> {literal(system)}"
+    if not store.holds(table) or store.read(table).where(others).isEmpty():
+        store.clear(table, *children)
+    elif not store.read(table).where(f"NOT {others}").isEmpty():
+        store.replace(table, store.read(table).where(others))
+        for child in children:
+            store.replace(child, join_large(store.read(child), store.read(table), table.surrogate, "left_semi"))

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 
 from roadledger.domain import LABELS, MEASURES, NAMED_PLACE
-from roadledger.functions.cleaning import or_not_informed
 from roadledger.functions.sql import commas, named
-from roadledger.operators.joins import lookup
+from roadledger.operators.joins import lookup, lookup_each
 from roadledger.operators.merging import insert_absent, upsert
-from roadledger.plans.transactional import with_child_totals, with_victim_measures
+from roadledger.plans.transactional import with_child_totals, with_layout_list, with_victim_measures
 from roadledger.plans.warehouse import tables
 from roadledger.plans.warehouse.corporate import spelled_out_places
-from roadledger.plans.warehouse.days import key_date
+from roadledger.plans.warehouse.mappings import expressions, project
 from roadledger.session import in_parallel
 from roadledger.sources.store import Store
 
+# What the star says about an accident, apart from its layouts.
+ATTRIBUTES = ("accident_date", *NAMED_PLACE, *LABELS, "vehicles", *MEASURES)
+
 
 def extend_star(store: Store) -> None:
     """Add the occurrences that have no fact yet to the dimensions, the facts and the bridge, without committing.
@@ -25,21 +27,18 @@ def extend_star(store: Store) -> None:
     published = store.highest(tables.FACTS)
     if store.highest(tables.OCCURRENCES) <= published:
         return
-    occurrences, victims, layouts = (
-        store.read_after(table, published).withColumnRenamed("occurrence_key", "fact_key")
-        for table in tables.OCCURRENCE_TABLES
-    )
+    occurrences, victims, layouts = (store.read_after(table, published) for table in tables.OCCURRENCE_TABLES)
     in_parallel(
         store.spark,
         lambda: _append_facts(store, occurrences, victims),
         lambda: refresh_places(store, _new_or_changed_places(store, occurrences)),
-        lambda: store.append(tables.LAYOUT_BRIDGE, layouts),
+        lambda: store.append(tables.LAYOUT_BRIDGE, project(tables.LAYOUT_BRIDGE, layouts)),
     )
 
 
 def with_informed_labels(accidents: DataFrame) -> DataFrame:
     """The rows with the not-informed marker for null and empty labels, so that every combination can be matched."""
-    informed = (f"{or_not_informed(label)} AS {label}" for label in LABELS)
+    informed = (f"{value} AS {label}" for label, value in expressions(tables.DIM_CLASS).items())
     return accidents.selectExpr(f"* EXCEPT ({commas(LABELS)})", *informed)
 
 
@@ -62,28 +61,43 @@ def refresh_places(store: Store, places: DataFrame) -> DataFrame:
     return upsert(store, tables.DIM_PLACE, places)
 
 
-def fact_listing(store: Store) -> DataFrame:
-    """Every fact with its dimensions' attributes and its number of bridge rows."""
-    days = store.read(tables.DIM_DATE).selectExpr("date_key", "calendar_date AS accident_date")
-    facts = store.read(tables.FACTS)
+def with_dimensions(store: Store, facts: DataFrame) -> DataFrame:
+    """The ``facts`` with the attributes that their keys lead to in the store's dimensions."""
+    return lookup_each(
+        facts,
+        (store.read(tables.DIM_DATE).selectExpr("date_key", "calendar_date AS accident_date"), "date_key", "inner"),
+        (store.read(tables.DIM_PLACE), "place_key", "left"),
+        (store.read(tables.DIM_CLASS), "class_key", "inner"),
+        spread_by="fact_key",
+    )
+
+
+def fact_listing(store: Store, dimensions: Store | None = None) -> DataFrame:
+    """Every fact with its number of bridge rows and its attributes, from a later version's ``dimensions`` if given."""
+    facts = with_dimensions(dimensions or store, store.read(tables.FACTS))
     facts = with_child_totals(facts, store.read(tables.LAYOUT_BRIDGE), "fact_key", layout_count="int(count(*))")
-    facts = lookup(facts, days, "date_key", "inner", spread_by="fact_key")
-    facts = lookup(facts, store.read(tables.DIM_PLACE), "place_key", spread_by="fact_key")
-    facts = lookup(facts, store.read(tables.DIM_CLASS), "class_key", "inner", spread_by="fact_key")
     keys = ("source_id AS accident_id", "load_run", "fact_key", "place_key", "class_key")
-    return facts.selectExpr(*keys, "accident_date", *NAMED_PLACE, *LABELS, "vehicles", *MEASURES, "layout_count")
+    return facts.selectExpr(*keys, *ATTRIBUTES, "layout_count")
+
+
+def facts_with_layouts(store: Store, condition: str = "true") -> DataFrame:
+    """The facts that meet ``condition``, with their attributes and their distinct ``layouts`` as one text."""
+    facts = with_dimensions(store, store.read(tables.FACTS).where(condition))
+    listed = with_layout_list(facts, store.read(tables.LAYOUT_BRIDGE), "fact_key", distinct=True)
+    return listed.selectExpr("source_id AS accident_id", "fact_key", *ATTRIBUTES, "layouts")
 
 
 def _new_or_changed_places(store: Store, occurrences: DataFrame) -> DataFrame:
-    current = spelled_out_places(store, occurrences).selectExpr("*", "place_key AS place_id")
+    current = project(tables.DIM_PLACE, spelled_out_places(store, occurrences))
     return lookup(current, store.read(tables.DIM_PLACE), list(tables.DIM_PLACE.columns), "left_anti", spread_by=None)
 
 
 def _append_facts(store: Store, occurrences: DataFrame, victims: DataFrame) -> None:
     extend_classes(store, occurrences)
+    key = "occurrence_key"
     # The labels give way to their key first, so that the rows are narrow by the time they are shuffled.
-    classed = lookup(with_informed_labels(occurrences), store.read(tables.DIM_CLASS), LABELS, spread_by="fact_key")
-    facts = with_victim_measures(classed.drop(*LABELS), victims, "fact_key")
-    # Ranges of days keep the files few and prunable by date, and the key splits a busy day over several tasks.
-    by_day = facts.repartitionByRange("date_key", "fact_key")
-    store.append(tables.FACTS, by_day.selectExpr("*", f"year({key_date('date_key')}) AS accident_year"))
+    classed = lookup(with_informed_labels(occurrences), store.read(tables.DIM_CLASS), LABELS, spread_by=key)
+    facts = project(tables.FACTS, with_victim_measures(classed.drop(*LABELS), victims, key))
+    # Spark splits a busy year over tasks by its size, and the order lets a scan for a period skip row groups.
+    by_year = facts.hint("rebalance", "accident_year")
+    store.append(tables.FACTS, by_year.sortWithinPartitions("accident_year", "date_key"))

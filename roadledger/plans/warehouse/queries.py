@@ -51,6 +51,13 @@ def load_corporate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.occurrence_listing(store)
 
 
+def corporate_load_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the source into the corporate layer, and list the quarantined accidents and broken references it stored."""
+    store = Store.temporary(spark, "warehouse")
+    loads.corporate_load(ParquetFolder(spark, data_dir), store)
+    return audit.load_findings(store).drop("source_system")
+
+
 def initial_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first full load, and read each fact back with its dimensions."""
     return mart.fact_listing(loaded_warehouse(spark, data_dir)).drop("load_run")

@@ -119,12 +119,20 @@ QUARANTINE = Table(
     "quarantined_accidents",
     {"source_system": "string", **ACCIDENTS.columns, "reason": "string", **_STAMP},
     key=("source_system", "accident_id"),
+    grain="one accident that could not be loaded",
 )
 BROKEN_REFERENCES = Table(
     "broken_references",
-    {**typed("string", ["table_name", "column_name"]), **typed("bigint", ["orphan_rows", "orphan_values"])},
-    key=("table_name", "column_name"),
+    {
+        **typed("string", ["source_system", "table_name"]),
+        "row_id": "bigint",
+        **typed("string", ["column_name", "bad_value"]),
+        "source_rows": "bigint",
+    },
+    key=("source_system", "table_name", "row_id", "column_name", "bad_value"),
+    grain="one value of one source row that has no parent",
 )
+FINDINGS = (QUARANTINE, BROKEN_REFERENCES)
 
 DIM_DATE = replace(CALENDAR, name="dim_date")
 DIM_PLACE = Table(
@@ -169,3 +177,5 @@ LAYOUT_BRIDGE = Table(
 DIMENSIONS = (DIM_DATE, DIM_PLACE, DIM_CLASS)
 FACT_TABLES = (FACTS, LAYOUT_BRIDGE)
 STAR = (*DIMENSIONS, *FACT_TABLES)
+
+ALL = (*STAGING, *CORPORATE, *FINDINGS, *STAR)

@@ -12,9 +12,10 @@ Results = dict[tuple[Query, str], Future[pa.Table]]
 
 
 def start_selected(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[Results]:
-    """Yield the pending result of each ``query`` and ``tables`` that the module's selected tests take."""
-    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
-    cases = dict.fromkeys((item.callspec.params["query"], item.callspec.params["tables"]) for item in selected)
+    """Yield the pending result of each ``query`` and ``tables`` taken by the selected tests that use this fixture."""
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in own if request.fixturename in item.fixturenames)
+    cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
 
     def run(query: Query, tables: str) -> pa.Table:
         return query(spark, folders[tables]).toArrow()

@@ -41,6 +41,8 @@ def unbroadcast(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The ``given`` test tables, small ``awkward`` ones full of odd rows, and ``empty`` ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01.", returncode=pytest.ExitCode.USAGE_ERROR)
     return {
         "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),

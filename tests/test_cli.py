@@ -39,6 +39,27 @@ def test_files_reach_the_dashboard(spark, tmp_path, capsys):
     assert "Maior Letalidade" in capsys.readouterr().out
 
 
+def test_a_stopped_load_of_files_goes_on_to_the_warehouse_with_a_year_that_came_since(spark, tmp_path, capsys):
+    files, tables, warehouse = (str(tmp_path / name) for name in ("files", "tables", "warehouse"))
+
+    def deliver(year: int) -> None:
+        place = {"state": "PI", "city": f"Cidade {year}", "road": "7", "km": "1"}
+        write_csv(tmp_path / "files" / f"{year}.csv", [file_row("", 0, number, **place) for number in "122"])
+
+    deliver(2022)
+    deliver(2023)
+    assert main(["load-years", files, "--brazil", "--store", tables, "--stop-after", "1"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"committed_years": [2022]}
+    committed = Store(spark, tables).read(ACCIDENTS).inputFiles()
+
+    deliver(2021)
+    assert main(["load-files", files, "--brazil", "--tables", tables, "--store", warehouse]) == 0
+    assert json.loads(capsys.readouterr().out).items() >= {"facts": 6, "places_used": 3}.items()
+    accidents = Store(spark, tables).read(ACCIDENTS)
+    assert [row.file_year for row in sorted(accidents.collect())] == [2022, 2022, 2023, 2023, 2021, 2021]
+    assert set(committed) < set(accidents.inputFiles())
+
+
 def test_a_named_query_runs_over_a_folder(spark, folders, capsys):
     assert main(["query", "accidents_by_weekday", folders["awkward"]]) == 0
     assert "Domingo" in capsys.readouterr().out

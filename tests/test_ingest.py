@@ -38,6 +38,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_of_two_columns_with_one_name_the_last_counts(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a;b;a\n1;2;3\n4;5\n")
+    assert [row.a for row in sorted(parse_lines(read_lines(spark, str(tmp_path)), ["a"]).collect())] == ["3", None]
+
+
 def test_a_folder_without_input_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no input file"):
         parse_lines(read_lines(spark, str(tmp_path)), ["a"])
@@ -49,27 +54,27 @@ def test_a_stop_loses_only_the_unfinished_year_and_a_reload_touches_only_its_own
     write = Store.replace_partitions
 
     def fail_on_the_layouts_of_2021(self, table, new_rows, years):
-        if table is tables.YEARLY_LAYOUTS and 2021 in years:
+        if table is tables.ACCIDENT_LAYOUTS and 2021 in years:
             raise ConnectionError("stopped")
         write(self, table, new_rows, years)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Store, "replace_partitions", fail_on_the_layouts_of_2021)
-        yearly.load_years(source, store)
+        yearly.load_years(source.read(RAW_ACCIDENTS), source, store)
     store = store.reopened()
-    assert [row.file_year for row in store.read(tables.YEARLY_VICTIMS).collect()] == [2020]
-    files_of_2020 = set(store.read(tables.YEARLY_ACCIDENTS).inputFiles())
+    assert [row.file_year for row in store.read(tables.ACCIDENT_VICTIMS).collect()] == [2020]
+    files_of_2020 = set(store.read(tables.ACCIDENTS).inputFiles())
 
-    assert yearly.load_years(source, store) == [2021]
-    assert yearly.load_years(source, store) == []
-    ids = sorted(row.accident_id for row in store.read(tables.YEARLY_ACCIDENTS).collect())
+    assert yearly.load_years(source.read(RAW_ACCIDENTS), source, store) == [2021]
+    assert yearly.load_years(source.read(RAW_ACCIDENTS), source, store) == []
+    ids = sorted(row.accident_id for row in store.read(tables.ACCIDENTS).collect())
     assert len(set(ids)) == 3
 
     amended = ParquetFolder(spark, write_tables(tmp_path / "after", raw_accidents=[file_row("a_2021.csv", 2, "1")]))
-    yearly.load_years(amended, store, [2021], reload=True)
-    assert sorted(row.accident_id for row in store.read(tables.YEARLY_ACCIDENTS).collect()) == ids[:2]
-    assert [row.file_year for row in store.read(tables.YEARLY_LAYOUTS).collect()] == [2020]
-    assert files_of_2020 < set(store.read(tables.YEARLY_ACCIDENTS).inputFiles())
+    yearly.load_years(amended.read(RAW_ACCIDENTS), amended, store, [2021], reload=True)
+    assert sorted(row.accident_id for row in store.read(tables.ACCIDENTS).collect()) == ids[:2]
+    assert [row.file_year for row in store.read(tables.ACCIDENT_LAYOUTS).collect()] == [2020]
+    assert files_of_2020 < set(store.read(tables.ACCIDENTS).inputFiles())
 
 
 def test_new_geography_avoids_dangling_ids_and_a_second_merge_changes_nothing(awkward, store):

@@ -1,8 +1,10 @@
 """The warehouse loads across reruns, stops and changes in the source."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from pkgutil import resolve_name
 
 import pytest
 
@@ -11,8 +13,10 @@ from roadledger.plans.bootstrap import bootstrap
 from roadledger.plans.mining.job import MiningSettings
 from roadledger.plans.mining.tables import CITY_SEGMENTS
 from roadledger.plans.warehouse import audit, loads, mart, tables
+from roadledger.plans.warehouse.drift import find_drift
 from roadledger.plans.warehouse.duckdb_sql import INITIAL_WAREHOUSE_LOAD
-from roadledger.sources.inputs import ParquetFolder
+from roadledger.plans.warehouse.lineage import describe_warehouse
+from roadledger.sources.inputs import DICT_ENTRIES, ParquetFolder
 from roadledger.sources.lock import StoreBusyError
 from roadledger.sources.store import Store
 from tests.compare import assert_same, run_sql
@@ -114,8 +118,48 @@ def test_only_category_descriptions_are_overwritten(history):
 
 
 def test_broken_references_of_the_source_are_reported(history):
-    reported = {row[:2]: row.orphan_rows for row in history["reloaded"].read(tables.BROKEN_REFERENCES).collect()}
-    assert reported["accidents", "place_id"] == reported["accident_victims", "accident_id"] == 1
+    reported = {row[1:] for row in audit.load_findings(history["reloaded"]).collect()}
+    assert {
+        ("accidents", 9, "place_id", "404", "broken_reference", 1),
+        ("accident_victims", 77, "accident_id", "77", "broken_reference", 1),
+        ("accident_layouts", -1, "layout", "Reta", "broken_reference", 2),
+        ("accidents", 30, "accident_date", "1970-01-01", "quarantined", 1),
+    } <= reported
+    assert ("accident_victims", 10, "accident_id") not in {finding[:3] for finding in reported}
+
+
+def test_drift_tells_what_an_increment_would_add_from_what_needs_a_reload(spark, history, tmp_path):
+    amended = [accident(-1, place_id=2, cause=None), accident(5), accident(10, vehicles=3), accident(12)]
+    found = find_drift(source_with(spark, tmp_path / "amended", [*amended, ACCIDENTS[3]], "new"), history["finished"])
+    assert sorted(found.collect()) == [
+        (5, "missing", None, True),
+        (9, "surplus", None, True),
+        (10, "changed", "accident_date,place,vehicles", True),
+        (12, "missing", None, False),
+    ]
+
+
+def test_reloading_one_system_keeps_and_documents_the_others(spark, history, earlier, later, tmp_path):
+    shutil.copytree(history["reloaded"].root.removeprefix("file:"), tmp_path / "copy")
+    store = Store(spark, str(tmp_path / "copy"))
+    loads.add_source_system(earlier, store, "files")
+    systems = store.read(DICT_ENTRIES).where("kind = 'system'").collect()
+    assert {entry.name for entry in systems} == {"database", "files"}
+
+    loads.finish_increment(store)
+    of_files = mart.facts_with_layouts(store, "source_system = 'files'").toArrow()
+    summary = loads.initial_load(later, store, "database")
+    assert (summary.accidents_read, summary.quarantined, summary.facts, summary.bridge_rows) == (5, 1, 4, 3)
+    assert_same(mart.facts_with_layouts(store, "source_system = 'files'"), of_files)
+    stored = [store.read(table).count() for table in (*tables.OCCURRENCE_TABLES, *tables.FACT_TABLES)]
+    assert of_files.num_rows == 2 and stored == [4 + 2, 2 + 1, 3 + 2, 4 + 2, 3 + 2]
+
+
+def test_every_written_table_is_documented_and_every_algorithm_names_real_code(history):
+    entries, _ = describe_warehouse(["database"])
+    written = {name for version in history.values() for name in version.locations() if not name.startswith("dict_")}
+    assert written == {entry["name"] for entry in entries if entry["kind"] == "dw_table"}
+    assert all(callable(resolve_name(entry["code_ref"])) for entry in entries if entry["kind"] == "algorithm")
 
 
 def test_a_load_does_not_start_while_another_runs(store, later):

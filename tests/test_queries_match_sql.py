@@ -18,6 +18,9 @@ FREE_KEYS = {
     "bootstrap_if_empty": {"clusters": ["facts"], "rules": ["facts"]},
 }
 
+# Between them, these take every join of the ingest, the initial load and the lineage listing.
+AT_SCALE = ("ingest_yearly_files", "initial_warehouse_load", "corporate_load_findings", "lineage_listing")
+
 
 def statement_of(query) -> str | None:
     module = import_module(query.__module__.replace(".queries", ".duckdb_sql"))
@@ -29,6 +32,11 @@ def results(request, spark, folders):
     yield from start_selected(request, spark, folders)
 
 
+@pytest.fixture(scope="module")
+def unbroadcast_results(request, unbroadcast, folders):
+    yield from start_selected(request, unbroadcast, folders)
+
+
 @pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if statement_of(query)])
 def test_query_matches_its_sql(results, folders, query, tables):
@@ -39,3 +47,10 @@ def test_query_matches_its_sql(results, folders, query, tables):
         assert_one_to_one(rows, key, columns)
     generated = [key for key in keys if key.endswith("_key")]
     assert all(value is None or value > 0 for key in generated for value in rows[key].to_pylist())
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("query", [named_queries()[name] for name in AT_SCALE])
+def test_query_matches_its_sql_without_broadcasts(unbroadcast_results, folders, query, tables):
+    expected = run_sql(statement_of(query), folders[tables])
+    assert_same(unbroadcast_results[query, tables].result(), expected, free=FREE_KEYS.get(query.__name__, {}))

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.plans.dashboard.queries import cluster_risk_card
+from roadledger.plans.dashboard.duckdb_sql import CARDS_OF_GIVEN_CLUSTERS
+from roadledger.plans.dashboard.queries import cluster_cards_after_mining, cluster_risk_card
 from roadledger.plans.dictionary.queries import record_load_lineage
 from roadledger.plans.mining import duckdb_sql as mining_sql
 from roadledger.plans.mining import queries as mining
@@ -14,7 +15,7 @@ from roadledger.plans.mining.profiles import FEATURES
 from roadledger.plans.quality import duckdb_sql as quality_sql
 from roadledger.plans.quality import queries as quality
 from roadledger.plans.warehouse.duckdb_sql import INITIAL_WAREHOUSE_LOAD
-from roadledger.plans.warehouse.tables import CORPORATE, STAR
+from roadledger.plans.warehouse.tables import ALL, STAR
 from tests import brute_force
 from tests.background import start_selected
 from tests.compare import assert_same, run_sql
@@ -146,6 +147,13 @@ def test_clusters_are_ranked_by_lethality(rows, tables):
     assert lethality.pct.is_monotonic_decreasing
 
 
+@of(cluster_cards_after_mining)
+def test_the_cards_follow_from_the_published_clusters(rows, sql):
+    cities = sql("SELECT state, city, cluster_id FROM result WHERE row_kind = 'city'", result=rows)
+    assert_well_chosen(points_of(sql, 2024), in_city_order(cities).cluster_id)
+    assert_same(rows, sql(CARDS_OF_GIVEN_CLUSTERS, clustered=cities))
+
+
 @of(mining.approx_silhouette)
 def test_silhouettes_of_small_segments_are_exact(rows, sql):
     assert_same(rows, sql(mining_sql.TRUE_SEGMENT_SILHOUETTES))
@@ -175,7 +183,7 @@ def test_distinct_counts_are_within_five_percent(rows, sql, truth):
 @of(record_load_lineage)
 def test_the_load_documents_every_field_one_step_back(rows, sql):
     edges = rows.to_pandas()
-    declared = {(table.name, column) for table in (*CORPORATE, *STAR) for column in table.columns}
+    declared = {(table.name, column) for table in ALL for column in table.columns}
     assert set(zip(edges.target_table, edges.target_field, strict=True)) == declared
     in_star = edges.target_table.isin([table.name for table in STAR])
     assert edges.origin[in_star].str.startswith("DW: ").all()
@@ -185,3 +193,5 @@ def test_the_load_documents_every_field_one_step_back(rows, sql):
     states = sql(INITIAL_WAREHOUSE_LOAD)["state"]
     assert (place.origin, place.role) == ("DW: occurrences.place_key", "FK")
     assert (place.stored_rows, place.filled_rows) == (len(states), len(states) - states.null_count)
+    source_id = edges.query("target_table == 'occurrences' and target_field == 'source_id'")
+    assert set(source_id.origin) == {"Transacional: accidents.accident_id", "DW: staged_accidents.accident_id"}
