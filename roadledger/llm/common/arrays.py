@@ -23,14 +23,6 @@ def places_in(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of 64-bit integers: the output function of SplitMix64."""
-    values = values.astype(np.uint64)
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return (values ^ (values >> 31)).view(np.int64)
-
-
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of an Arrow column, copied only where its layout demands it."""
     return values.to_numpy(zero_copy_only=False)

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadledger.functions.sql import named
-from roadledger.llm.common.arrays import scramble, to_numpy
+from roadledger.llm.common.arrays import to_numpy
 from roadledger.llm.common.tables import stored
 from roadledger.operators.joins import lookup
+from roadledger.operators.sampling import scramble
 
 LINKS_PER_TASK = 1_000_000
 
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links, rounds = stored(links.select("node", "other")), []
     while count := links.count():
         contract = partial(_contract, round_no=len(rounds), most_links=links_per_task)
-        roots = links.coalesce(math.ceil(count / links_per_task)).mapInArrow(contract, "node long, root long, draw long")
+        shares = links.coalesce(math.ceil(count / links_per_task))
+        roots = shares.mapInArrow(contract, "node long, root long, draw long")
         by_draw = "OVER (PARTITION BY node ORDER BY draw)"
         met = stored(
             roots.selectExpr("node", "root", f"first(root) {by_draw} AS label", f"row_number() {by_draw} AS turn")

@@ -37,7 +37,7 @@ class IndexSettings:
 
     Attributes:
         similarity: The least cosine of a link.
-        recall: The share of pairs at exactly that cosine which the index is tuned to find; it finds more of closer ones.
+        recall: The share of pairs at exactly that cosine which the index is tuned to find; closer ones fare better.
         sample_size: The most vectors from which the codes are learned. Every vector is indexed.
         tile_side: Buckets with more vectors than this are split among tasks.
     """

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.sql import named
-from roadledger.llm.common.arrays import lists_of, owners_of, places_in, scramble, structs_of
+from roadledger.llm.common.arrays import lists_of, owners_of, places_in, structs_of
 from roadledger.llm.common.tables import join_picked, stored
 from roadledger.llm.common.texts import Phrases, Texts, text_function
 from roadledger.operators.joins import lookup
+from roadledger.operators.sampling import scramble
 
 MAX_EDITS = 1
 MIN_WORDS = 8

@@ -46,7 +46,8 @@ class BoostedTrees:
         for _ in range(settings.trees):
             chances = 1 / (1 + np.exp(-margins))
             usable = random.permutation(len(bins))[: max(round(settings.feature_share * len(bins)), 1)]
-            chosen, last_bins, leaves, reached = _grow(bins[usable], chances - labels, chances * (1 - chances), settings)
+            slopes, curvatures = chances - labels, chances * (1 - chances)
+            chosen, last_bins, leaves, reached = _grow(bins[usable], slopes, curvatures, settings)
             trees.append((usable[chosen], edges[usable[chosen], last_bins], leaves))
             margins += leaves[reached]
         return cls(base, *map(np.array, zip(*trees)))
@@ -62,7 +63,7 @@ class BoostedTrees:
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """``BINS`` rising upper edges, midway between values. They follow the distinct values, as most features are sparse."""
+    """``BINS`` rising upper edges, spread evenly over the distinct values, since most features are mostly zero."""
     distinct = np.unique(values).astype(np.float64)
     between = (distinct[1:] + distinct[:-1]) / 2
     if len(between) >= BINS:

@@ -71,7 +71,11 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, separator_id: int = SEPARATOR_ID, seed: int = 0
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    capacity: int = CAPACITY,
+    separator_id: int = SEPARATOR_ID,
+    seed: int = 0,
 ) -> DataFrame:
     """The pieces from ``cut_documents``, placed in sequences by ``place_pieces``; none for an empty table."""
     pieces = cut_documents(documents, tokenizer, capacity, separator_id)

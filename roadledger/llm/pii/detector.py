@@ -39,7 +39,7 @@ class PiiDetector:
     thresholds: dict[str, float]
 
     def spans(self, text: Column | str) -> Column:
-        """The ``kind``, ``start`` and ``end`` of all personal data in a whole text, in the order of ``KINDS``, then start.
+        """The ``kind``, ``start`` and ``end`` of all personal data in a whole text, by ``KINDS`` and then start.
 
         Positions are code points, with the end excluded. The base spans all stay, even where two kinds overlap. Of the
         candidates that reach their threshold, the likeliest go first, then the longest, then the leftmost, and each is

@@ -33,7 +33,9 @@ class Case(NamedTuple):
 
 
 _HANDLE = "{l3-8}|{l3-6}.{l4-8}|{l4-7}{d2}"
-_PHONES = "({n1}{d2}) {n1}{d2}-{d4}|{n1}{d2}-{d3}-{d4}|{n1}{d2}.{d3}.{d4}|0{n1} {d2} {d2} {d2} {d2}|(0{n1}{d1-2}) {d6-7}"
+_PHONES = (
+    "({n1}{d2}) {n1}{d2}-{d4}|{n1}{d2}-{d3}-{d4}|{n1}{d2}.{d3}.{d4}|0{n1} {d2} {d2} {d2} {d2}|(0{n1}{d1-2}) {d6-7}"
+)
 _BARE_NUMBERS = "{d7-12}|0{n1}{d1-2} {d6-8}|0{n1}{d2}/{d7}|{n1}{d2} {d3} {d3}|{n1}{d2}-{d4}|{d9}|{d3} {d2} {d4}"
 _CARDS = "37{d13}|34{d2} {d6} {d5}|37{d2}-{d6}-{d5}|4{d12}|36{d12}|4{d3}.{d4}.{d4}.{d4}|4{d15}|5{n1}{d2} {d4} {d4} {d4}"
 _ACCOUNTS = "DE{d20}|DE{d2} {d4} {d4} {d4} {d4} {d2}|FR{d25}|ES{d2} {d4} {d4} {d4} {d4} {d4}|GB{d2}{L4}{d14}"
@@ -51,8 +53,16 @@ CASES = (
         ),
     ),
     Case("spelled_email", "email: |e-mail |my email is ", "{l3-6}.{l4-8} at {l5-9}.com|{l4-7}{d2} at {l5-9}.org"),
-    Case(None, "||see the |it is ", "{l3-9} at {l5-9}.com|{l3-9} at www.{l5-9}.org|{l2-9} at {l2-9}.{l2-8}|{l5} at {d2}.{d2}"),
-    Case("ipv6", "||client |login from |IP: |address ", "2001:{x3-4}:{x4}:{x1-4}:{x4}:{x4}:{x3}:{x4}|2{x3}:{x3-4}::{x1-4}"),
+    Case(
+        None,
+        "||see the |it is ",
+        "{l3-9} at {l5-9}.com|{l3-9} at www.{l5-9}.org|{l2-9} at {l2-9}.{l2-8}|{l5} at {d2}.{d2}",
+    ),
+    Case(
+        "ipv6",
+        "||client |login from |IP: |address ",
+        "2001:{x3-4}:{x4}:{x1-4}:{x4}:{x4}:{x3}:{x4}|2{x3}:{x3-4}::{x1-4}",
+    ),
     Case(None, "||at |time |client |ratio ", "{d2}:{d2}:{d2}|{d1}:{d2}:{d2}|{d1-2}:{d1}:{d1}|{d2}:{d2}:{d2}:{d3}|::1"),
     Case("other_card", "||card |card number: |paid with |Karte |carte |tarjeta ", _CARDS),
     Case(None, "|||card |order |tracking ", _CARDS),
@@ -76,7 +86,11 @@ CASES = (
     Case("secret", 'password=|password: |pwd=|passphrase = "', "{L1}{l4-8}{d2-4}|{a8-14}{d1}|{l4-7}{d1-3}!{l2}"),
     Case(None, "password: |key: |token = |secret: ", "{l6-10}|{L1}{l5-9}|********|<{l6-9}>|${L6-9}|{l4}.{l6}()"),
     Case(None, "|||commit |sha256: |md5 |checksum = |build |/{l5}/|id=", _CODES + "|{x8}-{x4}-{x4}-{x4}-{x12}"),
-    Case(None, "||see |the key ", "{L16-30}|{l5}-{l7}-{l4}{d1}|{l6}_{l8}_v{d1}|{l4}/{l7}{d1}/{l6}|{L1}{l7}{L1}{l8}{d1-2}"),
+    Case(
+        None,
+        "||see |the key ",
+        "{L16-30}|{l5}-{l7}-{l4}{d1}|{l6}_{l8}_v{d1}|{l4}/{l7}{d1}/{l6}|{L1}{l7}{L1}{l8}{d1-2}",
+    ),
 )
 
 

@@ -82,7 +82,11 @@ CANDIDATE_FINDERS = (
     ),
     Finder("ipv6", ":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Finder("other_card", "[0-9]([ -]?[0-9]){12}", r"(?<!\w)[0-9]{13,19}(?!\w)"),
-    Finder("other_card", "[0-9]([ .-]?[0-9]){12}", r"(?<!\w)[0-9]{4}([ .-])(?:[0-9]{6}|[0-9]{4}\1[0-9]{4})\1[0-9]{4,5}\b"),
+    Finder(
+        "other_card",
+        "[0-9]([ .-]?[0-9]){12}",
+        r"(?<!\w)[0-9]{4}([ .-])(?:[0-9]{6}|[0-9]{4}\1[0-9]{4})\1[0-9]{4,5}\b",
+    ),
     Finder(
         "local_phone",
         "[0-9]([ ()./-]{0,2}[0-9]){6}",

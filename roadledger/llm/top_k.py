@@ -40,12 +40,12 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` has a ``query_id`` and ``candidates`` a ``vec_id``, and both an integer ``vector``. A query is not scored
-    against the candidate with its own id. Ranks start at 1, and ties go to the lower ``vec_id``.
+    ``queries`` has a ``query_id`` and ``candidates`` a ``vec_id``, and both an integer ``vector``. A query is not
+    scored against the candidate with its own id. Ranks start at 1, and ties go to the lower ``vec_id``.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with zeros. Scores are
-    exact, and one beyond the range of a long counts as the nearest long. Of rows with one id, that with the least vector
-    counts. Other columns are ignored, and an empty table on either side gives no rows.
+    exact, and one beyond the range of a long counts as the nearest long. Of rows with one id, that with the least
+    vector counts. Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be at least 1")

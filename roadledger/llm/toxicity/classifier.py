@@ -38,7 +38,7 @@ class ToxicityClassifier:
         return F.lit(0.0) if self.trees is None else text_function(self._scores, "double")(text)
 
     def drop_toxic(self, documents: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-        """The documents, with all their columns, whose ``text`` scores below ``reject_from``. Each row is on its own."""
+        """The documents, with all their columns, whose ``text`` scores below ``reject_from``; repeats fare alike."""
         return documents.where(self.score("text") < reject_from)
 
     def _scores(self, strings: pa.StringArray) -> pa.Array:

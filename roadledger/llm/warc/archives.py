@@ -74,8 +74,9 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
     payloads = payloads.selectExpr("*", "unhex(sha1(payload)) AS digest")
-    copies = payloads.where(f"length(payload) >= {min_revisit_bytes}").groupBy("digest")
-    originals = stored(copies.agg(*named(original="max(page_id)", copies="count(*)")).where("copies > 1").drop("copies"))
+    large = payloads.where(f"length(payload) >= {min_revisit_bytes}")
+    groups = large.groupBy("digest").agg(*named(original="max(page_id)", copies="count(*)"))
+    originals = stored(groups.where("copies > 1").drop("copies"))
     captures = lookup(payloads, originals, "digest", spread_by="page_id").selectExpr(
         "page_id", "url", "digest", "payload", "IF(page_id <=> original, NULL, original) AS original"
     )
@@ -93,9 +94,9 @@ def write_archives(
 def read_records(spark: SparkSession, location: str, keep_payloads: bool = True) -> DataFrame:
     """One row for each record of the ``.warc`` and ``.warc.gz`` files under ``location``, each smaller than 2 GB.
 
-    For an HTTP message, ``http_line`` is its first line, ``block_fields`` its headers and ``payload`` its body. Any other
-    block is the payload, and if it is a list of fields it also gives ``block_fields``. ``payload_bytes`` and the base32
-    SHA-1 ``payload_digest`` are measured on what was read, also if ``keep_payloads`` is off and the payload null.
+    For an HTTP message, ``http_line`` is its first line, ``block_fields`` its headers and ``payload`` its body. Any
+    other block is the payload, and if it is a list of fields it also gives ``block_fields``. ``payload_bytes`` and the
+    base32 SHA-1 ``payload_digest`` are measured on what was read, also if the payload itself is not kept.
 
     A record without an id gets one from its ``file`` and ``record_no``. Where a file is cut short or corrupt, the
     records before stay, and one of the type ``damaged`` follows with the ``error`` among its ``other_fields``.
@@ -116,7 +117,9 @@ def read_records(spark: SparkSession, location: str, keep_payloads: bool = True)
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORDS))
 
 
-def _capture(page_id: int | None, url: str | None, digest: bytes, payload: bytes, original: int | None, date: str) -> bytes:
+def _capture(
+    page_id: int | None, url: str | None, digest: bytes, payload: bytes, original: int | None, date: str
+) -> bytes:
     def record_id(role: str, page: int | None = page_id) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page}/{digest.hex()}/{role}').urn}>"
 

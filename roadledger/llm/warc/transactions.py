@@ -17,15 +17,15 @@ _IS_REPLY = one_of("record_type", REPLY_TYPES)
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One nested row for each capture among the ``records`` from ``read_records``, in whichever files its parts lie.
 
-    A row has the ``capture_id``, which is its reply's record id, its ``target_uri`` and ``date``, the records ``request``
-    and ``response``, and the arrays ``metadata`` and ``others``, the last for further requests and any other type.
+    A row has the ``capture_id``, which is its reply's record id, its ``target_uri`` and ``date``, the ``request`` and
+    the ``response``, and the arrays ``metadata`` and ``others``, the last for further requests and any other type.
 
     Links count in both directions and through other records, since crawlers differ in which record names which. A
     record joins the nearest reply, and of equally near ones that with the least id. If it reaches none, it is filed
     under the least id that it names, else its own, in a row whose response is null. A record that was stored twice is
     there twice, the later one among the ``others``. So no record is lost.
 
-    A capture of over ``records_per_row`` records goes on in further rows, told apart by ``part``; the reply is in part 0.
+    A capture of over ``records_per_row`` records goes on in further rows; the reply is in ``part`` 0.
     """
     records = stored(records)
     wrapped = records.selectExpr("record_id", "record_type", "concurrent_to", "struct(*) AS record")
@@ -41,7 +41,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     )
     earlier, later = (f"struct({side}.file, {side}.record_no)" for side in ("one", "other"))
     in_file_order = f"(one, other) -> int({earlier} > {later}) - int({earlier} < {later})"
-    gathered = spread.groupBy("capture_id", "part").agg(*named(all=f"array_sort(collect_list(record), {in_file_order})"))
+    ordered = f"array_sort(collect_list(record), {in_file_order})"
+    gathered = spread.groupBy("capture_id", "part").agg(*named(all=ordered))
     sorted_out = gathered.selectExpr(
         "*",
         f"filter(all, each -> {one_of('each.record_type', REPLY_TYPES)}) AS replies",
@@ -61,7 +62,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
 
 def _nearest_replies(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each ``record_id`` that is no reply but reaches one, searching outwards from all replies."""
+    """The ``capture_id`` of each ``record_id`` that is no reply but reaches one, found outwards from all replies."""
     stated = records.selectExpr("record_id", "explode(concurrent_to) AS neighbour")
     links = stated.union(stated.select("neighbour", "record_id"))
     waiting = records.where(f"NOT {_IS_REPLY}").select("record_id").distinct()

@@ -50,7 +50,8 @@ def test_nothing_is_joined_across_texts():
 def test_characters_of_all_scripts_are_split_as_in_the_library():
     text = "".join(f"a{chr(code)}1{chr(code)}!" for code in range(0x1FC00) if not 0xD800 <= code < 0xE000)
     starts = bpe.word_starts(Texts.of(pa.array([text])), np.empty((0, 2), np.int64))
-    assert np.diff(starts).tolist() == [len(word) for word, _ in library_tokenizer().pre_tokenizer.pre_tokenize_str(text)]
+    words = library_tokenizer().pre_tokenizer.pre_tokenize_str(text)
+    assert np.diff(starts).tolist() == [len(word) for word, _ in words]
 
 
 def test_arbitrary_ids_decode_as_in_the_library():
@@ -72,7 +73,7 @@ def test_the_query_on_the_given_documents(spark, folders, given_texts):
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS), (None, "a <|endoftext|> b"), (20, "same"), (20, "same"), (21, "long text " * 300_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "a <|endoftext|> b"), *[(20, "same")] * 2, (21, "long text " * 300_000)]
     found = queries.token_round_trip(spark, write_tables(tmp_path, documents=rows)).collect()
     assert found == [expected_row(*row) for row in rows]
     assert queries.token_round_trip(spark, write_tables(tmp_path, documents=[])).collect() == []

@@ -23,9 +23,9 @@ def test_components_of_a_scattered_chain_a_hub_and_pairs(unbroadcast):
     assert sorted(found.collect()) == sorted(least_reachable({end for link in links for end in link}, links).items())
 
 
-@pytest.mark.parametrize("resident", [None, "is_resident"])
+@pytest.mark.parametrize("resident", [None, "at_home"])
 def test_a_crowded_bucket_is_split_and_each_pair_meets_once(spark, resident):
-    entries = spark.range(330).selectExpr("IF(id < 300, 0, id % 7) AS bucket", "id AS node", "id % 3 = 0 AS is_resident")
+    entries = spark.range(330).selectExpr("IF(id < 300, 0, id % 7) AS bucket", "id AS node", "id % 3 = 0 AS at_home")
     tiles = defaultdict(list)
     for row in deal_into_tiles(entries, resident, side=40).collect():
         tiles[row.bucket, row["_tile"]].append(row)
@@ -42,7 +42,7 @@ def test_a_crowded_bucket_is_split_and_each_pair_meets_once(spark, resident):
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_partitions(spark):
-    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 20 THEN 'rare' WHEN id < 2000 THEN 'a' ELSE 'b' END AS kind")
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 20, 'rare', IF(id < 2000, 'a', 'b')) AS kind")
     sample = bounded_sample(rows, "id", 500, "kind").collect()
     shares = Counter(row.kind for row in sample)
     assert len(sample) == 500 and shares["rare"] == 20 and abs(shares["a"] - shares["b"]) < 80
@@ -60,4 +60,4 @@ def test_a_full_key_filter_changes_no_result(unbroadcast, monkeypatch, filter_wo
     monkeypatch.setattr(tables, "MAX_FILTER_WORDS", filter_words)
     rows = unbroadcast.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     joined = tables.join_picked(rows, unbroadcast.range(0, 3000, 10).toDF("key"), "key", spread_by="id")
-    assert sorted(row.id for row in joined.collect()) == [each for each in range(3000) if each % 3 == 0 or each % 10 == 0]
+    assert sorted(row.id for row in joined.collect()) == sorted({*range(0, 3000, 3), *range(0, 3000, 10)})

@@ -27,7 +27,7 @@ def brute_force(texts: dict[int, str], max_edits: int = 1, min_words: int = 8) -
         if words in seen or len(words) < min_words:
             return words in seen
         own, lengths = set(words), range(max(len(words) - max_edits, min_words), len(words) + max_edits + 1)
-        earlier = (other for length in lengths for other, has in by_length.get(length, ()) if len(own - has) <= max_edits)
+        earlier = (other for size in lengths for other, has in by_length.get(size, ()) if len(own - has) <= max_edits)
         return any(edit_distance(words, other) <= max_edits for other in earlier)
 
     for doc_id, text in sorted(texts.items()):
@@ -75,7 +75,7 @@ def test_randomly_edited_lines(unbroadcast, max_edits, min_words):
 
 def test_a_template_in_every_document_and_a_very_long_line(unbroadcast):
     long_line = prose(random.Random(0), 60_000)
-    texts = {key: f"posted by user{key} in the forum for road safety\nown {key}\nall rights reserved" for key in range(3000)}
+    texts = {key: f"posted by user{key} in the road safety forum\nown {key}\nrights reserved" for key in range(3000)}
     texts |= {5000: long_line, 5001: f"{long_line} more", 5002: f"two {long_line} others"}
     found = outcome(remove_repeated_lines(documents(unbroadcast, texts.items())))
     expected = {key: (f"own {key}", [0, 2]) for key in range(1, 3000)} | {5001: ("", [0])}

@@ -69,7 +69,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = documents(spark, [(1, " a" * 4), (1, " a" * 4), (2, " b" * 3), (3, " c" * 10)])
     sequences = assemble_sequences(pack_documents(rows, Tokenizer(spark), capacity=12), capacity=12, padding_id=300)
     a, b, c = library_ids(" a b c")
-    assert [(row.doc_ids, row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(sequences.collect())] == [
+    in_order = sorted(sequences.collect())
+    assert [(row.doc_ids, row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in in_order] == [
         ([3], [0], [c] * 10 + [1, 300]),
         ([1, 1], [0, 5], [a, a, a, a, 1] * 2 + [300, 300]),
         ([2], [0], [b, b, b, 1]),

@@ -111,7 +111,7 @@ def test_the_query_on_the_given_documents(spark, folders, given_texts):
         base, row = plain_spans(text), found[doc_id]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(span.kind == kind for span in base) for kind in BASE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span.kind == kind for span in base) for kind in BASE_KINDS)
         assert not row.spans or re.search("[0-9@]|AKIA", text)
 
 

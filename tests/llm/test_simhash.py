@@ -62,5 +62,6 @@ def test_odd_texts_and_large_groups_of_copies(unbroadcast, tmp_path):
 def test_dropping_with_null_ids_repeated_rows_and_no_rows(spark):
     rows = documents(spark, [(1, "a"), (1, "a"), (2, "A"), (2, "A"), (None, "a"), (None, "b"), (3, None), (4, "")])
     kept = drop_near_duplicates(rows)
-    assert kept.columns == rows.columns and sorted(str(row.doc_id) for row in kept.collect()) == "1 1 3 None None".split()
+    assert kept.columns == rows.columns
+    assert sorted(str(row.doc_id) for row in kept.collect()) == "1 1 3 None None".split()
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -14,11 +14,10 @@ def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     def score(one: int, other: int) -> int:
         return min(max(sum(a * b for a, b in zip(vectors[one], vectors[other])), -(2**63)), 2**63 - 1)
 
-    return [
-        (query, rank, other, score(query, other))
-        for query in sorted(vectors)
-        for rank, other in enumerate(sorted(vectors.keys() - {query}, key=lambda each: (-score(query, each), each))[:k], 1)
-    ]
+    def best(query: int) -> list[int]:
+        return sorted(vectors.keys() - {query}, key=lambda other: (-score(query, other), other))[:k]
+
+    return [(one, rank, other, score(one, other)) for one in sorted(vectors) for rank, other in enumerate(best(one), 1)]
 
 
 def search(spark, rows: list[tuple], **options) -> list[tuple]:
@@ -41,7 +40,7 @@ def test_many_blocks_with_ties_and_negative_scores(unbroadcast, lists, spread):
 
 @pytest.mark.parametrize("size", [2**29, 2**62])
 def test_large_components_are_scored_exactly(spark, size):
-    vectors = {1: [size, 1], 2: [size, 2], 3: [size, 3], 4: [-size, -size], 5: [1, 1], 6: [size, size], 7: [size, size - 1]}
+    vectors = dict(enumerate([[size, 1], [size, 2], [size, 3], [-size, -size], [1, 1], [size, size], [size, size - 1]]))
     assert search(spark, list(vectors.items()), k=4) == brute_force(vectors, 4)
 
 
@@ -51,6 +50,7 @@ def test_null_and_repeated_rows(spark):
 
 
 def test_the_query_rounds_down_and_leaves_out_broken_vectors(spark, tmp_path):
-    rows = [(0, [0.5, 1]), (1, [-0.0001, 0]), (100, None), (200, [float("nan"), 1]), (3, [float("inf"), 1]), (4, [None, 1])]
-    assert queries.nearest_by_inner_product(spark, write_tables(tmp_path, embeddings=rows)).collect() == [(0, 1, 1, -512)]
+    broken = [(100, None), (200, [float("nan"), 1]), (3, [float("inf"), 1]), (4, [None, 1])]
+    folder = write_tables(tmp_path, embeddings=[(0, [0.5, 1]), (1, [-0.0001, 0]), *broken])
+    assert queries.nearest_by_inner_product(spark, folder).collect() == [(0, 1, 1, -512)]
     assert queries.nearest_by_inner_product(spark, write_tables(tmp_path, embeddings=[])).collect() == []

@@ -32,7 +32,8 @@ def is_held_out(doc_id: int) -> bool:
 
 
 def test_lexicon_densities_see_through_disguises():
-    found = features_of("what an IDIOT here", "what an 1d!0t here", "what an idiooot!!! here", "gr4fnix wyxelim a b", "")
+    insults = (f"what an {word} here" for word in ("IDIOT", "1d!0t", "idiooot!!!"))
+    found = features_of(*insults, "gr4fnix wyxelim a b", "")
     assert found["insults_density"] == [0.25, 0.25, 0.25, 0, 0]
     assert found["disguised_rate"] == [0, 0.25, 0.25, 0.25, 0]
     assert (found["word_over_0.9_density"][3], found["term_over_0.9_density"][3]) == (0.25, 0.5)
@@ -55,7 +56,8 @@ def test_held_out_quality_on_the_given_documents(spark, folders):
     found = by_id(queries.toxicity_scores(spark, folders["given"]))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values())
     assert all(row.held_out == is_held_out(doc_id) for doc_id, row in found.items())
-    labels = [row for row in pq.read_table(f"{folders['given']}/labels.parquet").to_pylist() if is_held_out(row["doc_id"])]
+    known = pq.read_table(f"{folders['given']}/labels.parquet").to_pylist()
+    labels = [row for row in known if is_held_out(row["doc_id"])]
     true, predicted = np.array([(row["toxic"], found[row["doc_id"]].predicted) for row in labels]).T
     assert 2 * (true & predicted).sum() / (true.sum() + predicted.sum()) > 0.8
 

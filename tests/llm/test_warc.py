@@ -42,26 +42,29 @@ def test_the_query_on_the_given_pages(spark, folders):
 @pytest.mark.parametrize("copies", [0, 300])
 def test_revisits_and_odd_pages(unbroadcast, tmp_path, copies):
     pages = [(key, f"http://example.org/{key}", "same" if key % 3 else f"own {key}") for key in range(copies)]
-    odd = [(-1, None, None), (-2, "", ""), (-3, "http://a/\r\nX: y é", IMITATION), (-4, "x", IMITATION), (-4, "x", IMITATION)]
+    odd = [(-1, None, None), (-2, "", ""), (-3, "http://a/\r\nX: y é", IMITATION), *[(-4, "x", IMITATION)] * 2]
     pages += odd if copies else []
     found = queries.archived_pages(unbroadcast, write_tables(tmp_path, pages=pages)).collect()
     assert sorted(row[:5] for row in found) == expected_rows(pages)
 
 
 def test_files_are_gzipped_record_by_record_and_payloads_come_back_whole(spark, tmp_path):
-    pages = [(1, "https://example.org/a?b=c#d", IMITATION), (2, "http://example.org", "é" * 3_000_000), (None, None, "x")]
+    pages = [(1, "https://example.org/a?b=c#d", IMITATION), (2, "http://a.example", "é" * 3_000_000), (None, None, "x")]
     write_archives(queries.read_table(spark, write_tables(tmp_path, pages=pages), "pages"), str(tmp_path / "out"))
     rest, members = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")), []
     while rest:
         members.append((member := zlib.decompressobj(31)).decompress(rest))
         assert member.eof
         rest = member.unused_data
-    assert len(members) == 9 and all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in members)
+    assert len(members) == 9
+    assert all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in members)
 
     captures = assemble_captures(read_records(spark, str(tmp_path / "out"))).collect()
     found = {row.metadata[0].block_fields.get("page-id"): row for row in captures}
-    assert {key: row.response.payload.decode() for key, row in found.items()} == {"1": IMITATION, "2": pages[1][2], None: "x"}
-    assert (found["1"].request.http_line, found["1"].request.block_fields) == ("GET /a?b=c HTTP/1.1", {"host": "example.org"})
+    payloads = {key: row.response.payload.decode() for key, row in found.items()}
+    assert payloads == {"1": IMITATION, "2": pages[1][2], None: "x"}
+    assert found["1"].request.http_line == "GET /a?b=c HTTP/1.1"
+    assert found["1"].request.block_fields == {"host": "example.org"}
     assert found["1"].target_uri == pages[0][1] and found["1"].response.http_line == "HTTP/1.1 200 OK"
 
 
@@ -73,7 +76,8 @@ def test_records_are_joined_whichever_way_they_point_and_wherever_they_lie(unbro
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = assemble_captures(read_records(unbroadcast, str(tmp_path)))
-    members = captures.select("capture_id", *(f"{part}.record_id" for part in ("request", "response", "metadata", "others")))
+    parts = ("request", "response", "metadata", "others")
+    members = captures.select("capture_id", *(f"{part}.record_id" for part in parts))
     assert {key: row[1:] for key, row in by_id(members).items()} == {
         "r1": ("q1", "r1", ["m1"], ["q1"]),
         "r2": ("q2", "r2", ["m2"], []),
@@ -94,7 +98,7 @@ def test_a_huge_capture_goes_on_in_further_rows_and_damage_is_reported(spark, tm
 
 
 # Each ending is corrupt on purpose.
-@pytest.mark.parametrize("ending", [b"junk", gzip.compress(record("request", "b"))[:-12], gzip.compress(b"junk\r\n\r\n")])
+@pytest.mark.parametrize("ending", [b"junk", gzip.compress(record("request", "b"))[:-12], gzip.compress(b"x\r\n\r\n")])
 def test_records_before_damage_are_kept(ending):
     records = parse_archive(memoryview(gzip.compress(record("response", "a", block="body")) + ending))
     assert next(records).block == b"body"
