@@ -5,6 +5,8 @@ stage before it kept. All but the last return the columns that they were given.
 becomes of null, empty and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from roadledger.llm.pii.detector import default_detector
 from roadledger.llm.queries import read_table, training_labels
 from roadledger.llm.simhash import drop_near_duplicates
 from roadledger.llm.toxicity.classifier import train_classifier
+from roadledger.session import build_session
+from roadledger.sources.scratch import scratch_scope
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.folder).write.parquet(options.output)
+
+
 def _rewritten(rows: DataFrame) -> DataFrame:
     """The documents in ``original``, with ``new_text`` and its length in place of their own where it is not null."""
     changes = {"text": F.col("new_text"), "n_chars": F.length("new_text")}
@@ -72,3 +86,7 @@ def _rewritten(rows: DataFrame) -> DataFrame:
         for field in rows.schema["original"].dataType
     ]
     return rows.select(*columns).toDF(*rows.schema["original"].dataType.names)
+
+
+if __name__ == "__main__":
+    main()
