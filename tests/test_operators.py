@@ -113,8 +113,8 @@ def test_reach_finds_the_shortest_paths_through_loops_hubs_and_long_chains(reque
 
 
 def test_the_arcs_of_a_hub_are_followed_by_all_tasks_alike(unbroadcast):
-    arcs = materialize(unbroadcast.range(110_000).selectExpr("IF(id < 100_000, 0, id) AS node", "id + 1 AS next"))
-    frontier = unbroadcast.range(60).selectExpr("id AS root", "IF(id < 50, 0, id + 100_000) AS node")
+    arcs = materialize(unbroadcast.range(110_000).selectExpr("IF(id < 100000, 0, id) AS node", "id + 1 AS next"))
+    frontier = unbroadcast.range(60).selectExpr("id AS root", "IF(id < 50, 0, id + 100000) AS node")
     followed = reachability.Fan(arcs).follow(frontier, spread_by="root")
     sizes = [size for _, size in followed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 50 * 100_000 + 10 and max(sizes) < 1.5 * sum(sizes) / 8
