@@ -27,10 +27,8 @@ class Fan:
     def __init__(self, arcs: DataFrame):
         """``arcs`` lead from a ``node`` to the ``next``. Their hubs are found once, however often they are followed."""
         self.arcs = arcs
-        self._hubs: DataFrame | None = None
-        if not is_small(arcs):
-            lanes = arcs.groupBy("node").agg(*named(lanes=f"ceil(count(*) / {LANE_ARCS})"))
-            self._hubs = materialize(lanes.where("lanes > 1"))
+        self._hubs = None if is_small(arcs) else _hubs(arcs)
+        if self._hubs is not None:
             laned = lookup(arcs, self._hubs, "node", spread_by="next")
             self._laned = materialize(laned.selectExpr(*arcs.columns, "nvl(pmod(xxhash64(next), lanes), 0) AS lane"))
 
@@ -77,6 +75,13 @@ def reach(starts: DataFrame, arcs: DataFrame) -> DataFrame:
     return union_all(pieces)
 
 
+def _hubs(arcs: DataFrame) -> DataFrame | None:
+    """Each ``node`` whose arcs need several ``lanes``, if there is any."""
+    lanes = arcs.groupBy("node").agg(*named(lanes=f"ceil(count(*) / {LANE_ARCS})"))
+    hubs = materialize(lanes.where("lanes > 1"))
+    return None if hubs.isEmpty() else hubs
+
+
 def _doubled(jumps: Fan, span: int) -> Fan:
     """From all shortest paths of up to ``span`` arcs, all those of up to twice as many."""
     longest = jumps.arcs.where(f"length = {span}").selectExpr("node AS origin", "next AS node")
