@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps skewed blocks visible to adaptive execution when there are thousands of shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load compiles some hundreds of small plans, which the next load or stream batch can then reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
