@@ -17,6 +17,7 @@ class BoostingSettings:
     Attributes:
         feature_share: The share of the features that each tree may use, so that the model rests on more than one.
         ridge: Added to the curvature of every leaf, which shrinks leaves that few rows support.
+        monotone: Whether a higher value of any feature must never lower the chance of class 1.
     """
 
     trees: int = 50
@@ -24,6 +25,7 @@ class BoostingSettings:
     learning_rate: float = 0.25
     feature_share: float = 0.5
     ridge: float = 1.0
+    monotone: bool = False
     seed: int = 0
 
 
@@ -74,24 +76,36 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 def _grow(
     bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, settings: BoostingSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One tree: each node's feature and the last bin on its left, each leaf's value, and the leaf of each row."""
-    rows = np.arange(bins.shape[1])
-    nodes, chosen, last_bins = np.zeros(len(rows), np.int64), [], []
+    """One tree: each node's feature and the last bin on its left, each leaf's value, and the leaf of each row.
+
+    A node that gains from no split takes the very last, which sends every row left. In a monotone tree, the middle
+    between the steps of a split's two sides is a ceiling for all leaves on the left and a floor for all on the right.
+    """
+    rows, nodes = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.int64)
+    floors, ceilings, chosen, last_bins = np.array([-np.inf]), np.array([np.inf]), [], []
     for level in range(settings.depth):
         cells = nodes * BINS + bins
-        left_slope, left_curvature = (
-            np.stack([np.bincount(own, weights, BINS << level).reshape(-1, BINS) for own in cells], 1).cumsum(axis=2)
-            for weights in (slopes, curvatures)
-        )
-        right_slope, right_curvature = (left[:, :, -1:] - left for left in (left_slope, left_curvature))
-        gains = left_slope**2 / (left_curvature + settings.ridge) + right_slope**2 / (right_curvature + settings.ridge)
-        feature, last_bin = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS)
+        slope, curvature = (_sums_by_side(cells, weights, 1 << level) for weights in (slopes, curvatures))
+        steps = np.clip(-slope / (curvature + settings.ridge), floors[:, None], ceilings[:, None])
+        gains = -(steps * (2 * slope + steps * (curvature + settings.ridge))).sum(axis=0)
+        is_allowed = (curvature > 0).all(axis=0) & ((steps[0] <= steps[1]) | (not settings.monotone))
+        gains[:, :-1][~is_allowed[:, :-1]] = -np.inf
+        node, best = np.arange(1 << level), gains.argmax(axis=1)
+        (feature, last_bin), sides = np.divmod(best, BINS), steps[:, node, best]
+        middles = np.where(settings.monotone & is_allowed[node, best], sides.mean(axis=0), np.nan)
+        floors = np.column_stack([floors, np.fmax(floors, middles)]).ravel()
+        ceilings = np.column_stack([np.fmin(ceilings, middles), ceilings]).ravel()
         nodes = 2 * nodes + (bins[feature[nodes], rows] > last_bin[nodes])
         chosen.append(feature)
         last_bins.append(last_bin)
-    slope, curvature = (np.bincount(nodes, weights, 1 << settings.depth) for weights in (slopes, curvatures))
-    leaves = -settings.learning_rate * slope / (curvature + settings.ridge)
-    return np.concatenate(chosen), np.concatenate(last_bins), leaves, nodes
+    return np.concatenate(chosen), np.concatenate(last_bins), settings.learning_rate * sides.T.ravel(), nodes
+
+
+def _sums_by_side(cells: np.ndarray, weights: np.ndarray, nodes: int) -> np.ndarray:
+    """The weights on the left and on the right of every split, by side, by node, and by feature and bin together."""
+    by_feature = [np.bincount(own, weights, nodes * BINS).reshape(nodes, BINS) for own in cells]
+    left = np.stack(by_feature, axis=1).cumsum(axis=2)
+    return np.stack([left, left[:, :, -1:] - left]).reshape(2, nodes, -1)
 
 
 @dataclass(frozen=True)

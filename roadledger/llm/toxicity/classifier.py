@@ -13,7 +13,7 @@ from roadledger.llm.common.arrays import lists_of, longest, matrix_of, owners_of
 from roadledger.llm.common.samples import bounded_sample, with_texts
 from roadledger.llm.common.tables import stored
 from roadledger.llm.common.texts import Texts, text_function
-from roadledger.llm.models.boosting import CalibratedTrees, fit_calibrated
+from roadledger.llm.models.boosting import BoostingSettings, CalibratedTrees, fit_calibrated
 from roadledger.llm.toxicity.features import dense_features
 from roadledger.llm.toxicity.lexicon import Lexicon, learn_lexicon
 from roadledger.sources.scratch import scratch_scope
@@ -23,6 +23,10 @@ REJECT_FROM = 0.7
 
 SIGNATURE_WORDS = 5
 
+# Left free, the trees would learn from harmless shouting that capitals excuse abuse. Many features say nearly the
+# same, and giving each tree only a few makes the model lean on all of them.
+_TREES = BoostingSettings(trees=80, depth=3, learning_rate=0.15, feature_share=0.125, monotone=True)
+
 _log = logging.getLogger(__name__)
 
 
@@ -71,7 +75,7 @@ def train_classifier(
         _log.warning("No document has a toxicity label, so none will be scored toxic.")
         return ToxicityClassifier(lexicon, None)
     features = matrix_of(described["features"], longest(described["features"]))
-    return ToxicityClassifier(lexicon, fit_calibrated(features, to_numpy(described["toxic"]))[0])
+    return ToxicityClassifier(lexicon, fit_calibrated(features, to_numpy(described["toxic"]), _TREES)[0])
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ NEARBY_WORDS = 5
 
 
 def dense_features(strings: pa.StringArray, lexicon: Lexicon) -> dict[str, np.ndarray]:
-    """Each feature's value for each text. All are 0 for an empty text."""
+    """Each feature's value for each text. All are 0 for an empty text, and higher is always more suspect."""
     tokens = Tokens.of(strings)
     words = np.maximum(tokens.counts, 1)
     by_word, by_stem = lexicon.strengths(tokens.plain), np.max([lexicon.strengths(own) for own in tokens.stems()], 0)
@@ -27,7 +27,7 @@ def dense_features(strings: pa.StringArray, lexicon: Lexicon) -> dict[str, np.nd
     lexicons |= {f"{name}_over_{tier}": own >= tier for name, own in strengths.items() for tier in TIERS}
     lexicons["abuse"] = is_abusive = is_listed | (strengths["term"] >= TIERS[1])
 
-    features = {"log_words": np.log1p(tokens.counts)}
+    features = {}
     for name, chosen in lexicons.items():
         hits = tokens.occurrences(chosen)
         count, variety = tokens.per_text(hits), tokens.per_text(tokens.without_repeats(hits))

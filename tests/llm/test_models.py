@@ -17,6 +17,16 @@ def test_boosted_trees_learn_an_interaction_and_its_true_chances():
     assert np.abs(model.chances(points[6000:]) - truth[6000:]).mean() < 0.04
 
 
+def test_monotone_trees_never_fall_as_a_feature_rises():
+    random = np.random.default_rng(5)
+    points = random.random((3000, 3)).astype(np.float32)
+    labels = (random.random(3000) < (points[:, 0] > 0.5) * np.sin(3 * points[:, 1])).astype(float)
+    model, _ = fit_calibrated(points, labels, BoostingSettings(trees=15, monotone=True))
+    raised = points + random.random((3000, 3)).astype(np.float32) * np.eye(3)[random.integers(0, 3, 3000)]
+    assert (model.chances(raised) >= model.chances(points) - 1e-12).all()
+    assert np.ptp(model.chances(points)) > 0.6
+
+
 @pytest.mark.parametrize("labels", [[0], [1], [0] * 9, [1] * 9])
 def test_one_class_alone_gives_its_own_chance(labels):
     points = np.arange(len(labels), dtype=np.float32)[:, None]
