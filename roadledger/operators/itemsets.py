@@ -1,9 +1,9 @@
-"""Exact frequent itemsets for all segments at once, in one shuffle whatever the itemsets' size.
+"""Exact frequent itemsets for all segments at once, in one pass over the baskets whatever the itemsets' size.
 
 MLlib's FP-Growth takes one data set per fit and has no size limit, and counting level by level costs a pass and a
 row for every subset of every basket. This follows the partition method of Savasere, Omiecinski and Navathe (1995):
 
-1. Each segment is cut into shards of bounded size, so that a large segment is spread over many tasks.
+1. Equal baskets are merged into one with a weight, and each segment is cut into shards of bounded size.
 2. Each shard reports its own frequent itemsets. An itemset that is frequent in the segment is so in some shard.
 3. Spark adds the reports up. An itemset that every shard reported now has its exact count.
 4. An itemset that some shards left out, and that could still be frequent, is counted again in all of them.
@@ -13,7 +13,7 @@ Shards use a lowered threshold, as in Toivonen (1996), so the last step is rarel
 Sets of up to two items, the usual request, are few enough to count them all. They are summed up inside each task of
 the scan, so no basket is shuffled or leaves the JVM.
 
-Baskets are DataFrames of ``segment``, a unique ``basket_id`` and ``basket``, an array of distinct strings.
+Baskets are DataFrames of ``segment`` and ``basket``, an array of distinct strings.
 """
 
 import math
@@ -56,12 +56,12 @@ def frequent_itemsets(
         return _count_items_and_pairs(baskets).where(wanted).where(at_least("baskets", "segment_baskets", min_support))
     shard_support = as_fraction(min_support) * LOWERED_THRESHOLD
 
-    def mine(shard: pa.Table) -> pa.Table:
-        minimum = math.ceil(shard_support * shard.num_rows)
-        return _report(shard, _extend((), sorted(_bitsets(shard, minimum).items()), minimum, max_items))
+    def mine(rows: pa.Table) -> pa.Table:
+        shard = _Shard(rows)
+        minimum = math.ceil(shard_support * shard.total)
+        return shard.report(shard.extensions((), sorted(shard.bitsets(minimum).items()), minimum, max_items))
 
-    sizes = _segment_sizes(baskets, min_baskets, shard_baskets)
-    shards = _shards(baskets, sizes)
+    shards, sizes = _in_shards(baskets, min_baskets, shard_baskets)
     tallies = materialize(_add_up(shards.groupBy("segment", "shard").applyInArrow(mine, _report_schema(shards))))
     counted = tallies.where("examined = segment_baskets")
     at_most = f"baskets + ceil({float(shard_support)!r}D * (segment_baskets - examined))"
@@ -73,8 +73,8 @@ def frequent_itemsets(
 
 def count_itemsets(baskets: DataFrame, wanted: DataFrame, shard_baskets: int = SHARD_BASKETS) -> DataFrame:
     """``baskets`` and ``segment_baskets`` for each distinct ``segment`` and ``items`` of ``wanted``, however rare."""
-    sizes = _segment_sizes(baskets, 1, shard_baskets)
-    return _count(_shards(baskets, sizes), sizes, wanted.select("segment", "items").distinct()).drop("examined")
+    shards, sizes = _in_shards(baskets, 1, shard_baskets)
+    return _count(shards, sizes, wanted.select("segment", "items").distinct()).drop("examined")
 
 
 def _count_items_and_pairs(baskets: DataFrame) -> DataFrame:
@@ -88,25 +88,24 @@ def _count_items_and_pairs(baskets: DataFrame) -> DataFrame:
     return sized.selectExpr("segment", "segment_baskets", "array_compact(array(one, other)) AS items", "baskets")
 
 
-def _segment_sizes(baskets: DataFrame, min_baskets: int, shard_baskets: int) -> DataFrame:
-    figures = named(segment_baskets="count(*)", shards=f"ceil(count(*) / {shard_baskets})")
-    sizes = baskets.groupBy("segment").agg(*figures)
-    return materialize(sizes.where(f"segment_baskets >= {min_baskets}"))
-
-
-def _shards(baskets: DataFrame, sizes: DataFrame) -> DataFrame:
-    sized = lookup(baskets, sizes, "segment", "inner", spread_by="basket_id")
-    return sized.selectExpr("segment", "segment_baskets", "pmod(xxhash64(basket_id), shards) AS shard", "basket")
+def _in_shards(baskets: DataFrame, min_baskets: int, shard_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct baskets with their ``weight`` and ``shard``, and the size and number of shards of each segment."""
+    equal = baskets.groupBy("segment", *named(basket="sort_array(basket)"))
+    merged = materialize(equal.agg(*named(weight="count(*)")))
+    figures = named(segment_baskets="sum(weight)", shards=f"ceil(count(*) / {shard_baskets})")
+    sizes = materialize(merged.groupBy("segment").agg(*figures).where(f"segment_baskets >= {min_baskets}"))
+    sized = lookup(merged, sizes, "segment", "inner", spread_by="basket")
+    return sized.selectExpr("* EXCEPT (shards)", "pmod(xxhash64(basket), shards) AS shard"), sizes
 
 
 def _count(shards: DataFrame, sizes: DataFrame, wanted: DataFrame) -> DataFrame:
-    def count(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        if not shard.num_rows or not asked.num_rows:
+    def count(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        if not rows.num_rows or not asked.num_rows:
             return pa.table({})
-        itemsets = asked["items"].to_pylist()
-        bits = _bitsets(shard, 1, {item for items in itemsets for item in items})
+        shard, itemsets = _Shard(rows), asked["items"].to_pylist()
+        bits = shard.bitsets(1, {item for items in itemsets for item in items})
         holders = (reduce(operator.and_, (bits.get(item, 0) for item in items)) for items in itemsets)
-        return _report(shard, zip(itemsets, map(int.bit_count, holders), strict=True))
+        return shard.report(zip(itemsets, map(shard.weigh, holders), strict=True))
 
     sized = lookup(wanted.select("segment", "items"), sizes, "segment", "inner", spread_by="items")
     asked = sized.selectExpr("segment AS asked_segment", "explode(sequence(0L, shards - 1)) AS asked_shard", "items")
@@ -123,34 +122,50 @@ def _report_schema(shards: DataFrame) -> str:
     return f"items array<string>, baskets bigint, examined bigint, segment {segment}, segment_baskets bigint"
 
 
-def _report(shard: pa.Table, counts: Iterator[tuple]) -> pa.Table:
-    rows = [{"items": items, "baskets": count, "examined": shard.num_rows} for items, count in counts]
-    report = pa.Table.from_pylist(rows, _COUNTED)
-    for name in ("segment", "segment_baskets"):
-        report = report.append_column(name, pa.repeat(shard[name][0], len(rows)))
-    return report
-
-
-def _bitsets(shard: pa.Table, minimum: int, only: set[str] | None = None) -> dict[str, int]:
-    """For each item in at least ``minimum`` baskets, an integer with one bit set for each basket that holds it."""
-    baskets = shard["basket"].combine_chunks()
-    items = baskets.flatten().dictionary_encode()
-    codes, owners = np.asarray(items.indices), np.asarray(baskets.value_parent_indices())
-    bitsets = {}
-    for code in np.flatnonzero(np.bincount(codes) >= minimum):
-        item = items.dictionary[code].as_py()
-        if only is None or item in only:
-            held = np.zeros(shard.num_rows, dtype=bool)
-            held[owners[codes == code]] = True
-            bitsets[item] = int.from_bytes(np.packbits(held))
-    return bitsets
-
-
-def _extend(prefix: tuple, endings: list[tuple[str, int]], minimum: int, max_items: int | None) -> Iterator[tuple]:
-    """Every frequent itemset that starts with ``prefix``, given its frequent ``endings`` and the baskets of each."""
-    for position, (item, holders) in enumerate(endings, start=1):
-        items = (*prefix, item)
-        yield items, holders.bit_count()
-        if len(items) != max_items:
-            shared = ((later, holders & others) for later, others in endings[position:])
-            yield from _extend(items, [each for each in shared if each[1].bit_count() >= minimum], minimum, max_items)
+class _Shard:
+    """Weighted baskets inside a task. A set of them is an integer with one bit for each, the heaviest lowest."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows = rows.sort_by([("weight", "descending")])
+        self._weights = np.asarray(self._rows["weight"])
+        self.total = int(self._weights.sum())
+        self._digits = [_as_bitset(self._weights >> place & 1) for place in range(int(self._weights[0]).bit_length())]
+
+    def weigh(self, baskets: int) -> int:
+        """The total weight of a set of baskets, added up by the binary digits of the weights."""
+        return sum((baskets & digit).bit_count() << place for place, digit in enumerate(self._digits))
+
+    def bitsets(self, minimum: int, only: set[str] | None = None) -> dict[str, int]:
+        """For each item whose baskets weigh at least ``minimum``, the set of those baskets."""
+        baskets = self._rows["basket"].combine_chunks()
+        items = baskets.flatten().dictionary_encode()
+        codes, owners = np.asarray(items.indices), np.asarray(baskets.value_parent_indices())
+        frequent = np.flatnonzero(np.bincount(codes, self._weights[owners]) >= minimum)
+        return {
+            item: _as_bitset(np.bincount(owners[codes == code]))
+            for code, item in zip(frequent, items.dictionary.take(frequent).to_pylist(), strict=True)
+            if only is None or item in only
+        }
+
+    def extensions(self, prefix: tuple, endings: list[tuple], minimum: int, max_items: int | None) -> Iterator[tuple]:
+        """Every frequent itemset that starts with ``prefix``, given the possible next items and the baskets of each."""
+        weighed = ((item, holders, self.weigh(holders)) for item, holders in endings)
+        frequent = [ending for ending in weighed if ending[2] >= minimum]
+        for position, (item, holders, weight) in enumerate(frequent, start=1):
+            items = (*prefix, item)
+            yield items, weight
+            if len(items) != max_items:
+                shared = [(later, holders & others) for later, others, _ in frequent[position:]]
+                yield from self.extensions(items, shared, minimum, max_items)
+
+    def report(self, counts: Iterator[tuple]) -> pa.Table:
+        """The counted itemsets as rows of this shard's segment."""
+        rows = [{"items": items, "baskets": count, "examined": self.total} for items, count in counts]
+        report = pa.Table.from_pylist(rows, _COUNTED)
+        for name in ("segment", "segment_baskets"):
+            report = report.append_column(name, pa.repeat(self._rows[name][0], len(rows)))
+        return report
+
+
+def _as_bitset(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags > 0, bitorder="little"), "little")

@@ -52,9 +52,7 @@ def baskets_of(star: Star, period: Period, cities: DataFrame | None = None, keep
     layouts = layouts.groupBy("fact_key").agg(*named(layouts="collect_set('layout=' || layout)"))
     labels = commas(f"IF({one_of(label, UNINFORMATIVE)}, array(), array('{label}=' || {label}))" for label in LABELS)
     return join_large(facts, layouts, "fact_key", "left").selectExpr(
-        f"* EXCEPT (layouts, {commas(LABELS)})",
-        "fact_key AS basket_id",
-        f"concat({labels}, coalesce(layouts, array())) AS basket",
+        f"* EXCEPT (layouts, {commas(LABELS)})", f"concat({labels}, coalesce(layouts, array())) AS basket"
     )
 
 
@@ -80,11 +78,11 @@ def top_rules(star: Star, segments: DataFrame, period: Period, settings: RuleSet
 
 def compare_with_whole(star: Star, segments: DataFrame, period: Period, settings: RuleSettings) -> DataFrame:
     """Each segment's top rules measured again on all baskets together, to show what mining the whole would miss."""
-    baskets = materialize(segment_baskets(star, segments, period).select("segment", "basket_id", "basket"))
+    baskets = materialize(segment_baskets(star, segments, period).select("segment", "basket"))
     local = materialize(rules.strongest_rules(all_rules(baskets, settings), settings.top_n))
     sides = ("items", "antecedent_items", "consequent_items")
     wanted = local.selectExpr("0 AS segment", f"explode(array({commas(sides)})) AS items")
-    everything = baskets.selectExpr("0 AS segment", "basket_id", "basket")
+    everything = baskets.selectExpr("0 AS segment", "basket")
     counts = materialize(itemsets.count_itemsets(everything, wanted))
     pair = "sort_array(array(antecedent, consequent))"
     sharing = f"int(count(*) OVER (PARTITION BY {pair})) AS segments_sharing"

@@ -10,11 +10,11 @@ from roadledger.operators.itemsets import SHARD_BASKETS, count_itemsets, frequen
 from roadledger.operators.rules import Thresholds, association_rules, strongest_rules
 from roadledger.sources.table import Table
 
-BASKETS = Table("baskets", {"segment": "string", "basket_id": "bigint", "basket": "array<string>"})
+BASKETS = Table("baskets", {"segment": "string", "basket": "array<string>"})
 
 
 def frame(session, baskets):
-    rows = ({"segment": segment, "basket_id": n, "basket": list(items)} for n, (segment, items) in enumerate(baskets))
+    rows = ({"segment": segment, "basket": list(items)} for segment, items in baskets)
     return BASKETS.of(session, rows)
 
 
@@ -26,7 +26,7 @@ def baskets():
     return drawn + [("bare", [])] * 20
 
 
-@pytest.mark.parametrize(("shard_baskets", "max_items"), [(SHARD_BASKETS, None), (40, None), (3, 2)])
+@pytest.mark.parametrize(("shard_baskets", "max_items"), [(SHARD_BASKETS, None), (40, None), (3, 3), (3, 2)])
 def test_itemsets_are_exact_however_a_segment_is_sharded(unbroadcast, baskets, shard_baskets, max_items):
     sizes = Counter(segment for segment, _ in baskets)
     counts = Counter(
