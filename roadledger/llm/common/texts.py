@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.common.arrays import cut_bytes, lists_of, offsets_of, to_numpy
@@ -19,6 +19,10 @@ from roadledger.llm.common.arrays import cut_bytes, lists_of, offsets_of, to_num
 SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1024
 
+# The JVM and the Python worker each hold several copies of a batch and of its result, and keep the memory afterwards.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_function(
     kernel: Callable[[pa.StringArray], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
@@ -26,8 +30,12 @@ def text_function(
     """A column function from a ``kernel`` that gives one value of the type ``returns`` for each text.
 
     The kernel sees whole texts, about ``slice_bytes`` of them at a time. A null text reaches it as an empty one, and
-    bytes that are not UTF-8 as replacement characters.
+    bytes that are not UTF-8 as replacement characters. Unless the session has its own limit on the size of Arrow
+    batches, it is given one of ``BATCH_BYTES``, which changes no result.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def in_slices(strings: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in _slices(strings.cast(pa.string()), slice_bytes)])
