@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given. The operators' own docstrings say what
-becomes of null, empty and repeated rows.
+stage before it kept. All but the last return the columns that they were given, whatever their names, and
+every stage turns an empty table into an empty one. Texts of any length are handled whole.
 """
 
 import argparse
@@ -23,29 +23,41 @@ from roadledger.sources.scratch import scratch_scope
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's ``labels`` rejects; none if there are no labels."""
+    """Drop the documents that a classifier trained on the folder's ``labels`` rejects; none if there are no labels.
+
+    A null text is scored as an empty one, and each repeat of a row fares alike.
+    """
     return train_classifier(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that repeat earlier ones, and drop the documents that this leaves without a word."""
+    """Cut the lines that repeat earlier ones, and drop the documents that this leaves without a word.
+
+    A text that was null or blank before stays. Repeats of a row count as one document, and a null id is the earliest.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     changed = cleaned.selectExpr("original", "IF(size(removed_lines) > 0, text, NULL) AS new_text")
     return _rewritten(changed.where(r"new_text IS NULL OR new_text RLIKE '\\S'"))
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose SimHash fingerprints are linked."""
+    """Keep the document with the least id of each group whose SimHash fingerprints are linked.
+
+    Null and blank texts form one group. The repeats of a kept row stay, and so do rows with a null id.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as ``<EMAIL>``. Every document stays."""
+    """Replace personal data by markers such as ``<EMAIL>``. Every row stays, and a null text stays null."""
     return _rewritten(docs.select(F.struct("*").alias("original"), default_detector().redact("text").alias("new_text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: one row for each piece of a document, with its ids, their CRC-32 and its place."""
+    """Tokenise and pack: one row for each piece of a document, with its ids, their CRC-32 and its place.
+
+    A null or empty text is one piece that holds only the separator, and each repeat of a row is packed.
+    """
     return pack_documents(docs, Tokenizer(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 

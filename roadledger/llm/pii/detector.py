@@ -1,4 +1,4 @@
-"""Training the judge of candidate spans, and finding and redacting personal data with it."""
+"""Training the classifier of candidate spans, and finding and redacting personal data with it."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass

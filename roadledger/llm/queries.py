@@ -66,7 +66,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being toxic and the verdict, learned from the labels that are not held out."""
+    """Every document's chance of being toxic and the decision, learned from the labels that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     score = train_classifier(documents, training_labels(spark, data_dir)).score("text")
     scored = documents.select("doc_id", in_fold("doc_id", *TOXICITY_HOLDOUT).alias("held_out"), score.alias("score"))

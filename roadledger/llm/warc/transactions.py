@@ -1,6 +1,7 @@
 """Joining the records of each capture through their WARC-Concurrent-To identifiers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.functions.sql import named, one_of
 from roadledger.llm.common.tables import stored
@@ -23,14 +24,14 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     Links count in both directions and through other records, since crawlers differ in which record names which. A
     record joins the nearest reply, and of equally near ones that with the least id. If it reaches none, it is filed
     under the least id that it names, else its own, in a row whose response is null. A record that was stored twice is
-    there twice, the later one among the ``others``. So no record is lost.
+    there twice, the later one among the ``others``. So no record is lost. An empty table gives no rows.
 
     A capture of over ``records_per_row`` records goes on in further rows; the reply is in ``part`` 0.
     """
     records = stored(records)
     wrapped = records.selectExpr("record_id", "record_type", "concurrent_to", "struct(*) AS record")
     attached = wrapped.where(f"NOT {_IS_REPLY}").join(_nearest_replies(records), "record_id", "left")
-    filed = attached.withColumn("capture_id", *named(id="coalesce(capture_id, array_min(concurrent_to), record_id)"))
+    filed = attached.withColumn("capture_id", F.coalesce("capture_id", F.array_min("concurrent_to"), "record_id"))
     members = wrapped.where(_IS_REPLY).selectExpr("*", "record_id AS capture_id").unionByName(filed)
 
     sizes = members.groupBy("capture_id").agg(*named(parts=f"ceil(count(*) / {records_per_row})"))

@@ -1,11 +1,12 @@
 """The stages one after the other, on documents with planted cases that are made up for the test."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from roadledger.llm.queries import read_table
 from roadledger.sources.scratch import materialize
-from tests.llm.corpus import by_id, prose, write_tables
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, write_tables
 from tests.llm.test_packing import check_packing
 from tests.llm.test_toxicity import abusive
 
@@ -49,5 +50,12 @@ def test_the_whole_run_keeps_most_given_documents(spark, folders, given_texts):
     assert len({given_texts[doc_id] for doc_id in kept}) == len(kept)
 
 
+def test_null_ids_repeated_rows_and_odd_texts_get_through(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, "without an id"), *[(50, "said twice")] * 2]
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows, labels=[(None, None), (5, 0)]))
+    with_words = [key for key, text in rows if (text or "").strip()]
+    assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == Counter([0, *with_words])
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[])).collect() == []
