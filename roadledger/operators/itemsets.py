@@ -62,7 +62,9 @@ def frequent_itemsets(
         return shard.report(shard.extensions((), sorted(shard.bitsets(minimum).items()), minimum, max_items))
 
     shards, sizes = _in_shards(baskets, min_baskets, shard_baskets)
-    tallies = materialize(_add_up(shards.groupBy("segment", "shard").applyInArrow(mine, _report_schema(shards))))
+    # Mining a shard costs far more than its bytes suggest, so Spark is kept from merging the partitions.
+    spread = shards.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "segment", "shard")
+    tallies = materialize(_add_up(spread.groupBy("segment", "shard").applyInArrow(mine, _report_schema(shards))))
     counted = tallies.where("examined = segment_baskets")
     at_most = f"baskets + ceil({float(shard_support)!r}D * (segment_baskets - examined))"
     undecided = tallies.where(f"examined < segment_baskets AND {at_least(at_most, 'segment_baskets', min_support)}")
@@ -133,7 +135,10 @@ class _Shard:
 
     def weigh(self, baskets: int) -> int:
         """The total weight of a set of baskets, added up by the binary digits of the weights."""
-        return sum((baskets & digit).bit_count() << place for place, digit in enumerate(self._digits))
+        weight = 0
+        for digit in reversed(self._digits):
+            weight = 2 * weight + (baskets & digit).bit_count()
+        return weight
 
     def bitsets(self, minimum: int, only: set[str] | None = None) -> dict[str, int]:
         """For each item whose baskets weigh at least ``minimum``, the set of those baskets."""
