@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.sql import named
 from roadledger.llm.bpe import ID_BYTES, Codec, Tokenizer
 from roadledger.llm.common.arrays import cut_bytes, lists_of, offsets_of, places_in, structs_of
+from roadledger.llm.common.tables import stored
 from roadledger.llm.common.texts import Texts
 
 CAPACITY = 2048
@@ -19,6 +20,9 @@ SEPARATOR_ID = 1
 # Larger groups pack a little tighter; a group's pieces must fit in the memory of a task.
 GROUP_PIECES = 8192
 
+# The rows of one id land in the same groups, which have room to spare for so many.
+MAX_ROWS_PER_ID = GROUP_PIECES // 8
+
 
 def cut_documents(
     documents: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, separator_id: int = SEPARATOR_ID
@@ -50,12 +54,23 @@ def groups_needed(documents: DataFrame, capacity: int = CAPACITY, group_pieces:
     return math.ceil((most_pieces or 1) / group_pieces)
 
 
-def place_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
+def has_crowded_id(documents: DataFrame) -> bool:
+    """Whether so many rows share a ``doc_id``, or lack one, that dealing by id would overfill a group."""
+    return not documents.groupBy("doc_id").count().where(f"count > {MAX_ROWS_PER_ID}").isEmpty()
+
+
+def place_pieces(
+    pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 0, by_position: bool = False
+) -> DataFrame:
     """The ``pieces`` with their ``sequence_id`` and their ``offset`` there, which has no gaps from 0.
 
     A hash of ``seed``, ``doc_id`` and ``start`` deals the pieces into ``groups``, which are packed independently. That
     mixes sources and spreads long documents. Pieces of equal ``length`` go in the order of id and start, so the result
     does not depend on how the input is split. Other columns are carried along, except an earlier placement.
+
+    Args:
+        by_position: Hash each piece's position in the input instead, which also parts rows that are equal in every
+            column. The deal is stored before the shuffle, so a task that is run again cannot lose or repeat a piece.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
@@ -66,8 +81,10 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
         sequence_ids = (key[0].as_py() << 32) + bins
         return rows.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    dealt = pieces.selectExpr("struct(*) AS piece", f"pmod(xxhash64({seed}L, doc_id, start), {groups}) AS group_no")
-    return dealt.groupBy("group_no").applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    draw = "monotonically_increasing_id()" if by_position else "doc_id, start"
+    dealt = pieces.selectExpr("struct(*) AS piece", f"pmod(xxhash64({seed}L, {draw}), {groups}) AS group_no")
+    grouped = (stored(dealt) if by_position else dealt).groupBy("group_no")
+    return grouped.applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
 
 
 def pack_documents(
@@ -79,7 +96,7 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces from ``cut_documents``, placed in sequences by ``place_pieces``; none for an empty table."""
     pieces = cut_documents(documents, tokenizer, capacity, separator_id)
-    return place_pieces(pieces, groups_needed(documents, capacity), capacity, seed)
+    return place_pieces(pieces, groups_needed(documents, capacity), capacity, seed, has_crowded_id(documents))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, padding_id: int = 0) -> DataFrame:

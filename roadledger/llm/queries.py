@@ -15,7 +15,7 @@ from roadledger.llm.common.tables import stored
 from roadledger.llm.embedding_dedup import embedding_groups
 from roadledger.llm.language import train_identifier
 from roadledger.llm.line_dedup import remove_repeated_lines
-from roadledger.llm.packing import cut_documents, groups_needed, place_pieces
+from roadledger.llm.packing import cut_documents, groups_needed, has_crowded_id, place_pieces
 from roadledger.llm.pii.detector import default_detector
 from roadledger.llm.pii.spans import BASE_KINDS
 from roadledger.llm.simhash import simhash_groups
@@ -142,7 +142,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     pieces = cut_documents(documents, Tokenizer(spark))
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digested, groups_needed(documents))
+    return place_pieces(digested, groups_needed(documents), by_position=has_crowded_id(documents))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing: every token in exactly one place, and little padding."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from roadledger.llm import queries
 from roadledger.llm.bpe import Tokenizer
-from roadledger.llm.packing import assemble_sequences, cut_documents, first_fit, pack_documents, place_pieces
+from roadledger.llm.packing import (
+    GROUP_PIECES,
+    assemble_sequences,
+    cut_documents,
+    first_fit,
+    pack_documents,
+    place_pieces,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, write_tables
 
 
@@ -65,6 +72,15 @@ def test_groups_are_packed_on_their_own_whatever_the_partitions(spark):
     assert sorted(place_pieces(pieces, groups=5, capacity=32, seed=1).collect()) != placed
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_rows_that_share_an_id_do_not_overfill_a_group(spark, tmp_path, crowded_id):
+    rows = [(crowded_id, " a a a")] * 20_000 + [(key, " b") for key in range(100, 10_000)]
+    pieces = queries.packed_pieces(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) <= GROUP_PIECES
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = documents(spark, [(1, " a" * 4), (1, " a" * 4), (2, " b" * 3), (3, " c" * 10)])
     sequences = assemble_sequences(pack_documents(rows, Tokenizer(spark), capacity=12), capacity=12, padding_id=300)
