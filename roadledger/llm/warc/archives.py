@@ -4,13 +4,12 @@ import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadledger.functions.sql import named
@@ -27,8 +26,8 @@ from roadledger.llm.warc.records import (
 from roadledger.operators.joins import lookup
 from roadledger.sources.folder import Folder
 
-# Spark reads a file whole, so files are kept to tens of megabytes.
-CAPTURES_PER_FILE = 2000
+# Spark reads a file whole, so a file is closed after the capture that brings it to this size.
+FILE_BYTES = 16 << 20
 BATCH_BYTES = 8 << 20
 
 PAGE_ID_FIELD = "page-id"
@@ -59,13 +58,18 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, location: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    location: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write each of ``pages`` (``page_id``, ``url``, ``html``) as a capture into the new folder ``location``.
 
     A capture is a response whose payload is the HTML in UTF-8, and a request and a metadata record with the page's id
     that are concurrent to it. Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
-    has the response, and the others a revisit record that refers to it.
+    has the response, and the others a revisit record that refers to it. However large the pages are, no file exceeds
+    ``file_bytes`` by more than its last capture.
 
     Null HTML is an empty payload, and a null URL is ``about:blank``. A null id is the smallest, and is left out of the
     metadata. Repeats of a row are written under the same record ids, and so make one capture. Other columns are
@@ -81,11 +85,13 @@ def write_archives(
         "page_id", "url", "digest", "payload", "IF(page_id <=> original, NULL, original) AS original"
     )
 
-    def serialise(batch: pa.Array) -> pa.Array:
-        return pa.array([_as_line(_capture(date=date, **page.as_py())) for page in batch], pa.binary())
+    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (_capture(date=date, **page.as_py()) for batch in batches for page in batch.to_struct_array())
+        for content in _file_contents(members, file_bytes):
+            yield pa.record_batch({"content": pa.array([_as_line(content)], pa.binary())})
 
-    lines = captures.select(F.arrow_udf(serialise, "binary")(F.struct("*")).cast("string"))
-    lines.write.option("maxRecordsPerFile", CAPTURES_PER_FILE).text(location, compression="none", lineSep="\0")
+    files = captures.mapInArrow(serialise, "content binary").selectExpr("string(content)")
+    files.write.option("maxRecordsPerFile", 1).text(location, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, location)
     for name in folder.names("part-*.txt"):
         folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
@@ -145,6 +151,17 @@ def _capture(
     )
 
 
+def _file_contents(captures: Iterable[bytes], file_bytes: int) -> Iterator[bytes]:
+    held, size = [], 0
+    for capture in captures:
+        held.append(capture)
+        if (size := size + len(capture)) >= file_bytes:
+            yield b"".join(held)
+            held, size = [], 0
+    if held:
+        yield b"".join(held)
+
+
 def _as_line(members: bytes) -> bytes:
     """Gzip members less their final zero byte, which Spark's text writer puts back as the line separator.
 

@@ -14,6 +14,9 @@ RECORDS_PER_ROW = 1000
 
 _IS_REPLY = one_of("record_type", REPLY_TYPES)
 
+# Differs even between copies of one record, so it can spread any crowd of records over tasks.
+_DRAW = "xxhash64(file, record_no) AS draw"
+
 
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One nested row for each capture among the ``records`` from ``read_records``, in whichever files its parts lie.
@@ -26,19 +29,20 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     under the least id that it names, else its own, in a row whose response is null. A record that was stored twice is
     there twice, the later one among the ``others``. So no record is lost. An empty table gives no rows.
 
-    A capture of over ``records_per_row`` records goes on in further rows; the reply is in ``part`` 0.
+    A capture of over ``records_per_row`` records goes on in further rows, and only ``part`` 0 has a response.
+    That holds too if the records are all copies of one reply.
     """
     records = stored(records)
-    wrapped = records.selectExpr("record_id", "record_type", "concurrent_to", "struct(*) AS record")
-    attached = wrapped.where(f"NOT {_IS_REPLY}").join(_nearest_replies(records), "record_id", "left")
+    wrapped = records.selectExpr("record_id", "record_type", "concurrent_to", _DRAW, "struct(*) AS record")
+    attached = lookup(wrapped.where(f"NOT {_IS_REPLY}"), _nearest_replies(records), "record_id", spread_by="draw")
     filed = attached.withColumn("capture_id", F.coalesce("capture_id", F.array_min("concurrent_to"), "record_id"))
     members = wrapped.where(_IS_REPLY).selectExpr("*", "record_id AS capture_id").unionByName(filed)
 
-    sizes = members.groupBy("capture_id").agg(*named(parts=f"ceil(count(*) / {records_per_row})"))
-    spread = lookup(members, stored(sizes.where("parts > 1")), "capture_id", spread_by="record_id").selectExpr(
-        "capture_id",
-        f"IF({_IS_REPLY}, 0, coalesce(pmod(xxhash64(record.file, record.record_no), parts), 0)) AS part",
-        "record",
+    sizes = members.groupBy("capture_id").agg(
+        *named(parts=f"ceil(count(*) / {records_per_row})", reply_draw=f"min(draw) FILTER (WHERE {_IS_REPLY})")
+    )
+    spread = lookup(members, stored(sizes.where("parts > 1")), "capture_id", spread_by="draw").selectExpr(
+        "capture_id", "IF(parts IS NULL OR draw = reply_draw, 0, pmod(draw, parts)) AS part", "record"
     )
     earlier, later = (f"struct({side}.file, {side}.record_no)" for side in ("one", "other"))
     in_file_order = f"(one, other) -> int({earlier} > {later}) - int({earlier} < {later})"
@@ -56,24 +60,24 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
         "coalesce(get(replies, 0), all[0]).target_uri AS target_uri",
         "coalesce(get(replies, 0), all[0]).date AS date",
         "get(requests, 0) AS request",
-        "get(replies, 0) AS response",
+        "IF(part = 0, get(replies, 0), NULL) AS response",
         "filter(all, each -> each.record_type = 'metadata') AS metadata",
-        f"concat(slice(replies, 2, size(all)), slice(requests, 2, size(all)), {rest}) AS others",
+        f"concat(slice(replies, IF(part = 0, 2, 1), size(all)), slice(requests, 2, size(all)), {rest}) AS others",
     )
 
 
 def _nearest_replies(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each ``record_id`` that is no reply but reaches one, found outwards from all replies."""
-    stated = records.selectExpr("record_id", "explode(concurrent_to) AS neighbour")
-    links = stated.union(stated.select("neighbour", "record_id"))
+    stated = records.selectExpr("record_id", "explode(concurrent_to) AS neighbour", _DRAW)
+    links = stated.union(stated.select("neighbour", "record_id", "draw"))
     waiting = records.where(f"NOT {_IS_REPLY}").select("record_id").distinct()
-    open_links = stored(lookup(links, waiting, "record_id", "left_semi", spread_by="neighbour"))
+    open_links = stored(lookup(links, waiting, "record_id", "left_semi", spread_by="draw"))
     frontier = records.where(_IS_REPLY).selectExpr("record_id", "record_id AS capture_id").distinct()
     reached = frontier.limit(0)
     while not (open_links.isEmpty() or frontier.isEmpty()):
         neighbours = frontier.withColumnRenamed("record_id", "neighbour")
-        offers = lookup(open_links, neighbours, "neighbour", "inner", spread_by="record_id")
+        offers = lookup(open_links, neighbours, "neighbour", "inner", spread_by="draw")
         frontier = stored(offers.groupBy("record_id").agg(*named(capture_id="min(capture_id)")))
         reached = reached.union(frontier)
-        open_links = stored(lookup(open_links, frontier, "record_id", "left_anti", spread_by="neighbour"))
+        open_links = stored(lookup(open_links, frontier, "record_id", "left_anti", spread_by="draw"))
     return reached

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 
 import pyarrow.parquet as pq
@@ -68,6 +69,17 @@ def test_files_are_gzipped_record_by_record_and_payloads_come_back_whole(spark,
     assert found["1"].target_uri == pages[0][1] and found["1"].response.http_line == "HTTP/1.1 200 OK"
 
 
+def test_files_are_bounded_by_bytes_whatever_the_size_of_the_pages(spark, tmp_path):
+    chance = random.Random(0)
+    pages = [(key, "http://a.example", chance.randbytes(10_000 if key % 2 else 10).hex()) for key in range(60)]
+    table = queries.read_table(spark, write_tables(tmp_path, pages=pages), "pages")
+    write_archives(table.coalesce(1), str(tmp_path / "out"), file_bytes=50_000)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "out").glob("*.warc.gz"))
+    assert len(sizes) > 5 and 50_000 <= sizes[1] and sizes[-1] < 70_000
+    responses = read_records(spark, str(tmp_path / "out")).where("record_type = 'response'").collect()
+    assert sorted(row.payload.decode() for row in responses) == sorted(html for _, _, html in pages)
+
+
 def test_records_are_joined_whichever_way_they_point_and_wherever_they_lie(unbroadcast, tmp_path):
     first = [record("warcinfo", "info"), record("request", "q1", "r1"), record("response", "r2", "q2", block="two")]
     first += [record("metadata", "m2", "q2"), record("request", "q3", "r3"), record("request", "q4", "lost")]
@@ -97,6 +109,14 @@ def test_a_huge_capture_goes_on_in_further_rows_and_damage_is_reported(spark, tm
     assert [other.record_type for row in rows for other in row.others] == ["damaged"]
 
 
+def test_endless_copies_of_one_capture_are_spread_over_rows(unbroadcast, tmp_path):
+    (tmp_path / "a.warc").write_bytes((record("response", "r", block="body") + record("request", "q", "r")) * 1500)
+    rows = assemble_captures(read_records(unbroadcast, str(tmp_path)), records_per_row=100).collect()
+    held = [[each.record_no for each in (row.request, row.response, *row.others) if each] for row in rows]
+    assert sorted(number for numbers in held for number in numbers) == list(range(3000))
+    assert max(map(len, held)) < 200 and [(row.capture_id, row.part) for row in rows if row.response] == [("r", 0)]
+
+
 # Each ending is corrupt on purpose.
 @pytest.mark.parametrize("ending", [b"junk", gzip.compress(record("request", "b"))[:-12], gzip.compress(b"x\r\n\r\n")])
 def test_records_before_damage_are_kept(ending):
