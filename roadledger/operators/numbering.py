@@ -28,7 +28,8 @@ def number_rows(
     Args:
         series: An integer expression with few values and no nulls; each value is numbered on its own.
         derive: Costly row-by-row work to do after the rows are in their ranges. Done before, Spark would do it
-            twice, because it reads its input once more to choose the ranges.
+            twice, because it reads its input once more to choose the ranges. It must not shuffle, but may use a
+            window partitioned by exactly the ``order`` columns, which the ranges already bring together.
     """
     rows = rows.repartitionByRange(*order)
     rows = derive(rows) if derive else rows

@@ -16,6 +16,7 @@ from roadledger.operators.numbering import number_rows
 from roadledger.plans.ingest.tables import ACCEPTED_ROWS, CLEAN_ROWS, REJECTED_ROWS
 from roadledger.session import in_parallel
 from roadledger.sources.inputs import FILE_ORDER, RAW_FIELDS
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 
 REQUIRED_FIELDS = ("accident_date", "accident_time", "direction", "vehicles", *COUNTS)
@@ -87,22 +88,27 @@ def screen_rows(raw: DataFrame) -> DataFrame:
     return _with_reason(_with_first_line(raw))
 
 
-def split_and_number(raw: DataFrame, fixes: DataFrame, name: str, series: str = "0") -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, cleaned and numbered in file order within each ``series``, and the rejected ones.
+def split_and_number(raw: DataFrame, fixes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, cleaned and numbered in file order, and the rejected ones.
 
     Both are read from one stored table, so the cleaning is done once however many tables are made from them.
 
-    Args:
-        series: A non-negative integer expression over the raw rows. The rows of one series are stored together.
+    Repeats are found on the key columns alone. A note on each travels with the rows through the shuffle that sorts
+    them and meets its row there, so whole rows are shuffled once and never joined, however many repeats there are.
     """
+    order = [*FILE_ORDER, "report_no"]
 
     def screen(rows: DataFrame) -> DataFrame:
-        screened = _with_reason(rows, "series").drop("source_id")
+        noted = rows.selectExpr("*", f"max(first_position) OVER (PARTITION BY {commas(order)}) AS first_line_no")
+        screened = _with_reason(noted.where("first_position IS NULL"), "report_no").drop("source_id")
         return screened.withColumn("written", F.expr("IF(reason IS NULL, NULL, written)"))
 
-    marked = _with_first_line(raw).selectExpr("*", f"{series} AS series")
-    rows = number_rows(marked, ["series", *FILE_ORDER], name, "IF(reason IS NULL, series, -1)", derive=screen)
-    accepted = rows.where("reason IS NULL").drop("written", "reason", "bad_columns", "first_line_no")
+    keyed = raw.selectExpr("*", REPORT_NO)
+    marked = mark_repeated(keyed.select(*order), REPORT_KEY, "line_no")
+    notes = materialize(marked.where("nullif(first_position, line_no) IS NOT NULL"))
+    together = keyed.unionByName(notes, allowMissingColumns=True)
+    rows = number_rows(together, order, name, "IF(reason IS NULL, 0, -1)", derive=screen)
+    accepted = rows.where("reason IS NULL").drop("written", "reason", "bad_columns", "first_line_no", "report_no")
     return respell_labels(accepted, fixes), rejected_rows(rows)
 
 

@@ -4,11 +4,13 @@ import gzip
 
 import pytest
 
+from roadledger.operators import numbering
 from roadledger.plans.ingest import tables, yearly
 from roadledger.plans.ingest.geography import CITIES, PLACES, ROAD_POINTS, copy_geography, merge_places
-from roadledger.plans.ingest.screening import clean_rows
+from roadledger.plans.ingest.screening import clean_rows, split_and_number
 from roadledger.sources.csv_files import parse_lines, read_lines
-from roadledger.sources.inputs import RAW_ACCIDENTS, ParquetFolder
+from roadledger.sources.inputs import LABEL_FIXES, RAW_ACCIDENTS, ParquetFolder
+from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
 from tests.made_up import file_row, write_tables
 
@@ -48,6 +50,25 @@ def test_a_folder_without_input_files_is_an_error(spark, tmp_path):
         parse_lines(read_lines(spark, str(tmp_path)), ["a"])
 
 
+def test_whole_rows_are_shuffled_once_and_never_joined_to_their_repeats(unbroadcast, tmp_path, monkeypatch):
+    def keep_plan(ranged):
+        plans.append(ranged._jdf.queryExecution().executedPlan().toString())
+        return materialize(ranged)
+
+    plans, files = [], ("a_2020.csv", "b_2020.csv")
+    monkeypatch.setattr(numbering, "materialize", keep_plan)
+    rows = [file_row(name, line, str(line % 40)) for line in reversed(range(100)) for name in files]
+    source = ParquetFolder(unbroadcast, write_tables(tmp_path, raw_accidents=rows))
+    accepted, rejected = split_and_number(source.read(RAW_ACCIDENTS), source.read(LABEL_FIXES), "number")
+
+    firsts = [(name, line) for name in files for line in range(40)]
+    assert {row.number: (row.file_name, row.line_no) for row in accepted.collect()} == dict(enumerate(firsts, start=1))
+    repeats = [(name, line, line % 40) for name in files for line in range(40, 100)]
+    assert sorted(rejected.select("file_name", "line_no", "first_line_no").collect()) == repeats
+    [plan] = plans
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_stop_loses_only_the_unfinished_year_and_a_reload_touches_only_its_own(spark, store, tmp_path, monkeypatch):
     rows = [file_row(name, 2, "1", deaths="1", layout="Reta") for name in ("a_2020.csv", "a_2021.csv", "b_2021.csv")]
     source = ParquetFolder(spark, write_tables(tmp_path / "before", raw_accidents=rows))
