@@ -69,8 +69,9 @@ def drop_near_duplicates(
     Rows are dropped by id, so the repeats of a kept row stay, and so do rows with a null id.
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"))
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
+    wrapped = documents.select("doc_id", F.struct("*").alias("row"))
+    return lookup(wrapped, copies, "doc_id", "left_anti", spread_by="row.text").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

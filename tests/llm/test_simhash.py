@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roadledger.llm import queries
 from roadledger.llm.simhash import close_fingerprints, drop_near_duplicates
@@ -59,6 +60,13 @@ def test_odd_texts_and_large_groups_of_copies(unbroadcast, tmp_path):
     assert sorted(found.collect()) == expected_rows(rows)
 
 
+def test_documents_without_an_id_do_not_meet_in_one_task(unbroadcast, tmp_path):
+    rows = [(key, f"copy {key % 50}") if key % 3 else (None, "own" + " " * key) for key in range(6000)]
+    kept = drop_near_duplicates(queries.read_table(unbroadcast, write_tables(tmp_path, documents=rows), "documents"))
+    sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 + 50 and max(sizes) < sum(sizes) / 3
+
+
 def test_dropping_with_null_ids_repeated_rows_and_no_rows(spark):
     rows = documents(spark, [(1, "a"), (1, "a"), (2, "A"), (2, "A"), (None, "a"), (None, "b"), (3, None), (4, "")])
     kept = drop_near_duplicates(rows)
