@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadledger.domain import COUNTS, LABELS, MEASURES
 from roadledger.functions.cleaning import file_year, to_date, to_integer, to_km, to_pieces, to_text, to_time
 from roadledger.functions.sql import commas, literal, mapped
+from roadledger.operators.coding import Codebook
 from roadledger.operators.dedup import first_rows, mark_repeated
 from roadledger.operators.joins import lookup
 from roadledger.operators.numbering import number_rows
@@ -33,6 +34,9 @@ PARSERS = {
 REPORT_NO = "coalesce(source_id, '') AS report_no"
 REPORT_KEY = ("file_name", "report_no")
 
+# The fields that have few distinct values as written.
+_REPETITIVE_FIELDS = (*LABELS, "layout", "weekday_name", "vehicles", *MEASURES)
+
 # Up to this many label fixes are written into the query; more are joined.
 MAX_INLINE_FIXES = 500
 
@@ -96,17 +100,17 @@ def split_and_number(raw: DataFrame, fixes: DataFrame, name: str) -> tuple[DataF
     Repeats are found on the key columns alone. A note on each travels with the rows through the shuffle that sorts
     them and meets its row there, so whole rows are shuffled once and never joined, however many repeats there are.
     """
-    order = [*FILE_ORDER, "report_no"]
+    order, book = [*FILE_ORDER, "report_no"], Codebook.of(raw, _REPETITIVE_FIELDS)
 
     def screen(rows: DataFrame) -> DataFrame:
         noted = rows.selectExpr("*", f"max(first_position) OVER (PARTITION BY {commas(order)}) AS first_line_no")
-        screened = _with_reason(noted.where("first_position IS NULL"), "report_no").drop("source_id")
+        screened = _with_reason(book.decode(noted.where("first_position IS NULL")), "report_no").drop("source_id")
         return screened.withColumn("written", F.expr("IF(reason IS NULL, NULL, written)"))
 
     keyed = raw.selectExpr("*", REPORT_NO)
     marked = mark_repeated(keyed.select(*order), REPORT_KEY, "line_no")
     notes = materialize(marked.where("nullif(first_position, line_no) IS NOT NULL"))
-    together = keyed.unionByName(notes, allowMissingColumns=True)
+    together = book.encode(keyed).unionByName(notes, allowMissingColumns=True)
     rows = number_rows(together, order, name, "IF(reason IS NULL, 0, -1)", derive=screen)
     accepted = rows.where("reason IS NULL").drop("written", "reason", "bad_columns", "first_line_no", "report_no")
     return respell_labels(accepted, fixes), rejected_rows(rows)
