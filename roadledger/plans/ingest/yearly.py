@@ -10,9 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from roadledger.domain import PLACE
+from roadledger.domain import LABELS, PLACE
 from roadledger.functions.cleaning import file_year
 from roadledger.functions.sql import literal, named, one_of
+from roadledger.operators.coding import Codebook
 from roadledger.operators.frames import union_all
 from roadledger.operators.joins import lookup
 from roadledger.operators.merging import insert_absent
@@ -114,20 +115,20 @@ def _screen(raw: DataFrame, lists: TableSource, store: Store, years: list[FileYe
         places = merge_places(accepted, store).select(*PLACE, "place_id")
         last_id = max(store.notes.get(_LAST_ID, 0), store.highest(tables.ACCIDENTS))
         earlier = store.read(tables.ACCIDENTS).where(_is_among("file_year", years)).select(*FILE_ORDER, "accident_id")
-        rows = lookup(lookup(accepted, places, PLACE, spread_by="position"), earlier, FILE_ORDER, spread_by=None)
+        book = Codebook.of(accepted, LABELS)
+        placed = lookup(book.encode(accepted), places, PLACE, spread_by="position", keys_from=accepted)
         accident_id = f"coalesce(accident_id, {last_id} + position) AS accident_id"
+        rows = lookup(placed, earlier, FILE_ORDER, spread_by=None).selectExpr("* EXCEPT (accident_id)", accident_id)
+        rejected = rejected.selectExpr("*", f"{file_year('file_name')} AS file_year")
         by_year = {
-            tables.SCREENED_ROWS: rows.selectExpr("* EXCEPT (accident_id)", accident_id),
-            tables.YEARLY_REJECTS: rejected.selectExpr("*", f"{file_year('file_name')} AS file_year"),
+            tables.SCREENED_ROWS: book.decode(rows.hint("rebalance", "file_year")),
+            tables.YEARLY_REJECTS: rejected.hint("rebalance", "file_year"),
         }
         in_parallel(
             store.spark,
             lambda: insert_absent(store, CATALOG_ENTRIES, normalise.catalog_entries(accepted, lists)),
             lambda: insert_absent(store, tables.DATES, normalise.source_calendar(accepted)),
-            *(
-                partial(store.replace_partitions, table, part.hint("rebalance", "file_year"), years)
-                for table, part in by_year.items()
-            ),
+            *(partial(store.replace_partitions, table, part, years) for table, part in by_year.items()),
         )
     store.notes[_LAST_ID] = max(last_id, store.highest(tables.SCREENED_ROWS))
     store.notes[_SCREENED] = list(dict.fromkeys([*store.notes.get(_SCREENED, []), *years]))
