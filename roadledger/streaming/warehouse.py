@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadledger.domain import LABELS
 from roadledger.functions.sql import literal
+from roadledger.operators.coding import Codebook
 from roadledger.operators.joins import lookup, within_range
 from roadledger.plans.warehouse import corporate, loads
 from roadledger.plans.warehouse.extract import extract_after
@@ -47,5 +49,6 @@ def start_warehouse_load(
 def _not_loaded(store: Store, arrived: DataFrame, system: str) -> DataFrame:
     nearby = f"source_system = {literal(system)} AND source_id {within_range(arrived, 'accident_id')}"
     loaded = store.read(OCCURRENCES).where(nearby).selectExpr("source_id AS accident_id")
-    distinct = arrived.dropDuplicates(["accident_id"])
-    return materialize(lookup(distinct, loaded, "accident_id", "left_anti", spread_by=None))
+    book = Codebook.of(arrived, LABELS)
+    distinct = book.encode(arrived).dropDuplicates(["accident_id"])
+    return materialize(book.decode(lookup(distinct, loaded, "accident_id", "left_anti", spread_by=None)))
