@@ -14,7 +14,7 @@ from roadledger.operators.joins import lookup, within_range
 from roadledger.operators.merging import insert_absent
 from roadledger.plans.ingest.screening import REPORT_KEY, REPORT_NO, rejected_rows, respell_labels, screen_rows
 from roadledger.plans.ingest.tables import CLEAN_ROWS, REJECTED_ROWS
-from roadledger.session import in_parallel
+from roadledger.session import compilable_code, in_parallel
 from roadledger.sources.inputs import FILE_ORDER, LABEL_FIXES, RAW_FIELDS
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Store
@@ -44,11 +44,12 @@ def start_ingest(rows: DataFrame, lists: TableSource, store: Store, interval: st
         screened = screen_rows(arrived.join(rivals, position, "left_anti").unionByName(rivals))
         leaders = screened.where("first_line_no IS NULL").join(rivals, position, "left_anti")
         leaders = respell_labels(leaders, lists.read(LABEL_FIXES)).selectExpr("*", REPORT_NO)
-        in_parallel(
-            target.spark,
-            lambda: target.append(FIRST_ROWS, leaders),
-            lambda: insert_absent(target, QUARANTINE, rejected_rows(screened)),
-        )
+        with compilable_code(target.spark):
+            in_parallel(
+                target.spark,
+                lambda: target.append(FIRST_ROWS, leaders),
+                lambda: insert_absent(target, QUARANTINE, rejected_rows(screened)),
+            )
 
     return batches.start("ingest", rows, store, ingest, dict.fromkeys([FIRST_ROWS, QUARANTINE]), interval)
 
