@@ -121,5 +121,5 @@ def upsert_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accepted(spark: SparkSession, data_dir: str, respell: bool = False) -> DataFrame:
     source = ParquetFolder(spark, data_dir)
-    rows = screening.accepted_rows(source.read(RAW_ACCIDENTS))
+    rows = screening.accepted_rows(source.read(RAW_ACCIDENTS), coded=("state", *LABELS) if respell else ())
     return screening.respell_labels(rows, source.read(LABEL_FIXES)) if respell else rows

@@ -4,6 +4,8 @@ A row is loaded if it is the first of its file with its report number and all it
 repeats are dropped first, so a bad first row is not replaced by a later, better one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +79,20 @@ def respell_labels(rows: DataFrame, fixes: DataFrame, max_inline: int = MAX_INLI
     return rows
 
 
-def first_reports(raw: DataFrame) -> DataFrame:
-    """The cleaned first row of each report number in each file, loadable or not."""
-    return first_rows(clean_rows(raw, REPORT_NO), REPORT_KEY, "line_no")
+def first_reports(raw: DataFrame, coded: Sequence[str] = ()) -> DataFrame:
+    """The cleaned first row of each report number in each file, loadable or not.
+
+    Args:
+        coded: Repetitive text fields that the job goes on to use. They are sorted and shuffled as codes.
+    """
+    rows = clean_rows(raw, REPORT_NO)
+    book = Codebook.of(raw, coded) if coded else Codebook((), {})
+    return book.decode(first_rows(book.encode(rows), REPORT_KEY, "line_no")).select(*rows.columns)
 
 
-def accepted_rows(raw: DataFrame) -> DataFrame:
+def accepted_rows(raw: DataFrame, coded: Sequence[str] = ()) -> DataFrame:
     """The cleaned rows that become accidents, in one pass. Use ``screen_rows`` to keep the others too."""
-    return first_reports(raw).where("bad_columns IS NULL")
+    return first_reports(raw, coded).where("bad_columns IS NULL")
 
 
 def screen_rows(raw: DataFrame) -> DataFrame:
